@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from topicyard.functions.counts import total
 from topicyard.operators.pairing import split_excess
 from topicyard.operators.reconcile import SOURCE, TARGET, audit_sides, reconcile
-from topicyard.operators.routing import Route
+from topicyard.operators.routing import Route, gather
 from topicyard.sources.reports import write_report
 from topicyard.sources.topics import MESSAGE_COLUMNS, Topics
 from topicyard.workspace import materialize
@@ -21,7 +21,7 @@ def resend_missing(source: DataFrame, route: Route, targets: Topics) -> DataFram
     _, missing = split_excess(audit_sides(source, targets.read(route.topics), route), SOURCE)
     # Stored first: a plan that reads the targets would give another answer after the append.
     resent = materialize(missing.select(*MESSAGE_COLUMNS))
-    targets.append(resent)
+    targets.append(gather(resent, "topic"))
 
     verdicts = reconcile(audit_sides(source, targets.read(route.topics), route))
     (still_missing,) = verdicts.agg(total("missing")).first()
@@ -42,5 +42,5 @@ def remove_surplus(
     reason = F.when(F.col("n_opposite") > 0, "extra_copy").otherwise("not_expected")
     removed = surplus.select(*MESSAGE_COLUMNS, reason.alias("reason"))
     quarantined = write_report(removed, quarantine_dir, "surplus")
-    cleaned.append(kept)
+    cleaned.append(gather(kept, "topic"))
     return quarantined

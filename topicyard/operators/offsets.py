@@ -26,7 +26,9 @@ def saved_positions(commits: DataFrame) -> DataFrame:
     )
 
 
-def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
+def from_positions(
+    messages: DataFrame, positions: DataFrame, offset: str = "msg_offset"
+) -> DataFrame:
     """The messages at or after their partition's ``next_offset``; all of them if it has none.
 
     A few positions become a plain filter, with which a Parquet scan skips what was already
@@ -35,10 +37,10 @@ def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     known = positions.where(F.isnotnull("next_offset")).select("partition_id", "next_offset")
     few = known.take(_MAX_PUSHED_PARTITIONS + 1)
     if len(few) <= _MAX_PUSHED_PARTITIONS:
-        tests = [f"(partition_id <> {part}L OR msg_offset >= {offset}L)" for part, offset in few]
+        tests = [f"(partition_id <> {part}L OR {offset} >= {start}L)" for part, start in few]
         return messages.where(" AND ".join(tests) or "true")
     consumed = lookup_side(known.toDF("_partition", "_next"))
-    behind = (F.col("partition_id") == F.col("_partition")) & (F.col("msg_offset") < F.col("_next"))
+    behind = (F.col("partition_id") == F.col("_partition")) & (F.col(offset) < F.col("_next"))
     return messages.join(consumed, behind, "left_anti")
 
 
@@ -91,6 +93,16 @@ def consumer_lag(source: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def word_base() -> Column:
+    """``base``: the first of the 64 offsets that share a word of bits with ``msg_offset``."""
+    return floor_to(F.col("msg_offset"), 64).alias("base")
+
+
+def offset_bit() -> Column:
+    """The bit that stands for ``msg_offset`` in its word."""
+    return F.expr("shiftleft(1L, int(pmod(msg_offset, 64)))")
+
+
 def offset_gaps(messages: DataFrame, log_keys: Sequence[str] = ("partition_id",)) -> DataFrame:
     """The runs of offsets missing between the first and last fetched offset of each log.
 
@@ -99,9 +111,7 @@ def offset_gaps(messages: DataFrame, log_keys: Sequence[str] = ("partition_id",)
     """
     base, bits = F.col("base"), F.col("bits")
     words = materialize(
-        messages.groupBy(*log_keys, floor_to(F.col("msg_offset"), 64).alias("base")).agg(
-            F.expr("bit_or(shiftleft(1L, int(pmod(msg_offset, 64))))").alias("bits")
-        )
+        messages.groupBy(*log_keys, word_base()).agg(F.bit_or(offset_bit()).alias("bits"))
     )
     linked = running(
         words, log_keys, ["base"], before_word=running_max(base + _top_bit(bits), before=True)

@@ -9,12 +9,13 @@ literals in the plan, so a retried task puts each row in the same slice again.
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
+from pyspark.sql.window import WindowSpec
 
 from topicyard.workspace import materialize
 
@@ -36,6 +37,10 @@ class Running:
     value: Column | str
     before: bool
 
+    def over(self, window: WindowSpec) -> Column:
+        frame = window.rowsBetween(Window.unboundedPreceding, -1 if self.before else 0)
+        return self.aggregate(self.value).over(frame)
+
 
 def running_sum(value: Column | str, *, before: bool = False) -> Running:
     """The sum so far; 0 when there is nothing yet."""
@@ -67,26 +72,37 @@ class Ordering:
         self._cuts = self._sample_cuts(rows)
 
     def running(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add the named running aggregates. Rows that tie in the order follow one another."""
+        """Add the named running aggregates. Rows that tie in the order follow one another.
+
+        Slices take two passes, so ``rows`` are stored first if there are any.
+        """
+        return self._running(rows, columns, store=True)
+
+    def _running(self, rows: DataFrame, columns: dict[str, Running], *, store: bool) -> DataFrame:
         if len(set(self._cuts)) < len(self._cuts):
             # Whole slices of rows tie. Stored ids tell them apart and stay the same on a retry.
             rows = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
-            untied = Ordering(rows, self._keys, [*self._order, "_tie"])
-            return untied.running(rows, **columns).drop("_tie")
+            return running(rows, self._keys, [*self._order, "_tie"], **columns).drop("_tie")
 
+        groups = self._keys
         if self._cuts:
-            prepared = self._with_carries(self._with_slice(rows), columns)
-            window = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
-        else:
-            prepared = rows.withColumns({f"_carry_{name}": F.lit(None) for name in columns})
-            window = Window.partitionBy(*self._keys).orderBy(*self._order)
-
-        results = []
-        for name, spec in columns.items():
-            frame = window.rowsBetween(Window.unboundedPreceding, -1 if spec.before else 0)
-            in_slice = spec.aggregate(spec.value).over(frame)
-            results.append(spec.merge(in_slice, F.col(f"_carry_{name}")).alias(name))
-        return prepared.select(*[name for name in rows.columns if name not in columns], *results)
+            groups = [*self._keys, "_slice"]
+            rows = self._with_slice(materialize(rows) if store else rows)
+        window = Window.partitionBy(*groups).orderBy(*self._order)
+        in_slice = {name: spec.over(window) for name, spec in columns.items()}
+        if not self._cuts:
+            return rows.withColumns(
+                {name: spec.merge(in_slice[name], F.lit(None)) for name, spec in columns.items()}
+            )
+
+        # A group with n cuts has n + 1 slices, so this is at most two rows per cut.
+        carries = F.broadcast(self._carries(rows, columns))
+        same_slice = [F.col(name).eqNullSafe(F.col(f"_carry_{name}")) for name in groups]
+        corrected = {
+            name: spec.merge(F.col(name), F.col(f"_carry_{name}")) for name, spec in columns.items()
+        }
+        joined = rows.withColumns(in_slice).join(carries, same_slice, "left")
+        return joined.withColumns(corrected).drop("_slice", *carries.columns)
 
     def _point(self, rows: DataFrame) -> Column:
         """A row's place among all rows: the hash of its group, then its order values."""
@@ -128,36 +144,29 @@ class Ordering:
             rows = rows.withColumn("_slice", F.col("_slice") + F.when(passed, stride).otherwise(0))
         return rows.drop("_point")
 
-    def _with_carries(self, sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        """Add, for each aggregate, its value over the earlier slices of the row's group."""
+    def _carries(self, sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        """For each slice of a heavy group, the aggregates over the slices before it."""
         heavy = ", ".join(f"{group}L" for group in sorted({cut[0] for cut in self._cuts}))
         per_slice = (
             sliced.where(f"xxhash64({', '.join(self._keys)}) IN ({heavy})")
             .groupBy(*self._keys, "_slice")
             .agg(*[spec.aggregate(spec.value).alias(name) for name, spec in columns.items()])
         )
-        earlier = (
-            Window.partitionBy(*self._keys)
-            .orderBy("_slice")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        slice_key = F.struct(*self._keys, "_slice").alias("_slice_key")
-        carries = per_slice.select(
-            slice_key,
-            *[
-                spec.aggregate(name).over(earlier).alias(f"_carry_{name}")
+        by_slice = Window.partitionBy(*self._keys).orderBy("_slice")
+        carries = per_slice.withColumns(
+            {
+                name: replace(spec, value=name, before=True).over(by_slice)
                 for name, spec in columns.items()
-            ],
+            }
         )
-        # A group with n cuts has n + 1 slices, so this is at most two rows per cut.
-        return sliced.select("*", slice_key).join(F.broadcast(carries), "_slice_key", "left")
+        return carries.toDF(*[f"_carry_{name}" for name in carries.columns])
 
 
 def running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
     """Add running aggregates to ``rows``, which are read up to three times and should be cheap."""
-    return Ordering(rows, keys, order).running(rows, **columns)
+    return Ordering(rows, keys, order)._running(rows, columns, store=False)
 
 
 def number_rows(

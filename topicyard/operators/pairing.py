@@ -26,7 +26,7 @@ def with_payload_key(rows: DataFrame) -> DataFrame:
 
 def number_copies(keyed_sides: DataFrame) -> DataFrame:
     """Add ``copy_no``: the row's place, by time and position, among its side's equal payloads."""
-    return number_rows(keyed_sides, [*PAYLOAD_GROUP, "sign"], _COPY_ORDER, "copy_no")
+    return number_rows(materialize(keyed_sides), [*PAYLOAD_GROUP, "sign"], _COPY_ORDER, "copy_no")
 
 
 def pair_copies(keyed_sides: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def split_excess(sides: DataFrame, sign: int) -> tuple[DataFrame, DataFrame]:
         .select(*PAYLOAD_GROUP, F.col(opposite).alias("n_opposite"))
     )
     rows = with_payload_key(sides.where(F.col("sign") == sign))
-    copies = number_copies(materialize(rows.join(lopsided, list(PAYLOAD_GROUP))))
+    copies = number_copies(rows.join(lopsided, list(PAYLOAD_GROUP)))
     is_excess = F.col("copy_no") > F.col("n_opposite")
     untouched = rows.join(lopsided, list(PAYLOAD_GROUP), "left_anti").select(sides.columns)
     matched = untouched.unionByName(copies.where(~is_excess).select(sides.columns))

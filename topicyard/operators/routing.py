@@ -107,6 +107,14 @@ def rebalance(messages: DataFrame, tasks: int) -> DataFrame:
     return messages.repartition(tasks)
 
 
+def gather(messages: DataFrame, *keys: str) -> DataFrame:
+    """Bring equal ``keys`` together before a write to many folders, to avoid many small files.
+
+    Adaptive execution gives a small key one writer and splits a hot one over as many as it needs.
+    """
+    return messages.hint("rebalance", *keys)
+
+
 def in_key_order(keyed: DataFrame) -> DataFrame:
     """Bring each ``route_key`` together and add ``seq_no``, its place in source order from 0."""
     numbered = number_rows(keyed, ["route_key"], ["partition_id", "msg_offset"], "seq_no")

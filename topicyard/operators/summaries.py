@@ -19,7 +19,7 @@ from topicyard.operators.joins import lookup_side
 from topicyard.operators.reconcile import balances
 from topicyard.workspace import materialize
 
-EMPTY_PRINT = "0:0:0"
+EMPTY_PRINT = "0:0:0:0:0"
 
 _FILTER_WORDS = 4
 _FILTER_MESSAGES_PER_BLOCK = 8
@@ -29,18 +29,16 @@ _BUCKETS_PER_FREQUENT_PAYLOAD = 16
 def fingerprints(messages: DataFrame) -> DataFrame:
     """Each topic's ``n_messages`` and a ``print`` of its payloads that ignores their order.
 
-    The print holds two exact sums of 60-bit pieces of each payload's SHA-256. Unlike XOR, a sum
-    notices a payload that is doubled or lost twice.
+    The print is the count and the sums of the four 16-bit pieces of each payload's hash. Unlike
+    XOR, a sum notices a payload that is doubled or lost twice. Accidental faults go unseen about
+    once in 2**64 times, and the sums cannot overflow below 2**47 messages.
     """
-    digest = F.coalesce(F.sha2("payload", 256), F.lit("f" * 64))
-    sums = [
-        F.sum(F.conv(F.substring("digest", start, 15), 16, 10).cast("bigint").cast("decimal(28)"))
-        for start in (1, 16)
-    ]
+    count = F.count("*")
+    sums = [F.sum(F.shiftright("hash", bit).bitwiseAND(0xFFFF)) for bit in (0, 16, 32, 48)]
     return (
-        messages.select("topic", digest.alias("digest"))
+        messages.select("topic", _payload_hash().alias("hash"))
         .groupBy("topic")
-        .agg(F.count("*").alias("n_messages"), F.concat_ws(":", F.count("*"), *sums).alias("print"))
+        .agg(count.alias("n_messages"), F.concat_ws(":", count, *sums).alias("print"))
     )
 
 
@@ -95,7 +93,7 @@ def sampled_balances(sides: DataFrame, fraction: float) -> DataFrame:
     """
     if not 0 < fraction <= 1:
         raise ValueError("the fraction must be above 0 and at most 1")
-    draw = F.shiftrightunsigned(F.xxhash64("payload", F.isnull("payload")), 11) / 2.0**53
+    draw = F.shiftrightunsigned(_payload_hash(), 11) / 2.0**53
     return balances(sides.where(draw < fraction), "topic", "payload")
 
 
@@ -161,6 +159,11 @@ def frequent_payloads(messages: DataFrame, min_share: float) -> DataFrame:
     )
 
 
+def _payload_hash() -> Column:
+    """A 64-bit hash under which the null payload is a payload like any other."""
+    return F.xxhash64("payload", F.isnull("payload"))
+
+
 def _with_filter_hashes(messages: DataFrame, n_blocks: int) -> DataFrame:
     identity = F.xxhash64("topic", "payload")
     return messages.withColumns(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topicyard.functions.payloads import payload_hex
 from topicyard.jobs.repair import remove_surplus, resend_missing
 from topicyard.operators import faults, pairing
+from topicyard.operators.routing import gather
 from topicyard.plans import sql
 from topicyard.plans.audit import source_and_targets, stored_sides
 from topicyard.plans.routes import EVERY_KEY, LISTED_KEYS
@@ -152,7 +153,7 @@ def replay_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a stored copy of the targets by sending again the copies that never arrived."""
     source, targets = source_and_targets(spark, data_dir)
     topics = new_topics(spark)
-    topics.append(targets)
+    topics.append(gather(targets, "topic"))
     resent = resend_missing(source, EVERY_KEY, topics)
     return resent.select("topic", "partition_id", "msg_offset", payload_hex())
 

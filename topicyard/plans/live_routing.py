@@ -14,6 +14,7 @@ from topicyard.sources.kafka import open_topics
 from topicyard.sources.replay import deliver, halves, replay
 from topicyard.sources.tables import SOURCE_MESSAGES
 from topicyard.sources.topics import FolderTopics
+from topicyard.streaming.once import RouteOnce
 from topicyard.streaming.router import Router, RouterSettings
 from topicyard.streaming.throttle import drain_backlog
 from topicyard.workspace import new_run_dir
@@ -175,8 +176,8 @@ def route_throttled_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_route_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward each source position once, however often and however late it is fetched."""
-    settings = RouterSettings(NUMERIC_KEYS, once=True)
-    _, topics = _route_all_of(replay(spark, SOURCE_MESSAGES, data_dir), settings)
+    source, topics = replay(spark, SOURCE_MESSAGES, data_dir), new_topics(spark)
+    RouteOnce(source, NUMERIC_KEYS, topics, new_run_dir(spark, "router")).catch_up()
     return contents(topics).select("partition_id", "msg_offset", "topic", "payload_hex")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topicyard.functions.payloads import payload_hex
 from topicyard.operators.decode import payload_only
-from topicyard.operators.routing import DEFAULT_SOURCE_TOPIC, deal_to_slots, replicate
+from topicyard.operators.routing import DEFAULT_SOURCE_TOPIC, deal_to_slots, gather, replicate
 from topicyard.plans import sql
 from topicyard.plans.routes import LISTED_KEYS
 from topicyard.sources.replay import halves
@@ -41,7 +41,7 @@ FROM source_messages
 def read_target_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the targets by topic and read back the listed ones, leaving other folders unopened."""
     topics = new_topics(spark)
-    topics.append(TARGET_MESSAGES.read(spark, data_dir))
+    topics.append(gather(TARGET_MESSAGES.read(spark, data_dir), "topic"))
     listed = topics.read(LISTED_KEYS.topics)
     return listed.select("topic", "partition_id", "msg_offset", "ts", payload_hex())
 

@@ -103,12 +103,8 @@ class FolderTopics(Topics):
 
 
 def folder_writer(messages: DataFrame, *folders: str) -> DataFrameWriter:
-    """A writer of messages into one level of folders for each of the given columns.
-
-    Without the rebalance every task would leave a small file in every folder. With it, adaptive
-    execution gives a small folder one writer and splits a hot one over many.
-    """
-    return _storable(messages, folders).hint("rebalance", *folders).write.partitionBy(*folders)
+    """A writer of messages into one level of folders for each of the given columns."""
+    return _storable(messages, folders).write.partitionBy(*folders)
 
 
 def _storable(messages: DataFrame, folders: Sequence[str]) -> DataFrame:

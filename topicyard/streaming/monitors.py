@@ -141,7 +141,7 @@ class OverdueAlerts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._ledger.write(batch_id, batch)
         touched = lookup_side(self._ledger.read([batch_id]).select(*PAYLOAD_GROUP).distinct())
-        copies = materialize(self._ledger.read().join(touched, list(PAYLOAD_GROUP), "left_semi"))
+        copies = self._ledger.read().drop("version").join(touched, list(PAYLOAD_GROUP), "left_semi")
         self._alerts.upsert(
             batch_id,
             overdue(pair_copies(copies), self._deadline),

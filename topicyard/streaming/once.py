@@ -1,57 +1,47 @@
-"""Turn a source that is delivered at least once into one that gives each position once."""
+"""Route a source that is delivered at least once, forwarding each position only once."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from topicyard.functions.times import floor_to
+from topicyard.operators.offsets import from_positions, offset_bit, word_base
+from topicyard.operators.routing import Route, classify, gather, outgoing
+from topicyard.sources.reports import KeyedTable
+from topicyard.sources.topics import FolderTopics
+from topicyard.streaming.job import StreamJob
+from topicyard.workspace import materialize
 
-_BLOCK_OFFSETS = 32_768
+_WORD = ("partition_id", "base")
 
 
-def first_sightings(messages: DataFrame) -> DataFrame:
-    """Drop every row of a stream whose position has been seen before, however long ago.
+class RouteOnce(StreamJob):
+    """A router that drops any position it has seen before, however long ago.
 
     ``dropDuplicates`` would keep a state row per message for ever, and a watermark would drop late
-    messages. Here the state is one bit per offset, in blocks, which also spread a hot partition
-    over many tasks. Copies that arrive together are dropped before the shuffle.
+    messages. Here a position costs one bit in a table, and a batch reads only the part of that
+    table from its own lowest offsets on.
     """
 
-    # These run on executors. Being nested, they travel by value and need no install there.
-    def drop_near_copies(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in chunks:
-            yield chunk.drop_duplicates(["partition_id", "msg_offset"])
-
-    def drop_seen(
-        key: tuple[int, int], chunks: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        _, block_start = key
-        bitmap = state.get[0] if state.exists else bytes(_BLOCK_OFFSETS // 8)
-        seen = np.unpackbits(np.frombuffer(bitmap, np.uint8)).astype(bool)
-        for chunk in drop_near_copies(chunks):
-            places = chunk["msg_offset"].to_numpy() - block_start
-            fresh = chunk[~seen[places]]
-            seen[places] = True
-            yield fresh
-        state.update((np.packbits(seen).tobytes(),))
-
-    # Times cross as integers: pandas would turn them into local times, which can be ambiguous.
-    blocked = messages.select(
-        "partition_id",
-        floor_to(F.col("msg_offset"), _BLOCK_OFFSETS).alias("block_start"),
-        "msg_offset",
-        F.unix_micros("ts").alias("ts"),
-        "payload",
-    )
-    return (
-        blocked.mapInPandas(drop_near_copies, blocked.schema)
-        .groupBy("partition_id", "block_start")
-        .applyInPandasWithState(
-            drop_seen, blocked.schema, "seen BINARY", "append", GroupStateTimeout.NoTimeout
+    def __init__(
+        self, source: DataFrame, route: Route, targets: FolderTopics, state_dir: str
+    ) -> None:
+        super().__init__(source, state_dir)
+        self._route = route
+        self._targets = targets
+        self._seen = KeyedTable(
+            self.spark, f"{state_dir}/seen", "partition_id BIGINT, base BIGINT, bits BIGINT", _WORD
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        lowest = batch.groupBy("partition_id").agg(F.min(word_base()).alias("next_offset"))
+        seen = from_positions(self._seen.read(before=batch_id), lowest, offset="base")
+        marked = materialize(
+            batch.distinct().select("*", word_base()).join(seen, list(_WORD), "left")
         )
-        .select("partition_id", "msg_offset", F.timestamp_micros("ts").alias("ts"), "payload")
-    )
+        bits = F.zeroifnull("bits")
+
+        fresh = marked.where(bits.bitwiseAND(offset_bit()) == 0)
+        routed = gather(outgoing(classify(fresh, self._route)), "topic")
+        self._targets.replace(routed.withColumn("batch", F.lit(batch_id)), "batch")
+
+        words = marked.groupBy(*_WORD).agg(F.bit_or(bits.bitwiseOR(offset_bit())).alias("bits"))
+        self._seen.upsert(batch_id, words)

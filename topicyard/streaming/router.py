@@ -12,7 +12,6 @@ from topicyard.sources import files
 from topicyard.sources.topics import Topics
 from topicyard.streaming.job import start_query
 from topicyard.streaming.meter import RouterMeter
-from topicyard.streaming.once import first_sightings
 from topicyard.streaming.verifier import Verifier
 
 
@@ -24,7 +23,6 @@ class RouterSettings:
         route: Where messages go.
         consumer_id: The name under which read positions are saved.
         strict: Fail at a bad message instead of quarantining it.
-        once: Forward each source position once, even if it is fetched again.
         verify: Read the target topics back and check them against the source.
         verify_values: The keys whose topics are checked; by default those the route lists.
         parity: Check by the even-count rule instead of one to one.
@@ -34,7 +32,6 @@ class RouterSettings:
     route: Route
     consumer_id: str = "consumer_1"
     strict: bool = False
-    once: bool = False
     verify: bool = False
     verify_values: Sequence[str] | None = None
     parity: bool = False
@@ -57,7 +54,7 @@ class Router:
     def __init__(
         self, source: DataFrame, targets: Topics, settings: RouterSettings, state_dir: str
     ) -> None:
-        self._source = first_sightings(source) if settings.once else source
+        self._source = source
         self._targets = targets
         self._settings = settings
         self._state_dir = files.subfolder(state_dir, "consumer", settings.consumer_id)
