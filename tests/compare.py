@@ -1,25 +1,20 @@
 """Compare a Spark result with DuckDB's answer: column names, types and the multiset of rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "source_messages",
-    "target_messages",
-    "delivery_log",
-    "verdict_log",
-    "offset_commits",
-    "router_settings",
-)
+from tests.builders import ALL_TABLES
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as db:
-        for table in TABLES:
-            db.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in ALL_TABLES:
+            db.read_parquet(table.path(data_dir)).create_view(table.name)
         return db.sql(sql).to_arrow_table()
 
 
@@ -38,6 +33,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=_nulls_first)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The text of the frame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, "instant" if getattr(field.type, "tz", None) else str(field.type))

@@ -22,7 +22,7 @@ def verify_delivery(
     Source messages that no topic could be expected to hold go to ``report_dir/quarantine``, and
     verdicts to ``report_dir/verdicts``. A rerun under the same ``name`` replaces both.
     """
-    bad = classify(source, route).where(F.isnotnull("fault")).select(*source.columns, "fault")
+    bad = classify(source, route).where(F.isnotnull("fault")).drop("route_key", "topic")
     write_report(bad, f"{report_dir}/quarantine", name)
     verdicts = reconcile(audit_sides(source, targets, route)).select(
         "topic",
@@ -71,7 +71,7 @@ class IncrementalAudit:
         daily = materialize(daily_balances(sides, self.open_balances()))
 
         # Writing the balances is what finishes the run, so it comes last.
-        self._verdicts.write(through.toordinal(), daily_verdicts(daily))
+        self._verdicts.rewrite(through.toordinal(), daily_verdicts(daily))
         still_open = daily.where(F.col("is_closing") & (F.col("balance") != 0))
         self._open.write(through.toordinal(), still_open)
 

@@ -22,6 +22,8 @@ class KafkaTopics(Topics):
     example for security settings.
     """
 
+    connector = "kafka"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -37,21 +39,21 @@ class KafkaTopics(Topics):
         self._min_tasks = min_tasks
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self._read_options(topics))
+        reader = self.spark.read.format(self.connector).options(**self._read_options(topics))
         return _to_messages(reader.load())
 
     def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self._read_options(topics))
+        reader = self.spark.readStream.format(self.connector).options(**self._read_options(topics))
         if self._max_in_flight is not None:
             reader = reader.option("maxOffsetsPerTrigger", self._max_in_flight)
         return _to_messages(reader.load())
 
     def append(self, messages: DataFrame) -> None:
-        writer = _to_records(messages).write.format("kafka").options(**self._connection)
+        writer = _to_records(messages).write.format(self.connector).options(**self._connection)
         writer.mode("append").save()
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        return _to_records(messages).writeStream.format("kafka").options(**self._connection)
+        return _to_records(messages).writeStream.format(self.connector).options(**self._connection)
 
     def _read_options(self, topics: Sequence[str] | None) -> dict[str, str]:
         options = {"startingOffsets": "earliest", **self._connection}
@@ -64,10 +66,10 @@ class KafkaTopics(Topics):
         return options
 
 
-def open_topics(spark: SparkSession, address: str) -> Topics:
+def open_topics(spark: SparkSession, address: str, **kafka_settings) -> Topics:
     """The store at ``address``: ``kafka://host:port[,host:port]``, or else the path of a folder."""
     if address.startswith(KAFKA_SCHEME):
-        return KafkaTopics(spark, address.removeprefix(KAFKA_SCHEME))
+        return KafkaTopics(spark, address.removeprefix(KAFKA_SCHEME), **kafka_settings)
     return FolderTopics(spark, address)
 
 

@@ -42,9 +42,13 @@ class VersionedTable:
     def write(self, version: int, rows: DataFrame) -> None:
         """Store ``rows`` as ``version``, unless that version is already finished."""
         if not self.has(version):
-            writer = rows.select(*self.schema.names).write.mode("overwrite")
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(self._path(version))
+            self.rewrite(version, rows)
+
+    def rewrite(self, version: int, rows: DataFrame) -> None:
+        """Store ``rows`` as ``version`` in any case. Only for a version that no reader trusts yet."""
+        writer = rows.select(*self.schema.names).write.mode("overwrite")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self._path(version))
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given versions, all by default, with their ``version``."""

@@ -79,6 +79,7 @@ class FolderTopics(Topics):
         return _only(self.stored(), topics)
 
     def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
+        files.make_folder(self.spark, self.root)
         stored = self.spark.readStream.schema(STORED_SCHEMA).parquet(self.root)
         return _only(_restore_names(stored), topics)
 

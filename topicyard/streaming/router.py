@@ -60,6 +60,10 @@ class Router:
         self._state_dir = files.subfolder(state_dir, "consumer", settings.consumer_id)
         self.verifier: Verifier | None = None
         self.meter: RouterMeter | None = None
+        if settings.verify:
+            route, folder = settings.verified_route, f"{self._state_dir}/verifier"
+            written = targets.stream(route.topics)
+            self.verifier = Verifier(source, written, route, folder, parity=settings.parity)
         if settings.meter:
             self.meter = RouterMeter(source.sparkSession, f"{self._state_dir}/meter")
 
@@ -67,16 +71,16 @@ class Router:
         """Route all that has arrived, verify it if asked to, then stop."""
         with self._routing(every=None) as routing:
             routing.awaitTermination()
-        if self._settings.verify:
-            self._attach_verifier().catch_up()
+        if self.verifier:
+            self.verifier.catch_up()
 
     @contextmanager
     def running(self, every: str = "10 seconds") -> Iterator[list[StreamingQuery]]:
         """Run until the ``with`` block ends, giving the router's query and then the verifier's."""
         with ExitStack() as stack:
             queries = [stack.enter_context(self._routing(every))]
-            if self._settings.verify:
-                queries.append(self._attach_verifier().start(every))
+            if self.verifier:
+                queries.append(self.verifier.start(every))
                 stack.callback(queries[-1].stop)
             yield queries
 
@@ -93,15 +97,3 @@ class Router:
                 stack.callback(self.meter.await_end_of, query)
             stack.callback(query.stop)
             yield query
-
-    def _attach_verifier(self) -> Verifier:
-        """Made only once routing has started, because that is what creates the target store."""
-        route = self._settings.verified_route
-        self.verifier = Verifier(
-            self._source,
-            self._targets.stream(route.topics),
-            route,
-            f"{self._state_dir}/verifier",
-            parity=self._settings.parity,
-        )
-        return self.verifier
