@@ -61,7 +61,9 @@ def record(*fields: int | str | bytes) -> bytes:
     return b"".join(number(f) if isinstance(f, int) else number(len(f)) + f for f in encoded)
 
 
-def source_rows(payloads: Iterable[bytes | None], first_offset: int = 0, partition: int = 0) -> list:
+def source_rows(
+    payloads: Iterable[bytes | None], first_offset: int = 0, partition: int = 0
+) -> list:
     """Messages at consecutive offsets, each stamped as many seconds after the start."""
     return [(partition, n, at(n), payload) for n, payload in enumerate(payloads, first_offset)]
 
@@ -100,8 +102,9 @@ def write_awkward_tables(data_dir: Path, seed: int = 1) -> str:
     """Tables full of ties, repeats, nulls, extreme values and hot groups."""
     rng = random.Random(seed)
     source, targets = _awkward_messages(rng)
+    keys = ["1", "1", "01", " 2", ""]
     verdicts = [
-        (3 * n, rng.choice(["1", "1", "01", " 2", ""]), _millis(_awkward_time(rng)), rng.random() < 0.4)
+        (3 * n, rng.choice(keys), _millis(_awkward_time(rng)), rng.random() < 0.4)
         for n in range(-5, 200)
     ]
     commits = [
@@ -142,7 +145,7 @@ _AWKWARD_ROUTERS = [
 
 
 def _awkward_messages(rng: random.Random) -> tuple[list, list]:
-    texts = ["", "alert", "Alert", "order", "7", "007", "7\n", "٣", "é", b"\xff\xe1\x80", "x" * 200]
+    texts = ["", "alert", "Alert", "order", "7", "007", "7\n", "٣", "é", b"\xe1\x80", "x" * 200]
     broken = [None, b"", b"\x02", TRUNCATED, b"\x02\x02\x01", b"\xff" * 5]
     offsets = {0: 0, 1: 2**32 - 20, 2: 1000, 7: -3}
     source, deliveries = [], []
@@ -162,7 +165,8 @@ def _awkward_messages(rng: random.Random) -> tuple[list, list]:
         source += [(partition, offsets[partition], sent, payload)] * rng.choice([1] * 9 + [2])
         for _ in range(rng.choice([1] * 7 + [0, 2, 3])):
             topic = rng.choice([f"random{key}"] * 25 + ["random2", "Random1", "random01", ""])
-            altered = rng.choice([payload] * 15 + [(payload or b"") + b"!", record(record_id, key, "?")])
+            changed = [(payload or b"") + b"!", record(record_id, key, "?")]
+            altered = rng.choice([payload] * 15 + changed)
             delay = timedelta(seconds=rng.choice([0, 0, -1, 0.5, 30, 30.000001, 90_000]))
             deliveries.append((sent + delay, altered, topic))
     targets = [(n % 2, n + n // 40, *row) for n, row in enumerate(deliveries)]
@@ -181,7 +185,8 @@ def _awkward_log(rng: random.Random, source: list) -> list:
         if job == "lossy" and rng.random() < 0.2:
             written = None
         worker, position = rng.choice(["a", "b", None]), (partition, offset + (rng.random() < 0.05))
-        log += [(job, worker, *position, payload or b"", at(clocks[job]), written)] * rng.choice([1, 1, 2])
+        row = (job, worker, *position, payload or b"", at(clocks[job]), written)
+        log += [row] * rng.choice([1, 1, 2])
     log += [log[0]] * 30 + log_rows((0, None, 5), job="stuck")
     log += log_rows((0, 0.5, 5), (1, 1.25, 5), job="same sizes")
     log += log_rows((0, 0.5, 5), (1, 1.5, 9), job="same times")

@@ -12,9 +12,9 @@ from topicyard import build_session
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     # The zone is not UTC, and changes to summer time within the sample week, to expose any result
-    # that depends on it.
+    # that depends on it. A task gets two attempts, so that retries can be tested.
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

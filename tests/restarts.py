@@ -4,7 +4,7 @@ from pathlib import Path
 
 
 def forget_last_commit(state_dir: Path) -> None:
-    """Leave the checkpoint as it is when a job dies after a batch's writes but before its commit."""
+    """Leave the checkpoint as a job does that dies between a batch's writes and its commit."""
     commits = state_dir / "checkpoint" / "commits"
     last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
     last.unlink()

@@ -99,7 +99,8 @@ def test_quantile_estimates_are_values_of_about_the_right_rank(spark, data_dir):
     ):
         values[job, "payload_bytes"].append(size)
         values[job, "write_us"].append(time)
-    for job, measure, n, largest, *found in rows_of(estimates.approx_meter_quantiles(spark, data_dir)):
+    estimated = rows_of(estimates.approx_meter_quantiles(spark, data_dir))
+    for job, measure, n, largest, *found in estimated:
         own = values.pop((job, measure))
         assert (n, largest) == (len(own), max(own))
         for share, estimate in zip((0.5, 0.95, 0.99), found):
@@ -127,6 +128,10 @@ def lossy_log():
     return rows + [("unseen", "new", 0, 6000, bytes(10**5), at(0), None)]
 
 
+def train(log, model_dir):
+    return train_unwritten_risk(log, F.expr(HELD_OUT), str(model_dir))
+
+
 def area_by_pairs(scored):
     lost, written = ([risk for flag, risk in scored if flag == side] for side in (True, False))
     return sum((a > b) + (a == b) / 2 for a in lost for b in written) / len(lost) / len(written)
@@ -134,7 +139,7 @@ def area_by_pairs(scored):
 
 def test_the_risk_model_beats_the_baseline_on_held_out_rows(spark, tmp_path):
     log = frame(spark, DELIVERY_LOG, lossy_log())
-    scored = rows_of(train_unwritten_risk(log, F.expr(HELD_OUT), str(tmp_path)), "unwritten", "risk")
+    scored = rows_of(train(log, tmp_path), "unwritten", "risk")
     quality = {row.scorer: row for row in spark.read.parquet(f"{tmp_path}/quality").collect()}
     assert len(scored) == 1201 and all(0 <= risk <= 1 for _, risk in scored)
     assert quality["model"].auc == pytest.approx(area_by_pairs(scored))
@@ -145,10 +150,8 @@ def test_the_risk_model_beats_the_baseline_on_held_out_rows(spark, tmp_path):
 def test_held_out_outcomes_do_not_reach_the_model(spark, tmp_path):
     log = frame(spark, DELIVERY_LOG, lossy_log())
     blanked = log.withColumn("write_ts", F.expr(f"if({HELD_OUT}, NULL, write_ts)"))
-    first, second = (
-        rows_of(train_unwritten_risk(rows, F.expr(HELD_OUT), f"{tmp_path}/{n}"), "msg_offset", "risk")
-        for n, rows in enumerate([log, blanked])
-    )
+    first = rows_of(train(log, tmp_path / "first"), "msg_offset", "risk")
+    second = rows_of(train(blanked, tmp_path / "second"), "msg_offset", "risk")
     assert dict(first) == pytest.approx(dict(second))
 
 

@@ -86,7 +86,7 @@ def test_the_feed_gives_the_verdicts_of_a_message_by_message_verifier(feed_both,
             expected.append((step, pending, pending == 0))
         verdicts = feed_both(VerdictFeed, sent, arrived, parity=parity).verdicts()
     assert rows_of(verdicts, "step_no", "pending", "verified") == expected
-    assert all(started <= checked <= datetime.now() for (checked,) in rows_of(verdicts, "checked_at"))
+    assert all(started <= verdict.checked_at <= datetime.now() for verdict in verdicts.collect())
 
 
 def test_the_feed_has_every_message_and_ends_at_the_audit(strained, awkward_dir):

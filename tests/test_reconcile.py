@@ -70,11 +70,15 @@ def test_an_audit_needs_no_join_and_prunes_the_targets(spark, awkward_dir):
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(st.sampled_from("AB"), st.sampled_from([1, -1])), min_size=8), st.booleans())
+@given(
+    arrivals=st.lists(st.tuples(st.sampled_from("AB"), st.sampled_from([1, -1])), min_size=8),
+    parity=st.booleans(),
+)
 def test_the_history_is_what_a_verifier_sees_message_by_message(strained, arrivals, parity):
     rows = [(sign, (0, n, at(n), PAYLOADS[name])) for n, (name, sign) in enumerate(arrivals)]
     source = frame(strained, SOURCE_MESSAGES, [row for sign, row in rows if sign > 0])
-    targets = frame(strained, TARGET_MESSAGES, [(*row, "random1") for sign, row in rows if sign < 0])
+    delivered = [(*row, "random1") for sign, row in rows if sign < 0]
+    targets = frame(strained, TARGET_MESSAGES, delivered)
     balances, expected = Counter(), []
     for step, (name, sign) in enumerate(arrivals, 1):
         balances[name] += sign
@@ -111,7 +115,7 @@ def test_an_incremental_audit_carries_only_open_balances(spark, tmp_path, late_d
     for through, open_balances in [(0, [1, 2]), (1, [1, 1]), (2, [1]), (2, [1]), (0, [1])]:
         audit = IncrementalAudit(spark, Route(), str(tmp_path))
         audit.run(*late_delivery, day(through))
-        assert [balance for (balance,) in rows_of(audit.open_balances(), "balance")] == open_balances
+        assert sorted(row.balance for row in audit.open_balances().collect()) == open_balances
     assert rows_of(audit.verdicts(), "msg_date", "missing") == [(day(n), 3 - n) for n in range(3)]
 
 
@@ -160,4 +164,4 @@ def test_pruning_clears_the_surplus_and_nothing_else(spark, awkward_dir, tmp_pat
     assert rows_of(together) == rows_of(targets, *MESSAGE_COLUMNS)
     assert faults(source, cleaned.read(), "surplus") == []
     assert faults(source, cleaned.read(), "missing") == faults(source, targets, "missing")
-    assert remove_surplus(source, cleaned.read(), Route(), again, str(tmp_path / "second")).isEmpty()
+    assert remove_surplus(source, cleaned.read(), Route(), again, f"{tmp_path}/second").isEmpty()

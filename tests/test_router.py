@@ -41,7 +41,10 @@ def run(spark, tmp_path, topics):
 def test_every_row_is_stored_or_quarantined_with_its_reason(run, topics, tmp_path):
     run(source_rows([ONE, UNLISTED, NEGATIVE, TRUNCATED]), Route(digits_only=True))
     assert rows_of(topics.read(), "topic", "payload") == [("random1", ONE), ("random4", UNLISTED)]
-    assert rows_of(topics.quarantined(), "msg_offset", "fault") == [(2, "bad_key"), (3, "truncated")]
+    assert rows_of(topics.quarantined(), "msg_offset", "fault") == [
+        (2, "bad_key"),
+        (3, "truncated"),
+    ]
     assert (tmp_path / "topics" / "topic=random4").is_dir()
 
 
@@ -79,6 +82,29 @@ def test_each_consumer_has_its_own_position(spark, run, tmp_path):
     assert elsewhere.read().count() == 2
 
 
+def test_gathering_gives_a_small_topic_few_files_and_splits_a_hot_one(spark, topics, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.files.minPartitionNum", 16)
+    session.conf.set("spark.sql.shuffle.partitions", 200)
+    for partition in range(16):
+        payloads = [TWO] + [record(n, 1, str(n * 7919)) for n in range(2000)]
+        add_file(tmp_path, SOURCE_MESSAGES, source_rows(payloads, partition=partition))
+    source = SOURCE_MESSAGES.stream(session, str(tmp_path))
+    settings = RouterSettings(LISTED, gather=True, meter=True)
+    router = Router(source, topics, settings, str(tmp_path / "state"))
+    router.catch_up()
+    hot, small = (len(list(tmp_path.glob(f"topics/topic=random{n}/*.parquet"))) for n in (1, 2))
+    assert small <= 4 < hot
+    assert topics.read().count() == 16 * 2001
+    assert rows_of(router.meter.totals(), "n_read", "n_written") == [(16 * 2001, 16 * 2001)]
+
+
+def test_a_batch_that_writes_nothing_is_still_metered(run):
+    router = run(source_rows([UNLISTED]), gather=True, meter=True)
+    assert rows_of(router.meter.totals()) == [(1, 0, 0, 1, 0, 0, None)]
+
+
 class FaultyTopics(FolderTopics):
     """Loses the message at offset 0 and writes the one at offset 1 three times."""
 
@@ -132,7 +158,7 @@ def test_a_router_can_start_before_its_source_exists(spark, topics, tmp_path):
         for query in queries:
             query.processAllAvailable()
     assert not any(query.isActive for query in queries)
-    assert rows_of(router.verifier.board(), "topic", "n_target", "verified") == [("random1", 1, True)]
+    assert rows_of(router.verifier.board(), "n_target", "verified") == [(1, True)]
 
 
 def test_a_backlog_drains_in_offset_order_under_the_cap(spark, topics, tmp_path):

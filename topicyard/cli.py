@@ -33,6 +33,7 @@ def _route(args: argparse.Namespace) -> None:
         replace(route, values=None, digits_only=True) if args.all else route,
         consumer_id=args.consumer_id,
         strict=args.strict,
+        gather=args.gather,
         verify=args.verify,
         verify_values=route.values,
         parity=args.parity,
@@ -124,8 +125,9 @@ def _parser() -> argparse.ArgumentParser:
     route = command("route", _route, routing)
     route.add_argument("--state-dir", required=True, help="shared folder for positions and reports")
     route.add_argument("--consumer-id", default=RouterSettings.consumer_id)
-    route.add_argument("--all", action="store_true", help="route any digits-only key, listed or not")
+    route.add_argument("--all", action="store_true", help="also route unlisted digits-only keys")
     route.add_argument("--strict", action="store_true", help="fail at a bad message")
+    route.add_argument("--gather", action="store_true", help="shuffle by topic, for larger files")
     route.add_argument("--verify", action="store_true", help="read the topics back and check them")
     route.add_argument("--parity", action="store_true", help="check by the even-count rule")
     route.add_argument("--meter", action="store_true", help="report throughput")

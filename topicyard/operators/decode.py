@@ -18,6 +18,8 @@ from topicyard.functions.payloads import payload_text
 
 SUPPORTED_TYPES = ("int", "string")
 
+_DECODED_COLUMNS = ("record", "fault", "trailing_bytes")
+
 # The value bits in each byte of a 32-bit number, lowest group first.
 _GROUP_MASKS = (0x7F, 0x7F, 0x7F, 0x7F, 0x0F)
 _MAX_WIDTH = len(_GROUP_MASKS)
@@ -74,7 +76,7 @@ def decode_records(
     """
     wanted = schema.names if fields is None else tuple(fields)
     schema.require(*wanted)
-    carried = [name for name in messages.columns if name not in ("record", "fault", "trailing_bytes")]
+    carried = [name for name in messages.columns if name not in _DECODED_COLUMNS]
 
     walked, end, fault = messages, "0", "if(payload IS NULL, 'null_payload', NULL)"
     parts, values = [], []

@@ -24,9 +24,9 @@ RANGE_WIDTHS = (16_777_216, 262_144, 4_096, 64)
 def classify_faults(sides: DataFrame) -> DataFrame:
     """Count each topic's unbalanced payloads, and their copies, by ``fault``.
 
-    Too few copies are ``sent_elsewhere`` if another topic holds the payload, else ``lost``. Too many
-    are ``duplicated`` if it belongs here, ``misrouted_in`` if it belongs in another topic, else
-    ``foreign``. The window has one row per topic that knows the payload, not one per copy.
+    Too few copies are ``sent_elsewhere`` if another topic holds the payload, else ``lost``. Too
+    many are ``duplicated`` if it belongs here, ``misrouted_in`` if it belongs in another topic,
+    else ``foreign``. The window has one row per topic that knows the payload, not one per copy.
     """
     every_topic = Window.partitionBy("payload_key")
     located = balances(sides, "topic", payload_key()).withColumns(

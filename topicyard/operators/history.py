@@ -51,9 +51,8 @@ def verdict_history(
     balance, sign = F.col("balance"), F.col("sign")
     change = pending_copies(balance, parity=parity) - pending_copies(balance - sign, parity=parity)
     # Identical rows must keep the order they just had. `copy_rank` rises by one along them.
-    steps = steps.select(
-        "topic", "sign", *_ARRIVAL_ORDER, (balance * sign).alias("copy_rank"), change.alias("change")
-    )
+    copy_rank = (balance * sign).alias("copy_rank")
+    steps = steps.select("topic", "sign", *_ARRIVAL_ORDER, copy_rank, change.alias("change"))
     by_topic = Ordering(
         arrivals.withColumn("copy_rank", F.lit(0)), ["topic"], [*_ARRIVAL_ORDER, "copy_rank"]
     )

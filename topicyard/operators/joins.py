@@ -1,7 +1,8 @@
 """Join helpers that hold however large the smaller side turns out to be."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from topicyard.functions.counts import total
 from topicyard.workspace import materialize
@@ -12,17 +13,21 @@ DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _GRID_BLOCKS = 32
 
 
-def lookup_side(table: DataFrame) -> DataFrame:
-    """Store ``table`` and measure it, for use as the smaller side of joins.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a stored ``table``, for use as the smaller side of joins.
 
     Within the size limit it is broadcast, and the larger side is never shuffled. Beyond it the
     join is a sort-merge join, in which adaptive execution splits hot keys.
     """
     conf = table.sparkSession.conf
     limit = int(conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    stored = materialize(table)
-    (size,) = stored.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(stored) if size <= limit else stored.hint("merge")
+    (size,) = table.agg(total(_bytes_of(F.struct("*"), table.schema))).first()
+    return F.broadcast(table) if size <= limit else table.hint("merge")
+
+
+def lookup_side(rows: DataFrame) -> DataFrame:
+    """Like :func:`broadcast_if_small`, for rows that have yet to be computed."""
+    return broadcast_if_small(materialize(rows))
 
 
 def report_grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
@@ -38,3 +43,15 @@ def report_grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
         .join(columns.withColumn("_block", own_block), "_block")
         .drop("_block")
     )
+
+
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    """What a scalar or a struct of scalars takes in memory: a word, plus any text or bytes."""
+    word = F.lit(8).cast("bigint")
+    if isinstance(data_type, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in data_type), word)
+    if isinstance(data_type, (StringType, BinaryType)):
+        return word + F.zeroifnull(F.octet_length(value))
+    if isinstance(data_type, (ArrayType, MapType)):
+        raise TypeError(f"cannot bound the size of a column of type {data_type.simpleString()}")
+    return word

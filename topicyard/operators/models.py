@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 from topicyard.functions.counts import total
 from topicyard.functions.payloads import payload_size
 from topicyard.functions.times import SECOND, micros, micros_between
-from topicyard.operators.joins import lookup_side
+from topicyard.operators.joins import broadcast_if_small
 from topicyard.operators.ordered import running, running_sum
 from topicyard.workspace import materialize
 
 # The factors of the risk model in fitting order, each with the predictors that it depends on and
-# the number of losses it takes to move it halfway from 1 to what was observed.
+# the number of losses it takes to move it halfway from 1 to what was observed. Pairs of
+# predictors have many small cells, so they need the most evidence.
 _RISK_FACTORS = {
     "job": (("job",), 1.0),
     "size": (("size_band",), 10.0),
-    "job_size": (("job", "size_band"), 10.0),
-    "job_worker": (("job", "worker"), 10.0),
+    "job_size": (("job", "size_band"), 50.0),
+    "job_worker": (("job", "worker"), 50.0),
 }
 _PREDICTORS = {"job": "string", "worker": "string", "size_band": "bigint"}
 
@@ -67,9 +68,9 @@ def unwritten_share() -> Column:
 def fit_risk(cells: DataFrame) -> DataFrame:
     """Fit the chance that a read is never written, as a table of ``term`` and ``multiplier``.
 
-    Risk is the overall share times one multiplier per factor. Each is the losses observed over those
-    that the earlier factors predict, shrunk towards 1 where there is little evidence. A job, worker
-    or size not seen in training therefore falls back on what is known in general.
+    Risk is the overall share times one multiplier per factor. Each is the losses observed over
+    those that the earlier factors predict, shrunk towards 1 where there is little evidence. A job,
+    worker or size not seen in training therefore falls back on what is known in general.
     """
     overall = cells.agg(unwritten_share().alias("multiplier"))
     model = overall.select(_term("overall", ()), "multiplier")
@@ -87,7 +88,7 @@ def fit_risk(cells: DataFrame) -> DataFrame:
 
 def score_risk(log: DataFrame, model: DataFrame) -> DataFrame:
     """Add each read's ``risk`` under a model from :func:`fit_risk`. ``write_ts`` is not used."""
-    multipliers = lookup_side(model)
+    multipliers = broadcast_if_small(model)
     factors = {"overall": (), **{name: spec[0] for name, spec in _RISK_FACTORS.items()}}
     scored = log.select("*", _size_band(), F.lit(1.0).alias("risk"))
     for factor, predictors in factors.items():
@@ -101,9 +102,10 @@ def score_risk(log: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def ranking_quality(rows: DataFrame, outcome: Column, scores: Mapping[str, str]) -> DataFrame:
-    """For each ``scorer`` and its score column: the mean score and the exact area under the ROC curve.
+    """Each ``scorer``'s mean score and exact area under the ROC curve.
 
-    Ties count half. The area is null unless both outcomes occur.
+    ``scores`` maps its name to a column of probabilities. Ties count half. The area is null
+    unless both outcomes occur.
     """
     named = rows.select(outcome.alias("outcome"), *[F.col(c).alias(n) for n, c in scores.items()])
     ties = materialize(

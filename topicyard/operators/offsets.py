@@ -53,8 +53,9 @@ def consumer_lag(source: DataFrame, commits: DataFrame) -> DataFrame:
     """
     pair = ["consumer_id", "partition_id"]
     start = F.coalesce("next_offset", F.lit(_LOWEST_OFFSET))
+    consumers, partitions = commits.select("consumer_id"), source.select("partition_id")
     readers = materialize(
-        report_grid(commits.select("consumer_id").distinct(), source.select("partition_id").distinct())
+        report_grid(consumers.distinct(), partitions.distinct())
         .join(saved_positions(commits), pair, "left")
         .withColumn("block", _blocks_from_end(start))
     )

@@ -64,7 +64,7 @@ def side_counts() -> list[Column]:
 
 
 def balances(sides: DataFrame, *by: Column | str) -> DataFrame:
-    """Each group's rows per side, ``balance`` (source minus target), ``first_ts`` and ``last_ts``."""
+    """Each group's rows per side, first and last time, and ``balance``: source minus target."""
     grouped = sides.groupBy(*by).agg(
         *side_counts(), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
@@ -122,7 +122,7 @@ def reconcile(sides: DataFrame, keys: Sequence[str] = ("topic",)) -> DataFrame:
 def reconcile_by_parity(sides: DataFrame) -> DataFrame:
     """The verdict per topic by the even-count rule, which needs no record of sides.
 
-    The rule passes two lost copies, or one delivered three times; ``overlooked`` counts such copies.
+    The rule passes two lost copies, or one delivered three times; ``overlooked`` counts those.
     """
     return reconcile(sides).select(
         "topic",

@@ -14,6 +14,8 @@ DEFAULT_SOURCE_TOPIC = "inbound"
 QUARANTINE_TOPIC = "__quarantine"
 BAD_KEY = "bad_key"
 
+_GATHER_SALTS = 4
+
 
 @dataclass(frozen=True)
 class Route:
@@ -110,9 +112,11 @@ def rebalance(messages: DataFrame, tasks: int) -> DataFrame:
 def gather(messages: DataFrame, *keys: str) -> DataFrame:
     """Bring equal ``keys`` together before a write to many folders, to avoid many small files.
 
-    Adaptive execution gives a small key one writer and splits a hot one over as many as it needs.
+    Adaptive execution splits a hot key over as many writers as its size needs. It goes by
+    compressed size, which understates a flood of equal payloads, so keys are also salted a little.
     """
-    return messages.hint("rebalance", *keys)
+    salted = messages.withColumn("_salt", F.spark_partition_id() % _GATHER_SALTS)
+    return salted.hint("rebalance", *keys, "_salt").drop("_salt")
 
 
 def in_key_order(keyed: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from topicyard.functions.counts import totals
 from topicyard.functions.payloads import payload_size
 from topicyard.functions.times import micros_between, utc_date
-from topicyard.operators.joins import lookup_side
+from topicyard.operators.joins import broadcast_if_small
 from topicyard.operators.reconcile import balances
 from topicyard.workspace import materialize
 
@@ -79,7 +79,7 @@ def certainly_absent(expected: DataFrame, presence: DataFrame) -> DataFrame:
     ]
     return (
         _with_filter_hashes(expected, n_blocks)
-        .join(lookup_side(presence.drop("n_blocks")), "block", "left")
+        .join(broadcast_if_small(presence.drop("n_blocks")), "block", "left")
         .where(~reduce(and_, hits))
         .groupBy("topic", "payload")
         .agg(F.count("*").alias("n_source"))
@@ -107,7 +107,7 @@ def payload_sketches(targets: DataFrame) -> DataFrame:
 
 
 def distinct_payloads(sketches: DataFrame) -> DataFrame:
-    """From :func:`payload_sketches`, an estimate per topic and ``period``: each date, and ``all``."""
+    """From :func:`payload_sketches`, estimates per topic and ``period``: a date, or ``all``."""
     periods = F.array(F.col("msg_date").cast("string"), F.lit("all"))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch", True))
     return (
@@ -150,9 +150,10 @@ def frequent_payloads(messages: DataFrame, min_share: float) -> DataFrame:
     )
     buckets = materialize(hashed.groupBy("bucket").agg(F.count("*").alias("n_copies")))
     is_frequent = F.col("n_copies") / F.col("n_total") >= min_share
-    heavy = buckets.withColumn("n_total", buckets.agg(F.sum("n_copies")).scalar()).where(is_frequent)
+    n_total = buckets.agg(F.sum("n_copies")).scalar()
+    heavy = buckets.withColumn("n_total", n_total).where(is_frequent)
     return (
-        hashed.join(lookup_side(heavy.drop("n_copies")), "bucket")
+        hashed.join(broadcast_if_small(heavy.drop("n_copies")), "bucket")
         .groupBy("payload", "n_total")
         .agg(F.count("*").alias("n_copies"))
         .where(is_frequent)

@@ -44,7 +44,8 @@ def sampled_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gauge duplicate delivery from stored daily sketches of each topic's payloads."""
     sketches = summaries.payload_sketches(TARGET_MESSAGES.read(spark, data_dir))
-    return summaries.distinct_payloads(write_report(sketches, new_run_dir(spark, "sketches"), "daily"))
+    stored = write_report(sketches, new_run_dir(spark, "sketches"), "daily")
+    return summaries.distinct_payloads(stored)
 
 
 def approx_meter_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,10 @@ from topicyard.streaming.throttle import drain_backlog
 from topicyard.workspace import new_run_dir
 
 
-def _route_all_of(source: DataFrame, settings: RouterSettings) -> tuple[Router, FolderTopics]:
-    spark = source.sparkSession
-    topics = new_topics(spark)
+def _run_router(
+    spark: SparkSession, data_dir: str, settings: RouterSettings
+) -> tuple[Router, FolderTopics]:
+    source, topics = SOURCE_MESSAGES.stream(spark, data_dir), new_topics(spark)
     router = Router(source, topics, settings, new_run_dir(spark, "router"))
     router.catch_up()
     return router, topics
@@ -30,7 +31,7 @@ def _route_all_of(source: DataFrame, settings: RouterSettings) -> tuple[Router,
 
 def route_listed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward the listed keys and return what the topics then hold."""
-    _, topics = _route_all_of(SOURCE_MESSAGES.stream(spark, data_dir), RouterSettings(LISTED_KEYS))
+    _, topics = _run_router(spark, data_dir, RouterSettings(LISTED_KEYS))
     return contents(topics)
 
 
@@ -42,7 +43,7 @@ FROM {sql.RECORDS} WHERE {sql.IS_LISTED}
 
 def route_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward every digits-only key and return what the topics then hold."""
-    _, topics = _route_all_of(SOURCE_MESSAGES.stream(spark, data_dir), RouterSettings(NUMERIC_KEYS))
+    _, topics = _run_router(spark, data_dir, RouterSettings(NUMERIC_KEYS, gather=True))
     return contents(topics)
 
 
@@ -54,8 +55,10 @@ FROM {sql.RECORDS} WHERE random >= 0
 
 def route_and_verify_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward every digits-only key, and verify the listed topics one to one as written."""
-    settings = RouterSettings(NUMERIC_KEYS, verify=True, verify_values=LISTED_KEYS.values)
-    router, _ = _route_all_of(SOURCE_MESSAGES.stream(spark, data_dir), settings)
+    settings = RouterSettings(
+        NUMERIC_KEYS, gather=True, verify=True, verify_values=LISTED_KEYS.values
+    )
+    router, _ = _run_router(spark, data_dir, settings)
     return router.verifier.board().select(
         "topic", "n_source", "n_target", "target_bytes", "missing", "surplus", "verified"
     )
@@ -74,7 +77,7 @@ def route_and_verify_parity_job(spark: SparkSession, data_dir: str) -> DataFrame
     The verifier forgets payloads that cancel, so the distinct ones are counted after the run.
     """
     settings = RouterSettings(LISTED_KEYS, verify=True, parity=True)
-    router, topics = _route_all_of(SOURCE_MESSAGES.stream(spark, data_dir), settings)
+    router, topics = _run_router(spark, data_dir, settings)
     pooled = audit_sides(SOURCE_MESSAGES.read(spark, data_dir), topics.read(), LISTED_KEYS)
     variety = pooled.groupBy("topic").agg(F.count_distinct(payload_key()).alias("n_payloads"))
     return (
@@ -100,7 +103,7 @@ FROM {sql.RECORDS} WHERE {sql.IS_LISTED} GROUP BY topic
 def route_and_meter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward the listed keys, accounting for every message read, dropped or written."""
     settings = RouterSettings(LISTED_KEYS, meter=True)
-    router, _ = _route_all_of(SOURCE_MESSAGES.stream(spark, data_dir), settings)
+    router, _ = _run_router(spark, data_dir, settings)
     return router.meter.totals().drop("n_bad_key")
 
 
@@ -154,7 +157,7 @@ def route_throttled_job(spark: SparkSession, data_dir: str) -> DataFrame:
     This route drops nothing, so every row read is in a topic or in the quarantine, stamped with the
     time of its batch. The batch sizes are counted from there.
     """
-    topics, settings = new_topics(spark), RouterSettings(NUMERIC_KEYS)
+    topics, settings = new_topics(spark), RouterSettings(NUMERIC_KEYS, gather=True)
     backlog = SOURCE_MESSAGES.read(spark, data_dir)
     drain_backlog(backlog, topics, settings, new_run_dir(spark, "router"))
     routed = F.isnull("fault")

@@ -25,7 +25,8 @@ def _both_streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 def stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify the listed topics as both sides arrive, and return the final board by both rules."""
-    verifier = Verifier(*_both_streams(spark, data_dir), LISTED_KEYS, new_run_dir(spark, "verifier"))
+    state_dir = new_run_dir(spark, "verifier")
+    verifier = Verifier(*_both_streams(spark, data_dir), LISTED_KEYS, state_dir)
     verifier.catch_up()
     return verifier.board().select(
         "topic",

@@ -64,7 +64,8 @@ def delivery_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 DELIVERY_COVERAGE_SQL = f"""
 WITH due AS (
     SELECT DISTINCT partition_id, msg_offset, true AS is_due FROM {sql.RECORDS} WHERE random >= 0),
-logged AS (SELECT partition_id, msg_offset, count(write_ts) AS writes FROM delivery_log GROUP BY ALL)
+logged AS (
+    SELECT partition_id, msg_offset, count(write_ts) AS writes FROM delivery_log GROUP BY ALL)
 SELECT partition_id, count(is_due) AS n_due, count(is_due) FILTER (writes IS NULL) AS n_unread,
     count(is_due) FILTER (writes = 0) AS n_unwritten, count(is_due) FILTER (writes = 1) AS n_once,
     count(is_due) FILTER (writes > 1) AS n_repeated, count(*) FILTER (is_due IS NULL) AS n_unknown,

@@ -29,7 +29,7 @@ def _zigzag(hex_bytes: str) -> str:
 
 
 def decoded(table: str) -> str:
-    """A subquery of ``table`` with ``fault``, ``id``, ``random``, ``data`` and ``trailing_bytes``."""
+    """A subquery of ``table`` with ``fault``, the record's fields and ``trailing_bytes``."""
     return f"""(
     WITH split AS MATERIALIZED (
         SELECT *, hex(payload) AS h,
@@ -101,7 +101,8 @@ PAIRS = f"""(
 ROUTERS = """(
     SELECT consumer_id, route_mode, coalesce(source_topic, 'inbound') AS reads,
         coalesce(topic_prefix, 'random') AS prefix, coalesce(field_name, 'random') AS field,
-        list_distinct([e FOR e IN string_split(coalesce(value_set, ''), ',') IF e <> '']) AS entries,
+        list_distinct([e FOR e IN string_split(coalesce(value_set, ''), ',') IF e <> ''])
+            AS entries,
         coalesce(lower(verify_flag) = 'true', false) AS verify,
         field IN ('id', 'random', 'data')
             AND (route_mode = 'all' OR route_mode = 'listed' AND len(entries) > 0) AS is_valid

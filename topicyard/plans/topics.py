@@ -57,8 +57,8 @@ def write_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = new_topics(spark)
     for half in halves(SOURCE_MESSAGES.read(spark, data_dir)):
         topics.append_to("archive", payload_only(half))
-    copies = topics.read(["archive"]).groupBy("topic", "payload").agg(F.count("*").alias("n_copies"))
-    return copies.select("topic", payload_hex(), "n_copies")
+    copies = topics.read(["archive"]).groupBy("topic", "payload").count()
+    return copies.select("topic", payload_hex(), F.col("count").alias("n_copies"))
 
 
 WRITE_TOPIC_SQL = """

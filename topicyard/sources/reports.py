@@ -1,6 +1,7 @@
 """Parquet tables for reports and job state, written so that repeating a write is harmless."""
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ class VersionedTable:
             self.rewrite(version, rows)
 
     def rewrite(self, version: int, rows: DataFrame) -> None:
-        """Store ``rows`` as ``version`` in any case. Only for a version that no reader trusts yet."""
+        """Store ``rows`` as ``version`` in any case. Only for a version that nobody reads yet."""
         writer = rows.select(*self.schema.names).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._path(version))
@@ -106,9 +107,11 @@ class KeyedTable:
         ``matching`` has some of the key columns and keeps only rows with those values. It is
         applied first, so the other rows are never shuffled.
         """
-        limit = float("inf") if before is None else before
-        base = [v for v in self._compacted.versions() if v < limit][-1:]
-        since = [v for v in self._changes.versions() if max(base, default=-1) < v < limit]
+        if before is None:
+            before = max(self._changes.versions(), default=-1) + 1
+        compactions = range(self._compact_every - 1, before, self._compact_every)
+        base = list(islice(filter(self._compacted.has, reversed(compactions)), 1))
+        since = list(filter(self._changes.has, range(max(base, default=-1) + 1, before)))
         saved = self._compacted.read(base).withColumn("deleted", F.lit(False))
         log = self._changes.read(since).unionByName(saved)
         if matching is not None:

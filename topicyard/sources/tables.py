@@ -3,9 +3,23 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from topicyard.sources import files
 
+MAX_BATCH_BYTES = 256 * 1024**3
+
+
+def file_stream(
+    spark: SparkSession, schema: StructType | str, files_per_batch: int | None = None
+) -> DataStreamReader:
+    """A reader of files whose batches are bounded, so a long backlog is committed step by step."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is None:
+        return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return reader.option("maxFilesPerTrigger", files_per_batch)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -24,15 +38,12 @@ class Table:
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
     ) -> DataFrame:
         """Read the table as a stream that also picks up files added to it later."""
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = self.path(data_dir)
         if files.is_file(spark, path):
             # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
             folder, name = path.rsplit("/", 1)
             path = f"{files.escape_glob(folder)}/{{{name}}}"
-        return reader.parquet(path)
+        return file_stream(spark, self.schema, files_per_batch).parquet(path)
 
 
 SOURCE_MESSAGES = Table(

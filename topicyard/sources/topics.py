@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from topicyard.operators.routing import QUARANTINE_TOPIC
 from topicyard.sources import files
+from topicyard.sources.tables import file_stream
 
 MESSAGE_COLUMNS = ("topic", "partition_id", "msg_offset", "ts", "payload")
 
@@ -80,7 +81,7 @@ class FolderTopics(Topics):
 
     def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
         files.make_folder(self.spark, self.root)
-        stored = self.spark.readStream.schema(STORED_SCHEMA).parquet(self.root)
+        stored = file_stream(self.spark, STORED_SCHEMA).parquet(self.root)
         return _only(_restore_names(stored), topics)
 
     def quarantined(self) -> DataFrame:

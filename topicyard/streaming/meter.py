@@ -152,5 +152,6 @@ class RouterMeter(StreamingQueryListener):
 
     def _burst_before(self, batch_id: int) -> _Burst:
         times = [F.unix_micros("started_at"), F.unix_micros("last_write")]
-        last = self._readings.latest(batch_id).select(*times, "burst_messages", "burst_bytes").first()
-        return _Burst(*(last or ()))
+        previous = self._readings.latest(before=batch_id)
+        row = previous.select(*times, "burst_messages", "burst_bytes").first()
+        return _Burst(*row) if row else _Burst()

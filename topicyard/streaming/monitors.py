@@ -125,7 +125,9 @@ class OverdueAlerts(StreamJob):
     ) -> None:
         super().__init__(with_payload_key(audit_sides(source, targets, route)), state_dir)
         self._deadline = deadline
-        copy = "topic STRING, payload_key BINARY, partition_id BIGINT, msg_offset BIGINT, ts TIMESTAMP"
+        copy = (
+            "topic STRING, payload_key BINARY, partition_id BIGINT, msg_offset BIGINT, ts TIMESTAMP"
+        )
         self._ledger = VersionedTable(self.spark, f"{state_dir}/ledger", f"{copy}, sign INT")
         self._alerts = KeyedTable(
             self.spark,

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from topicyard.operators.routing import Route, classify, outgoing
+from topicyard.operators.routing import Route, classify, gather, outgoing
 from topicyard.sources import files
 from topicyard.sources.topics import Topics
 from topicyard.streaming.job import start_query
@@ -23,6 +23,7 @@ class RouterSettings:
         route: Where messages go.
         consumer_id: The name under which read positions are saved.
         strict: Fail at a bad message instead of quarantining it.
+        gather: Shuffle each batch by topic, for fewer and larger files when topics are many.
         verify: Read the target topics back and check them against the source.
         verify_values: The keys whose topics are checked; by default those the route lists.
         parity: Check by the even-count rule instead of one to one.
@@ -32,6 +33,7 @@ class RouterSettings:
     route: Route
     consumer_id: str = "consumer_1"
     strict: bool = False
+    gather: bool = False
     verify: bool = False
     verify_values: Sequence[str] | None = None
     parity: bool = False
@@ -47,7 +49,7 @@ class RouterSettings:
 class Router:
     """Forwards a stream of messages, byte for byte, to the topics that their content names.
 
-    Routing is one stage with no shuffle. The verifier is a query of its own, with its own read
+    Routing needs one stage and no shuffle. The verifier is a query of its own, with its own read
     positions, so it checks what was really written and is not counted by the meter.
     """
 
@@ -87,6 +89,9 @@ class Router:
     @contextmanager
     def _routing(self, every: str | None) -> Iterator[StreamingQuery]:
         classified = classify(self._source, self._settings.route, strict=self._settings.strict)
+        if self._settings.gather:
+            # Ahead of the meter: counts taken before a shuffle are lost if it turns out empty.
+            classified = gather(classified, "topic")
         written = self.meter.outgoing(classified) if self.meter else outgoing(classified)
         with ExitStack() as stack:
             if self.meter:

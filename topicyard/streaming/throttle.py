@@ -3,11 +3,14 @@
 For a Kafka source, ``KafkaTopics(max_in_flight=...)`` does this with no staging.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicyard.operators.ordered import number_rows
 from topicyard.sources import files
+from topicyard.sources.tables import file_stream
 from topicyard.sources.topics import Topics
 from topicyard.streaming.router import Router, RouterSettings
 
@@ -39,18 +42,20 @@ def paced(backlog: DataFrame, cap: int, staging_dir: str) -> DataFrame:
     if cap < 1:
         raise ValueError("the cap must be at least 1")
     spark = backlog.sparkSession
-    if not files.is_complete(spark, staging_dir):
+    if not files.complete_subfolders(spark, staging_dir):
         numbered = number_rows(backlog, ["partition_id"], ["msg_offset"], "place")
         waves = numbered.withColumn("wave", F.expr(f"(place - 1) div {cap}")).drop("place")
-        waves.repartition("wave").write.mode("overwrite").partitionBy("wave").parquet(staging_dir)
+        writer = waves.repartition("wave").write.partitionBy("wave")
+        writer.parquet(f"{staging_dir}/{uuid.uuid4().hex}")
+    folder = f"{staging_dir}/{min(files.complete_subfolders(spark, staging_dir))}"
 
     # The stream takes files by age, so each wave is dated a millisecond after the one before.
-    staged = spark.read.schema(backlog.schema).parquet(staging_dir).inputFiles()
-    first = files.modified(spark, f"{staging_dir}/{files.SUCCESS_MARKER}") - len(staged)
+    staged = spark.read.schema(backlog.schema).parquet(folder).inputFiles()
+    first = files.modified(spark, f"{folder}/{files.SUCCESS_MARKER}") - len(staged)
     for uri in staged:
         wave, name = uri.split("/")[-2:]
         dated = first + int(wave.removeprefix("wave="))
-        files.set_modified(spark, f"{staging_dir}/{wave}/{name}", dated)
+        files.set_modified(spark, f"{folder}/{wave}/{name}", dated)
 
-    reader = spark.readStream.schema(backlog.schema).option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", 1).parquet(staging_dir)
+    reader = file_stream(spark, backlog.schema, files_per_batch=1)
+    return reader.option("recursiveFileLookup", True).parquet(folder)

@@ -5,26 +5,25 @@ that has balanced, and state kept by hand would pass every message through Pytho
 merged with each batch by one aggregation, spills like any other, and can be queried by people.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicyard.functions.counts import total, totals
+from topicyard.functions.counts import totals
 from topicyard.functions.lines import verdict_line
 from topicyard.functions.payloads import payload_size
 from topicyard.operators.history import verdict_history
 from topicyard.operators.reconcile import (
+    SOURCE,
     TARGET,
     audit_sides,
     imbalance_totals,
     is_verified,
     on_side,
-    side_counts,
 )
 from topicyard.operators.routing import Route
 from topicyard.sources.reports import VersionedTable
 from topicyard.streaming.job import StreamJob
-
-_TRAFFIC = ("n_source", "n_target", "target_bytes")
+from topicyard.workspace import materialize
 
 
 class Verifier(StreamJob):
@@ -68,43 +67,39 @@ class Verifier(StreamJob):
         return self._boards.read().withColumnRenamed("version", "batch_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self._publish(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        merged = (
-            self._pending.latest(before=batch_id)
-            .unionByName(batch.select("topic", "payload", F.col("sign").alias("balance")))
+        arrivals = batch.select(
+            "topic",
+            "payload",
+            F.col("sign").alias("balance"),
+            on_side(SOURCE, F.lit(1)).alias("n_source"),
+            on_side(TARGET, F.lit(1)).alias("n_target"),
+            on_side(TARGET, payload_size()).alias("target_bytes"),
+            F.col("ts").alias("last_ts"),
+        )
+        sums = [*totals("balance"), *_traffic()]
+        is_open = F.col("balance") != 0
+        # Payloads that balance shrink to one row per topic, so the batch is read only once and
+        # nothing of its size is stored.
+        tallies = materialize(
+            arrivals.unionByName(self._pending.latest(before=batch_id), allowMissingColumns=True)
             .groupBy("topic", "payload")
-            .agg(*totals("balance"))
+            .agg(*sums)
+            .groupBy("topic", is_open, F.when(is_open, F.col("payload")).alias("payload"))
+            .agg(*sums)
         )
-        self._pending.write(batch_id, merged.where(F.col("balance") != 0))
+        self._pending.write(batch_id, tallies.where(is_open))
 
-        earlier = self._boards.latest(before=batch_id).select("topic", *_TRAFFIC, "last_ts")
-        arrived = batch.groupBy("topic").agg(
-            *side_counts(),
-            total(on_side(TARGET, payload_size())).alias("target_bytes"),
-            F.max("ts").alias("last_ts"),
-        )
-        waiting = self._pending.read([batch_id]).groupBy("topic").agg(*imbalance_totals())
         board = (
-            earlier.unionByName(arrived)
-            .unionByName(waiting, allowMissingColumns=True)
+            tallies.unionByName(self._boards.latest(before=batch_id), allowMissingColumns=True)
             .groupBy("topic")
-            .agg(
-                *totals(*_TRAFFIC, "missing", "surplus", "parity_pending"),
-                F.max("last_ts").alias("last_ts"),
-            )
+            .agg(*_traffic(), *imbalance_totals())
             .withColumn("verified", is_verified(parity=self._parity))
         )
         self._boards.write(batch_id, _stamped(board))
 
 
 class VerdictFeed(Verifier):
-    """A verifier that also publishes a verdict for every single message, with the time of the check.
+    """A verifier that also publishes a verdict for every message, with the time of the check.
 
     Within a batch, messages are taken in time order.
     """
@@ -130,8 +125,8 @@ class VerdictFeed(Verifier):
         """All verdicts so far. ``step_no`` counts a topic's messages across batches."""
         return self._feed.read().withColumnRenamed("version", "batch_id")
 
-    def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        super()._publish(batch, batch_id)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        super().apply(batch, batch_id)
         opening = self._pending.latest(before=batch_id)
         seen = self._boards.latest(before=batch_id).select(
             "topic", (F.col("n_source") + F.col("n_target")).alias("n_seen")
@@ -144,6 +139,10 @@ class VerdictFeed(Verifier):
         self._feed.write(batch_id, _stamped(steps))
 
 
+def _traffic() -> list[Column]:
+    return [*totals("n_source", "n_target", "target_bytes"), F.max("last_ts").alias("last_ts")]
+
+
 def _stamped(verdicts: DataFrame) -> DataFrame:
     now = F.current_timestamp()
     return verdicts.withColumns(
