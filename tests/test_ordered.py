@@ -19,7 +19,7 @@ def skewed(session, size=3000):
     """A third of the rows have one key, a third a null key, and the rest many light keys."""
     return session.range(size, numPartitions=4).selectExpr(
         "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE string(id % 500) END AS key",
-        "timestamp_seconds(hash(id) % 50) AS ts",
+        "timestamp_seconds(nullif(hash(id) % 50, 0)) AS ts",
         "xxhash64(id) AS position",
         "if(id % 7 = 0, NULL, hash(id, 1) % 1000) AS value",
     )

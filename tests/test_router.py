@@ -82,6 +82,18 @@ def test_each_consumer_has_its_own_position(spark, run, tmp_path):
     assert elsewhere.read().count() == 2
 
 
+def test_a_store_takes_a_stream_or_batches_but_not_both(spark, run, topics, tmp_path):
+    batch = frame(spark, SOURCE_MESSAGES, source_rows([ONE]))
+    run(source_rows([ONE]))
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        topics.append_to("random1", batch)
+
+    filled = FolderTopics(spark, str(tmp_path / "filled"))
+    filled.append_to("random1", batch)
+    with pytest.raises(ValueError, match="holds batch writes"):
+        run([], targets=filled, consumer_id="second")
+
+
 def test_gathering_gives_a_small_topic_few_files_and_splits_a_hot_one(spark, topics, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")

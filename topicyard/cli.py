@@ -40,7 +40,8 @@ def _route(args: argparse.Namespace) -> None:
         meter=args.meter,
     )
     spark = build_session()
-    source = open_topics(spark, args.source, max_in_flight=args.max_in_flight)
+    consumer = {"groupIdPrefix": args.consumer_id}
+    source = open_topics(spark, args.source, max_in_flight=args.max_in_flight, options=consumer)
     targets = open_topics(spark, args.targets)
     if args.max_in_flight is not None and isinstance(source, FolderTopics):
         if args.every:

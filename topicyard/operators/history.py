@@ -8,6 +8,7 @@ from topicyard.functions.payloads import payload_key
 from topicyard.functions.times import utc_date
 from topicyard.operators.ordered import Ordering, running, running_sum
 from topicyard.operators.reconcile import (
+    TARGET,
     balances,
     is_verified,
     missing_copies,
@@ -32,21 +33,21 @@ def verdict_history(
     A running balance per payload tells whether a message adds a pending copy or clears one. A
     running sum of those steps per topic gives the verdict.
     """
-    arrivals = materialize(
-        sides.select(
-            "topic",
-            payload_key(),
-            "sign",
-            "ts",
-            (F.col("sign") < 0).cast("int").alias("is_target"),
-            "partition_id",
-            "msg_offset",
-        )
+    arrivals = sides.select(
+        "topic",
+        payload_key(),
+        "sign",
+        "ts",
+        (F.col("sign") == TARGET).cast("int").alias("is_target"),
+        "partition_id",
+        "msg_offset",
     )
-    steps = running(arrivals, ["topic", "payload_key"], _ARRIVAL_ORDER, balance=running_sum("sign"))
     if opening is not None:
-        carried = opening.select("topic", payload_key(), F.col("balance").alias("_carried"))
-        steps = _add_carried(steps, carried, "balance")
+        # An opening balance enters the sums as one big step. Having no time, it sorts first.
+        carried = opening.select("topic", payload_key(), F.col("balance").alias("sign"))
+        arrivals = arrivals.unionByName(carried, allowMissingColumns=True)
+    arrivals = materialize(arrivals)
+    steps = running(arrivals, ["topic", "payload_key"], _ARRIVAL_ORDER, balance=running_sum("sign"))
 
     balance, sign = F.col("balance"), F.col("sign")
     change = pending_copies(balance, parity=parity) - pending_copies(balance - sign, parity=parity)
@@ -56,11 +57,11 @@ def verdict_history(
     by_topic = Ordering(
         arrivals.withColumn("copy_rank", F.lit(0)), ["topic"], [*_ARRIVAL_ORDER, "copy_rank"]
     )
-    history = by_topic.running(steps, step_no=running_sum(F.lit(1)), pending=running_sum("change"))
-    if opening is not None:
-        waiting = F.sum(pending_copies(balance, parity=parity)).alias("_carried")
-        history = _add_carried(history, opening.groupBy("topic").agg(waiting), "pending")
-    return history.select(
+    is_message = F.isnotnull("is_target")
+    history = by_topic.running(
+        steps, step_no=running_sum(is_message.cast("int")), pending=running_sum("change")
+    )
+    return history.where(is_message).select(
         "topic", "step_no", "ts", side_name(), "pending", (F.col("pending") == 0).alias("verified")
     )
 
@@ -102,9 +103,3 @@ def daily_verdicts(daily: DataFrame) -> DataFrame:
         .where(F.isnotnull("msg_date"))
         .withColumn("verified", is_verified())
     )
-
-
-def _add_carried(rows: DataFrame, carried: DataFrame, name: str) -> DataFrame:
-    keys = [key for key in carried.columns if key != "_carried"]
-    joined = rows.join(carried, keys, "left")
-    return joined.withColumn(name, F.col(name) + F.zeroifnull("_carried")).drop("_carried")

@@ -89,9 +89,9 @@ def fit_risk(cells: DataFrame) -> DataFrame:
 def score_risk(log: DataFrame, model: DataFrame) -> DataFrame:
     """Add each read's ``risk`` under a model from :func:`fit_risk`. ``write_ts`` is not used."""
     multipliers = broadcast_if_small(model)
-    factors = {"overall": (), **{name: spec[0] for name, spec in _RISK_FACTORS.items()}}
-    scored = log.select("*", _size_band(), F.lit(1.0).alias("risk"))
-    for factor, predictors in factors.items():
+    overall = model.where(F.col("term.factor") == "overall").select("multiplier").scalar()
+    scored = log.select("*", _size_band(), overall.alias("risk"))
+    for factor, (predictors, _) in _RISK_FACTORS.items():
         scored = (
             scored.select("*", _term(factor, predictors))
             .join(multipliers, "term", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topicyard.functions.counts import total, totals
 from topicyard.functions.payloads import payload_size
 from topicyard.functions.times import floor_to
-from topicyard.operators.joins import lookup_side, report_grid
+from topicyard.operators.joins import broadcast_if_small, lookup_side, report_grid
 from topicyard.operators.ordered import running, running_max, running_min, running_sum
 from topicyard.workspace import materialize
 
@@ -72,7 +72,7 @@ def consumer_lag(source: DataFrame, commits: DataFrame) -> DataFrame:
     ]
 
     own_block = (
-        waiting.join(readers, ["partition_id", "block"])
+        waiting.join(broadcast_if_small(readers), ["partition_id", "block"])
         .where(F.col("msg_offset") >= start)
         .groupBy(*pair, "next_offset")
         .agg(*lag)

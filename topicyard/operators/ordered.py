@@ -8,6 +8,7 @@ literals in the plan, so a retried task puts each row in the same slice again.
 """
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
@@ -62,8 +63,8 @@ class Ordering:
 
     Making one reads ``rows`` once. They only need to be spread like the rows later given to
     :meth:`running`, so a cheap scan can stand in for a costly aggregate of it. The ``order``
-    columns are non-null integers or timestamps. ``keys`` should be narrow, as up to two key values
-    per cut are broadcast.
+    columns are integers or timestamps, with nulls first. ``keys`` should be narrow, as up to two
+    key values per cut are broadcast.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
@@ -115,7 +116,10 @@ class Ordering:
         return F.array(F.xxhash64(*self._keys), *values)
 
     def _sample_cuts(self, rows: DataFrame) -> list[tuple[int, ...]]:
-        """The sorted points at which slices begin: about ``_MAX_SLICES`` at the most."""
+        """The sorted points at which slices begin: about ``_MAX_SLICES`` at the most.
+
+        The sample is thinned to a fixed budget before it is collected, whatever the input's size.
+        """
         conf = rows.sparkSession.conf
         min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         partitions = int(conf.get("spark.sql.shuffle.partitions"))
@@ -128,9 +132,10 @@ class Ordering:
             if size <= step:
                 return []
             thinned = sample.sample(min(1.0, budget / size), _SEED + 1)
-            points = sorted(tuple(point) for (point,) in thinned.collect())
+            points = [tuple(point) for (point,) in thinned.collect()]
         finally:
             sample.unpersist()
+        points.sort(key=lambda point: [-math.inf if value is None else value for value in point])
         groups = (list(group) for _, group in groupby(points, key=lambda point: point[0]))
         return [cut for group in groups for cut in group[step::step]]
 

@@ -62,8 +62,8 @@ class FolderTopics(Topics):
 
     It assigns no offsets: a message keeps the position and time it came with, and gains
     ``stored_at``, the time of the write or micro-batch that stored it. A stream writes exactly
-    once, through a commit log that readers then trust. So give a root either one streaming writer
-    or batch writers, never both.
+    once, through a commit log that readers then trust. So a root takes either one streaming writer
+    or batch writers, and refuses the other kind.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -89,20 +89,30 @@ class FolderTopics(Topics):
         return self.stored().where(F.col("topic") == QUARANTINE_TOPIC).drop("topic")
 
     def append(self, messages: DataFrame) -> None:
-        folder_writer(messages, "topic").mode("append").parquet(self.root)
+        self._batch_writer(messages, "topic").mode("append").parquet(self.root)
 
     def replace(self, messages: DataFrame, unit: str) -> None:
         """Store messages by topic and by the column ``unit``, such as a day or a run.
 
         What a topic held for the same unit is replaced and the rest stays, so a repeat is harmless.
         """
-        writer = folder_writer(messages, "topic", unit).mode("overwrite")
+        writer = self._batch_writer(messages, "topic", unit).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.root)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+        if not self._has_commit_log() and self.stored().inputFiles():
+            raise ValueError(f"{self.root} holds batch writes, which a stream's log would hide")
         writer = _storable(messages, ["topic"]).writeStream.format("parquet")
         return writer.partitionBy("topic").option("path", self.root)
 
+    def _batch_writer(self, messages: DataFrame, *folders: str) -> DataFrameWriter:
+        if self._has_commit_log():
+            raise ValueError(f"{self.root} belongs to a stream, whose log would hide a batch write")
+        return folder_writer(messages, *folders)
+
+    def _has_commit_log(self) -> bool:
+        return files.exists(self.spark, f"{self.root}/_spark_metadata")
+
 
 def folder_writer(messages: DataFrame, *folders: str) -> DataFrameWriter:
     """A writer of messages into one level of folders for each of the given columns."""

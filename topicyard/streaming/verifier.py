@@ -12,6 +12,7 @@ from topicyard.functions.counts import totals
 from topicyard.functions.lines import verdict_line
 from topicyard.functions.payloads import payload_size
 from topicyard.operators.history import verdict_history
+from topicyard.operators.joins import broadcast_if_small
 from topicyard.operators.reconcile import (
     SOURCE,
     TARGET,
@@ -133,7 +134,7 @@ class VerdictFeed(Verifier):
         )
         steps = (
             verdict_history(batch, parity=self._parity, opening=opening)
-            .join(seen, "topic", "left")
+            .join(broadcast_if_small(seen), "topic", "left")
             .withColumn("step_no", F.col("step_no") + F.zeroifnull("n_seen"))
         )
         self._feed.write(batch_id, _stamped(steps))
