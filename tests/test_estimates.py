@@ -10,6 +10,7 @@ from tests.builders import at, frame, target_rows
 from tests.compare import assert_same, rows_of, run_sql
 from topicyard.jobs.metering import train_unwritten_risk
 from topicyard.operators import summaries
+from topicyard.operators.models import write_costs
 from topicyard.plans import estimates, sql
 from topicyard.sources.tables import DELIVERY_LOG, TARGET_MESSAGES
 
@@ -117,6 +118,18 @@ def test_frequent_payloads_are_exact_at_the_threshold(spark):
     assert rows_of(frequent, "payload", "n_copies", "n_total") == [(b"", 10, 1000)]
 
 
+def test_rounding_across_tasks_does_not_invent_a_slope(spark):
+    log = spark.range(30_000, numPartitions=7).selectExpr(
+        "abs(hash(id)) % 200 AS job",
+        "binary(repeat('x', if(job < 100, job + 1, id % 9))) AS payload",
+        "timestamp_micros(0) AS read_ts",
+        "timestamp_micros(if(job < 100, id, job)) AS write_ts",
+    )
+    costs = write_costs(log)
+    assert costs.where("job < 100 AND us_per_byte IS NOT NULL").isEmpty()
+    assert costs.where("r_squared IS NOT NULL").isEmpty()
+
+
 def lossy_log():
     """One job loses a few writes and one many, above all of large messages."""
     rng, rows = random.Random(3), []

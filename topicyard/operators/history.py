@@ -8,6 +8,7 @@ from topicyard.functions.payloads import payload_key
 from topicyard.functions.times import utc_date
 from topicyard.operators.ordered import Ordering, running, running_sum
 from topicyard.operators.reconcile import (
+    PAYLOAD_GROUP,
     TARGET,
     balances,
     is_verified,
@@ -21,17 +22,21 @@ from topicyard.workspace import materialize
 _ARRIVAL_ORDER = ("ts", "is_target", "partition_id", "msg_offset")
 
 
-def verdict_history(
+def verdict_history(sides: DataFrame, *, parity: bool = False) -> DataFrame:
+    """The verdict after every message: :func:`pending_steps` from nothing, and ``verified``."""
+    return pending_steps(sides, parity=parity).withColumn("verified", F.col("pending") == 0)
+
+
+def pending_steps(
     sides: DataFrame, *, parity: bool = False, opening: DataFrame | None = None
 ) -> DataFrame:
-    """The verdict after every message, in time order with the source first on ties.
+    """Each message's ``step_no`` and ``side``, and how far its topic's ``pending`` has then moved.
 
-    Each row has its ``step_no`` in the topic, its ``side``, the copies then ``pending`` and
-    ``verified``. ``opening`` has the ``topic``, ``payload`` and ``balance`` left from earlier
-    messages, if there were any.
+    Messages go in time order, the source first on ties. ``opening`` has the ``balance`` that
+    earlier messages left for a ``topic`` and ``payload_key``.
 
     A running balance per payload tells whether a message adds a pending copy or clears one. A
-    running sum of those steps per topic gives the verdict.
+    running sum of those steps per topic gives the result.
     """
     arrivals = sides.select(
         "topic",
@@ -43,11 +48,12 @@ def verdict_history(
         "msg_offset",
     )
     if opening is not None:
-        # An opening balance enters the sums as one big step. Having no time, it sorts first.
-        carried = opening.select("topic", payload_key(), F.col("balance").alias("sign"))
+        # An opening balance enters the sum as one big step. Having no time, it sorts first.
+        carried = opening.select(*PAYLOAD_GROUP, F.col("balance").alias("sign"))
         arrivals = arrivals.unionByName(carried, allowMissingColumns=True)
     arrivals = materialize(arrivals)
-    steps = running(arrivals, ["topic", "payload_key"], _ARRIVAL_ORDER, balance=running_sum("sign"))
+    steps = running(arrivals, PAYLOAD_GROUP, _ARRIVAL_ORDER, balance=running_sum("sign"))
+    steps = steps.where(F.isnotnull("is_target"))
 
     balance, sign = F.col("balance"), F.col("sign")
     change = pending_copies(balance, parity=parity) - pending_copies(balance - sign, parity=parity)
@@ -57,13 +63,8 @@ def verdict_history(
     by_topic = Ordering(
         arrivals.withColumn("copy_rank", F.lit(0)), ["topic"], [*_ARRIVAL_ORDER, "copy_rank"]
     )
-    is_message = F.isnotnull("is_target")
-    history = by_topic.running(
-        steps, step_no=running_sum(is_message.cast("int")), pending=running_sum("change")
-    )
-    return history.where(is_message).select(
-        "topic", "step_no", "ts", side_name(), "pending", (F.col("pending") == 0).alias("verified")
-    )
+    history = by_topic.running(steps, step_no=running_sum(F.lit(1)), pending=running_sum("change"))
+    return history.select("topic", "step_no", "ts", side_name(), "pending")
 
 
 def daily_balances(sides: DataFrame, opening: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def daily_balances(sides: DataFrame, opening: DataFrame) -> DataFrame:
     """
     days = balances(sides, "topic", payload_key(), utc_date("ts").alias("msg_date"))
     changes = days.drop("first_ts", "last_ts").unionByName(opening, allowMissingColumns=True)
-    by_date = Window.partitionBy("topic", "payload_key").orderBy(F.asc_nulls_first("msg_date"))
+    by_date = Window.partitionBy(*PAYLOAD_GROUP).orderBy(F.asc_nulls_first("msg_date"))
     return changes.withColumns(
         {
             "balance": F.sum("balance").over(by_date),

@@ -116,7 +116,11 @@ def throughput_reports(log: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
         {name: F.min(name).over(session) for name in ("writes_before", "bytes_before")}
     )
 
-    instants, by_time = _timeline(log)
+    instants, by_time = _timeline(
+        log,
+        F.sum(F.when(F.col("is_write"), payload_size())).alias("bytes"),
+        F.min(F.when(F.col("is_write"), F.col("read_ts"))).alias("oldest_read"),
+    )
     in_sessions = instants.withColumn("cell", floor_time("at", gap)).join(
         lookup_side(cells), ["job", "cell"], "left"
     )
@@ -228,23 +232,19 @@ def write_stalls(log: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
     )
 
 
-def _timeline(log: DataFrame) -> tuple[DataFrame, Ordering]:
+def _timeline(log: DataFrame, *extra: Column) -> tuple[DataFrame, Ordering]:
     """A row per job and instant ``at`` with its reads and writes, and their ordering by time.
 
-    ``bytes`` and ``oldest_read`` are those of the messages written at that instant.
+    ``extra`` aggregates see the log's columns and ``is_write``.
     """
     is_write = F.col("is_write")
     events = (
-        log.select("job", "read_ts", "write_ts", payload_size().alias("size"))
-        .withColumn("is_write", F.explode(F.lit([False, True])))
+        log.withColumn("is_write", F.explode(F.lit([False, True])))
         .withColumn("at", F.when(is_write, F.col("write_ts")).otherwise(F.col("read_ts")))
         .where(F.isnotnull("at"))
     )
     instants = events.groupBy("job", "at").agg(
-        F.count_if(~is_write).alias("reads"),
-        F.count_if(is_write).alias("writes"),
-        F.sum(F.when(is_write, F.col("size"))).alias("bytes"),
-        F.min(F.when(is_write, F.col("read_ts"))).alias("oldest_read"),
+        F.count_if(~is_write).alias("reads"), F.count_if(is_write).alias("writes"), *extra
     )
     return instants, Ordering(events, ["job"], ["at"])
 

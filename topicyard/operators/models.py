@@ -39,8 +39,8 @@ def write_costs(log: DataFrame, longest: timedelta = SECOND) -> DataFrame:
         F.count("*").alias("n_train"),
         F.avg(size).alias("mean_size"),
         F.avg(time).alias("mean_time"),
-        F.var_pop(size).alias("var_size"),
-        F.var_pop(time).alias("var_time"),
+        _variance(size).alias("var_size"),
+        _variance(time).alias("var_time"),
         F.covar_pop(size, time).alias("covariance"),
     )
     slope = F.try_divide("covariance", "var_size")
@@ -125,6 +125,11 @@ def ranking_quality(rows: DataFrame, outcome: Column, scores: Mapping[str, str])
     )
 
 
+def _variance(value: Column) -> Column:
+    """Null if all values are equal; merging partial results could leave a speck of variance."""
+    return F.when(F.min(value) < F.max(value), F.var_pop(value))
+
+
 def _size_band() -> Column:
     """Payload sizes in bands that double."""
     return F.floor(F.log2(payload_size() + 1)).alias("size_band")

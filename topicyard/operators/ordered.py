@@ -4,7 +4,7 @@ A plain window sorts each group in one task, and here one topic, job or heartbea
 a third of all rows. :class:`Ordering` samples the rows and cuts only the heavy groups into slices
 of similar size. Every slice is windowed on its own, then corrected by the totals of the slices
 before it. The sample decides how the work is spread, never what the result is. The cuts are
-literals in the plan, so a retried task puts each row in the same slice again.
+fixed in the plan, so a retried task puts each row in the same slice again.
 """
 
 import json
@@ -141,7 +141,10 @@ class Ordering:
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, the number of cuts at or before the row, by an unrolled binary search."""
-        cuts = F.from_json(F.lit(json.dumps(self._cuts)), "array<array<bigint>>")
+        # As a stored value the cuts reach each task in one flat block. A literal would be rebuilt
+        # object by object, once per task and per step.
+        parsed = F.from_json(F.lit(json.dumps(self._cuts)), "array<array<bigint>>").alias("cuts")
+        cuts = materialize(rows.sparkSession.range(1, numPartitions=1).select(parsed)).scalar()
         rows = rows.withColumns({"_point": self._point(rows), "_slice": F.lit(0)})
         for bit in reversed(range(len(self._cuts).bit_length())):
             stride = 1 << bit

@@ -11,19 +11,21 @@ from topicyard.functions.payloads import payload_key
 from topicyard.functions.times import micros, micros_between, utc_date
 from topicyard.operators.joins import lookup_side
 from topicyard.operators.ordered import number_rows, running, running_min, running_sum
-from topicyard.operators.reconcile import SOURCE, TARGET, balances, on_side, side_counts
+from topicyard.operators.reconcile import (
+    PAYLOAD_GROUP,
+    SOURCE,
+    TARGET,
+    balances,
+    on_side,
+    side_counts,
+    with_payload_key,
+)
 from topicyard.workspace import materialize
 
-PAYLOAD_GROUP = ("topic", "payload_key")
-
 _COPY_ORDER = ("ts", "partition_id", "msg_offset")
 _POSITION_NAMES = {"partition_id": "partition", "msg_offset": "offset", "ts": "ts"}
 
 
-def with_payload_key(rows: DataFrame) -> DataFrame:
-    return rows.select("*", payload_key())
-
-
 def number_copies(keyed_sides: DataFrame) -> DataFrame:
     """Add ``copy_no``: the row's place, by time and position, among its side's equal payloads."""
     return number_rows(materialize(keyed_sides), [*PAYLOAD_GROUP, "sign"], _COPY_ORDER, "copy_no")

@@ -16,6 +16,7 @@ from topicyard.operators.routing import Route, route_messages
 
 SOURCE = 1
 TARGET = -1
+PAYLOAD_GROUP = ("topic", "payload_key")
 
 _SIDE_COLUMNS = ("topic", "partition_id", "msg_offset", "ts", "payload")
 
@@ -45,6 +46,11 @@ def audit_sides(source: DataFrame, targets: DataFrame, route: Route) -> DataFram
     return union_sides(*audit_scope(source, targets, route))
 
 
+def with_payload_key(rows: DataFrame) -> DataFrame:
+    """Add ``payload_key``, so that rows can be grouped or joined by ``PAYLOAD_GROUP``."""
+    return rows.select("*", payload_key())
+
+
 def side_name() -> Column:
     """``source`` or ``target``, as the column ``side``."""
     return F.when(F.col("sign") == SOURCE, "source").otherwise("target").alias("side")
@@ -87,19 +93,22 @@ def pending_copies(balance: Column, *, parity: bool = False) -> Column:
     return F.abs(balance) % 2 if parity else F.abs(balance)
 
 
-def imbalance_totals() -> list[Column]:
-    """The aggregates ``missing``, ``surplus`` and ``parity_pending`` of payload balances."""
-    balance = F.col("balance")
-    return [
-        total(missing_copies(balance)).alias("missing"),
-        total(surplus_copies(balance)).alias("surplus"),
-        total(pending_copies(balance, parity=True)).alias("parity_pending"),
-    ]
+def imbalances(balance: Column) -> dict[str, Column]:
+    """What one payload adds to its topic's ``missing``, ``surplus`` and ``parity_pending``."""
+    return {
+        "missing": missing_copies(balance),
+        "surplus": surplus_copies(balance),
+        "parity_pending": pending_copies(balance, parity=True),
+    }
+
+
+def pending_total(*, parity: bool = False) -> Column:
+    """A topic's unmatched copies, from the sums of its :func:`imbalances`."""
+    return F.col("parity_pending") if parity else F.col("missing") + F.col("surplus")
 
 
 def is_verified(*, parity: bool = False) -> Column:
-    """The verdict, from the columns of :func:`imbalance_totals`."""
-    return F.col("parity_pending") == 0 if parity else F.col("missing") + F.col("surplus") == 0
+    return pending_total(parity=parity) == 0
 
 
 def reconcile(sides: DataFrame, keys: Sequence[str] = ("topic",)) -> DataFrame:
@@ -111,7 +120,9 @@ def reconcile(sides: DataFrame, keys: Sequence[str] = ("topic",)) -> DataFrame:
         balances(sides, *keys, payload_key())
         .groupBy(*keys)
         .agg(
-            *totals("n_source", "n_target"), *imbalance_totals(), F.max("last_ts").alias("last_ts")
+            *totals("n_source", "n_target"),
+            *[total(copies).alias(name) for name, copies in imbalances(F.col("balance")).items()],
+            F.max("last_ts").alias("last_ts"),
         )
     )
     return per_topic.withColumns(

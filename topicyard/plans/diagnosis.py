@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topicyard.functions.payloads import payload_hex
 from topicyard.jobs.repair import remove_surplus, resend_missing
 from topicyard.operators import faults, pairing
+from topicyard.operators.reconcile import with_payload_key
 from topicyard.operators.routing import gather
 from topicyard.plans import sql
 from topicyard.plans.audit import source_and_targets, stored_sides
@@ -90,7 +91,7 @@ FROM widened GROUP BY topic, range_width, range_start HAVING bool_or(s <> t)
 
 def pair_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each message of the listed topics to its own delivered copy."""
-    sides = pairing.with_payload_key(stored_sides(spark, data_dir, LISTED_KEYS))
+    sides = with_payload_key(stored_sides(spark, data_dir, LISTED_KEYS))
     return pairing.pair_copies(sides).select(
         "topic",
         payload_hex(),

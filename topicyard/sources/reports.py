@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from topicyard.sources import files
 
+COMPACT_EVERY = 25
+
 
 def write_report(rows: DataFrame, table_dir: str, name: str) -> DataFrame:
     """Write ``rows`` as the partition ``report=<name>`` of a table, and return them as stored.
@@ -71,11 +73,54 @@ class VersionedTable:
         return f"{self.root}/version={version}"
 
 
-class KeyedTable:
-    """A table of one row per key, for streaming reports that grow too large to rewrite each batch.
+class LogTable:
+    """A table to which each micro-batch adds rows, once however often the batch is repeated.
+
+    After every ``compact_every`` batches the whole table is saved, which bounds the folders that a
+    read opens.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, compact_every: int = COMPACT_EVERY
+    ) -> None:
+        self._compact_every = compact_every
+        self._batches = VersionedTable(spark, f"{root}/batches", schema)
+        self._compacted = VersionedTable(spark, f"{root}/compacted", schema)
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        self._batches.write(batch_id, rows)
+        if (batch_id + 1) % self._compact_every == 0:
+            self._compacted.write(batch_id, self._standing(self._log(before=batch_id + 1)))
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before the given batch.
+
+        ``matching`` has some identifying columns and keeps only rows with those values. It is
+        applied first, so if it is broadcast the other rows are never shuffled.
+        """
+        if before is None:
+            before = max(self._batches.versions(), default=-1) + 1
+        log = self._log(before)
+        if matching is not None:
+            log = log.join(matching, matching.columns, "left_semi")
+        return self._standing(log).select(*self._batches.schema.names)
+
+    def _log(self, before: int) -> DataFrame:
+        """The last compacted table and the batches after it, with each row's ``version``."""
+        compactions = range(self._compact_every - 1, before, self._compact_every)
+        base = list(islice(filter(self._compacted.has, reversed(compactions)), 1))
+        since = list(filter(self._batches.has, range(max(base, default=-1) + 1, before)))
+        return self._batches.read(since).unionByName(self._compacted.read(base))
+
+    def _standing(self, log: DataFrame) -> DataFrame:
+        """The rows of the log that still count."""
+        return log
 
-    A batch writes only its own changes and a read keeps the newest change of each key. After every
-    ``compact_every`` batches the whole table is saved, which bounds the folders a read opens.
+
+class KeyedTable(LogTable):
+    """A table of one row per key, for state and reports too large to rewrite with every batch.
+
+    A batch writes only its own changes, and a read keeps the newest change of each key.
     """
 
     def __init__(
@@ -84,12 +129,10 @@ class KeyedTable:
         root: str,
         schema: str,
         keys: Sequence[str],
-        compact_every: int = 50,
+        compact_every: int = COMPACT_EVERY,
     ) -> None:
+        super().__init__(spark, root, f"{schema}, deleted BOOLEAN", compact_every)
         self._keys = list(keys)
-        self._compact_every = compact_every
-        self._changes = VersionedTable(spark, f"{root}/changes", f"{schema}, deleted BOOLEAN")
-        self._compacted = VersionedTable(spark, f"{root}/compacted", schema)
 
     def upsert(self, batch_id: int, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """Remove the keys found in ``delete``, then insert or replace ``rows``."""
@@ -97,26 +140,12 @@ class KeyedTable:
         if delete is not None:
             removals = delete.select(*self._keys, F.lit(True).alias("deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._changes.write(batch_id, changes)
-        if (batch_id + 1) % self._compact_every == 0:
-            self._compacted.write(batch_id, self.read(before=batch_id + 1))
+        self.append(batch_id, changes)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before the given batch.
+        return super().read(before, matching).drop("deleted")
 
-        ``matching`` has some of the key columns and keeps only rows with those values. It is
-        applied first, so the other rows are never shuffled.
-        """
-        if before is None:
-            before = max(self._changes.versions(), default=-1) + 1
-        compactions = range(self._compact_every - 1, before, self._compact_every)
-        base = list(islice(filter(self._compacted.has, reversed(compactions)), 1))
-        since = list(filter(self._changes.has, range(max(base, default=-1) + 1, before)))
-        saved = self._compacted.read(base).withColumn("deleted", F.lit(False))
-        log = self._changes.read(since).unionByName(saved)
-        if matching is not None:
-            log = log.join(matching, matching.columns, "left_semi")
+    def _standing(self, log: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("version"), "deleted")
         ranked = log.withColumn("_age", F.row_number().over(newest_first))
-        standing = ranked.where((F.col("_age") == 1) & ~F.col("deleted"))
-        return standing.select(*self._compacted.schema.names)
+        return ranked.where((F.col("_age") == 1) & ~F.col("deleted"))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from topicyard.functions.times import micros, micros_between
 from topicyard.operators.joins import lookup_side
 from topicyard.operators.metering import job_meters
-from topicyard.operators.pairing import PAYLOAD_GROUP, overdue, pair_copies, with_payload_key
-from topicyard.operators.reconcile import audit_sides
+from topicyard.operators.pairing import overdue, pair_copies
+from topicyard.operators.reconcile import PAYLOAD_GROUP, audit_sides, with_payload_key
 from topicyard.operators.routing import Route
 from topicyard.operators.sessions import IDLE_GAP, merge_spans, write_cells
 from topicyard.operators.traffic import topic_rates
 from topicyard.operators.verdicts import as_verdicts, latest_status
-from topicyard.sources.reports import KeyedTable, VersionedTable
+from topicyard.sources.reports import KeyedTable, LogTable, VersionedTable
 from topicyard.streaming.job import StreamJob
 from topicyard.workspace import materialize
 
@@ -128,7 +128,7 @@ class OverdueAlerts(StreamJob):
         copy = (
             "topic STRING, payload_key BINARY, partition_id BIGINT, msg_offset BIGINT, ts TIMESTAMP"
         )
-        self._ledger = VersionedTable(self.spark, f"{state_dir}/ledger", f"{copy}, sign INT")
+        self._ledger = LogTable(self.spark, f"{state_dir}/ledger", f"{copy}, sign INT")
         self._alerts = KeyedTable(
             self.spark,
             f"{state_dir}/alerts",
@@ -141,9 +141,10 @@ class OverdueAlerts(StreamJob):
         return self._alerts.read().drop("payload_key", "copy_no")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._ledger.write(batch_id, batch)
-        touched = lookup_side(self._ledger.read([batch_id]).select(*PAYLOAD_GROUP).distinct())
-        copies = self._ledger.read().drop("version").join(touched, list(PAYLOAD_GROUP), "left_semi")
+        arrived = materialize(batch.drop("payload"))
+        self._ledger.append(batch_id, arrived)
+        touched = lookup_side(arrived.select(*PAYLOAD_GROUP).distinct())
+        copies = self._ledger.read(before=batch_id, matching=touched).unionByName(arrived)
         self._alerts.upsert(
             batch_id,
             overdue(pair_copies(copies), self._deadline),

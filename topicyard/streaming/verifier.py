@@ -1,8 +1,8 @@
 """Verify target topics continuously, holding only what is unmatched.
 
 The pending set is a table rather than operator state. Spark's streaming sums never forget a key
-that has balanced, and state kept by hand would pass every message through Python. A table is
-merged with each batch by one aggregation, spills like any other, and can be queried by people.
+that has balanced, and state kept by hand would pass every message through Python. A table can grow
+as large as an outage makes it, takes only each batch's changes, and can be queried by people.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,19 +10,21 @@ from pyspark.sql import functions as F
 
 from topicyard.functions.counts import totals
 from topicyard.functions.lines import verdict_line
-from topicyard.functions.payloads import payload_size
-from topicyard.operators.history import verdict_history
-from topicyard.operators.joins import broadcast_if_small
+from topicyard.functions.payloads import payload_key, payload_size
+from topicyard.operators.history import pending_steps
+from topicyard.operators.joins import broadcast_if_small, lookup_side
 from topicyard.operators.reconcile import (
+    PAYLOAD_GROUP,
     SOURCE,
     TARGET,
     audit_sides,
-    imbalance_totals,
+    imbalances,
     is_verified,
     on_side,
+    pending_total,
 )
 from topicyard.operators.routing import Route
-from topicyard.sources.reports import VersionedTable
+from topicyard.sources.reports import KeyedTable, VersionedTable
 from topicyard.streaming.job import StreamJob
 from topicyard.workspace import materialize
 
@@ -44,8 +46,11 @@ class Verifier(StreamJob):
     ) -> None:
         super().__init__(audit_sides(source, targets, route), state_dir)
         self._parity = parity
-        self._pending = VersionedTable(
-            self.spark, f"{state_dir}/pending", "topic STRING, payload BINARY, balance BIGINT"
+        self._pending = KeyedTable(
+            self.spark,
+            f"{state_dir}/pending",
+            "topic STRING, payload_key BINARY, payload BINARY, balance BIGINT",
+            PAYLOAD_GROUP,
         )
         self._boards = VersionedTable(
             self.spark,
@@ -57,7 +62,7 @@ class Verifier(StreamJob):
 
     def pending(self) -> DataFrame:
         """Each topic and payload that is unmatched now, with its ``balance``."""
-        return self._pending.latest()
+        return self._pending.read().drop("payload_key")
 
     def board(self) -> DataFrame:
         """The current verdict of every topic seen so far."""
@@ -68,32 +73,26 @@ class Verifier(StreamJob):
         return self._boards.read().withColumnRenamed("version", "batch_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.select(
-            "topic",
-            "payload",
-            F.col("sign").alias("balance"),
-            on_side(SOURCE, F.lit(1)).alias("n_source"),
-            on_side(TARGET, F.lit(1)).alias("n_target"),
-            on_side(TARGET, payload_size()).alias("target_bytes"),
-            F.col("ts").alias("last_ts"),
-        )
-        sums = [*totals("balance"), *_traffic()]
-        is_open = F.col("balance") != 0
-        # Payloads that balance shrink to one row per topic, so the batch is read only once and
-        # nothing of its size is stored.
-        tallies = materialize(
-            arrivals.unionByName(self._pending.latest(before=batch_id), allowMissingColumns=True)
-            .groupBy("topic", "payload")
-            .agg(*sums)
-            .groupBy("topic", is_open, F.when(is_open, F.col("payload")).alias("payload"))
-            .agg(*sums)
+        tallies = materialize(_tally(batch))
+        moved = tallies.where(F.col("change") != 0).select(
+            "topic", payload_key(), "payload", "change"
         )
-        self._pending.write(batch_id, tallies.where(is_open))
+        known = self._pending.read(batch_id, broadcast_if_small(moved.select(*PAYLOAD_GROUP)))
+        updates = materialize(moved.join(known.drop("payload"), list(PAYLOAD_GROUP), "left"))
+
+        before = F.zeroifnull("balance")
+        after = before + F.col("change")
+        still_open = updates.where(after != 0).withColumn("balance", after)
+        self._pending.upsert(batch_id, still_open, delete=updates.where(after == 0))
 
+        old, new = imbalances(before), imbalances(after)
+        shifts = updates.select("topic", *[(new[name] - old[name]).alias(name) for name in new])
         board = (
-            tallies.unionByName(self._boards.latest(before=batch_id), allowMissingColumns=True)
+            self._boards.latest(before=batch_id)
+            .unionByName(tallies, allowMissingColumns=True)
+            .unionByName(shifts, allowMissingColumns=True)
             .groupBy("topic")
-            .agg(*_traffic(), *imbalance_totals())
+            .agg(*_traffic(), *totals(*new))
             .withColumn("verified", is_verified(parity=self._parity))
         )
         self._boards.write(batch_id, _stamped(board))
@@ -105,40 +104,64 @@ class VerdictFeed(Verifier):
     Within a batch, messages are taken in time order.
     """
 
-    def __init__(
-        self,
-        source: DataFrame,
-        targets: DataFrame,
-        route: Route,
-        state_dir: str,
-        *,
-        parity: bool = False,
-    ) -> None:
-        super().__init__(source, targets, route, state_dir, parity=parity)
-        self._feed = VersionedTable(
-            self.spark,
-            f"{state_dir}/feed",
-            "topic STRING, step_no BIGINT, ts TIMESTAMP, side STRING, pending BIGINT, "
-            "verified BOOLEAN, checked_at TIMESTAMP, line STRING",
-        )
-
     def verdicts(self) -> DataFrame:
         """All verdicts so far. ``step_no`` counts a topic's messages across batches."""
         return self._feed.read().withColumnRenamed("version", "batch_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
         super().apply(batch, batch_id)
-        opening = self._pending.latest(before=batch_id)
-        seen = self._boards.latest(before=batch_id).select(
-            "topic", (F.col("n_source") + F.col("n_target")).alias("n_seen")
+
+        touched = lookup_side(batch.select("topic", payload_key()).distinct())
+        opening = self._pending.read(batch_id, touched)
+        earlier = self._boards.latest(before=batch_id).select(
+            "topic",
+            (F.col("n_source") + F.col("n_target")).alias("steps_before"),
+            pending_total(parity=self._parity).alias("pending_before"),
         )
         steps = (
-            verdict_history(batch, parity=self._parity, opening=opening)
-            .join(broadcast_if_small(seen), "topic", "left")
-            .withColumn("step_no", F.col("step_no") + F.zeroifnull("n_seen"))
+            pending_steps(batch, parity=self._parity, opening=opening)
+            .join(broadcast_if_small(earlier), "topic", "left")
+            .withColumn("step_no", F.col("step_no") + F.zeroifnull("steps_before"))
+            .withColumn("pending", F.col("pending") + F.zeroifnull("pending_before"))
+            .withColumn("verified", F.col("pending") == 0)
         )
         self._feed.write(batch_id, _stamped(steps))
 
+    @property
+    def _feed(self) -> VersionedTable:
+        return VersionedTable(
+            self.spark,
+            f"{self._state_dir}/feed",
+            "topic STRING, step_no BIGINT, ts TIMESTAMP, side STRING, pending BIGINT, "
+            "verified BOOLEAN, checked_at TIMESTAMP, line STRING",
+        )
+
+
+def _tally(sides: DataFrame) -> DataFrame:
+    """The ``change`` in each payload's balance, with its traffic.
+
+    Payloads that cancel among these rows shrink to one row per topic, so the result is small when
+    delivery is healthy.
+    """
+    sums = [*totals("change"), *_traffic()]
+    changed = F.col("change") != 0
+    return (
+        sides.select(
+            "topic",
+            "payload",
+            F.col("sign").alias("change"),
+            on_side(SOURCE, F.lit(1)).alias("n_source"),
+            on_side(TARGET, F.lit(1)).alias("n_target"),
+            on_side(TARGET, payload_size()).alias("target_bytes"),
+            F.col("ts").alias("last_ts"),
+        )
+        .groupBy("topic", "payload")
+        .agg(*sums)
+        .groupBy("topic", changed, F.when(changed, F.col("payload")).alias("payload"))
+        .agg(*sums)
+    )
+
 
 def _traffic() -> list[Column]:
     return [*totals("n_source", "n_target", "target_bytes"), F.max("last_ts").alias("last_ts")]
