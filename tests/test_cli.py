@@ -42,7 +42,8 @@ def test_route_and_verify_with_another_schema(run, publish, tmp_path, capsys):
 
 def test_route_every_number_under_a_cap(spark, run, publish, tmp_path):
     stores = publish(record(1, 1, ""), record(2, 8, ""), record(3, -8, ""))
-    run(f"route {stores} --all --values 1 --max-in-flight 2 --state-dir {tmp_path}/state")
+    (tmp_path / "relay.conf").write_text("--all\n--values=1\n--max-in-flight=2\n")
+    run(f"route {stores} @{tmp_path}/relay.conf --state-dir {tmp_path}/state")
     targets = FolderTopics(spark, f"{tmp_path}/out")
     assert rows_of(targets.read(), "topic") == [("random1",), ("random8",)]
     assert targets.stored().select("stored_at").distinct().count() == 2

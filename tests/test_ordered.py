@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.builders import strained_session
 from tests.compare import plan_of, rows_of
 from topicyard.operators.joins import lookup_side, report_grid
 from topicyard.operators.ordered import (
@@ -81,6 +82,18 @@ def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, strained):
     assert "Broadcast" not in join_plan(strained)
 
 
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark):
+    session = strained_session(spark)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    rows = session.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    joined = rows.join(lookup_side(session.range(90_000).toDF("key")), "key")
+    per_task = joined.select(F.spark_partition_id().alias("task"), "id").groupBy("task")
+    assert max(size for _, size, _ in per_task.agg(F.count("*"), F.max("id")).collect()) < 10_000
+
+
 def test_a_report_grid_has_every_cell_once(spark):
     grid = report_grid(spark.range(7).toDF("row"), spark.range(100).toDF("column"))
     assert rows_of(grid) == [(row, column) for row in range(7) for column in range(100)]

@@ -8,6 +8,7 @@ from tests.builders import TRUNCATED, add_file, at, frame, record, source_rows,
 from tests.compare import rows_of
 from tests.restarts import forget_last_commit
 from topicyard import FolderTopics, Route, Router, RouterSettings
+from topicyard.jobs.repair import resend_missing
 from topicyard.plans.live_routing import route_throttled_job
 from topicyard.sources.tables import SOURCE_MESSAGES
 from topicyard.streaming.meter import COUNTS, RouterMeter
@@ -82,16 +83,25 @@ def test_each_consumer_has_its_own_position(spark, run, tmp_path):
     assert elsewhere.read().count() == 2
 
 
-def test_a_store_takes_a_stream_or_batches_but_not_both(spark, run, topics, tmp_path):
-    batch = frame(spark, SOURCE_MESSAGES, source_rows([ONE]))
-    run(source_rows([ONE]))
-    with pytest.raises(ValueError, match="belongs to a stream"):
-        topics.append_to("random1", batch)
-
-    filled = FolderTopics(spark, str(tmp_path / "filled"))
-    filled.append_to("random1", batch)
+def test_a_stream_may_not_hide_earlier_batch_writes(spark, run, topics):
+    topics.append_to("random1", frame(spark, SOURCE_MESSAGES, source_rows([ONE])))
     with pytest.raises(ValueError, match="holds batch writes"):
-        run([], targets=filled, consumer_id="second")
+        run(source_rows([ONE]))
+
+
+def test_tampering_with_written_topics_is_reported_and_can_be_repaired(
+    spark, run, topics, tmp_path
+):
+    def verdicts():
+        return rows_of(run([], verify=True).verifier.board(), "topic", "missing", "surplus")
+
+    run(source_rows([ONE, TWO]))
+    next(tmp_path.glob("topics/topic=random1/*.parquet")).unlink()
+    topics.append_to("random2", frame(spark, SOURCE_MESSAGES, source_rows([UNLISTED])))
+    assert verdicts() == [("random1", 1, 0), ("random2", 0, 1)]
+
+    resend_missing(SOURCE_MESSAGES.read(spark, str(tmp_path)), LISTED, topics)
+    assert verdicts() == [("random1", 0, 0), ("random2", 0, 1)]
 
 
 def test_gathering_gives_a_small_topic_few_files_and_splits_a_hot_one(spark, topics, tmp_path):

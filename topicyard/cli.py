@@ -115,7 +115,11 @@ def _parser() -> argparse.ArgumentParser:
     routing.add_argument("--values", help="the keys to route and verify, separated by commas")
     routing.add_argument("--schema", type=Path, help="an .avsc file of int and string fields")
 
-    parser = argparse.ArgumentParser(prog="topicyard")
+    parser = argparse.ArgumentParser(
+        prog="topicyard",
+        fromfile_prefix_chars="@",
+        epilog="@FILE reads settings from a file with one --option=value per line.",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:

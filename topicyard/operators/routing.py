@@ -55,7 +55,11 @@ def classify(messages: DataFrame, route: Route, *, strict: bool = False) -> Data
     """
     key = F.col("route_key")
     topic = topic_name(route.prefix, key)
-    bad_key = ~is_digits(key) if route.digits_only else F.lit(False)
+    bad_key = F.lit(False)
+    if route.digits_only:
+        # An int can only fail by its sign, which is far cheaper to test than a pattern.
+        is_int = (route.field, "int") in route.schema.fields
+        bad_key = key.startswith("-") if is_int else ~is_digits(key)
     if QUARANTINE_TOPIC.startswith(route.prefix):
         bad_key |= topic.isin("", QUARANTINE_TOPIC)
 

@@ -14,9 +14,10 @@ def subfolder(parent: str, kind: str, name: str) -> str:
     return f"{parent}/{kind}={name}"
 
 
-def escape_glob(path: str) -> str:
-    """``path`` as a pattern that matches only itself."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+def as_pattern(path: str) -> str:
+    """A pattern that matches only ``path``, so that a stream accepts it even if it is no folder."""
+    parent, name = path.rsplit("/", 1)
+    return f"{_escaped(parent)}/{{{_escaped(name)}}}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -41,7 +42,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders in ``folder`` whose write has finished."""
-    file_system, pattern = _locate(spark, f"{escape_glob(folder)}/*/{SUCCESS_MARKER}")
+    file_system, pattern = _locate(spark, f"{_escaped(folder)}/*/{SUCCESS_MARKER}")
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern)]
 
 
@@ -56,6 +57,10 @@ def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     file_system.setTimes(location, epoch_millis, -1)
 
 
+def _escaped(path: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

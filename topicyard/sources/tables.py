@@ -40,9 +40,7 @@ class Table:
         """Read the table as a stream that also picks up files added to it later."""
         path = self.path(data_dir)
         if files.is_file(spark, path):
-            # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
-            folder, name = path.rsplit("/", 1)
-            path = f"{files.escape_glob(folder)}/{{{name}}}"
+            path = files.as_pattern(path)
         return file_stream(spark, self.schema, files_per_batch).parquet(path)
 
 

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -61,43 +62,52 @@ class FolderTopics(Topics):
     """A Parquet table under ``root`` with one ``topic=<name>`` folder per topic.
 
     It assigns no offsets: a message keeps the position and time it came with, and gains
-    ``stored_at``, the time of the write or micro-batch that stored it. A stream writes exactly
-    once, through a commit log that readers then trust. So a root takes either one streaming writer
-    or batch writers, and refuses the other kind.
+    ``stored_at``, the time of the write or micro-batch that stored it.
+
+    One stream may write to a store, starting while it is empty. It writes exactly once, through a
+    commit log, and Spark then reads only the files in that log. Later batch writes, such as
+    repairs, therefore go to a second table in ``root/_appended``, and reads cover both. A logged
+    file that has gone counts as messages lost, so that an audit reports it instead of failing.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
+        # The underscore keeps this folder out of listings of the root.
+        self._appended = f"{root}/_appended"
 
     def stored(self) -> DataFrame:
         """Everything in the store, quarantine included, with ``fault`` and ``stored_at``."""
-        if not files.exists(self.spark, self.root):
-            return self.spark.createDataFrame([], STORED_SCHEMA).limit(0)
-        return _restore_names(self.spark.read.schema(STORED_SCHEMA).parquet(self.root))
+        reader = self.spark.read.schema(STORED_SCHEMA)
+        reader = reader.option("ignoreMissingFiles", self._has_commit_log())
+        folders = [self.root, self._appended]
+        tables = [reader.parquet(folder) for folder in folders if files.exists(self.spark, folder)]
+        return _combined(tables or [self.spark.createDataFrame([], STORED_SCHEMA).limit(0)])
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
         return _only(self.stored(), topics)
 
     def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
-        files.make_folder(self.spark, self.root)
-        stored = file_stream(self.spark, STORED_SCHEMA).parquet(self.root)
-        return _only(_restore_names(stored), topics)
+        # A stream needs its folders to exist, even before anything is written to them.
+        files.make_folder(self.spark, self._appended)
+        reader = file_stream(self.spark, STORED_SCHEMA).option("ignoreMissingFiles", True)
+        return _only(_combined([reader.parquet(self.root), reader.parquet(self._appended)]), topics)
 
     def quarantined(self) -> DataFrame:
         """The messages that a router could not forward, with their source position and fault."""
         return self.stored().where(F.col("topic") == QUARANTINE_TOPIC).drop("topic")
 
     def append(self, messages: DataFrame) -> None:
-        self._batch_writer(messages, "topic").mode("append").parquet(self.root)
+        folder_writer(messages, "topic").mode("append").parquet(self._batch_folder())
 
     def replace(self, messages: DataFrame, unit: str) -> None:
         """Store messages by topic and by the column ``unit``, such as a day or a run.
 
         What a topic held for the same unit is replaced and the rest stays, so a repeat is harmless.
+        All batch writes to a store must then use that same column.
         """
-        writer = self._batch_writer(messages, "topic", unit).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.root)
+        writer = folder_writer(messages, "topic", unit).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._batch_folder())
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         if not self._has_commit_log() and self.stored().inputFiles():
@@ -105,10 +115,8 @@ class FolderTopics(Topics):
         writer = _storable(messages, ["topic"]).writeStream.format("parquet")
         return writer.partitionBy("topic").option("path", self.root)
 
-    def _batch_writer(self, messages: DataFrame, *folders: str) -> DataFrameWriter:
-        if self._has_commit_log():
-            raise ValueError(f"{self.root} belongs to a stream, whose log would hide a batch write")
-        return folder_writer(messages, *folders)
+    def _batch_folder(self) -> str:
+        return self._appended if self._has_commit_log() else self.root
 
     def _has_commit_log(self) -> bool:
         return files.exists(self.spark, f"{self.root}/_spark_metadata")
@@ -124,8 +132,9 @@ def _storable(messages: DataFrame, folders: Sequence[str]) -> DataFrame:
     return messages.select(*kept).withColumn("stored_at", F.current_timestamp())
 
 
-def _restore_names(stored: DataFrame) -> DataFrame:
-    """Spark reads an empty folder value as null."""
+def _combined(tables: Sequence[DataFrame]) -> DataFrame:
+    """The stored columns of all ``tables``. Spark reads an empty topic name as null."""
+    stored = reduce(DataFrame.union, (table.select(*_STORED_TYPES) for table in tables))
     return stored.withColumn("topic", F.coalesce("topic", F.lit("")))
 
 
