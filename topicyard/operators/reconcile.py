@@ -16,7 +16,9 @@ from topicyard.operators.routing import Route, route_messages
 
 SOURCE = 1
 TARGET = -1
-PAYLOAD_GROUP = ("topic", "payload_key")
+
+# The key comes first because a sort is fastest when its first column tells most rows apart.
+PAYLOAD_GROUP = ("payload_key", "topic")
 
 _SIDE_COLUMNS = ("topic", "partition_id", "msg_offset", "ts", "payload")
 
