@@ -37,6 +37,28 @@ def test_a_session_ends_only_after_more_than_the_gap(spark, second_write, sizes)
     assert rows_of(sessions, "n_written") == sizes
 
 
+def test_reports_equal_a_recount_at_every_write(strained, awkward_dir):
+    entries = DELIVERY_LOG.read(strained, awkward_dir)
+    plain = entries.selectExpr(
+        "job", "unix_micros(read_ts) AS read", "unix_micros(write_ts) AS write", "payload"
+    ).collect()
+    expected = []
+    for job, now in {(row.job, row.write) for row in plain if row.write}:
+        own = [row for row in plain if row.job == job]
+        written = sorted((r for r in own if r.write and r.write <= now), key=lambda r: r.write)
+        if len(written) != sum(row.read <= now for row in own):
+            continue
+        burst = [written.pop()]
+        while written and burst[-1].write - written[-1].write <= 30_000_000:
+            burst.append(written.pop())
+        mean_size = sum(len(row.payload) for row in burst) / len(burst)
+        expected.append((job, now, min(row.read for row in burst), len(burst), mean_size))
+    reports = throughput_reports(entries).selectExpr(
+        "job", "unix_micros(write_ts)", "unix_micros(started_at)", "n_written", "mean_bytes"
+    )
+    assert rows_of(reports) == sorted(expected) != []
+
+
 def test_a_tiny_gap_is_refused(spark):
     with pytest.raises(ValueError, match="one second"):
         idle_sessions(log(spark), timedelta(0))

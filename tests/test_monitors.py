@@ -5,14 +5,15 @@ from datetime import datetime
 
 import pytest
 
-from tests.builders import add_file, at, log_rows, record, source_rows, target_rows
+from tests.builders import add_file, at, frame, log_rows, record, source_rows, target_rows
 from tests.compare import rows_of
 from tests.restarts import forget_last_commit
 from topicyard import Route, Verifier
-from topicyard.operators.reconcile import reconcile
+from topicyard.operators.reconcile import audit_sides, reconcile
 from topicyard.plans.audit import stored_sides
 from topicyard.plans.monitoring import live_verdict_feed
 from topicyard.plans.routes import LISTED_KEYS
+from topicyard.sources.reports import COMPACT_EVERY
 from topicyard.sources.tables import DELIVERY_LOG, SOURCE_MESSAGES, TARGET_MESSAGES, VERDICT_LOG
 from topicyard.streaming.monitors import (
     JobMeters,
@@ -140,6 +141,19 @@ def test_a_replayed_batch_is_metered_exactly_once(feed, state):
     ]
 
 
+def test_a_verifier_carries_on_across_a_compaction(spark, state):
+    source, targets = frame(spark, SOURCE_MESSAGES, []), frame(spark, TARGET_MESSAGES, [])
+    verifier = Verifier(source, targets, Route(), str(state))
+    batches = {0: ([A, B, C], []), COMPACT_EVERY - 1: ([], [A]), COMPACT_EVERY: ([A], [B])}
+    for batch_id, (sent, arrived) in batches.items():
+        source = frame(spark, SOURCE_MESSAGES, source_rows(sent))
+        targets = frame(spark, TARGET_MESSAGES, target_rows("random1", arrived))
+        verifier.apply(audit_sides(source, targets, Route()), batch_id)
+    assert rows_of(spark.read.parquet(f"{state}/pending/compacted"), "payload") == [(B,), (C,)]
+    assert rows_of(verifier.pending(), "payload", "balance") == [(A, 1), (C, 1)]
+    assert rows_of(verifier.board(), "missing", "surplus") == [(2, 0)]
+
+
 def test_a_very_late_message_corrects_its_own_minute(feed):
     feed(TopicRates, TARGET_MESSAGES, [(0, 0, at(0), b"ab", "t"), (0, 1, at(10**7), None, "t")])
     report = feed(TopicRates, TARGET_MESSAGES, [(0, 2, at(59.999999), b"c", "t")]).report()
