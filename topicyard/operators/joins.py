@@ -46,12 +46,15 @@ def report_grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
 
 
 def _bytes_of(value: Column, data_type: DataType) -> Column:
-    """What a scalar or a struct of scalars takes in memory: a word, plus any text or bytes."""
+    """What a value takes in memory: a word, plus any text, bytes, fields or elements."""
     word = F.lit(8).cast("bigint")
     if isinstance(data_type, StructType):
         return sum((_bytes_of(value[field.name], field.dataType) for field in data_type), word)
     if isinstance(data_type, (StringType, BinaryType)):
         return word + F.zeroifnull(F.octet_length(value))
-    if isinstance(data_type, (ArrayType, MapType)):
+    if isinstance(data_type, ArrayType):
+        sizes = F.transform(value, lambda element: _bytes_of(element, data_type.elementType))
+        return word + F.zeroifnull(F.aggregate(sizes, word, lambda a, b: a + b))
+    if isinstance(data_type, MapType):
         raise TypeError(f"cannot bound the size of a column of type {data_type.simpleString()}")
     return word

@@ -63,13 +63,17 @@ class Ordering:
 
     Making one reads ``rows`` once. They only need to be spread like the rows later given to
     :meth:`running`, so a cheap scan can stand in for a costly aggregate of it. The ``order``
-    columns are integers or timestamps, with nulls first. ``keys`` should be narrow, as up to two
-    key values per cut are broadcast.
+    columns are integers or timestamps, with nulls first. The ``ties`` columns, of any type, order
+    rows that are equal in those, unless such rows fill several slices. ``keys`` should be narrow,
+    as up to two key values per cut are broadcast.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], ties: Sequence[str] = ()
+    ) -> None:
         self._keys = list(keys)
         self._order = list(order)
+        self._ties = list(ties)
         self._cuts = self._sample_cuts(rows)
 
     def running(self, rows: DataFrame, **columns: Running) -> DataFrame:
@@ -89,7 +93,7 @@ class Ordering:
         if self._cuts:
             groups = [*self._keys, "_slice"]
             rows = self._with_slice(materialize(rows) if store else rows)
-        window = Window.partitionBy(*groups).orderBy(*self._order)
+        window = Window.partitionBy(*groups).orderBy(*self._order, *self._ties)
         in_slice = {name: spec.over(window) for name, spec in columns.items()}
         if not self._cuts:
             return rows.withColumns(
@@ -171,10 +175,14 @@ class Ordering:
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    ties: Sequence[str] = (),
+    **columns: Running,
 ) -> DataFrame:
     """Add running aggregates to ``rows``, which are read up to three times and should be cheap."""
-    return Ordering(rows, keys, order)._running(rows, columns, store=False)
+    return Ordering(rows, keys, order, ties)._running(rows, columns, store=False)
 
 
 def number_rows(

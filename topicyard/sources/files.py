@@ -35,6 +35,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` has finished."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")

@@ -1,10 +1,13 @@
 """Working storage that outlives any executor: the folder named by ``spark.checkpoint.dir``."""
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicyard.sources import files
+
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
 
@@ -14,7 +17,7 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="topicyard-"))
     return context.getCheckpointDir()
@@ -31,3 +34,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
     return rows.checkpoint()
+
+
+class Scratch:
+    """The intermediate tables of one job, in a new folder that is removed when the block ends.
+
+    Whatever must outlive the block has to be written elsewhere, or go through :func:`materialize`.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._folder = new_run_dir(spark, label)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        files.remove(self._spark, self._folder)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and read them back, which cuts their lineage and gives their true size."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
+        return self._spark.read.schema(rows.schema).parquet(path)
