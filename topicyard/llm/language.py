@@ -1,9 +1,10 @@
 """Identify languages by compression.
 
 Each language has a Zstandard raw-content dictionary: a plain sample of its text, to which the
-compressor can refer back. A text is compressed whole with every dictionary, and the one that gives
-the fewest bytes names its language. Texts and samples are first reduced to lower-case letters and
-single spaces, as case, digits and markup say little about language.
+compressor can refer back. All of a text is compressed with every dictionary, and the one that gives
+the fewest bytes names its language. It goes segment by segment, or a long text would soon become its
+own dictionary and only its beginning would count. Texts and samples are first reduced to lower-case
+letters and single spaces, as case, digits and markup say little about language.
 """
 
 from collections.abc import Mapping
@@ -20,6 +21,7 @@ UNDETERMINED = "und"
 
 _EXCERPT_CHARS = 256
 _OVERSAMPLING = 2
+_SEGMENT_BYTES = 2048
 _LEVEL = 5
 _MIN_MATCH = 4
 
@@ -76,7 +78,7 @@ def identify_language(
         compressors = [_compressor(sample) for sample in (*samples, b"")]
         for batch in small_batches(batches):
             strings = batch["text"].to_pylist()
-            sizes = np.array([[len(c.compress(s)) for s in strings] for c in compressors])
+            sizes = np.array([[_compressed_size(c, s) for s in strings] for c in compressors])
             best, margin = np.full(len(strings), len(languages)), np.zeros(len(strings))
             if languages:
                 worded = np.array([bool(string) for string in strings])
@@ -98,6 +100,11 @@ def _letters() -> Column:
     return F.regexp_replace(padded, r"[^\p{L}\p{M}]+", " ")
 
 
+def _compressed_size(compressor: zstandard.ZstdCompressor, text: bytes) -> int:
+    starts = range(0, max(len(text), 1), _SEGMENT_BYTES)
+    return sum(len(compressor.compress(text[start : start + _SEGMENT_BYTES])) for start in starts)
+
+
 def _compressor(sample: bytes) -> zstandard.ZstdCompressor:
     """A compressor that may refer to ``sample``, and adds as few bytes of its own as it can."""
     parameters = zstandard.ZstdCompressionParameters.from_level(
