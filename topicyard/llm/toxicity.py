@@ -5,9 +5,11 @@ text, and over all terms the nearest examples would be those on the same subject
 keep the terms that the labels show to matter (Yang and Pedersen, 1997). Weights are TF-IDF, with
 document frequencies from the whole corpus, and neighbours are exact by cosine (:mod:`.block_max`).
 Votes are weighted by distance, and a logistic curve fitted to the examples' leave-one-out votes
-turns them into probabilities (Platt, 1999).
+turns them into probabilities (Platt, 1999). Weakly telling terms can draw in clean neighbours that
+outvote the rest, so the same votes also decide how many of those terms are given any weight.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -35,6 +37,10 @@ from topicyard.workspace import materialize
 _STEM_CHARS = 4
 # The weight of a standing vote for "clean", so that a few distant neighbours decide little.
 _PRIOR_WEIGHT = 0.1
+# Keeps the vote of an example at distance 0 finite.
+_MIN_DISTANCE = 0.1
+# The multiples of the least odds ratio that are tried as the bar for a term.
+_STRICTNESS = (1, 4, 16)
 # Turns every ASCII character but letters and digits into a space.
 _SEPARATORS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -65,8 +71,8 @@ class ToxicityModel:
     intercept: float = 0.0
 
     def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
-        """The toxic share of the votes, each weighing (1 - cosine distance) squared."""
-        weights = cosines**2
+        """The toxic share of the votes, which weigh more the smaller their angle to the text."""
+        weights = cosines**2 / (1 - cosines**2 + _MIN_DISTANCE)
         return float(weights @ self.labels[examples] / (weights.sum() + _PRIOR_WEIGHT))
 
     def search(self, vectors: pa.RecordBatch, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -78,6 +84,13 @@ class ToxicityModel:
             for a, b in pairwise(offsets)
         ]
 
+    def votes_of_others(self, examples: pa.RecordBatch) -> Iterator[float]:
+        """For each example, the vote that it would get if it were not in the index."""
+        found = self.search(examples, self.neighbours + 1)
+        for own_id, (nearest, cosines) in zip(examples["doc_id"].to_pylist(), found):
+            others = np.flatnonzero(self.doc_ids[nearest] != own_id)[: self.neighbours]
+            yield self.vote(nearest[others], cosines[others])
+
 
 def score_toxicity(
     docs: DataFrame, labels: DataFrame, settings: NeighbourSettings = NeighbourSettings()
@@ -95,17 +108,19 @@ def score_toxicity(
         F.broadcast(sample_labels(labels, settings.max_examples)), "doc_id"
     )
     sample = F.broadcast(materialize(present.distinct()))
-    vocabulary = select_terms(docs, sample, settings)
-    vectors = materialize(count_terms(docs, vocabulary))
-    return apply_toxicity_model(vectors, fit_toxicity_model(vectors, sample, vocabulary, settings))
+    odds = select_terms(docs, sample, settings)
+    vectors = materialize(count_terms(docs, list(odds)))
+    return apply_toxicity_model(vectors, fit_toxicity_model(vectors, sample, odds, settings))
 
 
-def select_terms(docs: DataFrame, sample: DataFrame, settings: NeighbourSettings) -> list[str]:
-    """The terms found far more often in the toxic documents of ``sample``, the surest first."""
+def select_terms(
+    docs: DataFrame, sample: DataFrame, settings: NeighbourSettings
+) -> dict[str, float]:
+    """The terms found far more often in the toxic documents of ``sample``, with their odds ratios."""
     examples = docs.join(sample, "doc_id")
     n, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if not 0 < n_toxic < n:
-        return []
+        return {}
     counts = (
         map_texts(examples, _tally_terms, "term STRING, toxic BIGINT, clean BIGINT")
         .groupBy("term")
@@ -119,7 +134,8 @@ def select_terms(docs: DataFrame, sample: DataFrame, settings: NeighbourSettings
     telling = counts.where(
         (significance >= settings.min_significance) & (odds_ratio >= settings.min_odds_ratio)
     )
-    return [row.term for row in telling.orderBy(-significance, "term").take(settings.max_terms)]
+    surest_first = telling.orderBy(-significance, "term").select("term", odds_ratio)
+    return dict(surest_first.take(settings.max_terms))
 
 
 def count_terms(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
@@ -129,9 +145,10 @@ def count_terms(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
 
 
 def fit_toxicity_model(
-    vectors: DataFrame, sample: DataFrame, vocabulary: list[str], settings: NeighbourSettings
+    vectors: DataFrame, sample: DataFrame, odds: dict[str, float], settings: NeighbourSettings
 ) -> ToxicityModel:
     """Weigh terms over all ``vectors``, index those of ``sample`` and calibrate their votes."""
+    vocabulary, ratios = list(odds), np.array(list(odds.values()))
     frequencies = np.zeros(len(vocabulary))
     for term, n_docs in vectors.select(F.explode("terms")).groupBy("col").count().collect():
         frequencies[term] = n_docs
@@ -145,21 +162,26 @@ def fit_toxicity_model(
     )
     if (examples.agg(F.sum(F.size("terms"))).first()[0] or 0) > settings.max_postings:
         raise ValueError("the examples exceed max_postings; lower max_examples or max_terms")
-    model = _index_examples(examples.where("size(terms) > 0").toArrow(), vocabulary, idf, settings)
+    indexed = examples.where("size(terms) > 0").toArrow()
+    models = [
+        _index_examples(indexed, vocabulary, idf * (ratios >= bar), settings)
+        for bar in settings.min_odds_ratio * np.array(_STRICTNESS)
+    ]
 
-    def votes_of_others(batches: Batches):
+    def leave_one_out(batches: Batches):
         for batch in batches:
-            found, votes = model.search(batch, model.neighbours + 1), []
-            for own_id, (nearest, cosines) in zip(batch["doc_id"].to_pylist(), found):
-                others = np.flatnonzero(model.doc_ids[nearest] != own_id)[: model.neighbours]
-                votes.append(model.vote(nearest[others], cosines[others]))
-            yield {"vote": votes, "label": batch["label"]}
+            votes = zip(*(model.votes_of_others(batch) for model in models))
+            yield {"doc_id": batch["doc_id"], "label": batch["label"], "votes": list(votes)}
 
     spread = examples.repartition(vectors.sparkSession.sparkContext.defaultParallelism, "doc_id")
-    votes = map_batches(spread, votes_of_others, "vote DOUBLE, label INT").toArrow()
-    votes = votes.sort_by([("vote", "ascending"), ("label", "ascending")])
-    slope, intercept = _fit_curve(votes["vote"].to_numpy(), votes["label"].to_numpy())
-    return replace(model, slope=slope, intercept=intercept)
+    trial = map_batches(spread, leave_one_out, "doc_id BIGINT, label INT, votes ARRAY<DOUBLE>")
+    trial = trial.toArrow().sort_by("doc_id")
+    labels = trial["label"].to_numpy()
+    votes = pc.list_flatten(trial["votes"]).to_numpy().reshape(-1, len(models)).T
+    curves = [_fit_curve(own, labels) for own in votes]
+    errors = [np.sum((sigmoid(a * own + b) - labels) ** 2) for own, (a, b) in zip(votes, curves)]
+    best = np.argmin(errors)
+    return replace(models[best], slope=curves[best][0], intercept=curves[best][1])
 
 
 def apply_toxicity_model(vectors: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -175,11 +197,11 @@ def apply_toxicity_model(vectors: DataFrame, model: ToxicityModel) -> DataFrame:
                 [model.doc_ids[examples], model.labels[examples], cosines],
                 ["doc_id", "label", "cosine"],
             )
-            terms = batch["terms"]
+            offsets, terms, _ = _unit_vectors(batch, model.idf)
             yield {
                 "doc_id": batch["doc_id"],
                 "score": sigmoid(model.slope * votes + model.intercept),
-                "terms": _lists(terms.value_lengths(), vocabulary.take(terms.flatten())),
+                "terms": pa.ListArray.from_arrays(offsets, vocabulary.take(terms)),
                 "evidence": _lists([len(nearest) for nearest, _ in found], evidence),
             }
 
@@ -245,14 +267,17 @@ def _unit_vectors(
     sizes = pc.list_value_length(vectors["terms"]).to_numpy()
     terms, counts = (pc.list_flatten(vectors[name]).to_numpy() for name in ("terms", "counts"))
     owners = np.repeat(np.arange(len(sizes)), sizes)
+    owners, terms, counts = (a[idf[terms] > 0] for a in (owners, terms, counts))
     weights = (1 + np.log(counts)) * idf[terms]
-    return offsets_of(sizes), terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+    offsets = np.searchsorted(owners, np.arange(len(sizes) + 1))
+    return offsets, terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
 
 
 def _index_examples(
     examples: pa.Table, vocabulary: list[str], idf: np.ndarray, settings: NeighbourSettings
 ) -> ToxicityModel:
     """Index the examples in the order of their heaviest terms, which keeps block bounds tight."""
+    examples = examples.filter(np.diff(_unit_vectors(examples, idf)[0]) > 0)
     offsets, terms, weights = _unit_vectors(examples, idf)
     owners = np.repeat(np.arange(len(examples)), np.diff(offsets))
     heaviest = np.lexsort((-weights, owners))[offsets[:-1]]
