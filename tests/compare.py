@@ -2,11 +2,13 @@
 
 import io
 import math
+import uuid
+from collections.abc import Callable
 from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.builders import ALL_TABLES
 
@@ -40,6 +42,22 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of ``action`` read from files and checkpoints."""
+    context = spark.sparkContext
+    tracker, engine = context.statusTracker(), context._jsc.sc()
+    group = uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, "instant" if getattr(field.type, "tz", None) else str(field.type))
