@@ -23,7 +23,14 @@ from topicyard.operators.ordered import (
     running_min,
     running_sum,
 )
-from topicyard.operators.sessions import IDLE_GAP, earlier_spans, label_sessions, rates, write_cells
+from topicyard.operators.sessions import (
+    IDLE_GAP,
+    earlier_spans,
+    label_sessions,
+    rates,
+    sum_into_cells,
+    write_cells,
+)
 from topicyard.workspace import materialize
 
 
@@ -104,8 +111,16 @@ def throughput_reports(log: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
 
     The backlog carries over an idle gap; the count, size and start time begin afresh.
     """
+    instants, by_time = _timeline(
+        log,
+        F.sum(F.when(F.col("is_write"), payload_size())).alias("bytes"),
+        F.min(F.when(F.col("is_write"), F.col("read_ts"))).alias("oldest_read"),
+    )
+    instants = materialize(instants)
+    writes = instants.where(F.col("writes") > 0)
+    cells = sum_into_cells(writes, "at", "oldest_read", F.col("writes"), F.col("bytes"), gap)
     session = Window.partitionBy("job", "session")
-    cells = label_sessions(write_cells(log, gap), gap).select(
+    cells = label_sessions(cells, gap).select(
         "job",
         "cell",
         "session",
@@ -116,11 +131,6 @@ def throughput_reports(log: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
         {name: F.min(name).over(session) for name in ("writes_before", "bytes_before")}
     )
 
-    instants, by_time = _timeline(
-        log,
-        F.sum(F.when(F.col("is_write"), payload_size())).alias("bytes"),
-        F.min(F.when(F.col("is_write"), F.col("read_ts"))).alias("oldest_read"),
-    )
     in_sessions = instants.withColumn("cell", floor_time("at", gap)).join(
         lookup_side(cells), ["job", "cell"], "left"
     )

@@ -20,18 +20,26 @@ IDLE_GAP = timedelta(seconds=30)
 
 def write_cells(log: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
     """The written rows of a delivery log as one span of writes per ``job`` and ``cell``."""
+    written = log.where(F.isnotnull("write_ts"))
+    return sum_into_cells(written, "write_ts", "read_ts", F.lit(1), payload_size(), gap)
+
+
+def sum_into_cells(
+    writes: DataFrame, written_at: str, read_at: str, count: Column, size: Column, gap: timedelta
+) -> DataFrame:
+    """:func:`write_cells`, for rows that each stand for ``count`` writes and ``size`` bytes."""
     if gap < SECOND:
         raise ValueError("the idle gap must be at least one second")
-    writes = log.where(F.isnotnull("write_ts")).select(
+    spans = writes.select(
         "job",
-        floor_time("write_ts", gap).alias("cell"),
-        F.col("write_ts").alias("first_write"),
-        F.col("read_ts").alias("started_at"),
-        F.col("write_ts").alias("ended_at"),
-        F.lit(1).alias("n_written"),
-        payload_size().alias("total_bytes"),
+        floor_time(written_at, gap).alias("cell"),
+        F.col(written_at).alias("first_write"),
+        F.col(read_at).alias("started_at"),
+        F.col(written_at).alias("ended_at"),
+        count.alias("n_written"),
+        size.alias("total_bytes"),
     )
-    return writes.groupBy("job", "cell").agg(*_span_totals())
+    return spans.groupBy("job", "cell").agg(*_span_totals())
 
 
 def earlier_spans() -> WindowSpec:
