@@ -49,6 +49,34 @@ def test_route_every_number_under_a_cap(spark, run, publish, tmp_path):
     assert targets.stored().select("stored_at").distinct().count() == 2
 
 
+def test_a_router_reports_and_fails_if_a_topic_ends_unverified(
+    spark, run, publish, tmp_path, capsys
+):
+    state = f"--state-dir {tmp_path}/state"
+    route = f"route {publish(record(1, 1, ''))} --values 1 --each-verdict --meter --ordered {state}"
+    run(route)
+    shown = capsys.readouterr().out.splitlines()
+    assert [line.split()[-1] for line in shown[:2]] == ["bytes/second", "records/second"]
+    assert shown[2].startswith("Topic random1 is VERIFIED")
+    run(f"status {state}")
+    assert sorted(capsys.readouterr().out.splitlines()) == sorted(shown)
+
+    stray = frame(spark, SOURCE_MESSAGES, source_rows([b""]))
+    FolderTopics(spark, f"{tmp_path}/out").append_to("random1", stray)
+    for command in (route, f"status {state}"):
+        with pytest.raises(SystemExit, match="1"):
+            run(command)
+        assert "Topic random1 is NOT VERIFIED" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="holds nothing"):
+        run(f"status {state} --consumer-id unknown")
+
+
+def test_redrive_a_quarantine(spark, run, publish, tmp_path):
+    run(f"route {publish(record(1, -8, ''))} --all --state-dir {tmp_path}/state")
+    run(f"redrive --quarantine {tmp_path}/out --targets {tmp_path}/out")
+    assert rows_of(FolderTopics(spark, f"{tmp_path}/out").stored(), "topic") == [("random-8",)]
+
+
 def test_backfill_a_range_of_days(spark, run, publish, tmp_path):
     stores, targets = publish(record(1, 1, "")), FolderTopics(spark, f"{tmp_path}/out")
     run(f"backfill {stores} --first-day 2025-03-09")

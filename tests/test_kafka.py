@@ -18,7 +18,7 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from tests.builders import TRUNCATED, frame, record, source_rows
+from tests.builders import TRUNCATED, add_file, frame, record, source_rows
 from tests.compare import rows_of
 from topicyard import FolderTopics, KafkaTopics, Route, Router, RouterSettings, open_topics
 from topicyard.sources.tables import SOURCE_MESSAGES
@@ -49,6 +49,7 @@ def stand_in_connector(spark):
             for row in rows:
                 headers = {header.key: header.value.decode() for header in row.headers}
                 entry = {"topic": row.topic, "value": row.value.hex(), "headers": headers}
+                entry |= {"key": row.key} if "key" in row.asDict() else {}
                 draft = self.folder / str(time.time_ns())
                 draft.write_text(json.dumps(entry))
                 draft.rename(draft.with_suffix(".json"))
@@ -125,3 +126,15 @@ def test_a_router_relays_verifies_and_meters_between_broker_topics(spark, tmp_pa
         "value": TRUNCATED.hex(),
         "headers": {"partition_id": "0", "msg_offset": "2", "fault": "truncated"},
     }
+
+
+def test_ordered_records_are_keyed_and_illegal_topic_names_quarantined(spark, tmp_path):
+    rows = source_rows([record(0, 0, key) for key in ("a", "a", "a b", "a")], partition=3)
+    add_file(tmp_path, SOURCE_MESSAGES, rows[::-1])
+    source = SOURCE_MESSAGES.stream(spark, str(tmp_path))
+    broker = StandInTopics(spark, str(tmp_path))
+    Router(source, broker, RouterSettings(Route("data"), ordered=True), f"{tmp_path}/s").catch_up()
+    sent = [json.loads(path.read_text()) for path in sorted(tmp_path.glob("*.json"))]
+    routed = [(e["key"], e["headers"]["msg_offset"]) for e in sent if e["topic"] == "randoma"]
+    assert routed == [("3", "0"), ("3", "1"), ("3", "3")]
+    assert [e["headers"]["fault"] for e in sent if e["topic"] != "randoma"] == ["bad_topic"]

@@ -5,11 +5,11 @@ from datetime import datetime
 
 import pytest
 
-from tests.builders import add_file, at, frame, log_rows, record, source_rows, target_rows
-from tests.compare import rows_of
+from tests.builders import add_file, at, log_rows, record, source_rows, target_rows
+from tests.compare import rows_of, rows_scanned
 from tests.restarts import forget_last_commit
 from topicyard import Route, Verifier
-from topicyard.operators.reconcile import audit_sides, reconcile
+from topicyard.operators.reconcile import reconcile
 from topicyard.plans.audit import stored_sides
 from topicyard.plans.monitoring import live_verdict_feed
 from topicyard.plans.routes import LISTED_KEYS
@@ -56,6 +56,18 @@ def feed_both(spark, tmp_path, state):
     return catch_up
 
 
+def apply_batch(spark, job_type, state, batch_id, sent, arrived):
+    """Run one batch outside a stream. Its messages come after those of all earlier batches."""
+    first = 10**6 * batch_id
+    folder = state.parent / f"batch-{batch_id}"
+    add_file(folder, SOURCE_MESSAGES, source_rows(sent, first))
+    add_file(folder, TARGET_MESSAGES, target_rows("random1", arrived, first))
+    tables = [table.read(spark, str(folder)) for table in (SOURCE_MESSAGES, TARGET_MESSAGES)]
+    job = job_type(*tables, Route(), str(state))
+    job.apply(job.stream, batch_id)
+    return job
+
+
 def test_the_verifier_matches_either_way_round_and_forgets_what_balances(feed_both, state):
     arrived = target_rows("random1", [B]) + target_rows("random2", [None])
     verifier = feed_both(Verifier, source_rows([A, A]), arrived)
@@ -141,17 +153,34 @@ def test_a_replayed_batch_is_metered_exactly_once(feed, state):
     ]
 
 
-def test_a_verifier_carries_on_across_a_compaction(spark, state):
-    source, targets = frame(spark, SOURCE_MESSAGES, []), frame(spark, TARGET_MESSAGES, [])
-    verifier = Verifier(source, targets, Route(), str(state))
-    batches = {0: ([A, B, C], []), COMPACT_EVERY - 1: ([], [A]), COMPACT_EVERY: ([A], [B])}
+def test_long_payloads_stay_readable_across_a_compaction(spark, state):
+    a, b, c = (record(n, 1, "long" * 50) for n in range(3))
+    batches = {0: ([a, b, c], []), COMPACT_EVERY - 1: ([c], [a]), COMPACT_EVERY: ([a], [b])}
     for batch_id, (sent, arrived) in batches.items():
-        source = frame(spark, SOURCE_MESSAGES, source_rows(sent))
-        targets = frame(spark, TARGET_MESSAGES, target_rows("random1", arrived))
-        verifier.apply(audit_sides(source, targets, Route()), batch_id)
-    assert rows_of(spark.read.parquet(f"{state}/pending/compacted"), "payload") == [(B,), (C,)]
-    assert rows_of(verifier.pending(), "payload", "balance") == [(A, 1), (C, 1)]
-    assert rows_of(verifier.board(), "missing", "surplus") == [(2, 0)]
+        verifier = apply_batch(spark, Verifier, state, batch_id, sent, arrived)
+    assert rows_of(spark.read.parquet(f"{state}/pending/compacted"), "payload") == [(b,), (c,)]
+    assert rows_of(verifier.pending(), "payload", "balance") == [(a, 1), (c, 2)]
+    assert rows_of(verifier.board(), "missing", "surplus") == [(3, 0)]
+
+
+def test_a_small_batch_reads_little_of_a_large_pending_set(spark, state):
+    payloads = [record(n, 1, "") for n in range(400_000)]
+    verifier = apply_batch(spark, Verifier, state, 0, payloads, [])
+    few = payloads[::40_000]
+    assert rows_scanned(spark, lambda: apply_batch(spark, Verifier, state, 1, [], few)) < 50_000
+    assert rows_of(verifier.board(), "missing", "surplus") == [(399_990, 0)]
+
+
+def test_alerts_cost_the_same_in_every_healthy_batch(spark, state):
+    def scanned_by(batch_id):
+        # Every other message is the same heartbeat.
+        sent = [A if n % 2 else record(n, 1, str(batch_id)) for n in range(2000)]
+        return rows_scanned(
+            spark, lambda: apply_batch(spark, OverdueAlerts, state, batch_id, sent, sent)
+        )
+
+    scanned = [scanned_by(batch_id) for batch_id in range(COMPACT_EVERY + 2)]
+    assert scanned[-1] <= 1.1 * scanned[1]
 
 
 def test_a_very_late_message_corrects_its_own_minute(feed):

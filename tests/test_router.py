@@ -1,24 +1,32 @@
+import re
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import TRUNCATED, add_file, at, frame, record, source_rows, write_tables
-from tests.compare import rows_of
+from tests.compare import assert_same, rows_of, run_sql
 from tests.restarts import forget_last_commit
 from topicyard import FolderTopics, Route, Router, RouterSettings
 from topicyard.jobs.repair import resend_missing
-from topicyard.plans.live_routing import route_throttled_job
+from topicyard.plans import live_routing
+from topicyard.sources import files
 from topicyard.sources.tables import SOURCE_MESSAGES
 from topicyard.streaming.meter import COUNTS, RouterMeter
 from topicyard.streaming.once import RouteOnce
-from topicyard.streaming.throttle import drain_backlog
 
 LISTED = Route(values=["1", "2"])
 ONE, TWO, UNLISTED, NEGATIVE = (record(9, key, "a") for key in (1, 2, 4, -1))
 
 
+def crash(*_):
+    raise OSError("made up for the test: the application is lost")
+
+
 @pytest.fixture
 def topics(spark, tmp_path):
     return FolderTopics(spark, str(tmp_path / "topics"))
@@ -83,10 +91,35 @@ def test_each_consumer_has_its_own_position(spark, run, tmp_path):
     assert elsewhere.read().count() == 2
 
 
-def test_a_stream_may_not_hide_earlier_batch_writes(spark, run, topics):
+def test_a_router_joins_topics_that_already_hold_messages(spark, run, topics):
     topics.append_to("random1", frame(spark, SOURCE_MESSAGES, source_rows([ONE])))
-    with pytest.raises(ValueError, match="holds batch writes"):
-        run(source_rows([ONE]))
+    run(source_rows([ONE], first_offset=1))
+    assert rows_of(topics.read(["random1"]), "msg_offset") == [(0,), (1,)]
+
+
+def test_consumers_share_topics_and_survive_crashes(run, topics, tmp_path):
+    run(source_rows([ONE, TWO]))
+    run(source_rows([ONE], first_offset=2), consumer_id="second")
+    forget_last_commit(tmp_path / "state" / "consumer=second" / "router")
+    for consumer_id in ("second", "consumer_1"):
+        run([], consumer_id=consumer_id)
+    assert rows_of(topics.read(), "msg_offset") == [(0,), (0,), (1,), (1,), (2,), (2,)]
+
+
+def test_consumers_that_start_at_once_lose_nothing(run, topics, tmp_path):
+    add_file(tmp_path, SOURCE_MESSAGES, source_rows([ONE]))
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda name: run([], consumer_id=name), "abc"))
+    assert topics.read().count() == 3
+
+
+def test_a_lost_source_file_fails_the_router(spark, run, topics, tmp_path):
+    run(source_rows([ONE]))
+    next(tmp_path.glob("topics/topic=random1/*.parquet")).unlink()
+    onward = FolderTopics(spark, str(tmp_path / "onward"))
+    settings = RouterSettings(LISTED, "downstream", verify=True)
+    with pytest.raises(Py4JJavaError, match="FILE_NOT_EXIST"):
+        Router(topics.stream(["random1"]), onward, settings, str(tmp_path / "state")).catch_up()
 
 
 def test_tampering_with_written_topics_is_reported_and_can_be_repaired(
@@ -122,18 +155,21 @@ def test_gathering_gives_a_small_topic_few_files_and_splits_a_hot_one(spark, top
     assert rows_of(router.meter.totals(), "n_read", "n_written") == [(16 * 2001, 16 * 2001)]
 
 
-def test_a_batch_that_writes_nothing_is_still_metered(run):
-    router = run(source_rows([UNLISTED]), gather=True, meter=True)
+@pytest.mark.parametrize("ordered", [False, True])
+def test_a_batch_that_reads_or_writes_nothing_is_still_metered(run, tmp_path, ordered):
+    add_file(tmp_path, SOURCE_MESSAGES, [])
+    for rows in ([], source_rows([UNLISTED])):
+        router = run(rows, gather=True, meter=True, ordered=ordered)
     assert rows_of(router.meter.totals()) == [(1, 0, 0, 1, 0, 0, None)]
 
 
 class FaultyTopics(FolderTopics):
     """Loses the message at offset 0 and writes the one at offset 1 three times."""
 
-    def stream_writer(self, messages):
+    def stream_writer(self, messages, writer):
         copies = F.expr("CASE msg_offset WHEN 0 THEN 0 WHEN 1 THEN 3 ELSE 1 END")
         copied = messages.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies)))
-        return super().stream_writer(copied)
+        return super().stream_writer(copied, writer)
 
 
 @pytest.mark.parametrize("parity", [False, True])
@@ -157,6 +193,27 @@ def test_the_meter_accounts_for_every_message_but_not_the_verifiers_reads(run):
     assert reading.records_line.startswith("Avg throughput of 2 messages: ")
 
 
+@pytest.mark.parametrize("failing", [(RouterMeter, "record"), (files, "publish")])
+def test_the_meter_equals_what_is_stored_after_a_failure(run, topics, monkeypatch, failing):
+    run(source_rows([ONE, TWO]), meter=True)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(*failing, crash)
+        run(source_rows([ONE, ONE, UNLISTED, TWO], first_offset=2), meter=True)
+    assert rows_of(run([], meter=True).meter.totals(), "n_read", "n_written") == [(6, 5)]
+    assert topics.read().count() == 5
+
+
+def test_a_healthy_catch_up_keeps_the_pending_set_small(spark, topics, tmp_path):
+    for n in range(4):
+        payloads = [record(100 * n + i, 1 if i < 5 else 4, "a") for i in range(100)]
+        add_file(tmp_path, SOURCE_MESSAGES, source_rows(payloads, 100 * n))
+    source = SOURCE_MESSAGES.stream(spark, str(tmp_path), max_bytes=1)
+    router = Router(source, topics, RouterSettings(LISTED, verify=True), str(tmp_path / "state"))
+    router.catch_up()
+    boards = rows_of(router.verifier.boards(), "n_source", "missing", "surplus")
+    assert boards == [(5, 0, 0), (10, 0, 0), (15, 0, 0), (20, 0, 0)]
+
+
 def test_the_meter_measures_afresh_after_an_idle_gap(spark, tmp_path):
     batches = [(0, 1, 10), (30, 31, 21), (50, 51, 0), (60, 62, 8)]
     for batch_id, (read, written, n_written) in enumerate(batches):
@@ -183,21 +240,103 @@ def test_a_router_can_start_before_its_source_exists(spark, topics, tmp_path):
     assert rows_of(router.verifier.board(), "n_target", "verified") == [(1, True)]
 
 
-def test_a_backlog_drains_in_offset_order_under_the_cap(spark, topics, tmp_path):
+def test_a_backlog_drains_in_offset_order_under_the_cap(run, topics):
     rows = source_rows([ONE] * 7) + source_rows([TWO], partition=1) * 4
-    backlog = frame(spark, SOURCE_MESSAGES, rows[::-1])
-    for _ in range(2):
-        drain_backlog(backlog, topics, RouterSettings(LISTED), str(tmp_path / "state"), cap=3)
+    run(rows[::-1], max_in_flight=3)
     batches = topics.stored().groupBy("partition_id", "stored_at")
     offsets = rows_of(batches.agg(F.sort_array(F.collect_list("msg_offset"))))
     assert [row[2] for row in offsets] == [[0, 1, 2], [3, 4, 5], [6], [0, 0, 0], [0]]
     with pytest.raises(ValueError, match="at least 1"):
-        drain_backlog(backlog, topics, RouterSettings(LISTED), str(tmp_path / "state"), cap=0)
+        run([], max_in_flight=0)
+
+
+def test_the_cap_changes_nothing_when_more_arrives(spark, run, topics, tmp_path):
+    uncapped = FolderTopics(spark, str(tmp_path / "uncapped"))
+    for rows in (source_rows([ONE, TWO, TRUNCATED]), source_rows([TWO] * 4, first_offset=3)):
+        run(rows, max_in_flight=2)
+        run([], targets=uncapped, consumer_id="uncapped")
+    capped, free = (rows_of(store.stored().drop("stored_at")) for store in (topics, uncapped))
+    assert capped == free and len(capped) == 7
+
+
+def test_a_drain_resumes_after_its_last_wave_even_under_another_cap(run, topics, monkeypatch):
+    append_step = FolderTopics.append_step
+
+    def crash_at_the_second_wave(store, messages, writer, step):
+        return crash() if step == 1 else append_step(store, messages, writer, step)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(FolderTopics, "append_step", crash_at_the_second_wave)
+        run(source_rows([ONE] * 5), max_in_flight=2)
+    assert topics.read().count() == 2
+    run(source_rows([ONE], first_offset=5))
+    assert rows_of(topics.read(), "msg_offset") == [(n,) for n in range(6)]
+
+
+@pytest.mark.parametrize("consumers", [["only"], ["first", "second"]])
+def test_options_can_change_between_runs(run, topics, tmp_path, consumers):
+    for n, options in enumerate([{}, {"max_in_flight": 1}, {}, {"meter": True}]):
+        add_file(tmp_path, SOURCE_MESSAGES, source_rows([ONE] * 2, first_offset=2 * n))
+        for consumer_id in consumers:
+            run([], consumer_id=consumer_id, **options)
+    assert rows_of(topics.read(), "msg_offset") == [(n,) for n in range(8) for _ in consumers]
+
+
+def test_a_wave_is_spread_over_tasks(run, tmp_path):
+    run([row for n in range(16) for row in source_rows([ONE], partition=n)], max_in_flight=1)
+    assert len(list(tmp_path.glob("topics/topic=random1/*.parquet"))) > 1
+
+
+def test_ordered_topics_are_numbered_on_across_batches_and_crashes(run, topics, tmp_path):
+    run(source_rows([ONE, TWO, ONE])[::-1], ordered=True)
+    forget_last_commit(tmp_path / "state" / "consumer=consumer_1" / "router")
+    run(source_rows([ONE], first_offset=3) * 2, ordered=True, max_in_flight=1)
+    run(source_rows([TWO], first_offset=4), ordered=True)
+    assert rows_of(topics.stored(), "topic", "target_offset", "msg_offset") == [
+        *[("random1", 0, 0), ("random1", 1, 2), ("random1", 2, 3), ("random1", 3, 3)],
+        *[("random2", 0, 1), ("random2", 1, 4)],
+    ]
+    with pytest.raises(StreamingQueryException, match="another router numbers"):
+        run([], ordered=True, consumer_id="second")
+
+
+def test_the_ordered_plan_keeps_every_partition_in_order(strained, awkward_dir):
+    result = live_routing.route_ordered_stream_job(strained, awkward_dir)
+    expected = run_sql(live_routing.ROUTE_LISTED_JOB_SQL, awkward_dir)
+    assert_same(result.select(expected.column_names), expected)
+    places, lanes = Counter(), {}
+    for row in result.orderBy("target_offset").collect():
+        lane = lanes.setdefault((row.topic, row.partition_id), [])
+        assert (row.target_offset, row.seq_no) == (places[row.topic], len(lane))
+        places[row.topic] += 1
+        lane.append(row.msg_offset)
+    assert all(lane == sorted(lane) for lane in lanes.values())
+
+
+def test_the_reporting_plan_gives_a_true_verdict_for_every_message(spark, awkward_dir, capfd):
+    result = live_routing.route_and_report_job(spark, awkward_dir)
+    due = run_sql(live_routing.ROUTE_LISTED_JOB_SQL, awkward_dir).select(["topic", "payload_hex"])
+    for side in ("source", "target"):
+        assert_same(result.where(F.col("side") == side).select("topic", "payload_hex"), due)
+    steps, balances = Counter(), {}
+    for row in result.orderBy("step_no").collect():
+        steps[row.topic] += 1
+        balance = balances.setdefault(row.topic, Counter())
+        balance[row.payload_hex] += 1 if row.side == "source" else -1
+        assert (row.step_no, row.verified) == (steps[row.topic], not any(balance.values()))
+    assert re.search(r"(?s)Avg throughput .*Topic random3 is VERIFIED", capfd.readouterr().err)
+
+
+def test_the_relay_only_reads_the_source_it_is_given(spark, awkward_dir, topics, tmp_path):
+    topics.append_to("inbound", frame(spark, SOURCE_MESSAGES, source_rows([ONE])))
+    board = live_routing.route_between_brokers(spark, awkward_dir, topics.root, meter=False)
+    assert rows_of(board, "n_target", "verified") == [(1, True)]
+    assert topics.stored().count() == 1
 
 
 def test_the_throttled_plan_counts_its_real_batches(spark, tmp_path):
     rows = source_rows([ONE] * 5001) + source_rows([TRUNCATED, NEGATIVE, None], partition=5)
-    report = route_throttled_job(spark, write_tables(tmp_path, source_messages=rows))
+    report = live_routing.route_throttled_job(spark, write_tables(tmp_path, source_messages=rows))
     assert rows_of(report) == [(0, 5001, 5001, 5001 * len(ONE), 2, 5000), (5, 3, 0, 0, 1, 3)]
 
 
@@ -218,3 +357,11 @@ def test_positions_are_remembered_across_batches_restarts_and_crashes(spark, top
         (1, 64),
     ]
     assert rows_of(topics.quarantined(), "msg_offset") == [(5,)]
+
+
+def test_two_once_only_routers_keep_each_other_s_messages(spark, topics, tmp_path):
+    add_file(tmp_path, SOURCE_MESSAGES, source_rows([ONE, TWO]))
+    for name in "ab":
+        source = SOURCE_MESSAGES.stream(spark, str(tmp_path))
+        RouteOnce(source, LISTED, topics, str(tmp_path / name)).catch_up()
+    assert topics.read().count() == 4

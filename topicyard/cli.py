@@ -9,16 +9,16 @@ from pathlib import Path
 
 from topicyard.jobs.audit import verify_delivery
 from topicyard.jobs.metering import report_throughput
-from topicyard.jobs.routing import backfill
+from topicyard.jobs.routing import backfill, redrive
 from topicyard.operators.decode import MESSAGE_RECORD, RecordSchema
 from topicyard.operators.routing import DEFAULT_SOURCE_TOPIC, Route, rebalance
 from topicyard.operators.sessions import IDLE_GAP
 from topicyard.session import build_session
+from topicyard.sources import files
 from topicyard.sources.kafka import open_topics
 from topicyard.sources.tables import DELIVERY_LOG
 from topicyard.sources.topics import FolderTopics
-from topicyard.streaming.router import Router, RouterSettings
-from topicyard.streaming.throttle import drain_backlog
+from topicyard.streaming.router import Router, RouterSettings, RouterStatus
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -27,38 +27,52 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _route(args: argparse.Namespace) -> None:
-    """Forward a source topic to the target topics, optionally verifying and metering."""
+    """Forward a source topic to the target topics. Exits with status 1 if one ends unverified."""
     route = _route_from(args)
     settings = RouterSettings(
         replace(route, values=None, digits_only=True) if args.all else route,
         consumer_id=args.consumer_id,
         strict=args.strict,
         gather=args.gather,
+        max_in_flight=args.max_in_flight,
+        ordered=args.ordered,
         verify=args.verify,
         verify_values=route.values,
         parity=args.parity,
+        each_verdict=args.each_verdict,
         meter=args.meter,
     )
     spark = build_session()
-    consumer = {"groupIdPrefix": args.consumer_id}
-    source = open_topics(spark, args.source, max_in_flight=args.max_in_flight, options=consumer)
-    targets = open_topics(spark, args.targets)
-    if args.max_in_flight is not None and isinstance(source, FolderTopics):
-        if args.every:
-            raise SystemExit("a folder source is drained once under --max-in-flight; drop --every")
-        backlog = source.read([args.source_topic])
-        drain_backlog(backlog, targets, settings, args.state_dir, args.max_in_flight)
-        return
-
-    stream = source.stream([args.source_topic])
+    source = open_topics(spark, args.source, options={"groupIdPrefix": args.consumer_id})
+    stream = (source.as_found() if args.skip_lost else source).stream([args.source_topic])
     if args.tasks is not None:
         stream = rebalance(stream, args.tasks)
-    router = Router(stream, targets, settings, args.state_dir)
+    router = Router(stream, open_topics(spark, args.targets), settings, args.state_dir, _show)
+    router.catch_up()
     if args.every:
+        spark.streams.resetTerminated()
         with router.running(args.every):
             spark.streams.awaitAnyTermination()
-    else:
-        router.catch_up()
+    if router.verifier and not RouterStatus(spark, args.state_dir, args.consumer_id).all_verified():
+        raise SystemExit(1)
+
+
+def _status(args: argparse.Namespace) -> None:
+    """Show a router's stored board and rates. Exits with status 1 if a topic is unverified."""
+    spark = build_session()
+    if not files.exists(spark, files.subfolder(args.state_dir, "consumer", args.consumer_id)):
+        raise SystemExit(f"{args.state_dir} holds nothing of the consumer {args.consumer_id}")
+    status = RouterStatus(spark, args.state_dir, args.consumer_id)
+    for line in status.lines():
+        _show(line)
+    if not status.all_verified():
+        raise SystemExit(1)
+
+
+def _redrive(args: argparse.Namespace) -> None:
+    """Route the quarantined messages of a folder again, under corrected settings."""
+    route, spark = replace(_route_from(args), digits_only=args.digits_only), build_session()
+    redrive(FolderTopics(spark, args.quarantine), route, open_topics(spark, args.targets))
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -72,7 +86,7 @@ def _verify(args: argparse.Namespace) -> None:
     """Audit the target topics and print the verdicts. Exits with status 1 if any fails."""
     route, spark = _route_from(args), build_session()
     source = open_topics(spark, args.source).read([args.source_topic])
-    targets = open_topics(spark, args.targets).read(route.topics)
+    targets = open_topics(spark, args.targets).as_found().read(route.topics)
     all_verified = True
     for verdict in verify_delivery(source, targets, route, args.report_dir).toLocalIterator():
         print(verdict.line)
@@ -98,6 +112,10 @@ def _plan(args: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _show(line: str) -> None:
+    print(line, flush=True)
+
+
 def _route_from(args: argparse.Namespace) -> Route:
     schema = RecordSchema.from_avro(args.schema.read_text()) if args.schema else MESSAGE_RECORD
     values = None if args.values is None else args.values.split(",")
@@ -106,9 +124,11 @@ def _route_from(args: argparse.Namespace) -> Route:
 
 def _parser() -> argparse.ArgumentParser:
     address = "a folder of topics, or kafka://host:port"
-    routing = argparse.ArgumentParser(add_help=False)
-    routing.add_argument("--source", required=True, help=address)
-    routing.add_argument("--source-topic", default=DEFAULT_SOURCE_TOPIC)
+    reading, routing, consumer = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    consumer.add_argument("--state-dir", required=True, help="for positions and reports")
+    consumer.add_argument("--consumer-id", default=RouterSettings.consumer_id)
+    reading.add_argument("--source", required=True, help=address)
+    reading.add_argument("--source-topic", default=DEFAULT_SOURCE_TOPIC)
     routing.add_argument("--targets", required=True, help=address)
     routing.add_argument("--field", default=Route.field, help="the record field to route on")
     routing.add_argument("--prefix", default=Route.prefix, help="the start of every topic name")
@@ -127,24 +147,31 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    route = command("route", _route, routing)
-    route.add_argument("--state-dir", required=True, help="shared folder for positions and reports")
-    route.add_argument("--consumer-id", default=RouterSettings.consumer_id)
+    route = command("route", _route, reading, routing, consumer)
     route.add_argument("--all", action="store_true", help="also route unlisted digits-only keys")
     route.add_argument("--strict", action="store_true", help="fail at a bad message")
+    route.add_argument("--skip-lost", action="store_true", help="pass over expired source messages")
     route.add_argument("--gather", action="store_true", help="shuffle by topic, for larger files")
+    route.add_argument("--ordered", action="store_true", help="keep each source partition's order")
     route.add_argument("--verify", action="store_true", help="read the topics back and check them")
     route.add_argument("--parity", action="store_true", help="check by the even-count rule")
+    route.add_argument("--each-verdict", action="store_true", help="store a verdict per message")
     route.add_argument("--meter", action="store_true", help="report throughput")
-    route.add_argument("--max-in-flight", type=int, help="cap the messages in each batch")
+    route.add_argument("--max-in-flight", type=int, help="cap a partition's rows per write")
     route.add_argument("--tasks", type=int, help="spread a narrow source over this many tasks")
     route.add_argument("--every", help="keep running, e.g. '10 seconds'; else stop when caught up")
 
-    days = command("backfill", _backfill, routing)
+    command("status", _status, consumer)
+
+    again = command("redrive", _redrive, routing)
+    again.add_argument("--quarantine", required=True, help="the folder of topics that holds it")
+    again.add_argument("--digits-only", action="store_true", help="keep other keys in quarantine")
+
+    days = command("backfill", _backfill, reading, routing)
     days.add_argument("--first-day", type=date.fromisoformat)
     days.add_argument("--last-day", type=date.fromisoformat)
 
-    command("verify", _verify, routing).add_argument("--report-dir", required=True)
+    command("verify", _verify, reading, routing).add_argument("--report-dir", required=True)
 
     throughput = command("throughput", _throughput)
     throughput.add_argument("--log", required=True, help="the delivery log, in Parquet")

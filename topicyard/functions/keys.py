@@ -3,6 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The characters that Spark writes as three, like `%2F`, in the name of a partition's folder.
+_ESCAPED_IN_PATHS = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
+_MAX_NAME_BYTES = 255
+
 
 def field_text(field: str, record: str = "record") -> Column:
     """One field of a decoded record as text: a string as it is, an int in plain decimal."""
@@ -17,3 +21,10 @@ def is_digits(key: Column) -> Column:
 def topic_name(prefix: Column | str, key: Column) -> Column:
     """The topic for a key: the prefix, given as text or as a column, directly followed by it."""
     return F.concat(F.lit(prefix), key)
+
+
+def fits_folder_name(topic: Column) -> Column:
+    """Whether a folder can be called ``topic=<name>``, and be read back under the same name."""
+    size = F.octet_length(topic) + 2 * F.regexp_count(topic, F.lit(_ESCAPED_IN_PATHS))
+    unusable = topic.contains("\0") | (topic == "__HIVE_DEFAULT_PARTITION__")
+    return (size <= _MAX_NAME_BYTES - len("topic=")) & ~unusable

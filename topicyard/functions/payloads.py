@@ -39,3 +39,8 @@ def payload_key(payload: str = "payload") -> Column:
         .otherwise(F.lit(_NULL_PAYLOAD_KEY))
         .alias("payload_key")
     )
+
+
+def is_own_key(key: Column) -> Column:
+    """Whether a :func:`payload_key` is the payload itself."""
+    return F.octet_length(key) < _DIGEST_LENGTH

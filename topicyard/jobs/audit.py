@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicyard.functions.lines import verdict_line
-from topicyard.functions.times import DAY, within_days
+from topicyard.functions.payloads import payload_key
+from topicyard.functions.times import DAY, utc_date, within_days
 from topicyard.operators.history import daily_balances, daily_verdicts
-from topicyard.operators.reconcile import audit_sides, reconcile
-from topicyard.operators.routing import Route, classify
+from topicyard.operators.reconcile import (
+    audit_scope,
+    audit_sides,
+    balances,
+    union_sides,
+    verdicts_from,
+)
+from topicyard.operators.routing import Route, classify, outgoing
 from topicyard.sources.reports import VersionedTable, write_report
 from topicyard.workspace import materialize
 
@@ -22,9 +29,17 @@ def verify_delivery(
     Source messages that no topic could be expected to hold go to ``report_dir/quarantine``, and
     verdicts to ``report_dir/verdicts``. A rerun under the same ``name`` replaces both.
     """
-    bad = classify(source, route).where(F.isnotnull("fault")).drop("route_key", "topic")
-    write_report(bad, f"{report_dir}/quarantine", name)
-    verdicts = reconcile(audit_sides(source, targets, route)).select(
+    _, actual = audit_scope(source, targets, route)
+    sides = union_sides(
+        outgoing(classify(source, route)), actual.withColumn("fault", F.lit(None)), "fault"
+    )
+    # Bad messages ride along as groups of their own, so that the source is decoded only once.
+    row = F.struct("partition_id", "msg_offset", "ts", "payload", "fault")
+    bad = F.when(F.isnotnull("fault"), row).alias("bad")
+    counted = materialize(balances(sides, "topic", payload_key(), bad))
+    copies = F.inline(F.array_repeat("bad", F.col("n_source").cast("int")))
+    write_report(counted.where(F.isnotnull("bad")).select(copies), f"{report_dir}/quarantine", name)
+    verdicts = verdicts_from(counted.where(F.isnull("bad"))).select(
         "topic",
         "n_source",
         "n_target",
@@ -40,12 +55,16 @@ def verify_delivery(
 class IncrementalAudit:
     """A day-by-day audit that carries only unmatched payloads from one run to the next.
 
-    A run reads the days since the last one and the stored open balances, so its cost does not grow
-    with the history. A message stamped with a day that is already audited is not seen again.
+    A run decodes only the days since the last one. Of the days before, it just counts the rows by
+    their times. If late rows have come for one of them, it goes back to the last run that ended
+    before that day and audits again from there, which also corrects those days' verdicts. So give
+    it whole tables, not only what is new. Days that have merely expired from them are left alone.
     """
 
     def __init__(self, spark: SparkSession, route: Route, state_dir: str) -> None:
+        self._spark = spark
         self._route = route
+        # Each table has a version per run.
         self._open = VersionedTable(
             spark, f"{state_dir}/open", "topic STRING, payload_key BINARY, balance BIGINT"
         )
@@ -55,25 +74,37 @@ class IncrementalAudit:
             "topic STRING, msg_date DATE, n_source BIGINT, n_target BIGINT, missing BIGINT, "
             "surplus BIGINT, n_open BIGINT, verified BOOLEAN",
         )
+        self._row_counts = VersionedTable(
+            spark, f"{state_dir}/row_counts", "msg_date DATE, is_source BOOLEAN, n_audited BIGINT"
+        )
+        self._runs = VersionedTable(spark, f"{state_dir}/runs", "run BIGINT, through DATE")
 
     def audited_through(self) -> date | None:
         """The last UTC day of the last finished run."""
-        finished = self._open.versions()
-        return date.fromordinal(finished[-1]) if finished else None
+        return max((through for _, through in self._standing_runs()), default=None)
 
     def run(self, source: DataFrame, targets: DataFrame, through: date) -> None:
-        """Audit the days not yet audited, up to and including ``through``."""
-        done = self.audited_through()
-        if done is not None and through <= done:
+        """Audit what is new or late, up to and including the day ``through``."""
+        standing = self._standing_runs()
+        through = max([through, *(day for _, day in standing)])
+        counts = materialize(_row_counts(source, targets, through))
+        if standing and (late := self._first_late_day(counts, *standing[-1])):
+            standing = [(run, day) for run, day in standing if day < late]
+        if standing and standing[-1][1] == through:
             return
-        new_days = within_days(F.col("ts"), None if done is None else done + DAY, through)
+
+        base = [run for run, _ in standing[-1:]]
+        new_days = within_days(F.col("ts"), standing[-1][1] + DAY if standing else None, through)
         sides = audit_sides(source.where(new_days), targets.where(new_days), self._route)
-        daily = materialize(daily_balances(sides, self.open_balances()))
+        daily = materialize(daily_balances(sides, self._open.read(base).drop("version")))
 
+        run = (self._open.newest() or 0) + 1
+        this_run = self._spark.range(run, run + 1, 1, 1).select("id", F.lit(through))
+        self._runs.rewrite(run, self._runs.read(base).drop("version").union(this_run).coalesce(1))
+        self._row_counts.rewrite(run, counts.withColumnRenamed("count", "n_audited"))
+        self._verdicts.rewrite(run, daily_verdicts(daily))
         # Writing the balances is what finishes the run, so it comes last.
-        self._verdicts.rewrite(through.toordinal(), daily_verdicts(daily))
-        still_open = daily.where(F.col("is_closing") & (F.col("balance") != 0))
-        self._open.write(through.toordinal(), still_open)
+        self._open.write(run, daily.where(F.col("is_closing") & (F.col("balance") != 0)))
 
     def open_balances(self) -> DataFrame:
         """The payloads that were unmatched at the end of the last run."""
@@ -81,4 +112,26 @@ class IncrementalAudit:
 
     def verdicts(self) -> DataFrame:
         """Each topic's verdict for every audited day on which it was active."""
-        return self._verdicts.read(self._open.versions()).drop("version")
+        return self._verdicts.read([run for run, _ in self._standing_runs()]).drop("version")
+
+    def _standing_runs(self) -> list[tuple[int, date]]:
+        """The last run and those it builds on, with their last days: one a day at most."""
+        last = self._open.newest()
+        if last is None:
+            return []
+        return sorted(map(tuple, self._runs.read([last]).drop("version").collect()))
+
+    def _first_late_day(self, counts: DataFrame, last_run: int, done: date) -> date | None:
+        closed = counts.where(F.col("msg_date") <= done)
+        compared = closed.join(self._row_counts.read([last_run]), ["msg_date", "is_source"], "left")
+        grown = compared.where(F.col("count") > F.zeroifnull("n_audited"))
+        return grown.agg(F.min("msg_date")).first()[0]
+
+
+def _row_counts(source: DataFrame, targets: DataFrame, through: date) -> DataFrame:
+    """Each side's rows per UTC day. Only the times are read."""
+    times = source.select("ts", F.lit(True).alias("is_source")).union(
+        targets.select("ts", F.lit(False))
+    )
+    in_range = times.where(within_days(F.col("ts"), None, through))
+    return in_range.groupBy(utc_date("ts").alias("msg_date"), "is_source").count()

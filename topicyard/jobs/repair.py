@@ -4,8 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicyard.functions.counts import total
+from topicyard.functions.payloads import payload_key
 from topicyard.operators.pairing import split_excess
-from topicyard.operators.reconcile import SOURCE, TARGET, audit_sides, reconcile
+from topicyard.operators.reconcile import (
+    PAYLOAD_GROUP,
+    SOURCE,
+    TARGET,
+    audit_sides,
+    balances,
+    missing_copies,
+)
 from topicyard.operators.routing import Route, gather
 from topicyard.sources.reports import write_report
 from topicyard.sources.topics import MESSAGE_COLUMNS, Topics
@@ -18,13 +26,18 @@ class RepairError(RuntimeError):
 
 def resend_missing(source: DataFrame, route: Route, targets: Topics) -> DataFrame:
     """Append exactly the copies that never arrived, audit the result and return what was sent."""
-    _, missing = split_excess(audit_sides(source, targets.read(route.topics), route), SOURCE)
+    found = targets.as_found()
+    sides = audit_sides(source, found.read(route.topics), route)
     # Stored first: a plan that reads the targets would give another answer after the append.
+    counted = materialize(balances(sides, "topic", payload_key()))
+    _, missing = split_excess(sides, SOURCE, counted)
     resent = materialize(missing.select(*MESSAGE_COLUMNS))
     targets.append(gather(resent, "topic"))
 
-    verdicts = reconcile(audit_sides(source, targets.read(route.topics), route))
-    (still_missing,) = verdicts.agg(total("missing")).first()
+    held = found.read(route.topics).select("topic", payload_key(), F.lit(-1).alias("n_source"))
+    owed = counted.select(held.columns).union(held).groupBy(*PAYLOAD_GROUP)
+    lacking = owed.agg(missing_copies(F.sum("n_source")).alias("missing"))
+    (still_missing,) = lacking.agg(total("missing")).first()
     if still_missing:
         raise RepairError(f"{still_missing} messages are still missing after the repair")
     return resent

@@ -1,5 +1,7 @@
 """How each topic's verdict developed: after every message, or at the end of every day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,12 +30,16 @@ def verdict_history(sides: DataFrame, *, parity: bool = False) -> DataFrame:
 
 
 def pending_steps(
-    sides: DataFrame, *, parity: bool = False, opening: DataFrame | None = None
+    sides: DataFrame,
+    *,
+    parity: bool = False,
+    opening: DataFrame | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Each message's ``step_no`` and ``side``, and how far its topic's ``pending`` has then moved.
 
     Messages go in time order, the source first on ties. ``opening`` has the ``balance`` that
-    earlier messages left for a ``topic`` and ``payload_key``.
+    earlier messages left for a ``topic`` and ``payload_key``. The ``carried`` columns are kept.
 
     A running balance per payload tells whether a message adds a pending copy or clears one. A
     running sum of those steps per topic gives the result.
@@ -46,11 +52,12 @@ def pending_steps(
         (F.col("sign") == TARGET).cast("int").alias("is_target"),
         "partition_id",
         "msg_offset",
+        *carried,
     )
     if opening is not None:
         # An opening balance enters the sum as one big step. Having no time, it sorts first.
-        carried = opening.select(*PAYLOAD_GROUP, F.col("balance").alias("sign"))
-        arrivals = arrivals.unionByName(carried, allowMissingColumns=True)
+        left_open = opening.select(*PAYLOAD_GROUP, F.col("balance").alias("sign"))
+        arrivals = arrivals.unionByName(left_open, allowMissingColumns=True)
     arrivals = materialize(arrivals)
     steps = running(arrivals, PAYLOAD_GROUP, _ARRIVAL_ORDER, balance=running_sum("sign"))
     steps = steps.where(F.isnotnull("is_target"))
@@ -59,12 +66,13 @@ def pending_steps(
     change = pending_copies(balance, parity=parity) - pending_copies(balance - sign, parity=parity)
     # Identical rows must keep the order they just had. `copy_rank` rises by one along them.
     copy_rank = (balance * sign).alias("copy_rank")
-    steps = steps.select("topic", "sign", *_ARRIVAL_ORDER, copy_rank, change.alias("change"))
+    change = change.alias("change")
+    steps = steps.select("topic", "sign", *_ARRIVAL_ORDER, *carried, copy_rank, change)
     by_topic = Ordering(
         arrivals.withColumn("copy_rank", F.lit(0)), ["topic"], [*_ARRIVAL_ORDER, "copy_rank"]
     )
     history = by_topic.running(steps, step_no=running_sum(F.lit(1)), pending=running_sum("change"))
-    return history.select("topic", "step_no", "ts", side_name(), "pending")
+    return history.select("topic", "step_no", "ts", side_name(), *carried, "pending")
 
 
 def daily_balances(sides: DataFrame, opening: DataFrame) -> DataFrame:

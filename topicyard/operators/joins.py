@@ -19,9 +19,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Within the size limit it is broadcast, and the larger side is never shuffled. Beyond it the
     join is a sort-merge join, in which adaptive execution splits hot keys.
     """
+    (size,) = table.agg(total(_bytes_of(F.struct("*"), table.schema))).first()
+    return broadcast_within(table, size)
+
+
+def broadcast_within(table: DataFrame, size: int) -> DataFrame:
+    """Like :func:`broadcast_if_small`, for a table that is known to take ``size`` bytes."""
     conf = table.sparkSession.conf
     limit = int(conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    (size,) = table.agg(total(_bytes_of(F.struct("*"), table.schema))).first()
     return F.broadcast(table) if size <= limit else table.hint("merge")
 
 

@@ -1,6 +1,7 @@
 """Log positions: where consumers stand, what lies ahead of them, and what was never fetched."""
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 from topicyard.functions.counts import total, totals
 from topicyard.functions.payloads import payload_size
 from topicyard.functions.times import floor_to
-from topicyard.operators.joins import broadcast_if_small, lookup_side, report_grid
+from topicyard.operators.joins import broadcast_if_small, report_grid
 from topicyard.operators.ordered import running, running_max, running_min, running_sum
 from topicyard.workspace import materialize
 
 _LOWEST_OFFSET = -(2**63)
 _LAG_BLOCK = 1024
-_MAX_PUSHED_PARTITIONS = 32
+_POSITION_RANGES = 64
+_MAX_PUSHED_POSITIONS = 100_000
 
 
 def saved_positions(commits: DataFrame) -> DataFrame:
@@ -26,22 +28,36 @@ def saved_positions(commits: DataFrame) -> DataFrame:
     )
 
 
-def from_positions(
-    messages: DataFrame, positions: DataFrame, offset: str = "msg_offset"
-) -> DataFrame:
+def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """The messages at or after their partition's ``next_offset``; all of them if it has none.
 
-    A few positions become a plain filter, with which a Parquet scan skips what was already
-    consumed. More of them are joined.
+    The scan skips most of what was consumed (:func:`near_positions`), and a join drops the rest.
     """
-    known = positions.where(F.isnotnull("next_offset")).select("partition_id", "next_offset")
-    few = known.take(_MAX_PUSHED_PARTITIONS + 1)
-    if len(few) <= _MAX_PUSHED_PARTITIONS:
-        tests = [f"(partition_id <> {part}L OR {offset} >= {start}L)" for part, start in few]
-        return messages.where(" AND ".join(tests) or "true")
-    consumed = lookup_side(known.toDF("_partition", "_next"))
-    behind = (F.col("partition_id") == F.col("_partition")) & (F.col(offset) < F.col("_next"))
-    return messages.join(consumed, behind, "left_anti")
+    known = materialize(positions.select("partition_id", "next_offset").dropna())
+    consumed = broadcast_if_small(known.toDF("_partition", "_next"))
+    behind = (F.col("partition_id") == F.col("_partition")) & (F.col("msg_offset") < F.col("_next"))
+    return messages.where(near_positions(known)).join(consumed, behind, "left_anti")
+
+
+def near_positions(positions: DataFrame, offset: str = "msg_offset") -> str:
+    """A filter for a Parquet scan that passes all rows from each ``next_offset`` on, and few more.
+
+    Partitions are numbered consecutively, and neighbours share the least of their bounds, so the
+    filter stays small however many there are. It is made from at most 100,000 positions and 256
+    ranges, the longest first. Any other partition is simply read whole.
+    """
+    by_partition = positions.select("partition_id", "next_offset").orderBy("partition_id")
+    known = by_partition.take(_MAX_PUSHED_POSITIONS)
+    size = len(known) // _POSITION_RANGES + 1
+    # Within a run of consecutive partitions, the id minus the place in the list stays the same.
+    runs = groupby(enumerate(known), lambda item: (item[1][0] - item[0], item[0] // size))
+    ranges = sorted(([position for _, position in run] for _, run in runs), key=len, reverse=True)
+    tests = [
+        f"({offset} >= {min(start for _, start in members)}L "
+        f"OR partition_id < {members[0][0]}L OR partition_id > {members[-1][0]}L)"
+        for members in ranges[: 4 * _POSITION_RANGES]
+    ]
+    return " AND ".join(tests) or "true"
 
 
 def consumer_lag(source: DataFrame, commits: DataFrame) -> DataFrame:

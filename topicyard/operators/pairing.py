@@ -23,6 +23,7 @@ from topicyard.operators.reconcile import (
 from topicyard.workspace import materialize
 
 _COPY_ORDER = ("ts", "partition_id", "msg_offset")
+_SIDES = {"source": SOURCE, "target": TARGET}
 _POSITION_NAMES = {"partition_id": "partition", "msg_offset": "offset", "ts": "ts"}
 
 
@@ -44,20 +45,22 @@ def pair_copies(keyed_sides: DataFrame) -> DataFrame:
     return pairs.withColumn("delay_us", micros_between("source_ts", "target_ts"))
 
 
-def overdue(pairs: DataFrame, deadline: timedelta) -> DataFrame:
-    """The source copies among ``pairs`` whose ``status`` is ``undelivered`` or ``late``."""
-    status = F.when(F.isnull("target_ts"), "undelivered").when(
-        F.col("delay_us") > micros(deadline), "late"
-    )
-    return pairs.select(
-        *PAYLOAD_GROUP,
-        "copy_no",
-        F.col("source_partition").alias("partition_id"),
-        F.col("source_offset").alias("msg_offset"),
-        F.col("source_ts").alias("ts"),
-        status.alias("status"),
-        F.col("target_ts").alias("delivered_ts"),
-    ).where(F.isnotnull("status"))
+def unpair(pairs: DataFrame) -> DataFrame:
+    """The copies in ``pairs`` as keyed sides again."""
+    copies = [
+        F.struct(
+            *[F.col(f"{side}_{name}").alias(column) for column, name in _POSITION_NAMES.items()],
+            F.lit(sign).alias("sign"),
+        )
+        for side, sign in _SIDES.items()
+    ]
+    return pairs.select(*PAYLOAD_GROUP, F.inline(F.array(*copies))).where(F.isnotnull("ts"))
+
+
+def overdue_status(deadline: timedelta) -> Column:
+    """For a pair, ``undelivered``, ``late``, or null if there is no cause for alarm."""
+    late = micros_between("source_ts", "target_ts") > micros(deadline)
+    return F.when(F.isnull("target_ts"), "undelivered").when(late, "late")
 
 
 def delay_report(sides: DataFrame, percents: Sequence[int] = (50, 99)) -> DataFrame:
@@ -125,18 +128,18 @@ def order_violations(sides: DataFrame) -> DataFrame:
     )
 
 
-def split_excess(sides: DataFrame, sign: int) -> tuple[DataFrame, DataFrame]:
+def split_excess(
+    sides: DataFrame, sign: int, counted: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Split one side's rows into ``(matched, excess)``; a payload's latest copies are the excess.
 
     Excess rows have ``n_opposite``, the copies on the other side. Only the payloads that are out of
-    balance are sorted and numbered.
+    balance are sorted and numbered. ``counted`` are the sides' balances, if already at hand.
     """
     opposite = "n_target" if sign == SOURCE else "n_source"
-    lopsided = lookup_side(
-        balances(sides, "topic", payload_key())
-        .where(F.col("balance") * sign > 0)
-        .select(*PAYLOAD_GROUP, F.col(opposite).alias("n_opposite"))
-    )
+    counted = balances(sides, "topic", payload_key()) if counted is None else counted
+    lopsided = counted.where(F.col("balance") * sign > 0)
+    lopsided = lookup_side(lopsided.select(*PAYLOAD_GROUP, F.col(opposite).alias("n_opposite")))
     rows = with_payload_key(sides.where(F.col("sign") == sign))
     copies = number_copies(rows.join(lopsided, list(PAYLOAD_GROUP)))
     is_excess = F.col("copy_no") > F.col("n_opposite")
@@ -148,6 +151,6 @@ def split_excess(sides: DataFrame, sign: int) -> tuple[DataFrame, DataFrame]:
 def _positions() -> list[Column]:
     return [
         F.min(on_side(sign, column)).alias(f"{side}_{name}")
-        for side, sign in (("source", SOURCE), ("target", TARGET))
+        for side, sign in _SIDES.items()
         for column, name in _POSITION_NAMES.items()
     ]

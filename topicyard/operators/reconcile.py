@@ -118,14 +118,15 @@ def reconcile(sides: DataFrame, keys: Sequence[str] = ("topic",)) -> DataFrame:
 
     ``matched`` pairs cancelled, ``missing`` source copies and ``surplus`` target copies did not.
     """
-    per_topic = (
-        balances(sides, *keys, payload_key())
-        .groupBy(*keys)
-        .agg(
-            *totals("n_source", "n_target"),
-            *[total(copies).alias(name) for name, copies in imbalances(F.col("balance")).items()],
-            F.max("last_ts").alias("last_ts"),
-        )
+    return verdicts_from(balances(sides, *keys, payload_key()), keys)
+
+
+def verdicts_from(counted: DataFrame, keys: Sequence[str] = ("topic",)) -> DataFrame:
+    """:func:`reconcile`, given the :func:`balances` of each payload."""
+    per_topic = counted.groupBy(*keys).agg(
+        *totals("n_source", "n_target"),
+        *[total(copies).alias(name) for name, copies in imbalances(F.col("balance")).items()],
+        F.max("last_ts").alias("last_ts"),
     )
     return per_topic.withColumns(
         {"matched": F.col("n_source") - F.col("missing"), "verified": is_verified()}

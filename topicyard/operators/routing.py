@@ -1,18 +1,21 @@
 """Choose each message's topic from its content. Payloads are never re-encoded."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicyard.functions.keys import is_digits, topic_name
+from topicyard.functions.keys import fits_folder_name, is_digits, topic_name
 from topicyard.operators.decode import MESSAGE_RECORD, RecordSchema, fail_on, with_route_key
 from topicyard.operators.ordered import number_rows
 
 DEFAULT_SOURCE_TOPIC = "inbound"
 QUARANTINE_TOPIC = "__quarantine"
 BAD_KEY = "bad_key"
+BAD_TOPIC = "bad_topic"
+# The faults of messages that do decode.
+KEY_FAULTS = (BAD_KEY, BAD_TOPIC)
 
 _GATHER_SALTS = 4
 
@@ -47,27 +50,37 @@ class Route:
         return None if self.values is None else [self.prefix + value for value in self.values]
 
 
-def classify(messages: DataFrame, route: Route, *, strict: bool = False) -> DataFrame:
+def classify(
+    messages: DataFrame,
+    route: Route,
+    *,
+    strict: bool = False,
+    can_hold: Callable[[Column], Column] = fits_folder_name,
+) -> DataFrame:
     """Add ``route_key``, ``fault`` and ``topic`` to every message, without a shuffle.
 
     A message to forward has a ``topic``, a bad one has a ``fault`` and an unlisted one has neither.
-    With ``strict``, a bad message fails the job.
+    A text key that would name a topic which fails ``can_hold`` is the fault ``bad_topic``. With
+    ``strict``, a bad message fails the job.
     """
     key = F.col("route_key")
     topic = topic_name(route.prefix, key)
+    listed = F.lit(True) if route.values is None else key.isin(*route.values)
+    is_int = (route.field, "int") in route.schema.fields
     bad_key = F.lit(False)
     if route.digits_only:
         # An int can only fail by its sign, which is far cheaper to test than a pattern.
-        is_int = (route.field, "int") in route.schema.fields
         bad_key = key.startswith("-") if is_int else ~is_digits(key)
     if QUARANTINE_TOPIC.startswith(route.prefix):
         bad_key |= topic.isin("", QUARANTINE_TOPIC)
+    key_fault = F.when(bad_key, BAD_KEY)
+    if not is_int:
+        key_fault = key_fault.when(listed & ~can_hold(topic), BAD_TOPIC)
 
     keyed = with_route_key(messages, route.field, route.schema)
-    checked = keyed.withColumn("fault", F.coalesce("fault", F.when(bad_key, BAD_KEY)))
+    checked = keyed.withColumn("fault", F.coalesce("fault", key_fault))
     if strict:
         checked = fail_on(checked, F.col("fault"))
-    listed = F.lit(True) if route.values is None else key.isin(*route.values)
     return checked.withColumn("topic", F.when(F.isnull("fault") & listed, topic))
 
 
@@ -123,6 +136,11 @@ def gather(messages: DataFrame, *keys: str) -> DataFrame:
     return salted.hint("rebalance", *keys, "_salt").drop("_salt")
 
 
+def for_writing(routed: DataFrame, route: Route) -> DataFrame:
+    """A few listed topics are written with no shuffle; an open-ended set is worth gathering."""
+    return routed if route.topics else gather(routed, "topic")
+
+
 def in_key_order(keyed: DataFrame) -> DataFrame:
     """Bring each ``route_key`` together and add ``seq_no``, its place in source order from 0."""
     numbered = number_rows(keyed, ["route_key"], ["partition_id", "msg_offset"], "seq_no")

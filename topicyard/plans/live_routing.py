@@ -1,25 +1,33 @@
 """Run the continuous router over the source, in each of its modes."""
 
+import sys
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicyard.functions.counts import total, totals
-from topicyard.functions.payloads import payload_key, payload_size
-from topicyard.operators.reconcile import audit_sides
+from topicyard.functions.payloads import payload_hex, payload_key, payload_size
+from topicyard.operators.ordered import number_rows
 from topicyard.operators.routing import DEFAULT_SOURCE_TOPIC
+from topicyard.operators.traffic import volume
 from topicyard.plans import sql
 from topicyard.plans.routes import LISTED_KEYS, NUMERIC_KEYS
 from topicyard.plans.topics import contents, new_topics
 from topicyard.sources.kafka import open_topics
-from topicyard.sources.replay import deliver, halves, replay
+from topicyard.sources.replay import deliver, halves, log_instalments, replay
 from topicyard.sources.tables import SOURCE_MESSAGES
 from topicyard.sources.topics import FolderTopics
 from topicyard.streaming.once import RouteOnce
-from topicyard.streaming.router import Router, RouterSettings
-from topicyard.streaming.throttle import drain_backlog
+from topicyard.streaming.router import Router, RouterSettings, RouterStatus
+from topicyard.streaming.throttle import MAX_IN_FLIGHT
 from topicyard.workspace import new_run_dir
 
 
+def _show(line: str) -> None:
+    print(line, file=sys.stderr)
+
+
 def _run_router(
     spark: SparkSession, data_dir: str, settings: RouterSettings
 ) -> tuple[Router, FolderTopics]:
@@ -74,11 +82,12 @@ FROM {sql.RECORDS} WHERE {sql.IS_LISTED} GROUP BY topic
 def route_and_verify_parity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward the listed keys and verify their topics by the even-count rule.
 
-    The verifier forgets payloads that cancel, so the distinct ones are counted after the run.
+    The verifier forgets payloads that cancel, so the distinct ones are counted after the run: each
+    is either in its topic or still pending.
     """
     settings = RouterSettings(LISTED_KEYS, verify=True, parity=True)
     router, topics = _run_router(spark, data_dir, settings)
-    pooled = audit_sides(SOURCE_MESSAGES.read(spark, data_dir), topics.read(), LISTED_KEYS)
+    pooled = topics.read().unionByName(router.verifier.pending(), allowMissingColumns=True)
     variety = pooled.groupBy("topic").agg(F.count_distinct(payload_key()).alias("n_payloads"))
     return (
         router.verifier.board()
@@ -152,14 +161,13 @@ FROM {sql.RECORDS} WHERE {sql.IS_LISTED} GROUP BY topic, partition_id
 
 
 def route_throttled_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the source under the usual cap, and report each partition's rows and batches.
+    """Stream the source under the usual cap, and report each partition's rows and batches.
 
     This route drops nothing, so every row read is in a topic or in the quarantine, stamped with the
     time of its batch. The batch sizes are counted from there.
     """
-    topics, settings = new_topics(spark), RouterSettings(NUMERIC_KEYS, gather=True)
-    backlog = SOURCE_MESSAGES.read(spark, data_dir)
-    drain_backlog(backlog, topics, settings, new_run_dir(spark, "router"))
+    settings = RouterSettings(NUMERIC_KEYS, gather=True, max_in_flight=MAX_IN_FLIGHT)
+    _, topics = _run_router(spark, data_dir, settings)
     routed = F.isnull("fault")
     batches = (
         topics.stored()
@@ -190,29 +198,103 @@ FROM {sql.RECORDS} WHERE random >= 0
 """
 
 
+def route_and_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forward the listed keys while showing the board and the rates, and return every verdict.
+
+    There is one for each message forwarded and one for each read back. The plan fails, after
+    reporting, if a topic ends unverified.
+    """
+    settings = RouterSettings(LISTED_KEYS, each_verdict=True, meter=True)
+    source, state_dir = replay(spark, SOURCE_MESSAGES, data_dir), new_run_dir(spark, "router")
+    router = Router(source, new_topics(spark), settings, state_dir, _show)
+    with router.running(every="200 milliseconds") as queries:
+        for query in queries:
+            query.processAllAvailable()
+    if not RouterStatus(spark, state_dir, settings.consumer_id).all_verified():
+        raise RuntimeError(f"a topic ended unverified; the reports are in {state_dir}")
+    return router.verifier.verdicts().select(
+        "topic", "side", payload_hex(), "step_no", "verified", "line"
+    )
+
+
+def route_ordered_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forward the listed keys in source order, restarting the router after each instalment.
+
+    Returns each stored message with its place in its topic, ``target_offset``, and its place among
+    that topic's messages from the same source partition, ``seq_no``.
+    """
+    topics, state_dir = new_topics(spark), new_run_dir(spark, "router")
+    for source in log_instalments(spark, data_dir):
+        Router(source, topics, RouterSettings(LISTED_KEYS, ordered=True), state_dir).catch_up()
+    stored = topics.stored().where(F.col("topic").isin(LISTED_KEYS.topics))
+    return number_rows(stored, ["topic", "partition_id"], ["target_offset"], "place").select(
+        "topic",
+        "partition_id",
+        (F.col("place") - 1).alias("seq_no"),
+        "msg_offset",
+        payload_hex(),
+        "target_offset",
+    )
+
+
+def route_shared_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run two routers with overlapping value lists into the same topics, then start both again."""
+    topics, state_dir = new_topics(spark), new_run_dir(spark, "router")
+    consumers = [
+        RouterSettings(LISTED_KEYS, "consumer_1"),
+        RouterSettings(replace(LISTED_KEYS, values=("3", "4", "5")), "consumer_2"),
+    ]
+    for settings in 2 * consumers:
+        Router(SOURCE_MESSAGES.stream(spark, data_dir), topics, settings, state_dir).catch_up()
+    return (
+        topics.read()
+        .groupBy("topic", "partition_id")
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.count_distinct("msg_offset").alias("n_offsets"),
+            total(payload_size()).alias("total_bytes"),
+        )
+    )
+
+
+ROUTE_SHARED_TOPICS_JOB_SQL = f"""
+SELECT topic, partition_id, count(*) AS n_messages, count(DISTINCT msg_offset) AS n_offsets,
+    {sql.bytes_where()} AS total_bytes
+FROM {sql.RECORDS} JOIN (SELECT unnest([1, 2, 3, 3, 4, 5]) AS random) USING (random)
+GROUP BY topic, partition_id
+"""
+
+
 def route_between_brokers(
     spark: SparkSession,
     data_dir: str,
     source_address: str | None = None,
     target_address: str | None = None,
+    consumer_id: str = "relay",
+    state_dir: str | None = None,
+    verify: bool = True,
+    meter: bool = True,
 ) -> DataFrame:
-    """Relay a live topic from one store to another while messages are still being published.
+    """Relay the topic ``inbound`` from one store to another until it has caught up.
 
-    Router, verifier and meter run side by side, and the final board is returned. An address is
-    ``kafka://host:port`` or a folder. Without one, a new folder stands in for that broker.
+    Router, verifier and meter run side by side and show their lines. Returns the final board, or
+    without ``verify`` what the target topics hold. An address is ``kafka://host:port`` or a folder.
+    The source is only ever read; without an address it is the table of source messages. Give the
+    same ``state_dir`` again to carry on from the consumer's saved positions.
     """
-    upstream = open_topics(spark, source_address or new_run_dir(spark, "upstream"))
-    downstream = open_topics(spark, target_address or new_run_dir(spark, "downstream"))
-    waiting, still_to_come = halves(SOURCE_MESSAGES.read(spark, data_dir))
-    upstream.append_to(DEFAULT_SOURCE_TOPIC, waiting)
-
-    settings = RouterSettings(LISTED_KEYS, consumer_id="relay", verify=True, meter=True)
-    source = upstream.stream([DEFAULT_SOURCE_TOPIC])
-    router = Router(source, downstream, settings, new_run_dir(spark, "router"))
+    if source_address is None:
+        source = replay(spark, SOURCE_MESSAGES, data_dir)
+    else:
+        upstream = open_topics(spark, source_address, options={"groupIdPrefix": consumer_id})
+        source = upstream.stream([DEFAULT_SOURCE_TOPIC])
+    targets = open_topics(spark, target_address or new_run_dir(spark, "downstream"))
+    settings = RouterSettings(LISTED_KEYS, consumer_id, verify=verify, meter=meter)
+    router = Router(source, targets, settings, state_dir or new_run_dir(spark, "router"), _show)
     with router.running(every="200 milliseconds") as queries:
-        upstream.append_to(DEFAULT_SOURCE_TOPIC, still_to_come)
         for query in queries:
             query.processAllAvailable()
+    if not verify:
+        return targets.read(LISTED_KEYS.topics).groupBy("topic").agg(*volume())
     return router.verifier.board().select(
         "topic", "n_source", "n_target", "target_bytes", "missing", "surplus", "verified"
     )

@@ -6,7 +6,7 @@ from topicyard.functions.payloads import payload_hex
 from topicyard.operators.reconcile import is_verified
 from topicyard.plans import sql
 from topicyard.plans.routes import EVERY_KEY, LISTED_KEYS
-from topicyard.sources.replay import deliver, halves, replay
+from topicyard.sources.replay import deliver, halves, replay, replay_together
 from topicyard.sources.tables import DELIVERY_LOG, SOURCE_MESSAGES, TARGET_MESSAGES, VERDICT_LOG
 from topicyard.streaming.monitors import (
     JobMeters,
@@ -19,8 +19,8 @@ from topicyard.streaming.verifier import VerdictFeed, Verifier
 from topicyard.workspace import new_run_dir
 
 
-def _both_streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return replay(spark, SOURCE_MESSAGES, data_dir), replay(spark, TARGET_MESSAGES, data_dir)
+def _both_streams(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return replay_together(spark, [SOURCE_MESSAGES, TARGET_MESSAGES], data_dir)
 
 
 def stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def live_verdict_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict, stamped with the time of the check, for every message the verifier receives."""
     feed = VerdictFeed(*_both_streams(spark, data_dir), LISTED_KEYS, new_run_dir(spark, "feed"))
     feed.catch_up()
-    return feed.verdicts()
+    return feed.verdicts().drop("payload")
 
 
 def stream_overdue_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,27 +46,77 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names in ``folder`` that match ``pattern``; none if there is no such folder."""
+    return [entry.getPath().getName() for entry in _glob(spark, folder, pattern)]
+
+
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders in ``folder`` whose write has finished."""
-    file_system, pattern = _locate(spark, f"{_escaped(folder)}/*/{SUCCESS_MARKER}")
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern)]
+    markers = _glob(spark, folder, f"*/{SUCCESS_MARKER}")
+    return [marker.getPath().getParent().getName() for marker in markers]
 
 
-def modified(spark: SparkSession, path: str) -> int:
-    """The file's modification time in milliseconds since 1970."""
+def extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files under ``path``, without a success marker, and their size in bytes."""
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getModificationTime()
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount() - is_complete(spark, path), summary.getLength()
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    file_system, location = _locate(spark, path)
-    file_system.setTimes(location, epoch_millis, -1)
+def publish(spark: SparkSession, staged: str, pattern: str, destination: str) -> None:
+    """Move the files of a finished write into a table, keeping their paths below ``staged``.
+
+    A file is only ever in one of the two places, so a call that was cut short can be repeated.
+    """
+    file_system, folder = _locate(spark, destination)
+    depth = pattern.count("/") + 1
+    for entry in _glob(spark, staged, pattern):
+        path = entry.getPath()
+        target = folder.suffix("/" + "/".join(path.toString().split("/")[-depth:]))
+        file_system.mkdirs(target.getParent())
+        if not file_system.rename(path, target):
+            raise OSError(f"could not move {path.toString()} into {destination}")
+
+
+class Bookmark:
+    """A few whole numbers that one job saves often. They are the name of a folder, so saving is a
+    single rename, and neither saving nor reading needs a Spark job.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+
+    def read(self) -> tuple[int, ...] | None:
+        saved = (tuple(map(int, name.split("_"))) for name in names(self._spark, self._folder))
+        return max(saved, default=None)
+
+    def save(self, *numbers: int) -> None:
+        old = self.read()
+        file_system, new = _locate(self._spark, self._path(numbers))
+        if old is None:
+            file_system.mkdirs(new)
+        elif old != numbers and not file_system.rename(_path(self._spark, self._path(old)), new):
+            raise OSError(f"could not update {self._folder}")
+
+    def _path(self, numbers: tuple[int, ...]) -> str:
+        return f"{self._folder}/{'_'.join(map(str, numbers))}"
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    file_system, location = _locate(spark, f"{_escaped(folder)}/{pattern}")
+    return file_system.globStatus(location) or []
 
 
 def _escaped(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path(spark, path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

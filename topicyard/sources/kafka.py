@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,6 +11,7 @@ from topicyard.sources.topics import FolderTopics, Topics
 KAFKA_SCHEME = "kafka://"
 
 _ALL_BUT_INTERNAL_TOPICS = "(?!__).*"
+_LEGAL_TOPIC = r"\A(?!\.{1,2}\z)[A-Za-z0-9._-]{1,249}\z"
 _HEADER_COLUMNS = ("partition_id", "msg_offset", "fault")
 
 
@@ -48,15 +49,36 @@ class KafkaTopics(Topics):
             reader = reader.option("maxOffsetsPerTrigger", self._max_in_flight)
         return _to_messages(reader.load())
 
+    def can_hold(self, topic: Column) -> Column:
+        return topic.rlike(_LEGAL_TOPIC)
+
     def append(self, messages: DataFrame) -> None:
-        writer = _to_records(messages).write.format(self.connector).options(**self._connection)
-        writer.mode("append").save()
+        self._send(_to_records(messages))
+
+    def append_step(self, messages: DataFrame, writer: str, step: int) -> bool:
+        self.append(messages)
+        return True
+
+    def append_in_order(self, messages: DataFrame, writer: str, step: int) -> bool:
+        """The source partition is the record's key, so its messages share a target partition.
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+        They have to go through one producer, so a hot one is a single task; cap it to bound that.
+        """
+        lane = ["topic", "partition_id"]
+        in_order = messages.repartition(*lane).sortWithinPartitions(*lane, "msg_offset")
+        self._send(_to_records(in_order, F.col("partition_id").cast("string").alias("key")))
+        return True
+
+    def stream_writer(self, messages: DataFrame, writer: str) -> DataStreamWriter:
         return _to_records(messages).writeStream.format(self.connector).options(**self._connection)
 
+    def _send(self, records: DataFrame) -> None:
+        records.write.format(self.connector).options(**self._connection).mode("append").save()
+
     def _read_options(self, topics: Sequence[str] | None) -> dict[str, str]:
         options = {"startingOffsets": "earliest", **self._connection}
+        if self._skip_lost:
+            options["failOnDataLoss"] = "false"
         if topics is None:
             options["subscribePattern"] = _ALL_BUT_INTERNAL_TOPICS
         else:
@@ -83,9 +105,9 @@ def _to_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def _to_records(messages: DataFrame) -> DataFrame:
+def _to_records(messages: DataFrame, *more: Column) -> DataFrame:
     """The payload is the record's value. Source position and fault travel in headers."""
-    columns = [F.col("topic"), F.col("payload").alias("value")]
+    columns = [F.col("topic"), F.col("payload").alias("value"), *more]
     headers = [
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
         for name in _HEADER_COLUMNS

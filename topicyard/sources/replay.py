@@ -1,27 +1,70 @@
 """Play a stored table back as a stream, as when catching up or rehearsing a restart."""
 
 import math
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicyard.sources.tables import Table
+from topicyard.operators.joins import lookup_side
+from topicyard.sources import files
+from topicyard.sources.tables import MAX_BATCH_BYTES, SOURCE_MESSAGES, Table
 from topicyard.workspace import new_run_dir
 
 
-def replay(spark: SparkSession, table: Table, data_dir: str, batches: int = 3) -> DataFrame:
-    """The whole table as a stream of about ``batches`` micro-batches.
+def replay(spark: SparkSession, table: Table, data_dir: str, **limits: int) -> DataFrame:
+    """One table as :func:`replay_together` plays it."""
+    return replay_together(spark, [table], data_dir, **limits)[0]
 
-    A file is never split between batches, so a table with too few files is first copied into
-    smaller ones. Any other table is read where it lies.
+
+def replay_together(
+    spark: SparkSession,
+    tables: Sequence[Table],
+    data_dir: str,
+    min_batches: int = 3,
+    max_bytes: int = MAX_BATCH_BYTES,
+) -> list[DataFrame]:
+    """Whole tables as streams that each advance by the same share in every micro-batch.
+
+    There are about ``min_batches`` batches, or more if one would exceed ``max_bytes``. A file is
+    never split between batches, so a table with too few files is first copied into smaller ones.
     """
-    rows = table.read(spark, data_dir)
-    if len(rows.inputFiles()) < batches:
-        data_dir = new_run_dir(spark, "replay")
-        rows_per_file = math.ceil(rows.count() / batches)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(table.path(data_dir))
-        rows = table.read(spark, data_dir)
-    return table.stream(spark, data_dir, math.ceil(len(rows.inputFiles()) / batches))
+    batches = _n_batches(spark, tables, data_dir, min_batches, max_bytes)
+    streams = []
+    for table in tables:
+        folder = data_dir
+        if files.extent(spark, table.path(folder))[0] < batches:
+            rows, folder = table.read(spark, data_dir), new_run_dir(spark, "replay")
+            rows_per_file = math.ceil(rows.count() / batches)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(table.path(folder))
+        n_files, size = files.extent(spark, table.path(folder))
+        # Batches end before the file that would exceed the limit, so allow half a file more.
+        share = size // batches + size // (2 * n_files)
+        streams.append(table.stream(spark, folder, min(share, max_bytes)))
+    return streams
+
+
+def log_instalments(
+    spark: SparkSession, data_dir: str, min_batches: int = 3
+) -> Iterator[DataFrame]:
+    """Let the source arrive as it would from a log: in instalments, each partition by offset.
+
+    Yields the same growing stream after each instalment. Its batches are whole instalments.
+    """
+    n = _n_batches(spark, [SOURCE_MESSAGES], data_dir, min_batches, MAX_BATCH_BYTES)
+    rows, offset = SOURCE_MESSAGES.read(spark, data_dir), F.col("msg_offset")
+    quantiles = F.percentile_approx(offset, [part / n for part in range(1, n + 1)])
+    borders = lookup_side(rows.groupBy("partition_id").agg(quantiles.alias("borders")))
+    part = F.least(F.size(F.filter("borders", lambda border: border < offset)), F.lit(n - 1))
+    staged, inbox = new_run_dir(spark, "instalments"), new_run_dir(spark, "inbox")
+    parts = rows.join(borders, "partition_id").select(*rows.columns, part.alias("part"))
+    parts.write.partitionBy("part").parquet(staged)
+
+    files.make_folder(spark, inbox)
+    reader = spark.readStream.schema(SOURCE_MESSAGES.schema).option("recursiveFileLookup", True)
+    for number in range(n):
+        files.publish(spark, f"{staged}/part={number}", "part-*", f"{inbox}/{number}")
+        yield reader.parquet(inbox)
 
 
 def halves(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -33,3 +76,10 @@ def halves(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def deliver(rows: DataFrame, table: Table, data_dir: str) -> None:
     """Add rows to a table, where a stream that reads it will find them."""
     rows.write.mode("append").parquet(table.path(data_dir))
+
+
+def _n_batches(
+    spark: SparkSession, tables: Sequence[Table], data_dir: str, least: int, max_bytes: int
+) -> int:
+    largest = max(files.extent(spark, table.path(data_dir))[1] for table in tables)
+    return max(least, math.ceil(largest / max_bytes))

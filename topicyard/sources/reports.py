@@ -1,15 +1,18 @@
 """Parquet tables for reports and job state, written so that repeating a write is harmless."""
 
 from collections.abc import Sequence
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from topicyard.operators.pruning import Wanted
 from topicyard.sources import files
 
-COMPACT_EVERY = 25
+COMPACT_EVERY = 8
+
+# Parquet keeps statistics for each page, so this is the least that a lookup reads of a sorted file.
+_PAGE_ROWS = 512
 
 
 def write_report(rows: DataFrame, table_dir: str, name: str) -> DataFrame:
@@ -23,7 +26,7 @@ def write_report(rows: DataFrame, table_dir: str, name: str) -> DataFrame:
 
 
 class VersionedTable:
-    """A table with one ``version=<n>`` folder per micro-batch or run.
+    """A table with one ``version=<n>`` folder per micro-batch or run, written in rising order.
 
     A version counts once its write has finished and never changes after that. A job that derives
     each version from the one before can therefore crash and repeat any step.
@@ -33,15 +36,25 @@ class VersionedTable:
         self.spark = spark
         self.root = root
         self.schema = StructType.fromDDL(schema)
-
-    def versions(self) -> list[int]:
-        """The finished versions, oldest first."""
-        folders = files.complete_subfolders(self.spark, self.root)
-        return sorted(int(folder.removeprefix("version=")) for folder in folders)
+        self._last_begun = files.Bookmark(spark, f"{root}/_last_begun")
 
     def has(self, version: int) -> bool:
         return files.is_complete(self.spark, self._path(version))
 
+    def newest(self, before: int | None = None) -> int | None:
+        """The newest finished version, or the newest below ``before``.
+
+        The versions are listed only if their numbers have a gap at that point.
+        """
+        if before is None:
+            before = (self._last_begun.read() or (-1,))[0] + 1
+        for version in range(before - 1, before - 3, -1):
+            if version < 0 or self.has(version):
+                return version if version >= 0 else None
+        folders = files.complete_subfolders(self.spark, self.root)
+        versions = (int(folder.removeprefix("version=")) for folder in folders)
+        return max((version for version in versions if version < before), default=None)
+
     def write(self, version: int, rows: DataFrame) -> None:
         """Store ``rows`` as ``version``, unless that version is already finished."""
         if not self.has(version):
@@ -49,25 +62,24 @@ class VersionedTable:
 
     def rewrite(self, version: int, rows: DataFrame) -> None:
         """Store ``rows`` as ``version`` in any case. Only for a version that nobody reads yet."""
+        self._last_begun.save(version)
         writer = rows.select(*self.schema.names).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
         writer.parquet(self._path(version))
 
-    def read(self, versions: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given versions, all by default, with their ``version``."""
+    def read(self, versions: Sequence[int]) -> DataFrame:
+        """The rows of the given versions, with their ``version``."""
         schema = StructType(list(self.schema)).add("version", "long")
-        paths = [self._path(v) for v in (self.versions() if versions is None else versions)]
-        if not paths:
+        if not versions:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
+        reader = self.spark.read.schema(schema).option("basePath", self.root)
+        return reader.parquet(*map(self._path, versions))
 
     def latest(self, before: int | None = None) -> DataFrame:
-        """The newest version, or the newest below ``before``; no rows if there is none."""
-        if before is not None and self.has(before - 1):
-            newest = [before - 1]
-        else:
-            newest = [v for v in self.versions() if before is None or v < before][-1:]
-        return self.read(newest).drop("version")
+        """The rows of the :meth:`newest` version; none if there is no such version."""
+        newest = self.newest(before)
+        return self.read([] if newest is None else [newest]).drop("version")
 
     def _path(self, version: int) -> str:
         return f"{self.root}/version={version}"
@@ -76,46 +88,98 @@ class VersionedTable:
 class LogTable:
     """A table to which each micro-batch adds rows, once however often the batch is repeated.
 
-    After every ``compact_every`` batches the whole table is saved, which bounds the folders that a
-    read opens.
+    Every ``compact_every`` batches are merged into one folder, as many of those into one again,
+    and so on. Both the folders that a read opens and the times that a row is rewritten grow only
+    with the logarithm of the number of batches. Files are sorted by ``sort_by``, so that a filter
+    on those columns skips most of their pages.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, compact_every: int = COMPACT_EVERY
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        sort_by: Sequence[str] = (),
+        compact_every: int = COMPACT_EVERY,
     ) -> None:
+        self._sort_by = list(sort_by)
         self._compact_every = compact_every
         self._batches = VersionedTable(spark, f"{root}/batches", schema)
         self._compacted = VersionedTable(spark, f"{root}/compacted", schema)
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        self._batches.write(batch_id, rows)
-        if (batch_id + 1) % self._compact_every == 0:
-            self._compacted.write(batch_id, self._standing(self._log(before=batch_id + 1)))
+    def has(self, batch_id: int) -> bool:
+        return self._batches.has(batch_id)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        self._batches.write(batch_id, self._sorted(rows))
+        end = batch_id + 1
+        start = end - self._run_length(end)
+        if start < batch_id:
+            merged = self._merged(self._log(start, end), whole=start == 0)
+            if self._sort_by:
+                merged = self._sorted(merged.repartitionByRange(*self._sort_by))
+            else:
+                merged = merged.hint("rebalance")
+            self._compacted.write(batch_id, merged)
+
+    def read(self, before: int | None = None, wanted: Wanted | None = None) -> DataFrame:
         """The table as it stands, or as it stood before the given batch.
 
-        ``matching`` has some identifying columns and keeps only rows with those values. It is
-        applied first, so if it is broadcast the other rows are never shuffled.
+        ``wanted`` is applied first, so the other rows are mostly not read and never shuffled.
         """
         if before is None:
-            before = max(self._batches.versions(), default=-1) + 1
-        log = self._log(before)
-        if matching is not None:
-            log = log.join(matching, matching.columns, "left_semi")
-        return self._standing(log).select(*self._batches.schema.names)
-
-    def _log(self, before: int) -> DataFrame:
-        """The last compacted table and the batches after it, with each row's ``version``."""
-        compactions = range(self._compact_every - 1, before, self._compact_every)
-        base = list(islice(filter(self._compacted.has, reversed(compactions)), 1))
-        since = list(filter(self._batches.has, range(max(base, default=-1) + 1, before)))
-        return self._batches.read(since).unionByName(self._compacted.read(base))
-
-    def _standing(self, log: DataFrame) -> DataFrame:
-        """The rows of the log that still count."""
+            newest = self._batches.newest()
+            before = 0 if newest is None else newest + 1
+        log = self._log(0, before)
+        if wanted is not None and before > 0:
+            log = wanted(log)
+        return self._merged(log, whole=True).select(*self._batches.schema.names)
+
+    def last_batch(self, before: int | None = None) -> DataFrame:
+        """The rows that the newest batch added, or the newest below ``before``."""
+        return self._batches.latest(before)
+
+    def _run_length(self, end: int) -> int:
+        """How many batches are merged when batch ``end - 1`` is done."""
+        length = 1
+        while end % (length * self._compact_every) == 0:
+            length *= self._compact_every
+        return length
+
+    def _log(self, start: int, end: int) -> DataFrame:
+        """The rows of a range of batches from the fewest folders, with each row's ``version``."""
+        merged, single = [], []
+        while end > start:
+            length = self._run_length(end)
+            if length > 1 and self._compacted.has(end - 1):
+                merged.append(end - 1)
+                end -= length
+            else:
+                end -= 1
+                single += [end] if self._batches.has(end) else []
+        return self._batches.read(single).unionByName(self._compacted.read(merged))
+
+    def _merged(self, log: DataFrame, *, whole: bool) -> DataFrame:
+        """The rows of ``log`` that still count. Unless it is ``whole``, there are older rows."""
         return log
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
+
+
+class SumTable(LogTable):
+    """A ``balance`` for each key, to which batches add. A key whose balance is 0 is forgotten.
+
+    The keys are the ``sort_by`` columns. Any other column keeps its greatest non-null value.
+    """
+
+    def _merged(self, log: DataFrame, *, whole: bool) -> DataFrame:
+        others = log.drop(*self._sort_by, "balance", "version").columns
+        sums = log.groupBy(*self._sort_by).agg(
+            F.sum("balance").alias("balance"), *[F.max(name).alias(name) for name in others]
+        )
+        return sums.where(F.col("balance") != 0)
+
 
 class KeyedTable(LogTable):
     """A table of one row per key, for state and reports too large to rewrite with every batch.
@@ -131,21 +195,20 @@ class KeyedTable(LogTable):
         keys: Sequence[str],
         compact_every: int = COMPACT_EVERY,
     ) -> None:
-        super().__init__(spark, root, f"{schema}, deleted BOOLEAN", compact_every)
-        self._keys = list(keys)
+        super().__init__(spark, root, f"{schema}, deleted BOOLEAN", keys, compact_every)
 
     def upsert(self, batch_id: int, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """Remove the keys found in ``delete``, then insert or replace ``rows``."""
         changes = rows.withColumn("deleted", F.lit(False))
         if delete is not None:
-            removals = delete.select(*self._keys, F.lit(True).alias("deleted"))
+            removals = delete.select(*self._sort_by, F.lit(True).alias("deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self.append(batch_id, changes)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        return super().read(before, matching).drop("deleted")
+    def read(self, before: int | None = None, wanted: Wanted | None = None) -> DataFrame:
+        return super().read(before, wanted).drop("deleted")
 
-    def _standing(self, log: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("version"), "deleted")
-        ranked = log.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where((F.col("_age") == 1) & ~F.col("deleted"))
+    def _merged(self, log: DataFrame, *, whole: bool) -> DataFrame:
+        newest_first = Window.partitionBy(*self._sort_by).orderBy(F.desc("version"), "deleted")
+        newest = log.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return newest.where(~F.col("deleted")) if whole else newest

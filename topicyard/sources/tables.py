@@ -12,13 +12,11 @@ MAX_BATCH_BYTES = 256 * 1024**3
 
 
 def file_stream(
-    spark: SparkSession, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, schema: StructType | str, max_bytes: int | None = MAX_BATCH_BYTES
 ) -> DataStreamReader:
     """A reader of files whose batches are bounded, so a long backlog is committed step by step."""
     reader = spark.readStream.schema(schema)
-    if files_per_batch is None:
-        return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader if max_bytes is None else reader.option("maxBytesPerTrigger", max_bytes)
 
 
 @dataclass(frozen=True)
@@ -35,13 +33,13 @@ class Table:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def stream(
-        self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+        self, spark: SparkSession, data_dir: str, max_bytes: int = MAX_BATCH_BYTES
     ) -> DataFrame:
         """Read the table as a stream that also picks up files added to it later."""
         path = self.path(data_dir)
         if files.is_file(spark, path):
             path = files.as_pattern(path)
-        return file_stream(spark, self.schema, files_per_batch).parquet(path)
+        return file_stream(spark, self.schema, max_bytes).parquet(path)
 
 
 SOURCE_MESSAGES = Table(

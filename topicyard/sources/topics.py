@@ -1,16 +1,25 @@
 """Topics: what every store of them offers, and the store that keeps them as Parquet folders."""
 
+import copy
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import reduce
+from typing import Self
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from topicyard.operators.routing import QUARANTINE_TOPIC
+from topicyard.functions.keys import fits_folder_name
+from topicyard.operators.joins import broadcast_if_small
+from topicyard.operators.ordered import number_rows
+from topicyard.operators.routing import QUARANTINE_TOPIC, gather
 from topicyard.sources import files
+from topicyard.sources.reports import VersionedTable
 from topicyard.sources.tables import file_stream
+from topicyard.workspace import identity, materialize
 
 MESSAGE_COLUMNS = ("topic", "partition_id", "msg_offset", "ts", "payload")
 
@@ -22,19 +31,25 @@ _STORED_TYPES = {
     "ts": "TIMESTAMP",
     "payload": "BINARY",
     "fault": "STRING",
+    "target_offset": "BIGINT",
     "stored_at": "TIMESTAMP",
     "topic": "STRING",
 }
 STORED_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in _STORED_TYPES.items())
 
+_BATCH_WRITERS = "batches"
+
 
 class Topics(ABC):
-    """A store of named, append-only topics.
+    """A store of named, append-only topics, which any number of writers may share.
 
-    Reads give ``MESSAGE_COLUMNS``. ``topics=None`` reads every topic but the quarantine. Writes
-    need ``topic`` and ``payload``.
+    Reads give ``MESSAGE_COLUMNS``. ``topics=None`` reads every topic but the quarantine. A read
+    fails if messages that it should deliver have been removed. Writes need ``topic`` and
+    ``payload``. A ``writer`` is a name that no other job uses, and its ``step`` numbers its writes.
     """
 
+    _skip_lost = False
+
     @abstractmethod
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
         """The messages now in the named topics."""
@@ -43,12 +58,24 @@ class Topics(ABC):
     def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
         """The named topics as a stream, from their beginning."""
 
+    @abstractmethod
+    def can_hold(self, topic: Column) -> Column:
+        """Whether this store can have a topic of that name."""
+
     @abstractmethod
     def append(self, messages: DataFrame) -> None:
         """Append each message to its own ``topic``."""
 
     @abstractmethod
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+    def append_step(self, messages: DataFrame, writer: str, step: int) -> bool:
+        """Append, unless the store already has this step. Says whether it computed the rows."""
+
+    @abstractmethod
+    def append_in_order(self, messages: DataFrame, writer: str, step: int) -> bool:
+        """Like :meth:`append_step`, with each source partition's messages in offset order."""
+
+    @abstractmethod
+    def stream_writer(self, messages: DataFrame, writer: str) -> DataStreamWriter:
         """A writer, yet to be started, that appends each message of a stream to its ``topic``."""
 
     def append_to(self, topic: str, messages: DataFrame) -> None:
@@ -57,70 +84,212 @@ class Topics(ABC):
             raise ValueError("the topic name is empty")
         self.append(messages.withColumn("topic", F.lit(topic)))
 
+    def as_found(self) -> Self:
+        """The store for the target side of an audit: its reads pass over lost messages."""
+        lenient = copy.copy(self)
+        lenient._skip_lost = True
+        return lenient
+
+    def stream_in_step(
+        self, topics: Sequence[str] | None, since: datetime, batches: int
+    ) -> DataFrame:
+        """:meth:`stream`, which if it can spreads what came after ``since`` over ``batches``."""
+        return self.stream(topics)
+
 
 class FolderTopics(Topics):
-    """A Parquet table under ``root`` with one ``topic=<name>`` folder per topic.
+    """Parquet tables under ``root``, each with one ``topic=<name>`` folder per topic.
 
-    It assigns no offsets: a message keeps the position and time it came with, and gains
-    ``stored_at``, the time of the write or micro-batch that stored it.
+    A message keeps the position and time it came with, and gains ``stored_at``, the time of the
+    write that stored it. Only ordered writes also give it a ``target_offset``.
 
-    One stream may write to a store, starting while it is empty. It writes exactly once, through a
-    commit log, and Spark then reads only the files in that log. Later batch writes, such as
-    repairs, therefore go to a second table in ``root/_appended``, and reads cover both. A logged
-    file that has gone counts as messages lost, so that an audit reports it instead of failing.
+    The first writer gets ``root`` itself. If that is a stream, Spark keeps a commit log there and
+    reads no other file, so later writers append to ``root/_appended``. Writes that a rerun replaces
+    are in ``root/_replaceable``. Reads cover all three, and every step is stored exactly once.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        # The underscore keeps this folder out of listings of the root.
+        # An underscore keeps a folder out of listings of the root.
         self._appended = f"{root}/_appended"
+        self._replaceable = f"{root}/_replaceable"
+        self._schemas = {
+            root: STORED_SCHEMA,
+            self._appended: STORED_SCHEMA,
+            self._replaceable: f"{STORED_SCHEMA}, unit STRING",
+        }
+        # What each redrive made of the quarantine, and in rows of their own the files used so far.
+        self._redrives = VersionedTable(spark, f"{root}/_redrives", f"{STORED_SCHEMA}, file STRING")
 
     def stored(self) -> DataFrame:
-        """Everything in the store, quarantine included, with ``fault`` and ``stored_at``."""
-        reader = self.spark.read.schema(STORED_SCHEMA)
-        reader = reader.option("ignoreMissingFiles", self._has_commit_log())
-        folders = [self.root, self._appended]
-        tables = [reader.parquet(folder) for folder in folders if files.exists(self.spark, folder)]
-        return _combined(tables or [self.spark.createDataFrame([], STORED_SCHEMA).limit(0)])
+        """Everything in the store, quarantine included, with all stored columns."""
+        written = self._written()
+        if self._redrives.newest() is None:
+            return written.select(*_STORED_TYPES)
+        last, held = self._redrives.latest(), F.col("topic") == QUARANTINE_TOPIC
+        used = broadcast_if_small(last.where(F.isnotnull("file")).select("file"))
+        parts = written.where(~held), written.where(held).join(used, "file", "left_anti")
+        return _combined([*parts, last.where(held)])
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
-        return _only(self.stored(), topics)
-
-    def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
-        # A stream needs its folders to exist, even before anything is written to them.
-        files.make_folder(self.spark, self._appended)
-        reader = file_stream(self.spark, STORED_SCHEMA).option("ignoreMissingFiles", True)
-        return _only(_combined([reader.parquet(self.root), reader.parquet(self._appended)]), topics)
+        return _only(self.stored(), topics).select(*MESSAGE_COLUMNS)
 
     def quarantined(self) -> DataFrame:
         """The messages that a router could not forward, with their source position and fault."""
         return self.stored().where(F.col("topic") == QUARANTINE_TOPIC).drop("topic")
 
-    def append(self, messages: DataFrame) -> None:
-        folder_writer(messages, "topic").mode("append").parquet(self._batch_folder())
+    def stream(
+        self, topics: Sequence[str] | None = None, files_per_batch: int | None = None
+    ) -> DataFrame:
+        if self._has_commit_log() and not self._skip_lost:
+            # A stream passes over logged files that are gone. Counting opens each, and so fails.
+            _only(self._written(), topics).count()
+        tables = []
+        for folder, schema in self._schemas.items():
+            # A stream needs its folders to exist, even before anything is written to them.
+            files.make_folder(self.spark, folder)
+            if files_per_batch is None:
+                reader = file_stream(self.spark, schema)
+            else:
+                reader = file_stream(self.spark, schema, max_bytes=None)
+                reader = reader.option("maxFilesPerTrigger", files_per_batch)
+            tables.append(reader.option("ignoreMissingFiles", self._skip_lost).parquet(folder))
+        return _only(_combined(tables), topics).select(*MESSAGE_COLUMNS)
+
+    def stream_in_step(
+        self, topics: Sequence[str] | None, since: datetime, batches: int
+    ) -> DataFrame:
+        recent = _only(self._written(), topics).where(F.col("stored_at") >= since)
+        n_files = recent.select("path").distinct().count()
+        return self.stream(topics, -(-n_files // batches) or None)
+
+    def can_hold(self, topic: Column) -> Column:
+        return fits_folder_name(topic)
 
-    def replace(self, messages: DataFrame, unit: str) -> None:
-        """Store messages by topic and by the column ``unit``, such as a day or a run.
-
-        What a topic held for the same unit is replaced and the rest stays, so a repeat is harmless.
-        All batch writes to a store must then use that same column.
+    def append(self, messages: DataFrame) -> None:
+        folder_writer(messages, "topic").mode("append").parquet(self._append_folder())
+
+    def append_step(self, messages: DataFrame, writer: str, step: int) -> bool:
+        # Files are moved in only once they are final, so a stream that reads them sees each once.
+        staged = f"{files.subfolder(f'{self.root}/_staged', 'writer', writer)}/{step}"
+        is_new = not files.is_complete(self.spark, staged)
+        if is_new:
+            staging = folder_writer(messages, "topic").mode("overwrite")
+            staging.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            staging.parquet(staged)
+        files.publish(self.spark, staged, "topic=*/part-*", self._append_folder())
+        return is_new
+
+    def append_in_order(self, messages: DataFrame, writer: str, step: int) -> bool:
+        """Number each topic's messages on from its last ``target_offset``. Only one writer may."""
+        if not self._claim("order", writer):
+            raise ValueError(f"another router numbers the topics of {self.root}")
+        ends = VersionedTable(self.spark, f"{self.root}/_ends", "topic STRING, size BIGINT")
+        if ends.has(step):
+            return False
+        messages, earlier = materialize(messages), ends.latest(before=step)
+        numbered = (
+            number_rows(messages, ["topic"], ["partition_id", "msg_offset"], "place")
+            .join(broadcast_if_small(earlier), "topic", "left")
+            .withColumn("target_offset", F.zeroifnull("size") + F.col("place") - 1)
+        )
+        self.append_step(numbered.sortWithinPartitions("topic", "target_offset"), writer, step)
+        sizes = earlier.union(messages.groupBy("topic").count())
+        ends.write(step, sizes.groupBy("topic").agg(F.sum("size").alias("size")))
+        return True
+
+    def stream_writer(self, messages: DataFrame, writer: str) -> DataStreamWriter:
+        hides_nothing = self._has_commit_log() or not files.names(self.spark, self.root, "topic=*")
+        if hides_nothing and self._claim("root", writer):
+            logged = _storable(messages, ["topic"]).writeStream.format("parquet")
+            return logged.partitionBy("topic").option("path", self.root)
+        return messages.writeStream.foreachBatch(
+            lambda batch, batch_id: self.append_step(batch, writer, batch_id)
+        )
+
+    def replace(self, messages: DataFrame, units: Column) -> None:
+        """Store messages by topic and by their ``unit``, such as a day or a run.
+
+        ``units`` is a test of that column. Whatever any topic held for those units goes, also where
+        there is nothing new. Other units and appended messages stay, so a repeat is harmless.
         """
-        writer = folder_writer(messages, "topic", unit).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._batch_folder())
+        (started,) = self.spark.sql("SELECT unix_micros(current_timestamp())").first()
+        writer = folder_writer(messages, "topic", "unit").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._replaceable)
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        if not self._has_commit_log() and self.stored().inputFiles():
-            raise ValueError(f"{self.root} holds batch writes, which a stream's log would hide")
-        writer = _storable(messages, ["topic"]).writeStream.format("parquet")
-        return writer.partitionBy("topic").option("path", self.root)
+        table = self.spark.read.schema(self._schemas[self._replaceable]).parquet(self._replaceable)
+        stale = table.where(units).where(F.col("stored_at") < F.timestamp_micros(F.lit(started)))
+        folders = stale.select(F.regexp_replace("_metadata.file_path", "/[^/]*$", "")).distinct()
+        for (folder,) in folders.toLocalIterator():
+            self._nothing().drop("topic").write.mode("overwrite").parquet(unquote(folder))
 
-    def _batch_folder(self) -> str:
-        return self._appended if self._has_commit_log() else self.root
+    def redrive(self, readdress: Callable[[DataFrame], DataFrame], targets: Topics) -> None:
+        """Move quarantined messages to ``targets`` if ``readdress`` gives them another topic.
+
+        The decision is stored before anything is sent. A run that died after that is finished by
+        the next one, under the same step, so nothing is lost or sent twice.
+        """
+        writer = identity(self.spark, self._redrives.root)
+        sent = files.Bookmark(self.spark, f"{self._redrives.root}/_sent")
+
+        def release(run: int) -> None:
+            if sent.read() != (run,):
+                released = self._redrives.read([run]).where(F.col("topic") != QUARANTINE_TOPIC)
+                targets.append_step(gather(released.select(*MESSAGE_COLUMNS), "topic"), writer, run)
+                sent.save(run)
+
+        last = self._redrives.newest()
+        if last is not None:
+            release(last)
+        run = 0 if last is None else last + 1
+        earlier = self._redrives.latest()
+        used = earlier.where(F.isnotnull("file")).select("file")
+        arrived = _only(self._written(), [QUARANTINE_TOPIC]).join(
+            broadcast_if_small(used), "file", "left_anti"
+        )
+        held = _combined([arrived, _only(earlier, [QUARANTINE_TOPIC])])
+        used = used.union(arrived.select("file").distinct())
+        decided = readdress(held.drop("topic", "fault"))
+        self._redrives.write(run, decided.unionByName(used, allowMissingColumns=True))
+        release(run)
+
+    def _written(self) -> DataFrame:
+        """Every row that was ever appended, with the name and the ``path`` of its ``file``."""
+        origin = {"file": F.col("_metadata.file_name"), "path": F.col("_metadata.file_path")}
+        tables = [
+            self.spark.read.schema(schema)
+            .option("ignoreMissingFiles", self._skip_lost)
+            .parquet(folder)
+            .withColumns(origin)
+            for folder, schema in self._schemas.items()
+            if files.exists(self.spark, folder)
+        ]
+        tables = tables or [self._nothing().withColumns(dict.fromkeys(origin, F.lit("")))]
+        return _combined(tables, *origin)
+
+    def _nothing(self) -> DataFrame:
+        return self.spark.createDataFrame([], STORED_SCHEMA).limit(0)
+
+    def _append_folder(self) -> str:
+        has_root = not self._has_commit_log() and self._claim("root", _BATCH_WRITERS)
+        return self.root if has_root else self._appended
 
     def _has_commit_log(self) -> bool:
         return files.exists(self.spark, f"{self.root}/_spark_metadata")
 
+    def _claim(self, role: str, writer: str) -> bool:
+        """Whether ``writer`` holds a role that only one may have: it was the first to apply.
+
+        Of two that apply at the same moment, at least one sees the other, so never do both win.
+        """
+        applicants = f"{self.root}/_roles/{role}"
+        own = files.subfolder(applicants, "writer", writer)
+        files.make_folder(self.spark, own)
+        if len(files.names(self.spark, applicants)) == 1:
+            files.make_folder(self.spark, f"{own}/granted")
+        return files.exists(self.spark, f"{own}/granted")
+
 
 def folder_writer(messages: DataFrame, *folders: str) -> DataFrameWriter:
     """A writer of messages into one level of folders for each of the given columns."""
@@ -132,13 +301,12 @@ def _storable(messages: DataFrame, folders: Sequence[str]) -> DataFrame:
     return messages.select(*kept).withColumn("stored_at", F.current_timestamp())
 
 
-def _combined(tables: Sequence[DataFrame]) -> DataFrame:
+def _combined(tables: Sequence[DataFrame], *more: str) -> DataFrame:
     """The stored columns of all ``tables``. Spark reads an empty topic name as null."""
-    stored = reduce(DataFrame.union, (table.select(*_STORED_TYPES) for table in tables))
+    stored = reduce(DataFrame.union, (table.select(*_STORED_TYPES, *more) for table in tables))
     return stored.withColumn("topic", F.coalesce("topic", F.lit("")))
 
 
 def _only(stored: DataFrame, topics: Sequence[str] | None) -> DataFrame:
     topic = F.col("topic")
-    wanted = topic != QUARANTINE_TOPIC if topics is None else topic.isin(*topics)
-    return stored.where(wanted).select(*MESSAGE_COLUMNS)
+    return stored.where(topic != QUARANTINE_TOPIC if topics is None else topic.isin(*topics))

@@ -2,9 +2,12 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from topicyard.sources import files
+from topicyard.workspace import identity
+
 
 def start_query(writer: DataStreamWriter, state_dir: str, every: str | None) -> StreamingQuery:
     """Start or resume a query. It runs a batch ``every`` so often, or until it has caught up."""
@@ -12,6 +15,17 @@ def start_query(writer: DataStreamWriter, state_dir: str, every: str | None) ->
     return writer.option("checkpointLocation", f"{state_dir}/checkpoint").trigger(**trigger).start()
 
 
+def writer_name(spark: SparkSession, state_dir: str) -> str:
+    """The name under which a query writes. One that starts afresh, at batch 0, gets a new name."""
+    return identity(spark, f"{state_dir}/checkpoint")
+
+
+def batches_done(spark: SparkSession, state_dir: str) -> int:
+    """How many batches the query has committed in all its runs."""
+    commits = files.names(spark, f"{state_dir}/checkpoint/commits", "[0-9]*")
+    return max(map(int, commits), default=-1) + 1
+
+
 class StreamJob(ABC):
     """A stream whose micro-batches update tables under ``state_dir``.
 
@@ -23,7 +37,7 @@ class StreamJob(ABC):
 
     def __init__(self, stream: DataFrame, state_dir: str) -> None:
         self.spark = stream.sparkSession
-        self._stream = stream
+        self.stream = stream
         self._state_dir = state_dir
 
     @abstractmethod
@@ -32,7 +46,7 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run in the background, with a batch at each interval such as ``"10 seconds"``."""
-        writer = self._stream.writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
         return start_query(writer, self._state_dir, every)
 
     def catch_up(self) -> None:

@@ -1,23 +1,19 @@
 """The meter of a running router: counts taken inside its own tasks, at no extra pass."""
 
-import threading
-import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from topicyard.functions.counts import total, totals
 from topicyard.functions.payloads import payload_size
 from topicyard.functions.times import micros, per_second
 from topicyard.operators.metering import mean_bytes, throughput_lines
-from topicyard.operators.routing import BAD_KEY, outgoing
+from topicyard.operators.routing import KEY_FAULTS, outgoing
 from topicyard.operators.sessions import IDLE_GAP
-from topicyard.sources.reports import VersionedTable
+from topicyard.sources.reports import LogTable
 
 COUNTS = ("n_read", "n_undecodable", "n_bad_key", "n_unlisted", "n_written", "total_bytes")
 
@@ -25,9 +21,9 @@ _READING_SCHEMA = (
     ", ".join(f"{name} BIGINT" for name in COUNTS)
     + ", started_at TIMESTAMP, last_write TIMESTAMP, burst_messages BIGINT, burst_bytes BIGINT"
     + ", records_per_s DOUBLE, bytes_per_s DOUBLE, records_line STRING, bytes_line STRING"
+    + ", batch_id BIGINT"
 )
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-_LAST_EVENT_TIMEOUT = timedelta(minutes=10)
 
 
 @dataclass(frozen=True)
@@ -40,45 +36,59 @@ class _Burst:
     bytes: int = 0
 
 
-class RouterMeter(StreamingQueryListener):
-    """Writes one reading per micro-batch: the batch's counts, and the rates of the current burst.
+class RouterMeter:
+    """Writes one reading per batch: the batch's counts, and the rates of the current burst.
 
     Sinks do not acknowledge single messages, so a batch counts as read when it starts and as
-    written when it commits. A reading is written after that commit; if the application dies in
-    between, the messages are safe and only the reading is lost.
+    written when its write returns. The reading is stored before the batch's positions are, so a
+    failure in between repeats the batch, and the totals always equal what was stored.
     """
 
     def __init__(self, spark: SparkSession, report_dir: str, gap: timedelta = IDLE_GAP) -> None:
-        self._readings = VersionedTable(spark, report_dir, _READING_SCHEMA)
+        self._spark = spark
+        self._readings = LogTable(spark, report_dir, _READING_SCHEMA)
         self._gap = gap
-        self._name = f"meter-{uuid.uuid4().hex}"
-        self._ended_runs: set[str] = set()
-        self._run_ended = threading.Condition()
-        self._error: Exception | None = None
 
     def readings(self) -> DataFrame:
         """The report table."""
-        return self._readings.read().withColumnRenamed("version", "batch_id")
+        return self._readings.read()
 
     def totals(self) -> DataFrame:
         """One row with the counts over all batches, and the mean size of what was written."""
         return self.readings().agg(*totals(*COUNTS)).select("*", mean_bytes())
 
-    def outgoing(self, classified: DataFrame) -> DataFrame:
-        """What the router writes, counted before unlisted messages are dropped and after."""
-        fault = F.col("fault")
+    def lines(self) -> list[str]:
+        """The latest rates as report lines; none before the first write."""
+        measured = self._readings.last_batch().where(F.isnotnull("records_per_s"))
+        return list(measured.select("bytes_line", "records_line").first() or ())
+
+    def measure(
+        self, batch_id: int, classified: DataFrame, write: Callable[[DataFrame], bool]
+    ) -> None:
+        """Count a batch as it is read, and again as ``write`` takes what goes out.
+
+        ``write`` says whether it computed the rows. It may have them from before a restart.
+        """
+        fault, at_source, at_sink = F.col("fault"), Observation(), Observation()
         read = classified.observe(
-            f"{self._name}-source",
+            at_source,
             F.count("*").alias("n_read"),
-            F.count_if(fault != BAD_KEY).alias("n_undecodable"),
-            F.count_if(fault == BAD_KEY).alias("n_bad_key"),
+            F.count_if(~fault.isin(*KEY_FAULTS)).alias("n_undecodable"),
+            F.count_if(fault.isin(*KEY_FAULTS)).alias("n_bad_key"),
             F.count_if(fault.isNull() & F.isnull("topic")).alias("n_unlisted"),
         )
-        return outgoing(read).observe(
-            f"{self._name}-sink",
+        written = outgoing(read).observe(
+            at_sink,
             F.count_if(fault.isNull()).alias("n_written"),
             total(F.when(fault.isNull(), payload_size())).alias("total_bytes"),
         )
+        read_at = datetime.now(timezone.utc)
+        computed = write(written)
+        if self._readings.has(batch_id):
+            return
+        if not computed:
+            written.write.format("noop").mode("append").save()
+        self.record(batch_id, at_source.get | at_sink.get, read_at, datetime.now(timezone.utc))
 
     def record(
         self, batch_id: int, counts: Mapping[str, int], read_at: datetime, written_at: datetime
@@ -96,62 +106,23 @@ class RouterMeter(StreamingQueryListener):
                 burst.bytes + counts["total_bytes"],
             )
         start, end = (F.timestamp_micros(F.lit(t)) for t in (burst.started_at, burst.last_write))
-        numbers = {**counts, "burst_messages": burst.messages, "burst_bytes": burst.bytes}
-        reading = self._readings.spark.range(1, numPartitions=1).select(
+        numbers = {
+            **counts,
+            "batch_id": batch_id,
+            "burst_messages": burst.messages,
+            "burst_bytes": burst.bytes,
+        }
+        reading = self._spark.range(1, numPartitions=1).select(
             *[F.lit(number).cast("bigint").alias(name) for name, number in numbers.items()],
             start.alias("started_at"),
             end.alias("last_write"),
             per_second(F.lit(burst.messages), start, end).alias("records_per_s"),
             per_second(F.lit(burst.bytes), start, end).alias("bytes_per_s"),
         )
-        self._readings.write(batch_id, reading.select("*", *throughput_lines("burst_messages")))
-
-    @contextmanager
-    def listening(self) -> Iterator[None]:
-        """Take readings from the session's streams during the ``with`` block."""
-        streams = self._readings.spark.streams
-        streams.addListener(self)
-        try:
-            yield
-        finally:
-            streams.removeListener(self)
-
-    def await_end_of(self, query: StreamingQuery) -> None:
-        """Wait until a stopped query's last reading is written; fail if any could not be."""
-        with self._run_ended:
-            ended = self._run_ended.wait_for(
-                lambda: str(query.runId) in self._ended_runs, _LAST_EVENT_TIMEOUT.total_seconds()
-            )
-        if self._error is not None or not ended:
-            raise RuntimeError("the meter's report is incomplete") from self._error
-
-    def onQueryStarted(self, event) -> None:
-        """Nothing has been read yet."""
-
-    def onQueryProgress(self, event) -> None:
-        progress = event.progress
-        observed = [row for name, row in progress.observedMetrics.items() if self._name in name]
-        if not observed:
-            return
-        counts = dict.fromkeys(COUNTS, 0)
-        for row in observed:
-            counts.update(row.asDict())
-        read_at = datetime.fromisoformat(progress.timestamp)
-        written_at = read_at + timedelta(milliseconds=progress.batchDuration)
-        try:
-            self.record(progress.batchId, counts, read_at, written_at)
-        except Exception as error:
-            # Spark only logs what a listener raises, so it is also kept for `await_end_of`.
-            self._error = error
-            raise
-
-    def onQueryTerminated(self, event) -> None:
-        with self._run_ended:
-            self._ended_runs.add(str(event.runId))
-            self._run_ended.notify_all()
+        self._readings.append(batch_id, reading.select("*", *throughput_lines("burst_messages")))
 
     def _burst_before(self, batch_id: int) -> _Burst:
         times = [F.unix_micros("started_at"), F.unix_micros("last_write")]
-        previous = self._readings.latest(before=batch_id)
+        previous = self._readings.last_batch(before=batch_id)
         row = previous.select(*times, "burst_messages", "burst_bytes").first()
         return _Burst(*row) if row else _Burst()

@@ -6,20 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicyard.functions.times import micros, micros_between
-from topicyard.operators.joins import lookup_side
+from topicyard.operators.joins import broadcast_if_small
 from topicyard.operators.metering import job_meters
-from topicyard.operators.pairing import overdue, pair_copies
+from topicyard.operators.pairing import overdue_status, pair_copies, unpair
+from topicyard.operators.pruning import key_hash, with_hashes_of
 from topicyard.operators.reconcile import PAYLOAD_GROUP, audit_sides, with_payload_key
 from topicyard.operators.routing import Route
 from topicyard.operators.sessions import IDLE_GAP, merge_spans, write_cells
 from topicyard.operators.traffic import topic_rates
 from topicyard.operators.verdicts import as_verdicts, latest_status
-from topicyard.sources.reports import KeyedTable, LogTable, VersionedTable
+from topicyard.sources.reports import KeyedTable, SumTable, VersionedTable
 from topicyard.streaming.job import StreamJob
 from topicyard.workspace import materialize
 
 DELIVERY_DEADLINE = timedelta(seconds=30)
 
+_NEVER = 2**63 - 1
+# ``settled_at`` is the later copy's time in microseconds, or _NEVER while a copy is missing.
+_PAIR_TYPES = {
+    "settled_at": "BIGINT",
+    "key_hash": "BIGINT",
+    "payload_key": "BINARY",
+    "topic": "STRING",
+    **{
+        f"{side}_{name}": sql_type
+        for side in ("source", "target")
+        for name, sql_type in (("partition", "BIGINT"), ("offset", "BIGINT"), ("ts", "TIMESTAMP"))
+    },
+}
+
 
 class LiveAggregate(StreamJob):
     """Upserts the changed rows of a streaming aggregate into a report table after each batch."""
@@ -98,7 +113,7 @@ class SessionTracker(StreamJob):
         cells = materialize(write_cells(batch, self._gap).drop("cell"))
         earliest = cells.groupBy("job").agg(F.min("first_write").alias("earliest"))
         in_reach = materialize(
-            self._sessions.read(before=batch_id, matching=earliest.select("job"))
+            self._sessions.read(batch_id, lambda rows: rows.join(earliest, "job", "left_semi"))
             .join(earliest, "job")
             .where(micros_between("ended_at", "earliest") <= micros(self._gap))
             .drop("earliest")
@@ -110,9 +125,10 @@ class SessionTracker(StreamJob):
 class OverdueAlerts(StreamJob):
     """Alerts for source messages that are undelivered, or were delivered after the deadline.
 
-    Copies of a payload pair up in time order, so one that arrives late can shift the pairs of all
-    the others. A ledger therefore keeps every copy's key, position and time. Each batch pairs anew
-    only the payloads that it touches, and replaces their alerts.
+    Copies of a payload pair up in time order, so one that arrives late shifts the pairs after it,
+    and only those. A ledger keeps all pairs, sorted by when they were settled. A batch reads back
+    the pairs of its own payloads that are open or were settled after its earliest copy, and pairs
+    them anew. Its cost follows how late its rows are, and no row is too late.
     """
 
     def __init__(
@@ -125,28 +141,56 @@ class OverdueAlerts(StreamJob):
     ) -> None:
         super().__init__(with_payload_key(audit_sides(source, targets, route)), state_dir)
         self._deadline = deadline
-        copy = (
-            "topic STRING, payload_key BINARY, partition_id BIGINT, msg_offset BIGINT, ts TIMESTAMP"
-        )
-        self._ledger = LogTable(self.spark, f"{state_dir}/ledger", f"{copy}, sign INT")
-        self._alerts = KeyedTable(
-            self.spark,
-            f"{state_dir}/alerts",
-            f"{copy}, copy_no BIGINT, status STRING, delivered_ts TIMESTAMP",
-            [*PAYLOAD_GROUP, "copy_no"],
-        )
+        # ``balance`` counts identical pairs. A pair is withdrawn by adding its negative.
+        schema = ", ".join([*map(" ".join, _PAIR_TYPES.items()), "balance BIGINT"])
+        self._ledger = SumTable(self.spark, f"{state_dir}/ledger", schema, list(_PAIR_TYPES))
+        self._alerts = SumTable(self.spark, f"{state_dir}/alerts", schema, list(_PAIR_TYPES))
 
     def alerts(self) -> DataFrame:
         """The alerts that stand now."""
-        return self._alerts.read().drop("payload_key", "copy_no")
+        return _each(self._alerts.read()).select(
+            "topic",
+            F.col("source_partition").alias("partition_id"),
+            F.col("source_offset").alias("msg_offset"),
+            F.col("source_ts").alias("ts"),
+            overdue_status(self._deadline).alias("status"),
+            F.col("target_ts").alias("delivered_ts"),
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch.drop("payload"))
-        self._ledger.append(batch_id, arrived)
-        touched = lookup_side(arrived.select(*PAYLOAD_GROUP).distinct())
-        copies = self._ledger.read(before=batch_id, matching=touched).unionByName(arrived)
-        self._alerts.upsert(
-            batch_id,
-            overdue(pair_copies(copies), self._deadline),
-            delete=self._alerts.read(before=batch_id, matching=touched),
+        reopened = materialize(self._pairs_from(arrived, batch_id))
+        later = F.unix_micros(F.greatest("source_ts", "target_ts"))
+        paired = pair_copies(unpair(_each(reopened)).unionByName(arrived)).select(
+            "*",
+            F.when(F.isnull("delay_us"), _NEVER).otherwise(later).alias("settled_at"),
+            key_hash(*PAYLOAD_GROUP),
+            F.lit(1).alias("balance"),
+        )
+        changes = materialize(
+            reopened.withColumn("balance", -F.col("balance"))
+            .unionByName(paired.select(reopened.columns))
+            .groupBy(*_PAIR_TYPES)
+            .agg(F.sum("balance").alias("balance"))
+            .where(F.col("balance") != 0)
         )
+        self._ledger.append(batch_id, changes)
+        self._alerts.append(batch_id, changes.where(overdue_status(self._deadline).isNotNull()))
+
+    def _pairs_from(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The earlier pairs that the copies which have ``arrived`` can change."""
+        keyed = arrived.select(key_hash(*PAYLOAD_GROUP), F.unix_micros("ts").alias("since"))
+        touched = materialize(keyed.groupBy("key_hash").agg(F.min("since").alias("since")))
+
+        def in_reach(pairs: DataFrame) -> DataFrame:
+            (earliest,) = touched.agg(F.min("since")).first()
+            recent = with_hashes_of(touched)(pairs.where(F.col("settled_at") >= earliest))
+            dated = recent.join(broadcast_if_small(touched), "key_hash")
+            return dated.where(F.col("settled_at") >= F.col("since")).drop("since")
+
+        return self._ledger.read(batch_id, in_reach)
+
+
+def _each(counted: DataFrame) -> DataFrame:
+    """Every row as often as its ``balance`` says."""
+    return counted.withColumn("balance", F.explode(F.sequence(F.lit(1), "balance")))

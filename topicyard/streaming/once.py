@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicyard.operators.offsets import from_positions, offset_bit, word_base
-from topicyard.operators.routing import Route, classify, gather, outgoing
+from topicyard.operators.offsets import near_positions, offset_bit, word_base
+from topicyard.operators.routing import Route, classify, for_writing, outgoing
 from topicyard.sources.reports import KeyedTable
-from topicyard.sources.topics import FolderTopics
-from topicyard.streaming.job import StreamJob
+from topicyard.sources.topics import Topics
+from topicyard.streaming.job import StreamJob, writer_name
 from topicyard.workspace import materialize
 
 _WORD = ("partition_id", "base")
@@ -21,9 +21,7 @@ class RouteOnce(StreamJob):
     table from its own lowest offsets on.
     """
 
-    def __init__(
-        self, source: DataFrame, route: Route, targets: FolderTopics, state_dir: str
-    ) -> None:
+    def __init__(self, source: DataFrame, route: Route, targets: Topics, state_dir: str) -> None:
         super().__init__(source, state_dir)
         self._route = route
         self._targets = targets
@@ -33,15 +31,16 @@ class RouteOnce(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lowest = batch.groupBy("partition_id").agg(F.min(word_base()).alias("next_offset"))
-        seen = from_positions(self._seen.read(before=batch_id), lowest, offset="base")
-        marked = materialize(
-            batch.distinct().select("*", word_base()).join(seen, list(_WORD), "left")
-        )
+        seen = self._seen.read(batch_id, lambda words: words.where(near_positions(lowest, "base")))
+        # One shuffle by word serves both for dropping copies and for the join.
+        by_word = batch.select("*", word_base()).repartition(*_WORD)
+        marked = materialize(by_word.distinct().join(seen, list(_WORD), "left"))
         bits = F.zeroifnull("bits")
 
         fresh = marked.where(bits.bitwiseAND(offset_bit()) == 0)
-        routed = gather(outgoing(classify(fresh, self._route)), "topic")
-        self._targets.replace(routed.withColumn("batch", F.lit(batch_id)), "batch")
+        routed = outgoing(classify(fresh, self._route, can_hold=self._targets.can_hold))
+        writer = writer_name(self.spark, self._state_dir)
+        self._targets.append_step(for_writing(routed, self._route), writer, batch_id)
 
         words = marked.groupBy(*_WORD).agg(F.bit_or(bits.bitwiseOR(offset_bit())).alias("bits"))
         self._seen.upsert(batch_id, words)

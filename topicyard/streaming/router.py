@@ -1,18 +1,21 @@
-"""The continuous router, with its optional verifier and meter."""
+"""The continuous router, with its optional cap, order, verifier and meter."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
+from datetime import datetime, timezone
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from topicyard.operators.routing import Route, classify, gather, outgoing
 from topicyard.sources import files
 from topicyard.sources.topics import Topics
-from topicyard.streaming.job import start_query
+from topicyard.streaming.job import batches_done, start_query, writer_name
 from topicyard.streaming.meter import RouterMeter
-from topicyard.streaming.verifier import Verifier
+from topicyard.streaming.throttle import Throttle
+from topicyard.streaming.verifier import Boards, VerdictFeed, Verifier
 
 
 @dataclass(frozen=True)
@@ -24,9 +27,13 @@ class RouterSettings:
         consumer_id: The name under which read positions are saved.
         strict: Fail at a bad message instead of quarantining it.
         gather: Shuffle each batch by topic, for fewer and larger files when topics are many.
+        max_in_flight: The most rows of any one source partition that are written at a time.
+        ordered: Keep each source partition's order within every topic. The source must deliver its
+            partitions in offset order from batch to batch, as a log does.
         verify: Read the target topics back and check them against the source.
         verify_values: The keys whose topics are checked; by default those the route lists.
         parity: Check by the even-count rule instead of one to one.
+        each_verdict: Verify, and also store a verdict after every message.
         meter: Count at the source and the sink, and report throughput.
     """
 
@@ -34,11 +41,18 @@ class RouterSettings:
     consumer_id: str = "consumer_1"
     strict: bool = False
     gather: bool = False
+    max_in_flight: int | None = None
+    ordered: bool = False
     verify: bool = False
     verify_values: Sequence[str] | None = None
     parity: bool = False
+    each_verdict: bool = False
     meter: bool = False
 
+    def __post_init__(self) -> None:
+        if self.max_in_flight is not None and self.max_in_flight < 1:
+            raise ValueError("the cap must be at least 1")
+
     @property
     def verified_route(self) -> Route:
         if self.verify_values is None:
@@ -46,35 +60,67 @@ class RouterSettings:
         return replace(self.route, values=self.verify_values)
 
 
+class RouterStatus:
+    """What a consumer's router last reported. It can be read whether or not that is running."""
+
+    def __init__(self, spark: SparkSession, state_dir: str, consumer_id: str) -> None:
+        folder = files.subfolder(state_dir, "consumer", consumer_id)
+        self._boards = Boards(spark, f"{folder}/verifier")
+        self._meter = RouterMeter(spark, f"{folder}/meter")
+
+    def lines(self) -> Iterator[str]:
+        """The board as verdict lines, then the rates."""
+        yield from self._boards.lines()
+        yield from self._meter.lines()
+
+    def all_verified(self) -> bool:
+        return self._boards.all_verified()
+
+
 class Router:
     """Forwards a stream of messages, byte for byte, to the topics that their content names.
 
-    Routing needs one stage and no shuffle. The verifier is a query of its own, with its own read
-    positions, so it checks what was really written and is not counted by the meter.
+    Plain routing needs one stage and no shuffle. The verifier is a query of its own, with its own
+    read positions, so it checks what was really written and is not counted by the meter. ``show``
+    is given the lines of every new board and rate.
     """
 
     def __init__(
-        self, source: DataFrame, targets: Topics, settings: RouterSettings, state_dir: str
+        self,
+        source: DataFrame,
+        targets: Topics,
+        settings: RouterSettings,
+        state_dir: str,
+        show: Callable[[str], None] | None = None,
     ) -> None:
+        self._spark = source.sparkSession
         self._source = source
         self._targets = targets
         self._settings = settings
+        self._show = show
         self._state_dir = files.subfolder(state_dir, "consumer", settings.consumer_id)
+        self._routing_dir = f"{self._state_dir}/router"
         self.verifier: Verifier | None = None
         self.meter: RouterMeter | None = None
-        if settings.verify:
-            route, folder = settings.verified_route, f"{self._state_dir}/verifier"
-            written = targets.stream(route.topics)
-            self.verifier = Verifier(source, written, route, folder, parity=settings.parity)
+        if settings.verify or settings.each_verdict:
+            self.verifier = self._verify(targets.as_found().stream(settings.verified_route.topics))
         if settings.meter:
-            self.meter = RouterMeter(source.sparkSession, f"{self._state_dir}/meter")
+            self.meter = RouterMeter(self._spark, f"{self._state_dir}/meter")
 
     def catch_up(self) -> None:
         """Route all that has arrived, verify it if asked to, then stop."""
+        started, before = datetime.now(timezone.utc), batches_done(self._spark, self._routing_dir)
         with self._routing(every=None) as routing:
             routing.awaitTermination()
-        if self.verifier:
-            self.verifier.catch_up()
+        if not self.verifier:
+            return
+        if (batches := batches_done(self._spark, self._routing_dir) - before) > 1:
+            # The topics are smaller than the source. Read at the same rate they would run ahead,
+            # and all that they were ahead by would have to wait in the pending set.
+            topics = self._settings.verified_route.topics
+            written = self._targets.as_found().stream_in_step(topics, started, batches)
+            self.verifier = self._verify(written)
+        self.verifier.catch_up()
 
     @contextmanager
     def running(self, every: str = "10 seconds") -> Iterator[list[StreamingQuery]]:
@@ -86,19 +132,47 @@ class Router:
                 stack.callback(queries[-1].stop)
             yield queries
 
+    def _verify(self, written: DataFrame) -> Verifier:
+        settings = self._settings
+        return (VerdictFeed if settings.each_verdict else Verifier)(
+            self._source,
+            written,
+            settings.verified_route,
+            f"{self._state_dir}/verifier",
+            parity=settings.parity,
+            show=self._show,
+        )
+
     @contextmanager
     def _routing(self, every: str | None) -> Iterator[StreamingQuery]:
-        classified = classify(self._source, self._settings.route, strict=self._settings.strict)
-        if self._settings.gather:
-            # Ahead of the meter: counts taken before a shuffle are lost if it turns out empty.
-            classified = gather(classified, "topic")
-        written = self.meter.outgoing(classified) if self.meter else outgoing(classified)
-        with ExitStack() as stack:
-            if self.meter:
-                stack.enter_context(self.meter.listening())
-            writer = self._targets.stream_writer(written)
-            query = start_query(writer, f"{self._state_dir}/router", every)
-            if self.meter:
-                stack.callback(self.meter.await_end_of, query)
-            stack.callback(query.stop)
+        settings, name = self._settings, writer_name(self._spark, self._routing_dir)
+        throttle = Throttle(self._spark, self._routing_dir, settings.max_in_flight)
+        # Once in steps, always in steps: a batch may have been left half written.
+        if settings.meter or settings.ordered or settings.max_in_flight or throttle.has_begun():
+            write_step = partial(self._write_step, writer=f"{name}-steps")
+            writer = self._source.writeStream.foreachBatch(partial(throttle.run, handle=write_step))
+        else:
+            writer = self._targets.stream_writer(outgoing(self._classify(self._source)), name)
+        query = start_query(writer, self._routing_dir, every)
+        try:
             yield query
+        finally:
+            query.stop()
+
+    def _classify(self, messages: DataFrame) -> DataFrame:
+        route, strict = self._settings.route, self._settings.strict
+        classified = classify(messages, route, strict=strict, can_hold=self._targets.can_hold)
+        # Ahead of the meter: counts taken before a shuffle are lost if it turns out empty.
+        return gather(classified, "topic") if self._settings.gather else classified
+
+    def _write_step(self, messages: DataFrame, step: int, writer: str) -> None:
+        targets = self._targets
+        append = targets.append_in_order if self._settings.ordered else targets.append_step
+        write, classified = partial(append, writer=writer, step=step), self._classify(messages)
+        if not self.meter:
+            write(outgoing(classified))
+            return
+        self.meter.measure(step, classified, write)
+        if self._show:
+            for line in self.meter.lines():
+                self._show(line)

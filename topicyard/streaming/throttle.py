@@ -1,61 +1,56 @@
-"""Drain a stored backlog through the router without flooding the sink.
+"""Cut a stream's micro-batches into steps with a bounded number of messages in flight."""
 
-For a Kafka source, ``KafkaTopics(max_in_flight=...)`` does this with no staging.
-"""
+from collections.abc import Callable
 
-import uuid
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicyard.operators.ordered import number_rows
-from topicyard.sources import files
-from topicyard.sources.tables import file_stream
-from topicyard.sources.topics import Topics
-from topicyard.streaming.router import Router, RouterSettings
+from topicyard.sources.files import Bookmark
+from topicyard.workspace import Scratch
 
 MAX_IN_FLIGHT = 5_000
 
 
-def drain_backlog(
-    backlog: DataFrame,
-    targets: Topics,
-    settings: RouterSettings,
-    state_dir: str,
-    cap: int = MAX_IN_FLIGHT,
-) -> Router:
-    """Route ``backlog`` in batches of at most ``cap`` rows of any one source partition.
+class Throttle:
+    """Hands over whatever arrives in waves of at most ``cap`` rows of any one source partition.
 
-    The backlog is fixed by the first call for a consumer. A later call resumes that same drain.
+    A file stream can only be limited by whole files, so each arrival is numbered by offset and
+    staged by wave. Without a cap it is passed on as it is. Steps are numbered on across batches,
+    and the position is saved after each, so a restart repeats at most the step that was cut short.
     """
-    consumer_dir = files.subfolder(state_dir, "consumer", settings.consumer_id)
-    router = Router(paced(backlog, cap, f"{consumer_dir}/backlog"), targets, settings, state_dir)
-    router.catch_up()
-    return router
-
 
-def paced(backlog: DataFrame, cap: int, staging_dir: str) -> DataFrame:
-    """A stream whose n-th batch is the n-th ``cap`` rows, by offset, of every partition.
-
-    A file stream can only be limited by whole files, so each such wave is staged as one file.
-    """
-    if cap < 1:
-        raise ValueError("the cap must be at least 1")
-    spark = backlog.sparkSession
-    if not files.complete_subfolders(spark, staging_dir):
-        numbered = number_rows(backlog, ["partition_id"], ["msg_offset"], "place")
-        waves = numbered.withColumn("wave", F.expr(f"(place - 1) div {cap}")).drop("place")
-        writer = waves.repartition("wave").write.partitionBy("wave")
-        writer.parquet(f"{staging_dir}/{uuid.uuid4().hex}")
-    folder = f"{staging_dir}/{min(files.complete_subfolders(spark, staging_dir))}"
-
-    # The stream takes files by age, so each wave is dated a millisecond after the one before.
-    staged = spark.read.schema(backlog.schema).parquet(folder).inputFiles()
-    first = files.modified(spark, f"{folder}/{files.SUCCESS_MARKER}") - len(staged)
-    for uri in staged:
-        wave, name = uri.split("/")[-2:]
-        dated = first + int(wave.removeprefix("wave="))
-        files.set_modified(spark, f"{folder}/{wave}/{name}", dated)
-
-    reader = file_stream(spark, backlog.schema, files_per_batch=1)
-    return reader.option("recursiveFileLookup", True).parquet(folder)
+    def __init__(self, spark: SparkSession, state_dir: str, cap: int | None) -> None:
+        self._position = Bookmark(spark, f"{state_dir}/position")
+        self._cap = cap or 0
+
+    def has_begun(self) -> bool:
+        return self._position.read() is not None
+
+    def run(
+        self, batch: DataFrame, batch_id: int, handle: Callable[[DataFrame, int], None]
+    ) -> None:
+        """Call ``handle(rows, step)`` for each wave of ``batch`` that is not yet finished."""
+        last_batch, step, n_done, cap = self._position.read() or (-1, 0, 0, 0)
+        if last_batch != batch_id:
+            # A batch keeps the cap that it began with, or its waves would be cut differently.
+            n_done, cap = 0, self._cap
+            self._position.save(batch_id, step, n_done, cap)
+        with Scratch(batch.sparkSession, "waves") as scratch:
+            waves, n_waves = _stage(batch, cap, scratch) if cap else (None, 1)
+            for wave in range(n_done, n_waves):
+                handle(waves.where(F.col("wave") == wave).drop("wave") if cap else batch, step)
+                step += 1
+                self._position.save(batch_id, step, wave + 1, cap)
+
+
+def _stage(batch: DataFrame, cap: int, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The batch stored by ``wave``, each in several files for several tasks, and their number."""
+    # The hash settles the order of different rows at one position the same way after a restart.
+    rows = batch.withColumn("content", F.xxhash64("ts", "payload"))
+    numbered = number_rows(rows, ["partition_id"], ["msg_offset", "content"], "place")
+    waves = numbered.select(*batch.columns, F.expr(f"(place - 1) div {cap}").alias("wave"))
+    tasks = batch.sparkSession.sparkContext.defaultParallelism
+    waves = scratch.store(waves.repartition(tasks, "wave", "partition_id"), partition_by=["wave"])
+    (n_waves,) = waves.agg(F.zeroifnull(F.max("wave") + 1)).first()
+    return waves, n_waves

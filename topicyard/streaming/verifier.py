@@ -2,17 +2,21 @@
 
 The pending set is a table rather than operator state. Spark's streaming sums never forget a key
 that has balanced, and state kept by hand would pass every message through Python. A table can grow
-as large as an outage makes it, takes only each batch's changes, and can be queried by people.
+as large as an outage makes it, takes only each batch's changes, and can be queried by people. It is
+sorted by hash, so a batch reads only the pages that can hold the payloads it touches.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicyard.functions.counts import totals
 from topicyard.functions.lines import verdict_line
-from topicyard.functions.payloads import payload_key, payload_size
+from topicyard.functions.payloads import is_own_key, payload_size
 from topicyard.operators.history import pending_steps
-from topicyard.operators.joins import broadcast_if_small, lookup_side
+from topicyard.operators.joins import broadcast_if_small
+from topicyard.operators.pruning import key_hash, with_hashes_of
 from topicyard.operators.reconcile import (
     PAYLOAD_GROUP,
     SOURCE,
@@ -22,17 +26,41 @@ from topicyard.operators.reconcile import (
     is_verified,
     on_side,
     pending_total,
+    with_payload_key,
 )
 from topicyard.operators.routing import Route
-from topicyard.sources.reports import KeyedTable, VersionedTable
+from topicyard.sources.reports import LogTable, SumTable
 from topicyard.streaming.job import StreamJob
 from topicyard.workspace import materialize
 
+_KEY = ["key_hash", *PAYLOAD_GROUP]
+_STAMP = "verified BOOLEAN, checked_at TIMESTAMP, line STRING, batch_id BIGINT"
+
+
+class Boards(LogTable):
+    """The boards that a verifier has stored. They can be read without running it."""
+
+    def __init__(self, spark: SparkSession, verifier_dir: str) -> None:
+        super().__init__(
+            spark,
+            f"{verifier_dir}/boards",
+            "topic STRING, n_source BIGINT, n_target BIGINT, target_bytes BIGINT, missing BIGINT, "
+            f"surplus BIGINT, parity_pending BIGINT, last_ts TIMESTAMP, {_STAMP}",
+        )
+
+    def lines(self) -> Iterator[str]:
+        """The latest board as verdict lines, by topic."""
+        return (row.line for row in self.last_batch().orderBy("topic").toLocalIterator())
+
+    def all_verified(self) -> bool:
+        return self.last_batch().where(~F.col("verified")).isEmpty()
+
 
 class Verifier(StreamJob):
     """Matches a source stream with a stream of target topics and publishes a board per batch.
 
-    Either side may come first and nothing expires: a match cancels however late it is.
+    Either side may come first and nothing expires: a match cancels however late it is. ``show`` is
+    given each line of each new board.
     """
 
     def __init__(
@@ -43,59 +71,65 @@ class Verifier(StreamJob):
         state_dir: str,
         *,
         parity: bool = False,
+        show: Callable[[str], None] | None = None,
     ) -> None:
-        super().__init__(audit_sides(source, targets, route), state_dir)
+        sides = with_payload_key(audit_sides(source, targets, route))
+        super().__init__(sides.select("*", key_hash(*PAYLOAD_GROUP)), state_dir)
         self._parity = parity
-        self._pending = KeyedTable(
+        self._show = show
+        self._boards = Boards(self.spark, state_dir)
+        # ``payload`` is stored only where the key is a digest, and only when a balance opens.
+        self._pending = SumTable(
             self.spark,
             f"{state_dir}/pending",
-            "topic STRING, payload_key BINARY, payload BINARY, balance BIGINT",
-            PAYLOAD_GROUP,
-        )
-        self._boards = VersionedTable(
-            self.spark,
-            f"{state_dir}/boards",
-            "topic STRING, n_source BIGINT, n_target BIGINT, target_bytes BIGINT, missing BIGINT, "
-            "surplus BIGINT, parity_pending BIGINT, last_ts TIMESTAMP, verified BOOLEAN, "
-            "checked_at TIMESTAMP, line STRING",
+            "key_hash BIGINT, payload_key BINARY, topic STRING, payload BINARY, balance BIGINT",
+            _KEY,
         )
 
     def pending(self) -> DataFrame:
         """Each topic and payload that is unmatched now, with its ``balance``."""
-        return self._pending.read().drop("payload_key")
+        key = F.col("payload_key")
+        payload = F.when(is_own_key(key), key).otherwise(F.col("payload"))
+        return self._pending.read().select("topic", payload.alias("payload"), "balance")
 
     def board(self) -> DataFrame:
         """The current verdict of every topic seen so far."""
-        return self._boards.latest()
+        return self._boards.last_batch().drop("batch_id")
 
     def boards(self) -> DataFrame:
         """The report table: the whole board after every batch."""
-        return self._boards.read().withColumnRenamed("version", "batch_id")
+        return self._boards.read()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._settle(batch, batch_id, opening=None)
+
+    def _opening(self, keys: DataFrame, batch_id: int) -> DataFrame:
+        """The balances that earlier batches left for the stored ``keys``."""
+        return self._pending.read(batch_id, with_hashes_of(keys)).drop("payload")
+
+    def _settle(self, batch: DataFrame, batch_id: int, opening: DataFrame | None) -> None:
+        """Add the batch to the pending set and publish the board."""
         tallies = materialize(_tally(batch))
-        moved = tallies.where(F.col("change") != 0).select(
-            "topic", payload_key(), "payload", "change"
-        )
-        known = self._pending.read(batch_id, broadcast_if_small(moved.select(*PAYLOAD_GROUP)))
-        updates = materialize(moved.join(known.drop("payload"), list(PAYLOAD_GROUP), "left"))
+        moved = tallies.where(F.col("change") != 0).select(*_KEY, "change")
+        opening = self._opening(moved, batch_id) if opening is None else opening
+        updates = materialize(moved.join(opening, _KEY, "left"))
+        self._pending.append(batch_id, _changes(updates, batch))
 
         before = F.zeroifnull("balance")
-        after = before + F.col("change")
-        still_open = updates.where(after != 0).withColumn("balance", after)
-        self._pending.upsert(batch_id, still_open, delete=updates.where(after == 0))
-
-        old, new = imbalances(before), imbalances(after)
+        old, new = imbalances(before), imbalances(before + F.col("change"))
         shifts = updates.select("topic", *[(new[name] - old[name]).alias(name) for name in new])
         board = (
-            self._boards.latest(before=batch_id)
+            self._boards.last_batch(before=batch_id)
             .unionByName(tallies, allowMissingColumns=True)
             .unionByName(shifts, allowMissingColumns=True)
             .groupBy("topic")
             .agg(*_traffic(), *totals(*new))
             .withColumn("verified", is_verified(parity=self._parity))
         )
-        self._boards.write(batch_id, _stamped(board))
+        self._boards.append(batch_id, _stamped(board, batch_id))
+        if self._show:
+            for line in self._boards.lines():
+                self._show(line)
 
 
 class VerdictFeed(Verifier):
@@ -106,69 +140,82 @@ class VerdictFeed(Verifier):
 
     def verdicts(self) -> DataFrame:
         """All verdicts so far. ``step_no`` counts a topic's messages across batches."""
-        return self._feed.read().withColumnRenamed("version", "batch_id")
+        return self._feed.read()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
-        super().apply(batch, batch_id)
-
-        touched = lookup_side(batch.select("topic", payload_key()).distinct())
-        opening = self._pending.read(batch_id, touched)
-        earlier = self._boards.latest(before=batch_id).select(
+        opening = materialize(self._opening(batch, batch_id))
+        earlier = self._boards.last_batch(before=batch_id).select(
             "topic",
             (F.col("n_source") + F.col("n_target")).alias("steps_before"),
             pending_total(parity=self._parity).alias("pending_before"),
         )
         steps = (
-            pending_steps(batch, parity=self._parity, opening=opening)
+            pending_steps(batch, parity=self._parity, opening=opening, carried=["payload"])
             .join(broadcast_if_small(earlier), "topic", "left")
             .withColumn("step_no", F.col("step_no") + F.zeroifnull("steps_before"))
             .withColumn("pending", F.col("pending") + F.zeroifnull("pending_before"))
             .withColumn("verified", F.col("pending") == 0)
         )
-        self._feed.write(batch_id, _stamped(steps))
+        self._feed.append(batch_id, _stamped(steps, batch_id))
+        self._settle(batch, batch_id, opening)
 
     @property
-    def _feed(self) -> VersionedTable:
-        return VersionedTable(
+    def _feed(self) -> LogTable:
+        return LogTable(
             self.spark,
             f"{self._state_dir}/feed",
-            "topic STRING, step_no BIGINT, ts TIMESTAMP, side STRING, pending BIGINT, "
-            "verified BOOLEAN, checked_at TIMESTAMP, line STRING",
+            "topic STRING, step_no BIGINT, ts TIMESTAMP, side STRING, payload BINARY, "
+            f"pending BIGINT, {_STAMP}",
         )
 
 
 def _tally(sides: DataFrame) -> DataFrame:
-    """The ``change`` in each payload's balance, with its traffic.
+    """The ``change`` in each key's balance, with its traffic. No long payload is shuffled.
 
-    Payloads that cancel among these rows shrink to one row per topic, so the result is small when
+    Keys that cancel among these rows shrink to one row per topic, so the result is small when
     delivery is healthy.
     """
     sums = [*totals("change"), *_traffic()]
-    changed = F.col("change") != 0
+    changed = F.when(F.col("change") != 0, F.col("payload_key"))
     return (
         sides.select(
-            "topic",
-            "payload",
+            *PAYLOAD_GROUP,
             F.col("sign").alias("change"),
             on_side(SOURCE, F.lit(1)).alias("n_source"),
             on_side(TARGET, F.lit(1)).alias("n_target"),
             on_side(TARGET, payload_size()).alias("target_bytes"),
             F.col("ts").alias("last_ts"),
         )
-        .groupBy("topic", "payload")
+        .groupBy(*PAYLOAD_GROUP)
         .agg(*sums)
-        .groupBy("topic", changed, F.when(changed, F.col("payload")).alias("payload"))
+        .groupBy("topic", changed.alias("payload_key"))
         .agg(*sums)
+        .select("*", key_hash(*PAYLOAD_GROUP))
     )
 
 
+def _changes(updates: DataFrame, batch: DataFrame) -> DataFrame:
+    """What to add to the pending set. The batch is read again only for long payloads left open."""
+    changes = updates.select(*_KEY, F.col("change").alias("balance"))
+    is_long = ~is_own_key(F.col("payload_key"))
+    opened = updates.where(F.isnull("balance") & is_long).select(*_KEY)
+    if opened.isEmpty():
+        return changes.withColumn("payload", F.lit(None).cast("binary"))
+    payloads = batch.where(is_long).join(broadcast_if_small(opened), _KEY, "left_semi")
+    return changes.join(payloads.select(*_KEY, "payload").distinct(), _KEY, "left")
+
+
 def _traffic() -> list[Column]:
     return [*totals("n_source", "n_target", "target_bytes"), F.max("last_ts").alias("last_ts")]
 
 
-def _stamped(verdicts: DataFrame) -> DataFrame:
+def _stamped(verdicts: DataFrame, batch_id: int) -> DataFrame:
     now = F.current_timestamp()
     return verdicts.withColumns(
-        {"checked_at": now, "line": verdict_line("topic", F.col("verified"), now)}
+        {
+            "checked_at": now,
+            "line": verdict_line("topic", F.col("verified"), now),
+            "batch_id": F.lit(batch_id).cast("bigint"),
+        }
     )

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def identity(spark: SparkSession, folder: str) -> str:
+    """A random name that stays the same for as long as ``folder`` exists."""
+    if not files.names(spark, f"{folder}/_identity"):
+        files.make_folder(spark, f"{folder}/_identity/{uuid.uuid4().hex}")
+    return min(files.names(spark, f"{folder}/_identity"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for results that several steps read."""
     spark = rows.sparkSession
@@ -52,8 +60,9 @@ class Scratch:
     def __exit__(self, *_) -> None:
         files.remove(self._spark, self._folder)
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` and read them back, which cuts their lineage and gives their true size."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
+        writer = rows.write.option("parquet.block.size", 16 << 20).partitionBy(*partition_by)
+        writer.parquet(path, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(path)
