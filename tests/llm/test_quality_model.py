@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, labels, prose
 from topicyard.llm.additive import Boosting, fit_additive
+from topicyard.llm.documents import sample_labels
 from topicyard.llm.quality_model import score_quality
 from topicyard.llm.queries import quality_scores
 
@@ -32,6 +33,12 @@ def test_odd_rows_are_scored_by_their_text_alone(spark):
     assert by_id[None] == by_id[30] < 0.1 and by_id[200] > 0.7
 
 
+def test_the_sample_of_labels_is_bounded_and_independent_of_the_layout(spark):
+    marks = spark.range(5000).selectExpr("id AS doc_id", "id % 2 AS label")
+    sample = rows_of(sample_labels(marks, 100))
+    assert len(sample) == 100 and sample == rows_of(sample_labels(marks.repartition(3), 100))
+
+
 def test_without_labels_or_documents(spark):
     assert rows_of(score_quality(documents(spark, [(1, "a")]), labels(spark, []))) == [(1, 0.5)]
     assert score_quality(documents(spark, []), labels(spark, [(1, 1)])).isEmpty()

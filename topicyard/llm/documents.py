@@ -51,7 +51,10 @@ def binary_labels(labels: DataFrame) -> DataFrame:
 
 def sample_labels(labels: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` :func:`binary_labels`, the same ones however the table is laid out."""
-    return binary_labels(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    labels, draw = binary_labels(labels), uniform("doc_id")
+    # Thinned first, or every task would send its own ``max_rows`` to the one that picks the top.
+    thinned = labels.where(draw * labels.count() < 2 * max_rows)
+    return thinned.orderBy(draw, "doc_id").limit(max_rows)
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
