@@ -20,8 +20,8 @@ ODD_TEXTS = [
 
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "bucket bytes copies count doc end kept label length n_words position score spans start stratum "
-    "text_hash words"
+    "bucket bytes copies count doc end kept label length n_words position score spans start "
+    "stratum text_hash words"
 ).split()
 
 

@@ -26,7 +26,7 @@ def brute_force(doc_id: int, text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if WORD.search(line)]
     windows = [tuple(words[n : n + 8]) for n in range(len(words) - 7)]
     seen = Counter(windows)
-    repeated = len({n + k for n, window in enumerate(windows) if seen[window] > 1 for k in range(8)})
+    repeated = len({n + k for n, own in enumerate(windows) if seen[own] > 1 for k in range(8)})
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     counts = len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated
     return doc_id, *counts, len(words) < 20 or 100 * repeated > 30 * len(words)
@@ -68,7 +68,8 @@ def test_the_guarantee_holds_over_many_holdouts():
     # Good documents are spread evenly, and so many are bad that only the guarantee limits a cutoff.
     draw, bad = np.random.default_rng(1), np.full(1000, 100)
     holdouts = draw.multinomial(500, np.full(1000, 0.001), size=1000)
-    true_rates = np.array([999 - choose_cutoff(h, bad, 0.1, 0.05)["cutoff"] for h in holdouts]) / 1000
+    cutoffs = np.array([choose_cutoff(good, bad, 0.1, 0.05)["cutoff"] for good in holdouts])
+    true_rates = (999 - cutoffs) / 1000
     assert np.mean(true_rates > 0.1) <= 0.05 < true_rates.mean()
 
 

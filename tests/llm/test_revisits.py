@@ -127,7 +127,7 @@ def test_files_are_read_up_to_any_damage(spark, tmp_path, pack):
 
     body = b"\xff\r\n\r\nWARC/1.0\r\n"
     full = record("response", 1, b"HTTP/1.1 200 OK\r\nVary: a,\r\n\tb\r\n\r\n" + body)
-    (tmp_path / "one.warc").write_bytes(record("warcinfo", 1, b"software: none") + full + full[:-30])
+    (tmp_path / "one.warc").write_bytes(record("warcinfo", 1, b"about: none") + full + full[:-30])
     (tmp_path / "two.warc").write_bytes(record("revisit", 2, b"HTTP/1.1 304 Not Modified\r\n\r\n"))
     records = read_warc(spark, str(tmp_path))
     kinds = [kind for (kind,) in rows_of(records, "warc_type")]

@@ -84,8 +84,9 @@ def find_contamination(
 
 
 def _words() -> Column:
-    text = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    text = F.coalesce("text", F.lit(""))
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
 def _tiers(lengths: set[int], window: int) -> list[_Tier]:

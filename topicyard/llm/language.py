@@ -2,9 +2,9 @@
 
 Each language has a Zstandard raw-content dictionary: a plain sample of its text, to which the
 compressor can refer back. All of a text is compressed with every dictionary, and the one that gives
-the fewest bytes names its language. It goes segment by segment, or a long text would soon become its
-own dictionary and only its beginning would count. Texts and samples are first reduced to lower-case
-letters and single spaces, as case, digits and markup say little about language.
+the fewest bytes names its language. It goes segment by segment, or a long text would soon become
+its own dictionary and only its beginning would count. Texts and samples are first reduced to
+lower-case letters and single spaces, as case, digits and markup say little about language.
 """
 
 from collections.abc import Mapping

@@ -10,7 +10,8 @@ as a language, from a labelled holdout ("learn then test": Angelopoulos et al.,
   allowance is spent only where that catches bad documents.
 
 If the holdout is a random sample, then with the stated confidence, in all strata at once, these
-rules together reject at most ``max_false_rejection`` of the good documents that pass the base rules.
+rules together reject at most ``max_false_rejection`` of the good documents that pass the base
+rules.
 """
 
 import math
@@ -101,8 +102,9 @@ def calibrate(
         level = np.minimum(histogram["level"].to_numpy(), _LEVELS)
         np.add.at(good, level, histogram["good"].to_numpy())
         np.add.at(bad, level, histogram["bad"].to_numpy())
-        chosen = {name: [value] for name, value in choose_cutoff(good, bad, risk, significance).items()}
-        return pa.table({key: histogram[key][:1] for key in ("stratum", "rule")} | chosen)
+        chosen = choose_cutoff(good, bad, risk, significance)
+        keys = {key: histogram[key][:1] for key in ("stratum", "rule")}
+        return pa.table(keys | {name: [value] for name, value in chosen.items()})
 
     schema = (
         "stratum STRING, rule STRING, cutoff BIGINT, n_good BIGINT, n_good_rejected BIGINT, "

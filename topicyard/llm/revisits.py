@@ -17,7 +17,7 @@ from topicyard.workspace import new_run_dir
 
 RESOLVED = "resolved"
 
-# Fields that a 304 must not update: those of one connection, and those that describe the stored bytes.
+# Fields that a 304 must not update: those of one connection, and those about the stored bytes.
 _FIXED_HEADERS = (
     "connection",
     "content-encoding",
@@ -41,7 +41,7 @@ _URL = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]
 def canonical_url(url: Column | str) -> Column:
     """One spelling for URLs of the same resource. Anything else is only trimmed; blank is null.
 
-    Scheme and host are lower-cased, an empty path becomes ``/`` and the query parameters are sorted.
+    Scheme and host are lower-cased, an empty path becomes ``/`` and query parameters are sorted.
     Credentials, a default port, tracking parameters and the fragment are dropped.
     """
     url = F.trim(url)
@@ -102,7 +102,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def merge_headers(stored: Column, fresh: Column) -> Column:
-    """The stored fields that the fresh ones do not replace, then the fresh ones that may be used."""
+    """The stored fields that are not replaced, then the fresh ones that may be used."""
     connection = F.lower(F.array_join(_values(fresh, "connection"), ","))
     fixed = F.concat(F.lit(list(_FIXED_HEADERS)), F.split(connection, r"\s*,\s*"))
     updates = F.filter(fresh, lambda field: ~F.array_contains(fixed, F.lower(field["name"])))

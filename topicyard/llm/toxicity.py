@@ -116,7 +116,7 @@ def score_toxicity(
 def select_terms(
     docs: DataFrame, sample: DataFrame, settings: NeighbourSettings
 ) -> dict[str, float]:
-    """The terms found far more often in the toxic documents of ``sample``, with their odds ratios."""
+    """The terms that are far more common in the toxic part of ``sample``, and their odds ratios."""
     examples = docs.join(sample, "doc_id")
     n, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if not 0 < n_toxic < n:
