@@ -6,11 +6,10 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
 from typing import Self
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from topicyard.functions.keys import fits_folder_name
 from topicyard.operators.joins import broadcast_if_small
@@ -38,6 +37,7 @@ _STORED_TYPES = {
 STORED_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in _STORED_TYPES.items())
 
 _BATCH_WRITERS = "batches"
+_UNIT_FOLDERS = ("topic", "unit")
 
 
 class Topics(ABC):
@@ -154,7 +154,7 @@ class FolderTopics(Topics):
             else:
                 reader = file_stream(self.spark, schema, max_bytes=None)
                 reader = reader.option("maxFilesPerTrigger", files_per_batch)
-            tables.append(reader.option("ignoreMissingFiles", self._skip_lost).parquet(folder))
+            tables.append(self._load(reader, folder))
         return _only(_combined(tables), topics).select(*MESSAGE_COLUMNS)
 
     def stream_in_step(
@@ -214,16 +214,15 @@ class FolderTopics(Topics):
         ``units`` is a test of that column. Whatever any topic held for those units goes, also where
         there is nothing new. Other units and appended messages stay, so a repeat is harmless.
         """
-        (started,) = self.spark.sql("SELECT unix_micros(current_timestamp())").first()
-        writer = folder_writer(messages, "topic", "unit").mode("overwrite")
+        rows = _storable(messages.withColumn("unit", F.col("unit").cast("string")), _UNIT_FOLDERS)
+        if files.exists(self.spark, self._replaceable):
+            # Spark replaces only the folders that get a row, so each old one gets a blank row.
+            reader = self.spark.read.schema(self._schemas[self._replaceable])
+            old = reader.parquet(self._replaceable).where(units).select(*_UNIT_FOLDERS)
+            rows = rows.unionByName(materialize(old.distinct()), allowMissingColumns=True)
+        writer = rows.write.partitionBy(*_UNIT_FOLDERS).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._replaceable)
 
-        table = self.spark.read.schema(self._schemas[self._replaceable]).parquet(self._replaceable)
-        stale = table.where(units).where(F.col("stored_at") < F.timestamp_micros(F.lit(started)))
-        folders = stale.select(F.regexp_replace("_metadata.file_path", "/[^/]*$", "")).distinct()
-        for (folder,) in folders.toLocalIterator():
-            self._nothing().drop("topic").write.mode("overwrite").parquet(unquote(folder))
-
     def redrive(self, readdress: Callable[[DataFrame], DataFrame], targets: Topics) -> None:
         """Move quarantined messages to ``targets`` if ``readdress`` gives them another topic.
 
@@ -258,18 +257,19 @@ class FolderTopics(Topics):
         """Every row that was ever appended, with the name and the ``path`` of its ``file``."""
         origin = {"file": F.col("_metadata.file_name"), "path": F.col("_metadata.file_path")}
         tables = [
-            self.spark.read.schema(schema)
-            .option("ignoreMissingFiles", self._skip_lost)
-            .parquet(folder)
-            .withColumns(origin)
+            self._load(self.spark.read.schema(schema), folder).withColumns(origin)
             for folder, schema in self._schemas.items()
             if files.exists(self.spark, folder)
         ]
-        tables = tables or [self._nothing().withColumns(dict.fromkeys(origin, F.lit("")))]
+        if not tables:
+            nothing = self.spark.createDataFrame([], f"{STORED_SCHEMA}, file STRING, path STRING")
+            return nothing.limit(0)
         return _combined(tables, *origin)
 
-    def _nothing(self) -> DataFrame:
-        return self.spark.createDataFrame([], STORED_SCHEMA).limit(0)
+    def _load(self, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+        """One of the store's tables, without the blank rows of :meth:`replace`."""
+        rows = reader.option("ignoreMissingFiles", self._skip_lost).parquet(folder)
+        return rows.where(F.isnotnull("stored_at")) if folder == self._replaceable else rows
 
     def _append_folder(self) -> str:
         has_root = not self._has_commit_log() and self._claim("root", _BATCH_WRITERS)
