@@ -10,10 +10,11 @@ from topicyard.operators.joins import broadcast_within
 # Picks the wanted rows of a table.
 Wanted = Callable[[DataFrame], DataFrame]
 
+HASH_ROW_BYTES = 16
+
 _RANGE_BITS = 8
 # Reading across a gap this narrow costs less than testing every row against one more range.
 _NARROW_GAP = 1 << (64 - _RANGE_BITS - 1)
-_ROW_BYTES = 16
 
 
 def key_hash(*keys: str) -> Column:
@@ -37,7 +38,7 @@ def with_hashes_of(keys: DataFrame) -> Wanted:
                 low = ranges.pop()[0]
             ranges.append((low, high))
             n_keys += count
-        hashes = broadcast_within(keys.select("key_hash"), _ROW_BYTES * n_keys)
+        hashes = broadcast_within(keys.select("key_hash"), HASH_ROW_BYTES * n_keys)
         return rows.where(_in_ranges(ranges)).join(hashes, "key_hash", "left_semi")
 
     return pick

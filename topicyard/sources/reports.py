@@ -157,7 +157,8 @@ class LogTable:
             else:
                 end -= 1
                 single += [end] if self._batches.has(end) else []
-        return self._batches.read(single).unionByName(self._compacted.read(merged))
+        log = self._batches.read(single)
+        return log.unionByName(self._compacted.read(merged)) if merged else log
 
     def _merged(self, log: DataFrame, *, whole: bool) -> DataFrame:
         """The rows of ``log`` that still count. Unless it is ``whole``, there are older rows."""

@@ -15,8 +15,8 @@ from topicyard.functions.counts import totals
 from topicyard.functions.lines import verdict_line
 from topicyard.functions.payloads import is_own_key, payload_size
 from topicyard.operators.history import pending_steps
-from topicyard.operators.joins import broadcast_if_small
-from topicyard.operators.pruning import key_hash, with_hashes_of
+from topicyard.operators.joins import broadcast_if_small, broadcast_within
+from topicyard.operators.pruning import HASH_ROW_BYTES, key_hash, with_hashes_of
 from topicyard.operators.reconcile import (
     PAYLOAD_GROUP,
     SOURCE,
@@ -197,13 +197,13 @@ def _tally(sides: DataFrame) -> DataFrame:
 
 def _changes(updates: DataFrame, batch: DataFrame) -> DataFrame:
     """What to add to the pending set. The batch is read again only for long payloads left open."""
-    changes = updates.select(*_KEY, F.col("change").alias("balance"))
-    is_long = ~is_own_key(F.col("payload_key"))
-    opened = updates.where(F.isnull("balance") & is_long).select(*_KEY)
-    if opened.isEmpty():
-        return changes.withColumn("payload", F.lit(None).cast("binary"))
-    payloads = batch.where(is_long).join(broadcast_if_small(opened), _KEY, "left_semi")
-    return changes.join(payloads.select(*_KEY, "payload").distinct(), _KEY, "left")
+    changes = updates.select(*_KEY, F.lit(None).cast("binary"), "change")
+    opened = updates.where(F.isnull("balance") & ~is_own_key(F.col("payload_key")))
+    if n_opened := opened.count():
+        hashes = broadcast_within(opened.select("key_hash"), HASH_ROW_BYTES * n_opened)
+        payloads = batch.join(hashes, "key_hash", "left_semi").select(*_KEY, "payload", F.lit(0))
+        changes = changes.union(payloads.distinct())
+    return changes.toDF(*_KEY, "payload", "balance")
 
 
 def _traffic() -> list[Column]:
