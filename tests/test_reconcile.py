@@ -119,6 +119,20 @@ def test_an_incremental_audit_carries_only_open_balances(spark, tmp_path, late_d
     assert rows_of(audit.verdicts(), "msg_date", "missing") == [(day(n), 3 - n) for n in range(3)]
 
 
+def test_a_late_row_corrects_the_days_that_were_already_audited(spark, tmp_path, late_delivery):
+    source, targets = late_delivery
+    audit = IncrementalAudit(spark, Route(), str(tmp_path))
+    for through in (0, 1):
+        audit.run(source, targets.limit(0), day(through))
+    audit.run(source, targets, day(1))
+    assert rows_of(audit.verdicts(), "msg_date", "missing") == [(day(0), 3), (day(1), 2)]
+
+    # The first day then expires from the source, which must not undo its audit.
+    audit.run(source.limit(0), targets, day(2))
+    assert rows_of(audit.verdicts(), "msg_date", "missing") == [(day(n), 3 - n) for n in range(3)]
+    assert audit.audited_through() == day(2)
+
+
 def test_an_unfinished_incremental_run_does_not_count(spark, tmp_path, late_delivery, monkeypatch):
     write = VersionedTable.write
 
