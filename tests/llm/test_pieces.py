@@ -35,7 +35,7 @@ def test_ids_and_decoded_text_equal_the_library(spark, model, options):
 
 def test_sample_documents_equal_the_library(spark, model, samples):
     docs = spark.read.parquet(str(samples / "sf0.001" / "documents.parquet"))
-    result = pieces.decode(pieces.encode(docs, model), model)
+    result = pieces.encode(docs, model, round_trip=True)
     assert rows_of(result) == expected_rows(model, rows_of(docs, "doc_id", "text"))
 
 

@@ -16,7 +16,7 @@ the size of the corpus.
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -53,6 +53,8 @@ _NO_NORMALIZATION = bytes.fromhex("1a06 1200 1800 2000")
 # A shard whose table outgrows this starts a new one. That repeats work but changes no result.
 _MAX_TABLE_CHUNKS = 1_000_000
 _ITEMS_PER_BATCH = 200_000
+_ENCODED = "doc_id BIGINT, ids ARRAY<INT>"
+_DECODED = f"{_ENCODED}, text STRING"
 # ``sizes`` counts each document's chunks, and ``requests`` holds the distinct chunks by shard.
 _BLOCKS = (
     "block STRING, doc_ids ARRAY<BIGINT>, sizes ARRAY<INT>, layout BINARY, requests ARRAY<BINARY>"
@@ -65,13 +67,20 @@ def default_model_path() -> str:
 
 
 def encode(
-    docs: DataFrame, model_path: str, block_bytes: int = 16 << 20, shards: int | None = None
+    docs: DataFrame,
+    model_path: str,
+    *,
+    round_trip: bool = False,
+    block_bytes: int = 16 << 20,
+    shards: int | None = None,
 ) -> DataFrame:
     """``doc_id`` and ``ids`` for each row, exactly as the model's own ``encode`` gives them.
 
     There are no begin or end ids. A null or empty text has no ids, and repeated rows and null ids
     pass like any other. The model file is read where the job is submitted. One whose pieces cross
     markers is refused. ``shards`` defaults to the session's number of shuffle partitions.
+
+    With ``round_trip`` the result is that of :func:`decode`, made in the same tasks.
     """
     model = Path(model_path).read_bytes()
     id_type = _check_model(model)
@@ -91,11 +100,11 @@ def encode(
         .groupBy("block")
         .agg(F.collect_list(F.struct("shard", "packed")).alias("answers"))
     )
-    return map_batches(
-        blocks.drop("requests").join(answers.hint("merge"), "block", "left"),
-        partial(_lay_out, shards=shards, id_type=id_type),
-        "doc_id BIGINT, ids ARRAY<INT>",
-    )
+    answered = blocks.drop("requests").join(answers.hint("merge"), "block", "left")
+    lay_out = partial(_lay_out, shards=shards, id_type=id_type)
+    if round_trip:
+        return map_batches(answered, lambda batches: _decode(lay_out(batches), model), _DECODED)
+    return map_batches(answered, lay_out, _ENCODED)
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -105,19 +114,23 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     """
     model = Path(model_path).read_bytes()
 
-    def run(batches: Batches) -> Iterator[dict]:
-        processor = SentencePieceProcessor(model_proto=model)
+    def parts(batches: Batches) -> Iterator[dict]:
         for batch in batches:
             sizes = batch["ids"].value_lengths().fill_null(0).to_numpy()
             for first, end in cut_by_size(sizes, _ITEMS_PER_BATCH):
-                part = batch.slice(first, end - first)
-                ids = part["ids"].flatten().to_numpy()
-                bounds = pairwise(offsets_of(sizes[first:end]))
-                decoded = [processor.decode(ids[a:b].tolist()) if a < b else "" for a, b in bounds]
-                yield {"doc_id": part["doc_id"], "ids": part["ids"], "text": decoded}
-
-    rows = encoded.select(doc_id(), encoded["ids"].cast("array<int>"))
-    return map_batches(rows, run, "doc_id BIGINT, ids ARRAY<INT>, text STRING")
+                yield {name: batch[name][first:end] for name in ("doc_id", "ids")}
+
+    rows = encoded.select(doc_id(), F.col("ids").cast("array<int>"))
+    return map_batches(rows, lambda batches: _decode(parts(batches), model), _DECODED)
+
+
+def _decode(parts: Iterable[dict], model: bytes) -> Iterator[dict]:
+    processor = SentencePieceProcessor(model_proto=model)
+    for part in parts:
+        ids = part["ids"].flatten().to_numpy()
+        bounds = pairwise(offsets_of(part["ids"].value_lengths().fill_null(0).to_numpy()))
+        decoded = [processor.decode(ids[a:b].tolist()) if a < b else "" for a, b in bounds]
+        yield part | {"text": decoded}
 
 
 def _check_model(model: bytes) -> np.dtype:

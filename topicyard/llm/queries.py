@@ -1,4 +1,4 @@
-"""Reports on a corpus. Each is a function of ``(spark, data_dir)`` over the tables in that folder."""
+"""Reports on a corpus. Each is a function of ``(spark, data_dir)`` over that folder's tables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learned from two thirds of the corpus.
 
-    ``score`` is the margin over the runner-up, and ``rejected`` says that it is too narrow to trust.
+    ``score`` is the margin over the runner-up, and ``rejected`` says that it is too narrow.
     """
     docs, held_out = DOCUMENTS.read(spark, data_dir), in_fold(3, 1)
     return identify_language(docs, train_dictionaries(docs.where(~held_out))).select(
@@ -77,8 +77,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    model = pieces.default_model_path()
-    return pieces.decode(pieces.encode(DOCUMENTS.read(spark, data_dir), model), model).select(
+    docs = DOCUMENTS.read(spark, data_dir)
+    return pieces.encode(docs, pieces.default_model_path(), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         _list_digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
