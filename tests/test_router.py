@@ -13,6 +13,7 @@ from tests.compare import assert_same, rows_of, run_sql
 from tests.restarts import forget_last_commit
 from topicyard import FolderTopics, Route, Router, RouterSettings
 from topicyard.jobs.repair import resend_missing
+from topicyard.jobs.routing import backfill
 from topicyard.plans import live_routing
 from topicyard.sources import files
 from topicyard.sources.tables import SOURCE_MESSAGES
@@ -113,6 +114,16 @@ def test_consumers_that_start_at_once_lose_nothing(run, topics, tmp_path):
     assert topics.read().count() == 3
 
 
+def test_a_stream_reads_what_every_kind_of_writer_stored(spark, run, topics, tmp_path):
+    for consumer_id in ("first", "second"):
+        run(source_rows([ONE]), consumer_id=consumer_id)
+    for _ in range(2):
+        backfill(frame(spark, SOURCE_MESSAGES, source_rows([ONE])), LISTED, topics)
+    onward = FolderTopics(spark, str(tmp_path / "onward"))
+    Router(topics.stream(), onward, RouterSettings(LISTED), str(tmp_path / "state")).catch_up()
+    assert rows_of(onward.stored(), "payload") == [(ONE,)] * 4
+
+
 def test_a_lost_source_file_fails_the_router(spark, run, topics, tmp_path):
     run(source_rows([ONE]))
     next(tmp_path.glob("topics/topic=random1/*.parquet")).unlink()
@@ -329,9 +340,10 @@ def test_the_reporting_plan_gives_a_true_verdict_for_every_message(spark, awkwar
 
 def test_the_relay_only_reads_the_source_it_is_given(spark, awkward_dir, topics, tmp_path):
     topics.append_to("inbound", frame(spark, SOURCE_MESSAGES, source_rows([ONE])))
+    before = set(tmp_path.rglob("*"))
     board = live_routing.route_between_brokers(spark, awkward_dir, topics.root, meter=False)
     assert rows_of(board, "n_target", "verified") == [(1, True)]
-    assert topics.stored().count() == 1
+    assert set(tmp_path.rglob("*")) == before
 
 
 def test_the_throttled_plan_counts_its_real_batches(spark, tmp_path):

@@ -51,6 +51,10 @@ def names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return [entry.getPath().getName() for entry in _glob(spark, folder, pattern)]
 
 
+def has_any(spark: SparkSession, folder: str, pattern: str) -> bool:
+    return len(_glob(spark, folder, pattern)) > 0
+
+
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders in ``folder`` whose write has finished."""
     markers = _glob(spark, folder, f"*/{SUCCESS_MARKER}")

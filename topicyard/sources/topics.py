@@ -145,10 +145,9 @@ class FolderTopics(Topics):
         if self._has_commit_log() and not self._skip_lost:
             # A stream passes over logged files that are gone. Counting opens each, and so fails.
             _only(self._written(), topics).count()
+        self._make_tables()
         tables = []
         for folder, schema in self._schemas.items():
-            # A stream needs its folders to exist, even before anything is written to them.
-            files.make_folder(self.spark, folder)
             if files_per_batch is None:
                 reader = file_stream(self.spark, schema)
             else:
@@ -200,7 +199,7 @@ class FolderTopics(Topics):
         return True
 
     def stream_writer(self, messages: DataFrame, writer: str) -> DataStreamWriter:
-        hides_nothing = self._has_commit_log() or not files.names(self.spark, self.root, "topic=*")
+        hides_nothing = self._has_commit_log() or not self._is_in_use(self.root)
         if hides_nothing and self._claim("root", writer):
             logged = _storable(messages, ["topic"]).writeStream.format("parquet")
             return logged.partitionBy("topic").option("path", self.root)
@@ -215,7 +214,7 @@ class FolderTopics(Topics):
         there is nothing new. Other units and appended messages stay, so a repeat is harmless.
         """
         rows = _storable(messages.withColumn("unit", F.col("unit").cast("string")), _UNIT_FOLDERS)
-        if files.exists(self.spark, self._replaceable):
+        if self._is_in_use(self._replaceable):
             # Spark replaces only the folders that get a row, so each old one gets a blank row.
             reader = self.spark.read.schema(self._schemas[self._replaceable])
             old = reader.parquet(self._replaceable).where(units).select(*_UNIT_FOLDERS)
@@ -259,7 +258,7 @@ class FolderTopics(Topics):
         tables = [
             self._load(self.spark.read.schema(schema), folder).withColumns(origin)
             for folder, schema in self._schemas.items()
-            if files.exists(self.spark, folder)
+            if self._is_in_use(folder)
         ]
         if not tables:
             nothing = self.spark.createDataFrame([], f"{STORED_SCHEMA}, file STRING, path STRING")
@@ -271,6 +270,15 @@ class FolderTopics(Topics):
         rows = reader.option("ignoreMissingFiles", self._skip_lost).parquet(folder)
         return rows.where(F.isnotnull("stored_at")) if folder == self._replaceable else rows
 
+    def _is_in_use(self, folder: str) -> bool:
+        logged = folder == self.root and self._has_commit_log()
+        return logged or files.has_any(self.spark, folder, "topic=*")
+
+    def _make_tables(self) -> None:
+        """A stream needs its folders to exist. Writers make them, so that readers need not."""
+        for folder in self._schemas:
+            files.make_folder(self.spark, folder)
+
     def _append_folder(self) -> str:
         has_root = not self._has_commit_log() and self._claim("root", _BATCH_WRITERS)
         return self.root if has_root else self._appended
@@ -283,6 +291,7 @@ class FolderTopics(Topics):
 
         Of two that apply at the same moment, at least one sees the other, so never do both win.
         """
+        self._make_tables()
         applicants = f"{self.root}/_roles/{role}"
         own = files.subfolder(applicants, "writer", writer)
         files.make_folder(self.spark, own)
