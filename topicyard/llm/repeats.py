@@ -56,7 +56,7 @@ def repeat_groups(docs: DataFrame, min_bytes: int, max_bucket: int = MAX_BUCKET)
         found = scratch.store(found.select("piece", "length", *TEXT_KEY, every_start.alias("at")))
 
         firsts = found.groupBy("piece").agg(F.min(F.struct(*TEXT_KEY, "at"))["at"].alias("start"))
-        placed = scratch.store(found.join(firsts, "piece"))
+        placed = scratch.store(found.join(lookup_side(firsts), "piece"))
         place = F.xxhash64(*TEXT_KEY, F.col("at") - F.col("start")).cast("decimal(28)")
         pieces = placed.groupBy("piece", "start", "length").agg(
             F.sum(place).alias("places"), F.count("*").alias("n_occurrences")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from topicyard.llm.batches import flat_bytes, map_texts, mix, run_starts
 from topicyard.llm.documents import TEXT_KEY, join_null_safe
+from topicyard.operators.joins import lookup_side
 from topicyard.workspace import Scratch
 
 MIN_WINDOW = 8
@@ -21,7 +22,7 @@ MIN_WINDOW = 8
 _MAX_GRAM = 64
 _SLAB = 1 << 16
 # ``lead`` is the anchor's offset in the stretch. A periodic text makes the same stretch again and
-# again, each ``n_windows`` bytes after the last; these are one row, with their number in ``copies``.
+# again, each ``n_windows`` bytes after the last; these are one row, counted in ``copies``.
 _PLACES = (
     "doc_id BIGINT, text_hash INT, start INT, n_windows INT, lead INT, copies INT, bucket BIGINT"
 )
@@ -35,6 +36,8 @@ def shared_stretches(docs: DataFrame, window: int, scratch: Scratch) -> DataFram
     """
     places = scratch.store(map_texts(docs, partial(_locate, window=window), _PLACES))
     shared = places.groupBy("bucket").agg(F.sum("copies").alias("n")).where("n > 1")
+    # Joined straight from the aggregate, a hot bucket could not be split over tasks.
+    shared = lookup_side(shared.select("bucket"))
     place = F.struct("start", "n_windows", "lead", "copies", "bucket")
     wanted = (
         places.join(shared, "bucket", "left_semi")
