@@ -9,6 +9,9 @@ Buckets are never expanded into all their pairs:
    boilerplate. Its documents are dealt again by their rarest shingles, which loses no link (the
    prefix and position filters of Xiao, Wang, Lin and Yu, 2008). More leaders are drawn from outside
    each bucket's largest component, and compared across components, until nobody is left outside.
+
+What is known about a bucket is stored before it is joined back to the members. That join is then a
+broadcast, or one in which adaptive execution can split a hot bucket.
 """
 
 from fractions import Fraction
@@ -41,7 +44,8 @@ def near_duplicates(
 
     Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead
     to) and ``kept`` (whether that is its own). A row with a null id or without words is linked with
-    nothing and kept. Rows with the same id are one document, linked through any of their texts.
+    nothing and kept. Repeated rows get the same result. An id that was given to different texts may
+    be linked through any of them.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
@@ -73,7 +77,9 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps, unchanged; of rows with one id, the least."""
     verdicts = near_duplicates(docs, **options).where("doc_id IS NOT NULL")
-    by_id = verdicts.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
+    by_id = verdicts.groupBy("doc_id").agg(
+        F.bool_and("kept").alias("kept"), F.count("*").alias("n")
+    )
     changed = materialize(by_id.where("NOT kept OR n > 1"))
     unchanged = docs.join(broadcast_if_small(changed.select("doc_id")), "doc_id", "left_anti")
     repeated = changed.where("kept").select("doc_id")
@@ -91,7 +97,8 @@ def _link(
     leaders = banded.groupBy("bucket").agg(
         F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
     )
-    members = scratch.store(banded.join(leaders.where("leader < last").drop("last"), "bucket"))
+    leaders = lookup_side(leaders.where("leader < last").drop("last"))
+    members = scratch.store(banded.join(leaders, "bucket"))
     candidates = docs.join(lookup_side(members.select("doc_id").distinct()), "doc_id", "left_semi")
     pack = partial(_packed_sets, shingle_words=shingle_words)
     sets = scratch.store(map_texts(candidates, pack, "doc_id BIGINT, shingles BINARY"))
@@ -109,7 +116,8 @@ def _link(
         leads = (F.col("component") != F.col("largest")) & (
             uniform("doc_id") * F.col("n_outside") < n_leaders
         )
-        links = scratch.store(_confirm(_viable_pairs(split.where(leads), split, ratio), sets, ratio))
+        pairs = _viable_pairs(split.where(leads), split, ratio)
+        links = scratch.store(_confirm(pairs, sets, ratio))
         if not links.isEmpty():
             labels = connected_components(labels.union(links), scratch)
         waiting = split.where(~leads).select(waiting.columns)
@@ -134,7 +142,7 @@ def _split_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
             (F.sum("count") - F.max("count")).alias("n_outside"),
         )
     )
-    return members.join(split.where("n_outside > 0"), "bucket")
+    return members.join(lookup_side(split.where("n_outside > 0")), "bucket")
 
 
 def _rarest_shingles(sets: DataFrame, ratio: Fraction) -> DataFrame:
@@ -143,11 +151,12 @@ def _rarest_shingles(sets: DataFrame, ratio: Fraction) -> DataFrame:
     ``rest`` counts the set's shingles that are no rarer, and bounds the overlap of such a pair.
     """
     shingles = map_batches(sets, _unpack_sets, "doc_id BIGINT, size BIGINT, bucket BIGINT")
-    shared = shingles.groupBy("bucket").count().where("count > 1")
+    shared = lookup_side(shingles.groupBy("bucket").count().where("count > 1"))
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), F.desc("bucket"))
+    rest = F.rank().over(commonest_first).cast("bigint")
     return (
         shingles.join(shared, "bucket")
-        .select("bucket", "doc_id", "size", F.rank().over(commonest_first).cast("long").alias("rest"))
+        .select("bucket", "doc_id", "size", rest.alias("rest"))
         .where(F.col("rest") * ratio.denominator >= F.col("size") * ratio.numerator)
     )
 
