@@ -4,10 +4,11 @@ import io
 import math
 import uuid
 from collections.abc import Callable
-from contextlib import redirect_stdout
+from contextlib import redirect_stdout, suppress
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.builders import ALL_TABLES
@@ -55,7 +56,13 @@ def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
     engine.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    n_rows = 0
+    for stage in stages:
+        # A long session forgets its skipped stages first. They read nothing.
+        with suppress(Py4JJavaError):
+            n_rows += engine.statusStore().lastStageAttempt(stage).inputRecords()
+    assert n_rows > 0
+    return n_rows
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
