@@ -107,25 +107,47 @@ def test_a_long_repeat_is_one_group_with_all_its_occurrences(spark):
     ]
 
 
-def test_groups_list_every_occurrence_and_cover_every_repeated_byte(spark):
-    texts = awkward_texts(40)[:-1]
+def test_a_repeat_is_not_cut_at_a_more_frequent_one_inside_it(spark):
+    common = prose(1, 400)
+    outer = f"{prose(2, 30)}<{common}>{prose(3, 30)}[{common}"
+    rows = [(None, f"1{outer}1"), (2, f"22{outer}2"), (3, f"({common})"), (3, f"({common})")]
+    groups = repeat_groups(documents(spark, rows), 40).drop("doc_id", "start").distinct()
+    size = len(common.encode())
+    assert rows_of(groups, "length", "n_occurrences") == [
+        (size, 6),
+        (size + 2, 2),
+        (len(outer.encode()), 2),
+    ]
+
+
+def test_groups_are_maximal_and_complete_for_every_repeated_window(spark):
+    window = 40
+    texts = awkward_texts(window)[:-1]
     data = [(text or "").encode() for text in texts]
-    groups, covered = defaultdict(list), [bytearray(len(d)) for d in data]
-    for row in repeat_groups(documents(spark, list(enumerate(texts))), 40, 8).collect():
-        groups[row.repeat_id, row.length].append((row.doc_id, row.start))
-        covered[row.doc_id][row.start : row.start + row.length] = b"\1" * row.length
-    for (_, length), places in groups.items():
+    groups = defaultdict(list)
+    for row in repeat_groups(documents(spark, list(enumerate(texts))), window, 8).collect():
+        groups[row.repeat_id, row.length, row.n_occurrences].append((row.doc_id, row.start))
+
+    strings, explained = set(), set()
+    for (_, length, n_occurrences), places in groups.items():
         doc_id, start = places[0]
-        string = re.compile(b"(?=%s)" % re.escape(data[doc_id][start : start + length]))
-        assert sorted(places) == [
-            (n, match.start()) for n, d in enumerate(data) for match in string.finditer(d)
-        ]
-    runs = [[run.span() for run in re.finditer(b"\1+", flags)] for flags in covered]
-    assert runs == [spans for spans, _ in brute_force(texts, 40)]
+        string = data[doc_id][start : start + length]
+        pattern = re.compile(b"(?=%s)" % re.escape(string))
+        everywhere = [(n, hit.start()) for n, d in enumerate(data) for hit in pattern.finditer(d)]
+        assert (sorted(places), n_occurrences) == (everywhere, len(everywhere))
+        before = {data[n][max(at - 1, 0) : at] for n, at in places}
+        after = {data[n][at + length : at + length + 1] for n, at in places}
+        assert all(len(side) > 1 or b"" in side for side in (before, after))
+        strings.add(string)
+        explained |= {(string[n : n + window], n_occurrences) for n in range(length - window + 1)}
+    assert len(strings) == len(groups)
+    seen = Counter(d[n : n + window] for d in data for n in range(len(d) - window + 1))
+    assert {(string, count) for string, count in seen.items() if count > 1} <= explained
 
 
 def test_an_empty_table_and_too_short_a_window(spark):
     assert remove_repeats(documents(spark, []), 400).count() == 0
+    assert repeat_groups(documents(spark, []), 400).count() == 0
     with pytest.raises(ValueError):
         remove_repeats(documents(spark, []), 7)
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from topicyard.llm.batches import Batches, map_batches, small_batches
 from topicyard.llm.documents import TEXT_KEY, join_null_safe, merge_spans, text_key
+from topicyard.llm.maximal import maximal_repeats
 from topicyard.llm.stretches import MIN_WINDOW, shared_stretches, subdivide
 from topicyard.llm.suffix_array import anchored_repeats
 from topicyard.operators.joins import lookup_side
@@ -42,31 +43,20 @@ _Report = Callable[[Iterable[_Repeat]], Iterator[tuple]]
 
 
 def repeat_groups(docs: DataFrame, min_bytes: int, max_bucket: int = MAX_BUCKET) -> DataFrame:
-    """One row for each occurrence of each repeat of ``min_bytes`` or more.
+    """Maximal repeats of ``min_bytes`` or more, with one row for each occurrence in the corpus.
 
     Returns ``repeat_id``, ``length``, ``n_occurrences``, ``doc_id`` and the byte offset ``start``.
-    A group lists all occurrences in the corpus, and the groups cover every repeated byte. A long
-    repeat runs through several buckets, and its pieces are joined wherever they occur in the same
-    places. So a repeat that overlaps a more frequent one of ``min_bytes`` or more may be cut there.
+    No repeat can grow on either side without losing an occurrence. Every repeated string of
+    ``min_bytes`` lies in a group with exactly its occurrences, so all repeated bytes are covered.
+    A repeat that only strings more frequent ones together may be left out, as n near copies can
+    have some n squared of those.
     """
     with Scratch(docs.sparkSession, "repeats") as scratch:
         found = _find(docs, min_bytes, max_bucket, _occurrences, scratch)
         last = F.col("start") + (F.col("copies") - 1) * F.col("n_windows")
         every_start = F.explode(F.sequence("start", last, "n_windows"))
-        found = scratch.store(found.select("piece", "length", *TEXT_KEY, every_start.alias("at")))
-
-        firsts = found.groupBy("piece").agg(F.min(F.struct(*TEXT_KEY, "at"))["at"].alias("start"))
-        placed = scratch.store(found.join(lookup_side(firsts), "piece"))
-        place = F.xxhash64(*TEXT_KEY, F.col("at") - F.col("start")).cast("decimal(28)")
-        pieces = placed.groupBy("piece", "start", "length").agg(
-            F.sum(place).alias("places"), F.count("*").alias("n_occurrences")
-        )
-        repeats = merge_spans(
-            pieces.withColumn("end", F.col("start") + F.col("length")),
-            ["places", "n_occurrences"],
-            F.min(F.struct("start", "piece"))["piece"].alias("piece"),
-        ).select("piece", (F.col("end") - F.col("start")).alias("length"), "n_occurrences")
-        groups = repeats.join(found.select("piece", "doc_id", F.col("at").alias("start")), "piece")
+        pieces = scratch.store(found.select("piece", "length", *TEXT_KEY, every_start.alias("at")))
+        groups = maximal_repeats(pieces, _keyed_bytes(docs), min_bytes, scratch)
         return materialize(groups.select(F.hex("piece").alias("repeat_id"), *groups.columns[1:]))
 
 
@@ -109,6 +99,10 @@ def _utf8(text: str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def _keyed_bytes(docs: DataFrame) -> DataFrame:
+    return docs.select(*text_key(), _utf8("text").alias("text"))
+
+
 def _between_spans(*, whole_characters: bool) -> Column:
     """What ``spans`` leave of ``bytes``."""
     starts = F.concat(F.array(F.lit(0)), F.col("spans.end"))
@@ -158,8 +152,7 @@ def _find(
             found = _by_bucket(variants.join(crowded, "bucket", "left_anti"), scan).union(in_parts)
         return stretches.drop("bytes").join(found, "variant")
 
-    keyed = docs.select(*text_key(), _utf8("text").alias("text"))
-    found = search(shared_stretches(keyed, min_bytes, scratch), min_bytes)
+    found = search(shared_stretches(_keyed_bytes(docs), min_bytes, scratch), min_bytes)
     return found.withColumn("start", F.col("start") + F.col("offset"))
 
 
