@@ -19,15 +19,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Within the size limit it is broadcast, and the larger side is never shuffled. Beyond it the
     join is a sort-merge join, in which adaptive execution splits hot keys.
     """
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored ``table`` measures no more than the size limit for broadcasts."""
     (size,) = table.agg(total(_bytes_of(F.struct("*"), table.schema))).first()
-    return broadcast_within(table, size)
+    return size <= _broadcast_limit(table)
 
 
 def broadcast_within(table: DataFrame, size: int) -> DataFrame:
     """Like :func:`broadcast_if_small`, for a table that is known to take ``size`` bytes."""
-    conf = table.sparkSession.conf
-    limit = int(conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    return F.broadcast(table) if size <= limit else table.hint("merge")
+    return F.broadcast(table) if size <= _broadcast_limit(table) else table.hint("merge")
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
@@ -50,6 +53,11 @@ def report_grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
     )
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    conf = table.sparkSession.conf
+    return int(conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+
+
 def _bytes_of(value: Column, data_type: DataType) -> Column:
     """What a value takes in memory: a word, plus any text, bytes, fields or elements."""
     word = F.lit(8).cast("bigint")
