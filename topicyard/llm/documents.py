@@ -29,8 +29,10 @@ def join_null_safe(
 ) -> DataFrame:
     """Join on ``keys``, where null equals null, and keep the left side's copy of them."""
     renamed = {key: f"right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    right = right.withColumnsRenamed(renamed)
+    others = [right[name] for name in renamed.values()]
+    same = [F.col(key).eqNullSafe(other) for key, other in zip(keys, others)]
+    return left.join(right, same, how).drop(*others)
 
 
 def uniform(*columns: Column | str) -> Column:

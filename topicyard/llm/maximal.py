@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicyard.llm.batches import Batches, map_batches, small_batches
-from topicyard.llm.documents import TEXT_KEY, join_null_safe, merge_spans
+from topicyard.llm.documents import TEXT_KEY, merge_spans
+from topicyard.llm.screening import join_sparse
 from topicyard.llm.suffix_array import common_prefix
 from topicyard.operators.joins import lookup_side
 from topicyard.workspace import Scratch
@@ -55,7 +56,7 @@ def maximal_repeats(pieces: DataFrame, docs: DataFrame, reach: int, scratch: Scr
     )
     finished = repeats.where("NOT growing")
     while not (growing := repeats.where("growing")).isEmpty():
-        margins = _common_margins(shifts.join(growing, "piece"), docs, reach)
+        margins = _common_margins(shifts.join(growing, "piece"), docs, reach, scratch)
         wider = {
             "start": start - F.col("before"),
             "end": end + F.col("after"),
@@ -73,12 +74,14 @@ def maximal_repeats(pieces: DataFrame, docs: DataFrame, reach: int, scratch: Scr
     )
 
 
-def _common_margins(occurrences: DataFrame, docs: DataFrame, reach: int) -> DataFrame:
+def _common_margins(
+    occurrences: DataFrame, docs: DataFrame, reach: int, scratch: Scratch
+) -> DataFrame:
     """On how many bytes ``before`` and ``after`` it all occurrences of each ``piece`` agree."""
     span = F.struct("piece", *((F.col(c) + F.col("shift")).alias(c) for c in ("start", "end")))
     spans = occurrences.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_set(span)).alias("spans"))
     margins = map_batches(
-        join_null_safe(docs, spans, TEXT_KEY).select("text", "spans"),
+        join_sparse(docs, scratch.store(spans), TEXT_KEY).select("text", "spans"),
         partial(_cut_margins, reach=reach),
         "piece BINARY, before BINARY, after BINARY",
     )

@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicyard.llm.batches import Batches, map_batches, small_batches
-from topicyard.llm.documents import TEXT_KEY, join_null_safe, merge_spans, text_key
+from topicyard.llm.documents import TEXT_KEY, merge_spans, text_key
 from topicyard.llm.maximal import maximal_repeats
+from topicyard.llm.screening import join_sparse
 from topicyard.llm.stretches import MIN_WINDOW, shared_stretches, subdivide
 from topicyard.llm.suffix_array import anchored_repeats
 from topicyard.operators.joins import lookup_side
@@ -75,13 +76,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int, max_bucket: int = MAX_BUCKET
     with Scratch(docs.sparkSession, "repeats") as scratch:
         found = _find(docs, min_bytes, max_bucket, _covered_runs, scratch)
         end = F.col("start") + F.col("length") + (F.col("copies") - 1) * F.col("n_windows")
-        spans = lookup_side(
+        spans = materialize(
             merge_spans(found.select(*TEXT_KEY, "start", end.alias("end")), TEXT_KEY)
             .groupBy(*TEXT_KEY)
             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
         )
     rows = docs.select(*text_key(), F.struct("*").alias("doc"))
-    rows = join_null_safe(rows, spans, TEXT_KEY, "left").select(
+    rows = join_sparse(rows, spans, TEXT_KEY, "left").select(
         "doc", F.coalesce("spans", F.array()).alias("spans"), _utf8("doc.text").alias("bytes")
     )
     untouched = F.size("spans") == 0

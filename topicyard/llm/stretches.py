@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicyard.llm.batches import flat_bytes, map_texts, mix, run_starts
-from topicyard.llm.documents import TEXT_KEY, join_null_safe
+from topicyard.llm.documents import TEXT_KEY
+from topicyard.llm.screening import join_sparse
 from topicyard.operators.joins import lookup_side
 from topicyard.workspace import Scratch
 
@@ -39,7 +40,7 @@ def shared_stretches(docs: DataFrame, window: int, scratch: Scratch) -> DataFram
     # Joined straight from the aggregate, a hot bucket could not be split over tasks.
     shared = lookup_side(shared.select("bucket"))
     place = F.struct("start", "n_windows", "lead", "copies", "bucket")
-    wanted = (
+    wanted = scratch.store(
         places.join(shared, "bucket", "left_semi")
         .groupBy(*TEXT_KEY)
         .agg(F.collect_set(place).alias("places"))
@@ -49,7 +50,7 @@ def shared_stretches(docs: DataFrame, window: int, scratch: Scratch) -> DataFram
         size = place["n_windows"] + (window - 1)
         return place.withField("bytes", F.substring("text", place["start"] + 1, size))
 
-    return join_null_safe(docs, wanted, TEXT_KEY).select(
+    return join_sparse(docs, wanted, TEXT_KEY).select(
         *TEXT_KEY, F.inline(F.transform("places", with_bytes))
     )
 
