@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicyard.llm.documents import TEXT_KEY, join_null_safe, merge_spans, text_key
+from topicyard.llm.screening import screen
 from topicyard.workspace import materialize
 
 _WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
-# The screen has at most this many rows of two longs, whatever the size of the benchmark.
-_SCREEN_CELLS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -107,7 +106,7 @@ def _hits(docs: DataFrame, items: DataFrame, tier: _Tier) -> DataFrame:
     wanted = wanted.withColumnsRenamed({"before": "item_before", "after": "item_after"})
     left, right = _agreement("before", "item_before"), _agreement("after", "item_after")
     return (
-        _screen(_fingerprints(docs, tier), wanted)
+        screen(_fingerprints(docs, tier), wanted, F.col("fingerprint"))
         .join(wanted, "fingerprint")
         .withColumns({"start": F.col("position") - left, "end": F.col("position") + right})
         .where(F.col("end") - F.col("start") >= F.col("needed"))
@@ -157,17 +156,6 @@ def _starts(array: str, size: int) -> Column:
     return F.when(last > 0, F.sequence(F.lit(1), last))
 
 
-def _screen(fingerprints: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop, before any shuffle, fingerprints that a Bloom filter of ``wanted`` rules out."""
-    cell = F.pmod("fingerprint", F.lit(_SCREEN_CELLS)).alias("cell")
-    bits = F.expr(
-        " | ".join(f"shiftleft(1L, int(shiftright(fingerprint, {n}) & 63))" for n in (20, 26, 32))
-    )
-    screen = wanted.groupBy(cell).agg(F.bit_or(bits).alias("bits"))
-    passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bits) == bits)
-    return fingerprints.join(F.broadcast(screen), passes, "left_semi")
-
-
 def _agreement(a: str, b: str) -> Column:
     """How many leading words two arrays have in common."""
     same = F.zip_with(a, b, lambda x, y: x.eqNullSafe(y))
