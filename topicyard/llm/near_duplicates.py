@@ -27,6 +27,7 @@ from topicyard.llm.batches import Batches, map_batches, map_texts, offsets_of, s
 from topicyard.llm.components import connected_components
 from topicyard.llm.documents import texts, uniform
 from topicyard.llm.minmax import MinMaxHash, shingle_sets
+from topicyard.llm.screening import join_sparse
 from topicyard.operators.joins import broadcast_if_small, lookup_side
 from topicyard.workspace import Scratch, materialize
 
@@ -81,11 +82,11 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
         F.bool_and("kept").alias("kept"), F.count("*").alias("n")
     )
     changed = materialize(by_id.where("NOT kept OR n > 1"))
-    unchanged = docs.join(broadcast_if_small(changed.select("doc_id")), "doc_id", "left_anti")
+    unchanged = join_sparse(docs, changed.select("doc_id"), ["doc_id"], "left_anti")
     repeated = changed.where("kept").select("doc_id")
     if repeated.isEmpty():
         return unchanged
-    once = docs.join(broadcast_if_small(repeated), "doc_id", "left_semi").groupBy("doc_id")
+    once = join_sparse(docs, repeated, ["doc_id"], "left_semi").groupBy("doc_id")
     return unchanged.union(once.agg(F.min(F.struct("*")).alias("row")).select("row.*"))
 
 
@@ -99,7 +100,8 @@ def _link(
     )
     leaders = lookup_side(leaders.where("leader < last").drop("last"))
     members = scratch.store(banded.join(leaders, "bucket"))
-    candidates = docs.join(lookup_side(members.select("doc_id").distinct()), "doc_id", "left_semi")
+    member_ids = materialize(members.select("doc_id").distinct())
+    candidates = join_sparse(docs, member_ids, ["doc_id"], "left_semi")
     pack = partial(_packed_sets, shingle_words=shingle_words)
     sets = scratch.store(map_texts(candidates, pack, "doc_id BIGINT, shingles BINARY"))
 
