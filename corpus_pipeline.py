@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from topicyard.llm import pieces
 from topicyard.llm.contamination import find_contamination
-from topicyard.llm.documents import TEXT_KEY, join_null_safe, text_key
+from topicyard.llm.documents import TEXT_KEY, text_key
 from topicyard.llm.near_duplicates import drop_near_duplicates
 from topicyard.llm.quality_rules import judge_quality
 from topicyard.llm.queries import read_labels
 from topicyard.llm.repeats import remove_repeats
+from topicyard.llm.screening import join_sparse
 from topicyard.llm.tables import BENCHMARK, DOCUMENTS
-from topicyard.operators.joins import lookup_side
-from topicyard.workspace import new_run_dir
+from topicyard.workspace import materialize, new_run_dir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -83,7 +83,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents that are not ``rejected``. No text is shuffled if those are few enough."""
+    """The documents that are not ``rejected``. Few of those that stay are ever shuffled."""
     keyed = docs.select(*text_key(), *COLUMNS[1:])
-    keys = lookup_side(rejected.select(*TEXT_KEY))
-    return join_null_safe(keyed, keys, TEXT_KEY, "left_anti").select(*COLUMNS)
+    keys = materialize(rejected.select(*TEXT_KEY))
+    return join_sparse(keyed, keys, TEXT_KEY, "left_anti").select(*COLUMNS)
