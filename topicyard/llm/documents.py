@@ -15,7 +15,7 @@ def doc_id() -> Column:
 
 def text_key() -> list[Column]:
     """The ``TEXT_KEY`` columns of a document."""
-    return [doc_id(), F.hash("text").alias("text_hash")]
+    return [doc_id(), F.xxhash64("text").alias("text_hash")]
 
 
 def texts(docs: DataFrame, *more: Column | str) -> DataFrame:

@@ -25,7 +25,7 @@ _SLAB = 1 << 16
 # ``lead`` is the anchor's offset in the stretch. A periodic text makes the same stretch again and
 # again, each ``n_windows`` bytes after the last; these are one row, counted in ``copies``.
 _PLACES = (
-    "doc_id BIGINT, text_hash INT, start INT, n_windows INT, lead INT, copies INT, bucket BIGINT"
+    "doc_id BIGINT, text_hash BIGINT, start INT, n_windows INT, lead INT, copies INT, bucket BIGINT"
 )
 
 
