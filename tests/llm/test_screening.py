@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from topicyard.llm.screening import join_sparse, screen
+from topicyard.llm.screening import fetch_partners, join_sparse, screen
 
 
 @pytest.mark.parametrize(
@@ -32,3 +32,24 @@ def test_the_filter_passes_every_wanted_row_and_few_others(spark):
     counts = dict(passed.groupBy(F.col("id") < n_keys).count().collect())
     assert counts[True] == n_keys
     assert counts[False] < n_keys / 200
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("size", [0, 900])
+def test_fetching_partners_equals_a_plain_join(spark, how, size):
+    key = "int(CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN nullif(id % 5, 0) ELSE id END) AS key"
+    rows = spark.range(size).selectExpr(key, "id DIV 6 AS asker")
+    partners = spark.range(200).selectExpr("nullif(id % 150, 1) AS key", "string(id) AS page")
+    fetched = fetch_partners(rows, partners, "key", "asker", how)
+    assert rows_of(fetched) == rows_of(rows.join(partners, "key", how))
+
+
+def test_a_partner_that_every_row_asks_for_is_fetched_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(40_000).selectExpr("id DIV 40000 AS key", "id AS asker")
+    partners = session.range(10).selectExpr("id AS key", "'page' AS page")
+    fetched = fetch_partners(rows, partners, "key", "asker")
+    sizes = [size for _, size in fetched.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000
+    assert max(sizes) < 10_000

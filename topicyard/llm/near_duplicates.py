@@ -11,7 +11,8 @@ Buckets are never expanded into all their pairs:
    each bucket's largest component, and compared across components, until nobody is left outside.
 
 What is known about a bucket is stored before it is joined back to the members. That join is then a
-broadcast, or one in which adaptive execution can split a hot bucket.
+broadcast, or one in which adaptive execution can split a hot bucket. The set of a leader with very
+many followers is copied to several tasks.
 """
 
 from fractions import Fraction
@@ -27,7 +28,7 @@ from topicyard.llm.batches import Batches, map_batches, map_texts, offsets_of, s
 from topicyard.llm.components import connected_components
 from topicyard.llm.documents import texts, uniform
 from topicyard.llm.minmax import MinMaxHash, shingle_sets
-from topicyard.llm.screening import join_sparse
+from topicyard.llm.screening import fetch_partners, join_sparse
 from topicyard.operators.joins import broadcast_if_small, lookup_side
 from topicyard.workspace import Scratch, materialize
 
@@ -106,8 +107,8 @@ def _link(
     sets = scratch.store(map_texts(candidates, pack, "doc_id BIGINT, shingles BINARY"))
 
     followers = members.where("doc_id > leader")
-    pairs = followers.select(F.col("doc_id").alias("high"), F.col("leader").alias("low"))
-    labels = connected_components(_confirm(pairs.distinct(), sets, ratio), scratch)
+    pairs = scratch.store(followers.select("leader", "doc_id").distinct())
+    labels = connected_components(_confirm(pairs, sets, ratio), scratch)
 
     contested = lookup_side(_split_buckets(followers, labels).select("doc_id").distinct())
     if contested.isEmpty():
@@ -118,7 +119,7 @@ def _link(
         leads = (F.col("component") != F.col("largest")) & (
             uniform("doc_id") * F.col("n_outside") < n_leaders
         )
-        pairs = _viable_pairs(split.where(leads), split, ratio)
+        pairs = scratch.store(_viable_pairs(split.where(leads), split, ratio))
         links = scratch.store(_confirm(pairs, sets, ratio))
         if not links.isEmpty():
             labels = connected_components(labels.union(links), scratch)
@@ -164,16 +165,19 @@ def _rarest_shingles(sets: DataFrame, ratio: Fraction) -> DataFrame:
 
 
 def _viable_pairs(leaders: DataFrame, members: DataFrame, ratio: Fraction) -> DataFrame:
-    """Leaders and members of other components in their buckets, if they can overlap enough."""
+    """Leaders and members of other components in their buckets, if they can overlap enough.
+
+    Two documents make one pair, even if both lead or they share several buckets.
+    """
     leaders = leaders.select("bucket", F.struct("doc_id", "component", "size", "rest").alias("l"))
     overlap = F.least("rest", "l.rest")
     return (
         members.join(leaders, "bucket")
         .where(F.col("component") != F.col("l.component"))
         .where(_is_similar(overlap, F.col("size") + F.col("l.size"), ratio))
-        .select(F.greatest("doc_id", "l.doc_id"), F.least("doc_id", "l.doc_id"))
-        .toDF("high", "low")
-        .distinct()
+        .groupBy(F.greatest("doc_id", "l.doc_id"), F.least("doc_id", "l.doc_id"))
+        .agg(F.min("l.doc_id").alias("leader"), F.max("doc_id").alias("doc_id"))
+        .select("leader", "doc_id")
     )
 
 
@@ -183,7 +187,8 @@ def _is_similar(overlap, sum_of_sizes, ratio: Fraction):
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """The pairs (``high``, ``low``) whose full sets are similar."""
+    """The stored pairs (``leader``, ``doc_id``) whose full sets are similar, as links."""
+    ends = "leader", "doc_id"
 
     def similar(a: bytes, b: bytes) -> bool:
         both = np.sort(np.frombuffer(a + b, np.uint64))
@@ -193,10 +198,13 @@ def _confirm(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
         for batch in small_batches(batches, "a"):
             passed = map(similar, batch["a"].to_pylist(), batch["b"].to_pylist())
             passed = np.fromiter(passed, bool)
-            yield {end: batch[end].filter(passed) for end in ("high", "low")}
+            yield {end: batch[end].filter(passed) for end in ends}
 
-    with_sets = pairs.join(sets.toDF("low", "a"), "low").join(sets.toDF("high", "b"), "high")
-    return map_batches(with_sets, compare, "high BIGINT, low BIGINT")
+    led = fetch_partners(pairs, sets.toDF("leader", "a"), "leader", spread_by="doc_id")
+    with_sets = led.join(sets.toDF("doc_id", "b"), "doc_id")
+    return map_batches(with_sets, compare, "leader BIGINT, doc_id BIGINT").select(
+        F.greatest(*ends).alias("high"), F.least(*ends).alias("low")
+    )
 
 
 def _sketch(batch: pa.RecordBatch, shingle_words: int, hashing: MinMaxHash) -> dict:

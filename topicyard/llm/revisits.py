@@ -6,12 +6,13 @@ with the headers that HTTP lets a 304 update (RFC 9111, sections 3.2 and 4.3.4).
 
 The as-of join is a running maximum over responses and revisits together, so it makes no pairs, and
 a URL that is fetched very often is cut into slices. Payloads stay out of it: only those that are
-needed are fetched afterwards.
+needed are fetched afterwards, and by several tasks if very many revisits need the same one.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicyard.llm.screening import fetch_partners
 from topicyard.operators.ordered import running, running_max
 from topicyard.workspace import new_run_dir
 
@@ -71,7 +72,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     A revisit without any validator is taken at its word. Of responses that tie in time, the one
     with the greatest id wins. A repeated revisit gives repeated rows, and a repeated response none.
     """
-    captures = _store_captures(records)
+    captures = _store(_captures(records), "captures")
     is_response = F.col("is_response") == 1
     response = F.struct("warc_date", "record_id", "payload_hash", "row_id")
     revisits = running(
@@ -80,15 +81,15 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         ["warc_date", "is_response"],
         latest=running_max(F.when(is_response, response)),
     ).where(~is_response)
+    # A revisit with no response asks for its own id, which matches nothing and is never hot.
+    asked_for = F.coalesce("latest.row_id", "row_id")
+    revisits = _store(revisits.withColumn("stored_id", asked_for), "revisits")
 
     stored = F.struct("payload_digest", "headers", "payload").alias("stored")
     responses = captures.where(is_response).select(F.col("row_id").alias("stored_id"), stored)
-    # A revisit with no response joins on its own id, which matches nothing and is never hot.
-    joined = revisits.join(
-        responses, F.coalesce("latest.row_id", "row_id") == F.col("stored_id"), "left"
-    ).withColumn("outcome", _outcome())
+    joined = fetch_partners(revisits, responses, "stored_id", spread_by="row_id", how="left")
     resolved = F.col("outcome") == RESOLVED
-    return joined.select(
+    return joined.withColumn("outcome", _outcome()).select(
         "record_id",
         "target_uri",
         "canonical_url",
@@ -116,8 +117,8 @@ def merge_headers(stored: Column, fresh: Column) -> Column:
     return F.transform(F.array(updates), replace)[0]
 
 
-def _store_captures(records: DataFrame) -> DataFrame:
-    """The full responses and the revisits, parsed once and stored by column, with a ``row_id``."""
+def _captures(records: DataFrame) -> DataFrame:
+    """The full responses and the revisits, with a ``row_id`` that is fixed once they are stored."""
     kind, status = F.col("warc_type"), F.col("status")
     not_modified = F.coalesce(F.col("profile").endswith("/server-not-modified"), status == 304)
     is_response = (
@@ -128,7 +129,7 @@ def _store_captures(records: DataFrame) -> DataFrame:
         & F.col("warc_date").isNotNull()
         & F.col("payload").isNotNull()
     )
-    captures = records.where(is_response | ((kind == "revisit") & not_modified)).select(
+    return records.where(is_response | ((kind == "revisit") & not_modified)).select(
         F.monotonically_increasing_id().alias("row_id"),
         (kind == "response").cast("int").alias("is_response"),
         canonical_url("target_uri").alias("canonical_url"),
@@ -136,9 +137,13 @@ def _store_captures(records: DataFrame) -> DataFrame:
         F.xxhash64("payload").alias("payload_hash"),
         *("record_id", "target_uri", "warc_date", "payload_digest", "payload"),
     )
-    path = new_run_dir(records.sparkSession, "captures")
-    captures.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
-    return records.sparkSession.read.schema(captures.schema).parquet(path)
+
+
+def _store(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` to the shared folder by column, so that a step reads only those it needs."""
+    path = new_run_dir(rows.sparkSession, label)
+    rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _values(headers: Column, name: str) -> Column:

@@ -16,6 +16,7 @@ from topicyard.operators.joins import fits_broadcast
 
 # The filter has at most this many rows of two longs, however many keys there are.
 _CELLS = 1 << 20
+_SHARES_PER_SHUFFLE_PARTITION = 8
 
 
 def screen(rows: DataFrame, wanted: DataFrame, hashed: Column, how: str = "left_semi") -> DataFrame:
@@ -47,3 +48,28 @@ def join_sparse(
     if how in ("inner", "left_semi"):
         return joined
     return joined.unionByName(screen(rows, lookup, hashed, "left_anti"), allowMissingColumns=True)
+
+
+def fetch_partners(
+    rows: DataFrame, partners: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of stored, narrow ``rows`` to wide ``partners``. Null matches nothing.
+
+    Partners that nobody asks for mostly stay out of the shuffle. One that very many rows ask for
+    is copied, and those rows are dealt to the copies by their ``spread_by`` column. Adaptive
+    execution would not split such a key, as it weighs what goes into a join and not what comes out.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = 1 + rows.count() // (_SHARES_PER_SHUFFLE_PARTITION * partitions)
+    shares = rows.groupBy(key).agg(F.ceil(F.count("*") / share).alias("_copies"))
+    # Each of these keys holds more than one share, so there are fewer of them than shares.
+    hot = F.broadcast(shares.where("_copies > 1"))
+    n_copies = F.coalesce("_copies", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key, "left").withColumn("_salt", salt).drop("_copies")
+
+    asked_for = screen(partners, rows, F.xxhash64(F.col(key).cast(partners.schema[key].dataType)))
+    copies = salted(asked_for, F.explode(F.sequence(F.lit(0), n_copies - 1)))
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), n_copies))
+    return dealt.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
