@@ -42,6 +42,10 @@ def test_canonical_urls(spark):
         " HTTP://user:pw@Example.TEST:80#top ": "http://example.test/",
         "https://example.test:443/A?b=2&utm_source=x&a=1": "https://example.test/A?a=1&b=2",
         "https://example.test:80/a@b/?gclid=1": "https://example.test:80/a@b/",
+        "http://example.test:/a/./b/../../../c//d/..": "http://example.test/c//",
+        "http://example.test/a/%2e%2E/.b/...": "http://example.test/.b/...",
+        "http://a.test/%7e%41%2fé%c3%a9%2541%zz%": "http://a.test/~A%2Fé%C3%A9%2541%zz%",
+        "http://example.test?%62=%26&a=%3d&utm%5fid=1": "http://example.test/?a=%3D&b=%26",
         "dns:example.test": "dns:example.test",
         " ": None,
         None: None,

@@ -36,6 +36,8 @@ _FIXED_HEADERS = (
 )
 # Query parameters that track a visitor and do not select content.
 _TRACKING = r"(?i)^(utm_[a-z]+|fbclid|gclid)(=|$)"
+# The escapes of letters, digits and "-._~", which mean the same as those characters.
+_NEEDLESS_ESCAPE = r"%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
 _URL = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
 
 
@@ -43,16 +45,18 @@ def canonical_url(url: Column | str) -> Column:
     """One spelling for URLs of the same resource. Anything else is only trimmed; blank is null.
 
     Scheme and host are lower-cased, an empty path becomes ``/`` and query parameters are sorted.
-    Credentials, a default port, tracking parameters and the fragment are dropped.
+    Percent escapes and dot segments are normalised (RFC 3986, section 6.2.2). Credentials, a
+    default or empty port, tracking parameters and the fragment are dropped.
     """
     url = F.trim(url)
     scheme, host, path, query = (F.regexp_extract(url, _URL, group) for group in (1, 2, 3, 4))
     origin = F.regexp_replace(
-        F.lower(F.concat(scheme, host)), r"^(http://.*):80$|^(https://.*):443$", "$1$2"
+        F.lower(F.concat(scheme, host)), r"^(http://.*):80$|^(https://.*):443$|:$", "$1$2"
     )
+    path, query = _normal_escapes(path), _normal_escapes(query)
     parameters = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
-    location = F.concat(origin, F.when(path == "", "/").otherwise(path))
+    location = F.concat(origin, _without_dot_segments(path))
     return F.when(scheme != "", F.concat_ws("?", location, query)).when(url != "", url)
 
 
@@ -117,6 +121,35 @@ def merge_headers(stored: Column, fresh: Column) -> Column:
     return F.transform(F.array(updates), replace)[0]
 
 
+def _normal_escapes(text: Column) -> Column:
+    """Decode the percent escapes that are not needed, and write the others in upper case."""
+
+    def normal(part: Column) -> Column:
+        escape, rest = F.upper(F.substring(part, 1, 3)), F.substr(part, F.lit(4))
+        decoded = F.unhex(F.substring(part, 2, 2)).cast("string")
+        return (
+            F.when(escape.rlike(_NEEDLESS_ESCAPE), F.concat(decoded, rest))
+            .when(part.rlike("^%[0-9A-Fa-f]{2}"), F.concat(escape, rest))
+            .otherwise(part)
+        )
+
+    return F.array_join(F.transform(F.split(text, "(?=%)"), normal), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """Follow the segments ``.`` and ``..``, never above the root. An empty path is the root."""
+
+    def follow(so_far: Column, segment: Column) -> Column:
+        return (
+            F.when(segment == "..", F.regexp_replace(so_far, r"/[^/]*\z", ""))
+            .when(segment == ".", so_far)
+            .otherwise(F.concat(so_far, F.lit("/"), segment))
+        )
+
+    closed = F.regexp_replace(path, r"/\.\.?\z", "$0/")
+    return F.aggregate(F.split(F.substr(closed, F.lit(2)), "/"), F.lit(""), follow)
+
+
 def _captures(records: DataFrame) -> DataFrame:
     """The full responses and the revisits, with a ``row_id`` that is fixed once they are stored."""
     kind, status = F.col("warc_type"), F.col("status")
