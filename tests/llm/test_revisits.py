@@ -137,3 +137,10 @@ def test_files_are_read_up_to_any_damage(spark, tmp_path, pack):
     kinds = [kind for (kind,) in rows_of(records, "warc_type")]
     assert kinds == ["malformed", "response", "revisit", "warcinfo"]
     assert rows_of(resolve_revisits(records), "headers", "payload") == [([("Vary", "a, b")], body)]
+
+
+@pytest.mark.parametrize("length", [-1, 10**13, 10**30])
+def test_an_impossible_record_length_is_damage(spark, length):
+    content = f"WARC/1.0\r\nContent-Length: {length}\r\n\r\nshort".encode()
+    archives = spark.createDataFrame([(content,), (gzip.compress(content),)], "content BINARY")
+    assert rows_of(parse_records(archives), "warc_type") == [("malformed",)] * 2

@@ -79,7 +79,7 @@ def _records(content: bytes) -> Iterator[dict]:
                 yield _read_record(stream)
             elif line.strip():
                 raise ValueError("not the start of a record")
-    except (ValueError, EOFError, OverflowError, gzip.BadGzipFile, zlib.error):
+    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error):
         yield {"warc_type": MALFORMED}
 
 
@@ -89,10 +89,7 @@ def _read_record(stream: BinaryIO) -> dict:
         lines.append(line)
     head = b"".join(lines).decode(errors="replace")
     fields = {name.lower(): value for name, value in _fields(head)}
-    length = int(fields.get("content-length", ""))
-    block = stream.read(length)
-    if len(block) != length:
-        raise ValueError("the record is cut short")
+    block = _read_block(stream, int(fields.get("content-length", "")))
     record = {
         "record_id": fields.get("warc-record-id"),
         "warc_type": fields.get("warc-type"),
@@ -110,6 +107,17 @@ def _read_record(stream: BinaryIO) -> dict:
     return record
 
 
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Read in parts, so that a damaged length claims no more memory than there is content."""
+    parts = []
+    while length > 0 and (part := stream.read(min(length, _BATCH_BYTES))):
+        parts.append(part)
+        length -= len(part)
+    if length:
+        raise ValueError("the record does not have its stated length")
+    return b"".join(parts)
+
+
 def _fields(head: str) -> list[tuple[str, str]]:
     return [(name, value.strip(" \t\r")) for name, value in _FIELD.findall(_FOLD.sub(" ", head))]
 
