@@ -85,6 +85,24 @@ def test_a_crash_before_positions_are_saved_repeats_nothing(run, topics, tmp_pat
     assert rows_of(router.verifier.board(), "n_source", "verified") == [(1, True), (2, True)]
 
 
+@pytest.mark.parametrize("consumers", [["first"], ["first", "second"]], ids=["logged", "staged"])
+def test_a_cap_that_is_turned_on_after_a_crash_repeats_nothing(run, topics, tmp_path, consumers):
+    add_file(tmp_path, SOURCE_MESSAGES, source_rows([ONE]))
+    for consumer_id in consumers:
+        run([], consumer_id=consumer_id)
+    forget_last_commit(tmp_path / "state" / f"consumer={consumers[-1]}" / "router")
+    run(source_rows([TWO], first_offset=1), consumer_id=consumers[-1], max_in_flight=1)
+    assert rows_of(topics.read(), "msg_offset") == [(0,)] * len(consumers) + [(1,)]
+
+
+def test_a_meter_that_is_turned_on_after_a_failed_write_loses_nothing(run, topics):
+    run(source_rows([ONE, TRUNCATED]), consumer_id="first")
+    with pytest.raises(StreamingQueryException):
+        run([], consumer_id="second", strict=True)
+    run([], consumer_id="second", meter=True)
+    assert rows_of(topics.read(), "msg_offset") == [(0,), (0,)]
+
+
 def test_each_consumer_has_its_own_position(spark, run, tmp_path):
     run(source_rows([ONE]))
     elsewhere = FolderTopics(spark, str(tmp_path / "elsewhere"))

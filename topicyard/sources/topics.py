@@ -78,6 +78,10 @@ class Topics(ABC):
     def stream_writer(self, messages: DataFrame, writer: str) -> DataStreamWriter:
         """A writer, yet to be started, that appends each message of a stream to its ``topic``."""
 
+    def finish_streamed(self, writer: str, batch_id: int) -> bool:
+        """Whether a :meth:`stream_writer` is known to have written a batch, which is now stored."""
+        return False
+
     def append_to(self, topic: str, messages: DataFrame) -> None:
         """Append all the messages to one fixed topic."""
         if not topic:
@@ -112,6 +116,7 @@ class FolderTopics(Topics):
         self.spark = spark
         self.root = root
         # An underscore keeps a folder out of listings of the root.
+        self._commit_log = f"{root}/_spark_metadata"
         self._appended = f"{root}/_appended"
         self._replaceable = f"{root}/_replaceable"
         self._schemas = {
@@ -171,13 +176,13 @@ class FolderTopics(Topics):
 
     def append_step(self, messages: DataFrame, writer: str, step: int) -> bool:
         # Files are moved in only once they are final, so a stream that reads them sees each once.
-        staged = f"{files.subfolder(f'{self.root}/_staged', 'writer', writer)}/{step}"
+        staged = self._staged(writer, step)
         is_new = not files.is_complete(self.spark, staged)
         if is_new:
             staging = folder_writer(messages, "topic").mode("overwrite")
             staging.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             staging.parquet(staged)
-        files.publish(self.spark, staged, "topic=*/part-*", self._append_folder())
+        self._publish(staged)
         return is_new
 
     def append_in_order(self, messages: DataFrame, writer: str, step: int) -> bool:
@@ -207,6 +212,13 @@ class FolderTopics(Topics):
             lambda batch, batch_id: self.append_step(batch, writer, batch_id)
         )
 
+    def finish_streamed(self, writer: str, batch_id: int) -> bool:
+        if files.is_complete(self.spark, staged := self._staged(writer, batch_id)):
+            self._publish(staged)
+            return True
+        logged = files.has_any(self.spark, self._commit_log, f"{{{batch_id},{batch_id}.compact}}")
+        return logged and self._holds("root", writer)
+
     def replace(self, messages: DataFrame, units: Column) -> None:
         """Store messages by topic and by their ``unit``, such as a day or a run.
 
@@ -279,12 +291,18 @@ class FolderTopics(Topics):
         for folder in self._schemas:
             files.make_folder(self.spark, folder)
 
+    def _staged(self, writer: str, step: int) -> str:
+        return f"{files.subfolder(f'{self.root}/_staged', 'writer', writer)}/{step}"
+
+    def _publish(self, staged: str) -> None:
+        files.publish(self.spark, staged, "topic=*/part-*", self._append_folder())
+
     def _append_folder(self) -> str:
         has_root = not self._has_commit_log() and self._claim("root", _BATCH_WRITERS)
         return self.root if has_root else self._appended
 
     def _has_commit_log(self) -> bool:
-        return files.exists(self.spark, f"{self.root}/_spark_metadata")
+        return files.exists(self.spark, self._commit_log)
 
     def _claim(self, role: str, writer: str) -> bool:
         """Whether ``writer`` holds a role that only one may have: it was the first to apply.
@@ -292,13 +310,20 @@ class FolderTopics(Topics):
         Of two that apply at the same moment, at least one sees the other, so never do both win.
         """
         self._make_tables()
-        applicants = f"{self.root}/_roles/{role}"
+        applicants = self._applicants(role)
         own = files.subfolder(applicants, "writer", writer)
         files.make_folder(self.spark, own)
         if len(files.names(self.spark, applicants)) == 1:
             files.make_folder(self.spark, f"{own}/granted")
+        return self._holds(role, writer)
+
+    def _holds(self, role: str, writer: str) -> bool:
+        own = files.subfolder(self._applicants(role), "writer", writer)
         return files.exists(self.spark, f"{own}/granted")
 
+    def _applicants(self, role: str) -> str:
+        return f"{self.root}/_roles/{role}"
+
 
 def folder_writer(messages: DataFrame, *folders: str) -> DataFrameWriter:
     """A writer of messages into one level of folders for each of the given columns."""

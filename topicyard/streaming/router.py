@@ -147,10 +147,15 @@ class Router:
     def _routing(self, every: str | None) -> Iterator[StreamingQuery]:
         settings, name = self._settings, writer_name(self._spark, self._routing_dir)
         throttle = Throttle(self._spark, self._routing_dir, settings.max_in_flight)
+
+        def write_in_steps(batch: DataFrame, batch_id: int) -> None:
+            # The first such batch may be one that a plain run wrote just before it crashed.
+            if throttle.has_begun() or not self._targets.finish_streamed(name, batch_id):
+                throttle.run(batch, batch_id, partial(self._write_step, writer=f"{name}-steps"))
+
         # Once in steps, always in steps: a batch may have been left half written.
         if settings.meter or settings.ordered or settings.max_in_flight or throttle.has_begun():
-            write_step = partial(self._write_step, writer=f"{name}-steps")
-            writer = self._source.writeStream.foreachBatch(partial(throttle.run, handle=write_step))
+            writer = self._source.writeStream.foreachBatch(write_in_steps)
         else:
             writer = self._targets.stream_writer(outgoing(self._classify(self._source)), name)
         query = start_query(writer, self._routing_dir, every)
