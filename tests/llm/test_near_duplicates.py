@@ -73,7 +73,7 @@ def test_the_report_on_the_sample_documents(spark, samples):
 def test_null_ids_stay_and_repeated_rows_stay_once(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(1, text), (1, text), (2, edited(text, 1, 1)), (None, text), (3, other), (4, None)]
-    kept = drop_near_duplicates(documents(spark, rows))
+    kept = drop_near_duplicates(documents(spark, rows).selectExpr("*", "map(1, 2) AS unordered"))
     assert rows_of(kept, "doc_id", "text", "kept") == [
         (doc_id, text, "clash") for doc_id, text in [(None, text), (1, text), (3, other), (4, None)]
     ]

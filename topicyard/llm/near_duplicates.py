@@ -77,7 +77,10 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows that :func:`near_duplicates` keeps, unchanged; of rows with one id, the least."""
+    """The rows that :func:`near_duplicates` keeps, unchanged.
+
+    Of rows with one id, only the least stays. Rows are compared as text, which any type allows.
+    """
     verdicts = near_duplicates(docs, **options).where("doc_id IS NOT NULL")
     by_id = verdicts.groupBy("doc_id").agg(
         F.bool_and("kept").alias("kept"), F.count("*").alias("n")
@@ -88,7 +91,8 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     if repeated.isEmpty():
         return unchanged
     once = join_sparse(docs, repeated, ["doc_id"], "left_semi").groupBy("doc_id")
-    return unchanged.union(once.agg(F.min(F.struct("*")).alias("row")).select("row.*"))
+    least = F.min_by(F.struct("*"), F.struct("*").cast("string"))
+    return unchanged.union(once.agg(least.alias("row")).select("row.*"))
 
 
 def _link(
