@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, labels, prose
 from topicyard.llm.block_max import BlockMaxIndex
-from topicyard.llm.queries import toxicity_scores
+from topicyard.llm.queries import in_fold, toxicity_scores
 from topicyard.llm.toxicity import NeighbourSettings, score_toxicity
 
 INSULTS = ["zorblat", "quenfip", "drazzle"]
@@ -71,10 +71,39 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, corpus):
     assert {n for n, score in scores if score > 0.5} == {*range(0, 160, 4), None, 300, 301}
 
 
-def test_an_index_beyond_its_bound_is_refused(spark, corpus):
+def test_an_index_beyond_its_bound_is_sharded_with_the_same_result(spark, corpus, monkeypatch):
     marks = labels(spark, [(n, int(n % 4 == 0)) for n in range(120)])
-    with pytest.raises(ValueError, match="max_postings"):
-        score_toxicity(documents(spark, corpus), marks, NeighbourSettings(max_postings=10))
+    docs, sizes = documents(spark, corpus), []
+    monkeypatch.setattr(
+        "topicyard.llm.toxicity.BlockMaxIndex",
+        lambda *args: sizes.append(len(args[0])) or BlockMaxIndex(*args),
+    )
+    whole, postings = sorted(score_toxicity(docs, marks).collect()), max(sizes)
+    sizes.clear()
+    sharded = score_toxicity(docs, marks, NeighbourSettings(max_postings=10))
+    assert sorted(sharded.collect()) == whole
+    assert max(sizes) < postings / 3
+
+
+def test_every_telling_term_is_kept(spark):
+    words = [f"zorb{n}" for n in range(5000)]
+    rows = [(n, f"{prose(n, 5)} {' '.join(words) if n < 10 else ''}") for n in range(40)]
+    marks = labels(spark, [(n, int(n < 10)) for n in range(40)])
+    result = score_toxicity(documents(spark, [*rows, (40, max(words))]), marks)
+    first, *_, last = sorted(result.collect())
+    assert set(first.terms) == {*words, "zorb*"}
+    assert set(last.terms) == {max(words), "zorb*"}
+
+
+def test_copies_of_a_text_are_one_example(spark, corpus):
+    copies = [corpus[0]] * 40 + [(n, corpus[4][1]) for n in range(200, 240)]
+    marks = [(n, int(n % 4 == 0)) for n in range(120)] + [(n, 1) for n in range(200, 240)]
+    result = score_toxicity(documents(spark, corpus + copies), labels(spark, marks)).collect()
+    assert len(result) == len(corpus + copies)
+    assert {t for row in result for t in row.terms} == {*INSULTS, *(f"{w[:4]}*" for w in INSULTS)}
+    for row in result:
+        cited = [example.doc_id for example in row.evidence]
+        assert len(set(cited)) == len(cited) and all(n < 120 for n in cited)
 
 
 def test_without_labels_or_documents(spark):
@@ -94,3 +123,20 @@ def test_held_out_accuracy_and_calibration_on_the_sample_documents(spark, sample
         F.avg(F.col("score") - F.col("toxic")),
     ).first()
     assert recall > 0.9 and false_alarms < 0.01 and abs(bias) < 0.02
+
+
+def test_held_out_recall_when_a_third_of_the_rows_copy_long_toxic_texts(spark, samples, tmp_path):
+    docs = spark.read.parquet(f"{samples}/sf0.1/documents.parquet")
+    truth = spark.read.parquet(f"{samples}/sf0.1/labels.parquet")
+    # The two toxic training texts with the most terms. Their copies get new ids and the same label.
+    copied = F.col("doc_id").isin(1386, 1166)
+    first_id = F.col("doc_id") * 10**6
+    new_ids = F.explode(F.sequence(first_id + 1, first_id + docs.count() // 4))
+    more_docs, more_truth = (t.where(copied).withColumn("doc_id", new_ids) for t in (docs, truth))
+    docs.union(more_docs.repartition(8)).write.parquet(f"{tmp_path}/documents.parquet")
+    truth.union(more_truth.where(~in_fold(4, 2))).write.parquet(f"{tmp_path}/labels.parquet")
+
+    result = toxicity_scores(spark, str(tmp_path)).where("held_out").join(truth, "doc_id")
+    outcomes = Counter(rows_of(result, "toxic", "predicted"))
+    assert outcomes[1, 1] > 0.9 * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[0, 1] < 0.01 * (outcomes[0, 1] + outcomes[0, 0])

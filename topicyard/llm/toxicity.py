@@ -2,14 +2,13 @@
 
 A text's terms are its lower-case words and their stems. Abuse is usually a few words in a long
 text, and over all terms the nearest examples would be those on the same subject. So the vectors
-keep the terms that the labels show to matter (Yang and Pedersen, 1997). Weights are TF-IDF, with
+keep every term that the labels show to matter (Yang and Pedersen, 1997). Weights are TF-IDF, with
 document frequencies from the whole corpus, and neighbours are exact by cosine (:mod:`.block_max`).
 Votes are weighted by distance, and a logistic curve fitted to the examples' leave-one-out votes
 turns them into probabilities (Platt, 1999). Weakly telling terms can draw in clean neighbours that
 outvote the rest, so the same votes also decide how many of those terms are given any weight.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -31,7 +30,7 @@ from topicyard.llm.batches import (
     run_starts,
 )
 from topicyard.llm.block_max import BlockMaxIndex
-from topicyard.llm.documents import sample_labels, texts
+from topicyard.llm.documents import TEXT_KEY, binary_labels, sample_labels, text_key, texts
 from topicyard.workspace import materialize
 
 _STEM_CHARS = 4
@@ -43,53 +42,81 @@ _MIN_DISTANCE = 0.1
 _STRICTNESS = (1, 4, 16)
 # Turns every ASCII character but letters and digits into a space.
 _SEPARATORS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
+# Neighbours sort best first, and those that tie in the order that they have in any index.
+_NEIGHBOURS = (
+    "ARRAY<STRUCT<minus_cosine DOUBLE, term INT, minus_weight DOUBLE, "
+    "doc_id BIGINT, text_hash BIGINT, label INT>>"
+)
 
 
 @dataclass(frozen=True)
 class NeighbourSettings:
-    """The model's size is bounded by ``max_postings``, whatever the size of the corpus."""
+    """The index is built and searched one shard at a time, however many shards there are."""
 
     neighbours: int = 15
-    max_examples: int = 100_000  # Labelled rows, drawn by hash.
-    max_terms: int = 4096
-    max_postings: int = 5_000_000  # Terms in all examples together. More are refused.
+    max_examples: int = 100_000  # Labelled ids, drawn by hash once copies are set aside.
+    max_postings: int = 5_000_000  # Terms in all examples of an average shard.
     min_significance: float = 15.0  # A term's G statistic; 15 is a p-value of about 0.0001.
     min_odds_ratio: float = 10.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Labelled examples in an index, and the curve that calibrates their votes."""
+    """Labelled examples in shards, and the curve that calibrates their votes."""
 
     vocabulary: list[str]
     idf: np.ndarray
-    index: BlockMaxIndex
-    doc_ids: np.ndarray
-    labels: np.ndarray
+    shards: list[DataFrame]
     neighbours: int
     slope: float = 0.0
     intercept: float = 0.0
 
-    def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
-        """The toxic share of the votes, which weigh more the smaller their angle to the text."""
-        weights = cosines**2 / (1 - cosines**2 + _MIN_DISTANCE)
-        return float(weights @ self.labels[examples] / (weights.sum() + _PRIOR_WEIGHT))
-
-    def search(self, vectors: pa.RecordBatch, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each row of term counts, its nearest examples and their cosines."""
-        offsets, terms, weights = _unit_vectors(vectors, self.idf)
-        nothing = np.empty(0, np.int64), np.empty(0)
-        return [
-            self.index.nearest(terms[a:b], weights[a:b], k) if a < b else nothing
-            for a, b in pairwise(offsets)
-        ]
-
-    def votes_of_others(self, examples: pa.RecordBatch) -> Iterator[float]:
-        """For each example, the vote that it would get if it were not in the index."""
-        found = self.search(examples, self.neighbours + 1)
-        for own_id, (nearest, cosines) in zip(examples["doc_id"].to_pylist(), found):
-            others = np.flatnonzero(self.doc_ids[nearest] != own_id)[: self.neighbours]
-            yield self.vote(nearest[others], cosines[others])
+    def search(self, vectors: DataFrame, k: int) -> DataFrame:
+        """Add each row's ``k`` ``nearest`` of all examples, and the terms that ``counted``."""
+        found = vectors.withColumn("nearest", F.array().cast(_NEIGHBOURS))
+        found = self._search_shard(found, self.shards[0], k)
+        for shard in self.shards[1:]:
+            found = self._search_shard(materialize(found.drop("counted")), shard, k)
+        return found
+
+    def votes_of_others(self, examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """For each example, the vote that it would get if it were not indexed, and its label."""
+        others = F.filter(
+            "nearest",
+            lambda e: (e["doc_id"] != F.col("doc_id")) | (e["text_hash"] != F.col("text_hash")),
+        )
+        vote = _vote(F.slice(others, 1, self.neighbours)).alias("vote")
+        trial = self.search(examples, self.neighbours + 1).select(*TEXT_KEY, "label", vote)
+        trial = trial.toArrow().sort_by([(name, "ascending") for name in TEXT_KEY])
+        return trial["vote"].to_numpy(), trial["label"].to_numpy()
+
+    def _search_shard(self, rows: DataFrame, shard: DataFrame, k: int) -> DataFrame:
+        """Merge the best ``k`` examples of one shard into the ``nearest`` found so far."""
+        idf, vocabulary = self.idf, pa.array(self.vocabulary, pa.string())
+        index, fields = _index_examples(shard.toArrow(), idf)
+
+        def search(batches: Batches):
+            nothing = np.empty(0, np.int64), np.empty(0)
+            for batch in filter(len, batches):
+                offsets, terms, weights = _unit_vectors(batch, idf)
+                found = [
+                    index.nearest(terms[a:b], weights[a:b], k) if a < b else nothing
+                    for a, b in pairwise(offsets)
+                ]
+                examples, cosines = (np.concatenate(part) for part in zip(*found))
+                neighbours = pa.StructArray.from_arrays(
+                    [-cosines, *(field[examples] for field in fields.values())],
+                    ["minus_cosine", *fields],
+                )
+                yield dict(zip(batch.column_names, batch.columns)) | {
+                    "counted": pa.ListArray.from_arrays(offsets, vocabulary.take(terms)),
+                    "found": _lists([len(nearest) for nearest, _ in found], neighbours),
+                }
+
+        given = ", ".join(f"{name} {sql_type}" for name, sql_type in rows.dtypes)
+        searched = map_batches(rows, search, f"{given}, counted ARRAY<STRING>, found {_NEIGHBOURS}")
+        best = F.slice(F.sort_array(F.concat("nearest", "found")), 1, k)
+        return searched.withColumn("nearest", best).drop("found")
 
 
 def score_toxicity(
@@ -101,30 +128,43 @@ def score_toxicity(
     ``label`` and ``cosine`` of the nearest examples, best first and in a fixed order if they tie.
     A score depends only on the text, so repeated rows and null ids are scored like any other. A
     text with none of the terms, such as a null or empty one, has no evidence and the score of a
-    clean vote. Without any usable label, every score is one half.
+    clean vote. Without any usable label, every score is one half. Copies of a text that have the
+    same label are one example, which goes by the least of their ids.
     """
-    docs = texts(docs)
-    present = docs.select("doc_id").join(
-        F.broadcast(sample_labels(labels, settings.max_examples)), "doc_id"
-    )
-    sample = F.broadcast(materialize(present.distinct()))
+    sample = F.broadcast(materialize(choose_examples(docs, labels, settings)))
     odds = select_terms(docs, sample, settings)
     vectors = materialize(count_terms(docs, list(odds)))
     return apply_toxicity_model(vectors, fit_toxicity_model(vectors, sample, odds, settings))
 
 
+def choose_examples(docs: DataFrame, labels: DataFrame, settings: NeighbourSettings) -> DataFrame:
+    """One ``TEXT_KEY`` per distinct text and ``label``, and how many ``rows`` have that key."""
+    keys = texts(docs).select(*text_key()).groupBy(*TEXT_KEY).agg(F.count("*").alias("rows"))
+    distinct = materialize(
+        keys.join(binary_labels(labels), "doc_id")
+        .groupBy("text_hash", "label")
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("rows", "doc_id").alias("rows"))
+        .coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    )
+    drawn = sample_labels(distinct, settings.max_examples).select("doc_id")
+    return distinct.join(F.broadcast(drawn), "doc_id", "left_semi")
+
+
 def select_terms(
     docs: DataFrame, sample: DataFrame, settings: NeighbourSettings
 ) -> dict[str, float]:
-    """The terms that are far more common in the toxic part of ``sample``, and their odds ratios."""
-    examples = docs.join(sample, "doc_id")
-    n, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    """All terms that are far more common in the toxic part of ``sample``, and their odds ratios.
+
+    ``sample`` comes from :func:`choose_examples`, so a text counts once however often it occurs.
+    """
+    n, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if not 0 < n_toxic < n:
         return {}
+    examples = _keyed_texts(docs).join(sample, list(TEXT_KEY))
     counts = (
-        map_texts(examples, _tally_terms, "term STRING, toxic BIGINT, clean BIGINT")
+        map_texts(examples, _tally_terms, "term STRING, toxic DOUBLE, clean DOUBLE")
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(*(F.rint(F.sum(name)).alias(name) for name in ("toxic", "clean")))
     )
     a, b = F.col("toxic"), F.col("clean")
     c, d = n_toxic - a, n - n_toxic - b
@@ -135,13 +175,14 @@ def select_terms(
         (significance >= settings.min_significance) & (odds_ratio >= settings.min_odds_ratio)
     )
     surest_first = telling.orderBy(-significance, "term").select("term", odds_ratio)
-    return dict(surest_first.take(settings.max_terms))
+    return dict(surest_first.collect())
 
 
 def count_terms(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """``doc_id``, the text's ``terms`` as rising places in ``vocabulary``, and their ``counts``."""
-    schema = "doc_id BIGINT, terms ARRAY<INT>, counts ARRAY<INT>"
-    return map_texts(texts(docs), partial(_count_terms, vocabulary=vocabulary), schema)
+    """``TEXT_KEY``, the ``terms`` as rising places in ``vocabulary``, and their ``counts``."""
+    schema = "doc_id BIGINT, text_hash BIGINT, terms ARRAY<INT>, counts ARRAY<INT>"
+    count = partial(_count_terms, vocabulary=pa.array(vocabulary, pa.string()))
+    return map_texts(_keyed_texts(docs), count, schema)
 
 
 def fit_toxicity_model(
@@ -154,62 +195,53 @@ def fit_toxicity_model(
         frequencies[term] = n_docs
     idf = 1 + np.log((1 + vectors.count()) / (1 + frequencies))
 
-    examples = materialize(
-        vectors.join(sample, "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.max(F.struct("terms", "counts")).alias("vector"))
-        .select("doc_id", "label", "vector.*")
-    )
-    if (examples.agg(F.sum(F.size("terms"))).first()[0] or 0) > settings.max_postings:
-        raise ValueError("the examples exceed max_postings; lower max_examples or max_terms")
-    indexed = examples.where("size(terms) > 0").toArrow()
-    models = [
-        _index_examples(indexed, vocabulary, idf * (ratios >= bar), settings)
-        for bar in settings.min_odds_ratio * np.array(_STRICTNESS)
-    ]
-
-    def leave_one_out(batches: Batches):
-        for batch in batches:
-            votes = zip(*(model.votes_of_others(batch) for model in models))
-            yield {"doc_id": batch["doc_id"], "label": batch["label"], "votes": list(votes)}
-
-    spread = examples.repartition(vectors.sparkSession.sparkContext.defaultParallelism, "doc_id")
-    trial = map_batches(spread, leave_one_out, "doc_id BIGINT, label INT, votes ARRAY<DOUBLE>")
-    trial = trial.toArrow().sort_by("doc_id")
-    labels = trial["label"].to_numpy()
-    votes = pc.list_flatten(trial["votes"]).to_numpy().reshape(-1, len(models)).T
-    curves = [_fit_curve(own, labels) for own in votes]
-    errors = [np.sum((sigmoid(a * own + b) - labels) ** 2) for own, (a, b) in zip(votes, curves)]
-    best = np.argmin(errors)
-    return replace(models[best], slope=curves[best][0], intercept=curves[best][1])
+    examples = vectors.join(sample.drop("rows"), list(TEXT_KEY)).distinct()
+    tasks = vectors.sparkSession.sparkContext.defaultParallelism
+    examples = materialize(examples.repartition(tasks))
+    postings = examples.agg(F.sum(F.size("terms"))).first()[0] or 1
+    n_shards = -(-postings // settings.max_postings)
+    indexed = examples.where("size(terms) > 0")
+    shards = [indexed.where(F.pmod("text_hash", F.lit(n_shards)) == n) for n in range(n_shards)]
+
+    models, errors = [], []
+    for bar in settings.min_odds_ratio * np.array(_STRICTNESS):
+        model = ToxicityModel(vocabulary, idf * (ratios >= bar), shards, settings.neighbours)
+        votes, labels = model.votes_of_others(examples)
+        slope, intercept = _fit_curve(votes, labels)
+        models.append(replace(model, slope=slope, intercept=intercept))
+        errors.append(np.sum((sigmoid(slope * votes + intercept) - labels) ** 2))
+    return models[np.argmin(errors)]
 
 
 def apply_toxicity_model(vectors: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score the result of :func:`count_terms` for the model's vocabulary, without a shuffle."""
 
-    def score(batches: Batches):
-        vocabulary = pa.array(model.vocabulary, pa.string())
-        for batch in filter(len, batches):
-            found = model.search(batch, model.neighbours)
-            votes = np.array([model.vote(*neighbours) for neighbours in found])
-            examples, cosines = (np.concatenate(part) for part in zip(*found))
-            evidence = pa.StructArray.from_arrays(
-                [model.doc_ids[examples], model.labels[examples], cosines],
-                ["doc_id", "label", "cosine"],
-            )
-            offsets, terms, _ = _unit_vectors(batch, model.idf)
-            yield {
-                "doc_id": batch["doc_id"],
-                "score": sigmoid(model.slope * votes + model.intercept),
-                "terms": pa.ListArray.from_arrays(offsets, vocabulary.take(terms)),
-                "evidence": _lists([len(nearest) for nearest, _ in found], evidence),
-            }
-
-    schema = (
-        "doc_id BIGINT, score DOUBLE, terms ARRAY<STRING>, "
-        "evidence ARRAY<STRUCT<doc_id BIGINT, label INT, cosine DOUBLE>>"
+    def evidence(example: Column) -> Column:
+        named = (example[name].alias(name) for name in ("doc_id", "label"))
+        return F.struct(*named, (-example["minus_cosine"]).alias("cosine"))
+
+    log_odds = model.slope * _vote(F.col("nearest")) + model.intercept
+    return model.search(vectors, model.neighbours).select(
+        "doc_id",
+        (1 / (1 + F.exp(-log_odds))).alias("score"),
+        F.col("counted").alias("terms"),
+        F.transform("nearest", evidence).alias("evidence"),
     )
-    return map_batches(vectors, score, schema)
+
+
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return texts(docs).select(*text_key(), "text")
+
+
+def _vote(neighbours: Column) -> Column:
+    """The toxic share of the votes, which weigh more the smaller their angle to the text."""
+
+    def weight(example: Column) -> Column:
+        square = example["minus_cosine"] * example["minus_cosine"]
+        return square / (1 - square + _MIN_DISTANCE)
+
+    toxic = F.aggregate(neighbours, F.lit(0.0), lambda total, e: total + weight(e) * e["label"])
+    return toxic / F.aggregate(neighbours, F.lit(_PRIOR_WEIGHT), lambda total, e: total + weight(e))
 
 
 def _x_log_x(*counts: Column) -> Column:
@@ -241,23 +273,26 @@ def _postings(owners: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _tally_terms(batch: pa.RecordBatch) -> dict:
+    """The examples that hold each term. Identical rows share one count, so no text is shuffled."""
     terms = _terms(batch["text"])
     owners, ids, _ = _postings(terms.owners, terms.ids)
     toxic, n = batch["label"].to_numpy()[owners] == 1, len(terms.vocabulary)
+    shares = 1 / batch["rows"].to_numpy()[owners]
     return {
         "term": terms.vocabulary,
-        "toxic": np.bincount(ids[toxic], minlength=n),
-        "clean": np.bincount(ids[~toxic], minlength=n),
+        "toxic": np.bincount(ids[toxic], shares[toxic], minlength=n),
+        "clean": np.bincount(ids[~toxic], shares[~toxic], minlength=n),
     }
 
 
-def _count_terms(batch: pa.RecordBatch, vocabulary: list[str]) -> dict:
+def _count_terms(batch: pa.RecordBatch, vocabulary: pa.Array) -> dict:
     terms = _terms(batch["text"])
-    places = pc.index_in(terms.vocabulary, pa.array(vocabulary, pa.string()))
+    places = pc.index_in(terms.vocabulary, vocabulary)
     places = places.fill_null(-1).to_numpy()[terms.ids]
     owners, ids, counts = _postings(terms.owners[places >= 0], places[places >= 0])
     sizes = np.bincount(owners, minlength=len(batch))
-    return {"doc_id": batch["doc_id"], "terms": _lists(sizes, ids), "counts": _lists(sizes, counts)}
+    keys = {name: batch[name] for name in TEXT_KEY}
+    return keys | {"terms": _lists(sizes, ids), "counts": _lists(sizes, counts)}
 
 
 def _unit_vectors(
@@ -274,17 +309,21 @@ def _unit_vectors(
 
 
 def _index_examples(
-    examples: pa.Table, vocabulary: list[str], idf: np.ndarray, settings: NeighbourSettings
-) -> ToxicityModel:
-    """Index the examples in the order of their heaviest terms, which keeps block bounds tight."""
+    examples: pa.Table, idf: np.ndarray
+) -> tuple[BlockMaxIndex, dict[str, np.ndarray]]:
+    """Index the examples in the order of their heaviest terms, which keeps block bounds tight.
+
+    Also returns, in that order, the fields that describe each of them as a neighbour.
+    """
     examples = examples.filter(np.diff(_unit_vectors(examples, idf)[0]) > 0)
     offsets, terms, weights = _unit_vectors(examples, idf)
     owners = np.repeat(np.arange(len(examples)), np.diff(offsets))
     heaviest = np.lexsort((-weights, owners))[offsets[:-1]]
-    doc_ids, labels = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
-    order = np.lexsort((doc_ids, -weights[heaviest], terms[heaviest]))
-    index = BlockMaxIndex(np.argsort(order)[owners], terms, weights, len(vocabulary))
-    return ToxicityModel(vocabulary, idf, index, doc_ids[order], labels[order], settings.neighbours)
+    fields = {"term": terms[heaviest], "minus_weight": -weights[heaviest]}
+    fields |= {name: examples[name].to_numpy() for name in (*TEXT_KEY, "label")}
+    order = np.lexsort(list(fields.values())[::-1])
+    index = BlockMaxIndex(np.argsort(order)[owners], terms, weights, len(idf))
+    return index, {name: field[order] for name, field in fields.items()}
 
 
 def _fit_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
