@@ -65,6 +65,13 @@ def test_the_machine_names_the_first_fault(strained):
     assert rows_of(validate(format_turns(turns(strained, rows[::-1])))) == expected
 
 
+def test_tied_turns_go_by_role_and_text_beside_a_much_repeated_turn(strained):
+    tied = [("user", "b"), ("user", "a"), ("assistant", "d"), ("assistant", "c")]
+    rows = [(1, 0, *turn) for turn in tied] + [(2, 0, "user", "again")] * 30
+    chat = assemble(format_turns(turns(strained, rows))).where("conv_id = 1")
+    assert chat.select(INSTRUCTION_TEMPLATE.parse("text")).first()[0] == sorted(tied)
+
+
 @pytest.mark.parametrize("template", [INSTRUCTION_TEMPLATE, TOOL_TEMPLATE])
 def test_any_turns_can_be_read_back_exactly(spark, template):
     draw = random.Random(1)

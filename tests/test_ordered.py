@@ -70,6 +70,24 @@ def test_one_huge_group_is_numbered_by_many_tasks(spark, position):
     assert max(size for _, size, _ in per_task.agg(F.count("*"), F.max("n")).collect()) < 12_000
 
 
+@pytest.mark.parametrize("kinds", [3, 10**9], ids=["repeated ties", "distinct ties"])
+def test_ties_that_fill_many_slices_keep_their_order_over_many_tasks(spark, kinds):
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_ROWS_SETTING, 500)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(40_000).selectExpr(
+        "if(id % 10 = 0, string(id % 700), NULL) AS key",
+        "if(id % 7 = 0, id % 2, NULL) AS position",
+        f"repeat('é', 100) || nullif(pmod(hash(id), {kinds}), 0) AS name",
+    )
+    numbered = running(rows, ["key"], ["position"], ["name"], n=running_sum(F.lit(1)))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("position", "name"))
+    assert numbered.count() == 40_000
+    assert rows.select("*", place).exceptAll(numbered).count() == 0
+    per_task = numbered.select(F.spark_partition_id().alias("task"), "n").groupBy("task")
+    assert max(size for _, size, _ in per_task.agg(F.count("*"), F.max("n")).collect()) < 12_000
+
+
 def test_light_groups_need_no_join(spark):
     assert "Join" not in plan_of(number_rows(skewed(spark), ["key"], ["position"], "n"))
 

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 from pyspark.sql.window import WindowSpec
@@ -64,8 +64,8 @@ class Ordering:
     Making one reads ``rows`` once. They only need to be spread like the rows later given to
     :meth:`running`, so a cheap scan can stand in for a costly aggregate of it. The ``order``
     columns are integers or timestamps, with nulls first. The ``ties`` columns, of any type, order
-    rows that are equal in those, unless such rows fill several slices. ``keys`` should be narrow,
-    as up to two key values per cut are broadcast.
+    rows that are equal in those, however many there are. ``keys`` should be narrow, as up to two
+    key values per cut are broadcast.
     """
 
     def __init__(
@@ -87,7 +87,11 @@ class Ordering:
         if len(set(self._cuts)) < len(self._cuts):
             # Whole slices of rows tie. Stored ids tell them apart and stay the same on a retry.
             rows = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
-            return running(rows, self._keys, [*self._order, "_tie"], **columns).drop("_tie")
+            if self._ties:
+                finer = _TieOrdering(rows, self._keys, self._order, [*self._ties, "_tie"])
+            else:
+                finer = Ordering(rows, self._keys, [*self._order, "_tie"])
+            return finer._running(rows, columns, store=False).drop("_tie")
 
         groups = self._keys
         if self._cuts:
@@ -135,20 +139,27 @@ class Ordering:
             size = sample.count()
             if size <= step:
                 return []
-            thinned = sample.sample(min(1.0, budget / size), _SEED + 1)
-            points = [tuple(point) for (point,) in thinned.collect()]
+            return self._pick_cuts(sample.sample(min(1.0, budget / size), _SEED + 1), step)
         finally:
             sample.unpersist()
+
+    def _pick_cuts(self, sample: DataFrame, step: int) -> list[tuple[int, ...]]:
+        """Every ``step``-th of each group's sampled points, in order."""
+        points = [tuple(point) for (point,) in sample.collect()]
         points.sort(key=lambda point: [-math.inf if value is None else value for value in point])
         groups = (list(group) for _, group in groupby(points, key=lambda point: point[0]))
         return [cut for group in groups for cut in group[step::step]]
 
+    def _cut_points(self, spark: SparkSession) -> DataFrame:
+        """One row that holds the points of all cuts as a sorted array."""
+        parsed = F.from_json(F.lit(json.dumps(self._cuts)), "array<array<bigint>>").alias("cuts")
+        return spark.range(1, numPartitions=1).select(parsed)
+
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, the number of cuts at or before the row, by an unrolled binary search."""
         # As a stored value the cuts reach each task in one flat block. A literal would be rebuilt
         # object by object, once per task and per step.
-        parsed = F.from_json(F.lit(json.dumps(self._cuts)), "array<array<bigint>>").alias("cuts")
-        cuts = materialize(rows.sparkSession.range(1, numPartitions=1).select(parsed)).scalar()
+        cuts = materialize(self._cut_points(rows.sparkSession)).scalar()
         rows = rows.withColumns({"_point": self._point(rows), "_slice": F.lit(0)})
         for bit in reversed(range(len(self._cuts).bit_length())):
             stride = 1 << bit
@@ -174,6 +185,27 @@ class Ordering:
         return carries.toDF(*[f"_carry_{name}" for name in carries.columns])
 
 
+class _TieOrdering(Ordering):
+    """An ordering whose points include the ``ties``, so that a cut can fall between tied rows.
+
+    Those values may be long and of any type, so Spark sorts the sample and stores the points of the
+    cuts. In Python a cut is only the hash of its group and its rank in that group's sample.
+    """
+
+    def _point(self, rows: DataFrame) -> Column:
+        return F.struct(super()._point(rows).alias("_place"), *self._ties)
+
+    def _pick_cuts(self, sample: DataFrame, step: int) -> list[tuple[int, ...]]:
+        points = sample.toDF("point").withColumn("group", F.col("point._place")[0])
+        rank = F.row_number().over(Window.partitionBy("group").orderBy("point")) - 1
+        ranked = points.withColumn("rank", rank)
+        self._points = materialize(ranked.where(f"rank > 0 AND rank % {step} = 0"))
+        return sorted(map(tuple, self._points.select("group", "rank").collect()))
+
+    def _cut_points(self, spark: SparkSession) -> DataFrame:
+        return self._points.agg(F.sort_array(F.collect_list("point")).alias("cuts"))
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],
