@@ -157,6 +157,31 @@ def test_the_report_on_the_sample_documents(spark, samples):
     ids, texts = zip(*rows_of(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text"))
     sizes = [len(text.encode()) for text in texts]
     assert rows_of(repeated_passages(spark, str(folder))) == [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            doc_id,
+            size,
+            size - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+            kept.decode(errors="ignore"),
+        )
         for doc_id, size, (spans, kept) in zip(ids, sizes, brute_force(texts, 400))
     ]
+
+
+def test_the_report_shows_the_text_that_remains(spark, tmp_path):
+    # Made up for the test: shared passages of exactly 400 and 399 bytes, and a text of its own.
+    long, short = prose(1, 200, "abc")[:400], prose(2, 200, "abc")[:399]
+    own = prose(3, 200, "abc")
+    texts = [f"<{long}>", f"({long})", f"<{short}>", f"({short})", own, None]
+    docs = documents(spark, list(enumerate(texts))).select("doc_id", "text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    report = repeated_passages(spark, str(tmp_path))
+    assert rows_of(report, "doc_id", "n_bytes", "n_removed", "kept_text") == [
+        (0, 402, 400, "<>"),
+        (1, 402, 400, "()"),
+        (2, 401, 0, texts[2]),
+        (3, 401, 0, texts[3]),
+        (4, len(own), 0, own),
+        (5, 0, 0, None),
+    ]

@@ -27,7 +27,11 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all passages of 400 bytes that occur twice are removed."""
+    """What each document loses when all passages of 400 bytes that occur twice are removed.
+
+    ``n_bytes`` is the size before the cut and ``n_removed`` what it takes. ``kept_sha256`` is of
+    exactly the bytes that remain; ``kept_text`` is the same without characters that lost a byte.
+    """
     n_bytes = F.zeroifnull(F.octet_length("doc.text")).cast("bigint")
     return remove_repeats(DOCUMENTS.read(spark, data_dir), min_bytes=400).select(
         "doc.doc_id",
@@ -37,6 +41,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         .alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "kept_text",
     )
 
 
