@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from topicyard.llm.queries import repeated_passages
-from topicyard.llm.repeats import remove_repeats, repeat_groups
+from topicyard.llm.repeats import remove_repeats, repeat_groups, repeated_words
 from topicyard.llm.suffix_array import common_prefix, left_diverse_intervals
 
 
@@ -28,6 +28,20 @@ def brute_force(texts: list[str | None], window: int) -> list[tuple[list, bytes]
     return results
 
 
+def brute_force_words(texts: list[str | None], window: int) -> list[list[tuple[int, int]]]:
+    """Each text's runs of repeated words, by counting every window."""
+    data = [tuple((text or "").encode().split()) for text in texts]
+    seen = Counter(d[n : n + window] for d in data for n in range(len(d) - window + 1))
+    results = []
+    for d in data:
+        repeated = bytearray(len(d))
+        for n in range(len(d) - window + 1):
+            if seen[d[n : n + window]] > 1:
+                repeated[n : n + window] = b"\1" * window
+        results.append([run.span() for run in re.finditer(b"\1+", repeated)])
+    return results
+
+
 def awkward_texts(window: int) -> list[str | None]:
     passage, base = prose(1, window // 2), prose(2, window)
     exact = prose(3, window, "abc")[:window]
@@ -85,6 +99,21 @@ def test_removal_equals_brute_force(strained, window, max_bucket):
         assert (row.doc.text, row.doc.spans) == (text, "clash")
 
 
+@pytest.mark.parametrize("window, max_bucket", [(51, 4), (2, 1024)])
+def test_repeated_words_equal_brute_force(strained, window, max_bucket):
+    texts = awkward_texts(120)
+    result = repeated_words(documents(strained, list(enumerate(texts))), window, max_bucket)
+    assert rows_of(result, "doc_id", "spans") == [
+        (doc_id, spans) for doc_id, spans in enumerate(brute_force_words(texts, window)) if spans
+    ]
+
+
+def test_repeated_words_of_an_empty_table_and_too_short_a_window(spark):
+    assert repeated_words(documents(spark, []), 51).count() == 0
+    with pytest.raises(ValueError, match="min_words"):
+        repeated_words(documents(spark, []), 1)
+
+
 def test_each_row_is_a_text_of_its_own(spark):
     a, b, c = (prose(seed, 30) for seed in range(3))
     rows = [(1, a), (1, a), (2, b), (2, c), (None, f"{b}!"), (None, None)]
@@ -164,8 +193,11 @@ def test_the_report_on_the_sample_documents(spark, samples):
             len(spans),
             hashlib.sha256(kept).hexdigest(),
             kept.decode(errors="ignore"),
+            sum(end - start for start, end in runs),
+        )
+        for doc_id, size, (spans, kept), runs in zip(
+            ids, sizes, brute_force(texts, 400), brute_force_words(texts, 51)
         )
-        for doc_id, size, (spans, kept) in zip(ids, sizes, brute_force(texts, 400))
     ]
 
 
@@ -185,3 +217,25 @@ def test_the_report_shows_the_text_that_remains(spark, tmp_path):
         (4, len(own), 0, own),
         (5, 0, 0, None),
     ]
+
+
+def test_the_report_counts_passages_of_over_fifty_words_too_short_to_cut(strained, tmp_path):
+    # Made up for the test: shared passages of 51 and 50 words, and 51 words of one letter each.
+    long, short, own = prose(1, 51, "abc"), prose(2, 50, "abc"), prose(3, 60, "abc")
+    tiny = " ".join(word[0] for word in long.split())
+    rows = [
+        (1, f"one {long} two", 51),
+        (2, f"three {long} four".replace(" ", "\n"), 51),
+        (3, f"one {short} two", 0),
+        (4, f"three {short} four", 0),
+        (None, tiny, 51),
+        (5, tiny, 51),
+        (5, tiny, 51),
+        (5, own, 0),
+        (6, None, 0),
+    ]
+    docs = documents(strained, [row[:2] for row in rows]).select("doc_id", "text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    report = repeated_passages(strained, str(tmp_path))
+    found = rows_of(report, "doc_id", "kept_text", "n_repeated_words", "n_removed")
+    assert Counter(found) == Counter((*row, 0) for row in rows)

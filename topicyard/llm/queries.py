@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from topicyard.llm import pieces
 from topicyard.llm.contamination import find_contamination
+from topicyard.llm.documents import TEXT_KEY, text_key
 from topicyard.llm.language import UNDETERMINED, identify_language, train_dictionaries
 from topicyard.llm.near_duplicates import near_duplicates
 from topicyard.llm.quality_model import score_quality
 from topicyard.llm.quality_rules import judge_quality
-from topicyard.llm.repeats import remove_repeats
+from topicyard.llm.repeats import remove_repeats, repeated_words
+from topicyard.llm.screening import join_sparse
 from topicyard.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from topicyard.llm.toxicity import score_toxicity
 
@@ -31,18 +33,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``n_bytes`` is the size before the cut and ``n_removed`` what it takes. ``kept_sha256`` is of
     exactly the bytes that remain; ``kept_text`` is the same without characters that lost a byte.
+    A passage of over 50 words may be too short for the cut, so ``n_repeated_words`` counts the
+    input's words in all such passages that occur twice, whether they are cut or not.
     """
-    n_bytes = F.zeroifnull(F.octet_length("doc.text")).cast("bigint")
-    return remove_repeats(DOCUMENTS.read(spark, data_dir), min_bytes=400).select(
-        "doc.doc_id",
-        n_bytes.alias("n_bytes"),
-        F.aggregate("spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
-        .cast("bigint")
-        .alias("n_removed"),
+
+    def covered(spans: str) -> Column:
+        total = F.aggregate(spans, F.lit(0), lambda n, span: n + span["end"] - span["start"])
+        return F.zeroifnull(total).cast("bigint")
+
+    docs = DOCUMENTS.read(spark, data_dir)
+    words = repeated_words(docs, min_words=51).withColumnRenamed("spans", "word_spans")
+    cut = remove_repeats(docs, min_bytes=400).select("doc.*", "spans", "kept_bytes", "kept_text")
+    report = cut.select(
+        *text_key(),
+        F.zeroifnull(F.octet_length("text")).cast("bigint").alias("n_bytes"),
+        covered("spans").alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
         "kept_text",
     )
+    return (
+        join_sparse(report, words, TEXT_KEY, "left")
+        .withColumn("n_repeated_words", covered("word_spans"))
+        .drop("text_hash", "word_spans")
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,14 +16,17 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicyard.llm.batches import Batches, map_batches, small_batches
-from topicyard.llm.documents import TEXT_KEY, merge_spans, text_key
+from topicyard.llm.batches import Batches, Tokens, map_batches, map_texts, offsets_of, small_batches
+from topicyard.llm.documents import TEXT_KEY, merge_spans, text_key, texts
 from topicyard.llm.maximal import maximal_repeats
 from topicyard.llm.screening import join_sparse
 from topicyard.llm.stretches import MIN_WINDOW, shared_stretches, subdivide
@@ -35,6 +38,7 @@ MAX_BUCKET = 1024
 
 _FAN_OUT = 8
 _ROWS_PER_BATCH = 10_000
+_WORD_CODE = np.dtype("<u4")
 
 # A repeat found in a bucket: its bytes, and the (variant, offset) of each occurrence. A variant is
 # the digest of a distinct stretch.
@@ -53,7 +57,7 @@ def repeat_groups(docs: DataFrame, min_bytes: int, max_bucket: int = MAX_BUCKET)
     have some n squared of those.
     """
     with Scratch(docs.sparkSession, "repeats") as scratch:
-        found = _find(docs, min_bytes, max_bucket, _occurrences, scratch)
+        found = _find(_keyed_bytes(docs), min_bytes, max_bucket, _occurrences, scratch)
         last = F.col("start") + (F.col("copies") - 1) * F.col("n_windows")
         every_start = F.explode(F.sequence("start", last, "n_windows"))
         pieces = scratch.store(found.select("piece", "length", *TEXT_KEY, every_start.alias("at")))
@@ -73,14 +77,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int, max_bucket: int = MAX_BUCKET
 
     No task holds more than ``max_bucket`` stretches together. It has no effect on the result.
     """
-    with Scratch(docs.sparkSession, "repeats") as scratch:
-        found = _find(docs, min_bytes, max_bucket, _covered_runs, scratch)
-        end = F.col("start") + F.col("length") + (F.col("copies") - 1) * F.col("n_windows")
-        spans = materialize(
-            merge_spans(found.select(*TEXT_KEY, "start", end.alias("end")), TEXT_KEY)
-            .groupBy(*TEXT_KEY)
-            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-        )
+    spans = _repeated_spans(_keyed_bytes(docs), min_bytes, max_bucket)
     rows = docs.select(*text_key(), F.struct("*").alias("doc"))
     rows = join_sparse(rows, spans, TEXT_KEY, "left").select(
         "doc", F.coalesce("spans", F.array()).alias("spans"), _utf8("doc.text").alias("bytes")
@@ -96,6 +93,51 @@ def remove_repeats(docs: DataFrame, min_bytes: int, max_bucket: int = MAX_BUCKET
     )
 
 
+def repeated_words(docs: DataFrame, min_words: int, max_bucket: int = MAX_BUCKET) -> DataFrame:
+    """Find each word under a sequence of ``min_words`` that also starts anywhere else.
+
+    Words are split at ASCII white space, and neither their length nor the spacing matters. Returns
+    the ``TEXT_KEY`` of each text that has such words, once, and ``spans``: their maximal runs, as
+    ranges [``start``, ``end``) of word numbers in order. Words are compared by 32-bit hashes, so no
+    repeat is missed, and two different words at the same place match once in four billion times.
+    """
+    if min_words < 2:
+        raise ValueError("min_words must be at least 2")
+    _, text_hash = text_key()
+    schema = "doc_id BIGINT, text_hash BIGINT, text BINARY"
+    coded = map_texts(texts(docs, text_hash), _code_words, schema)
+    return _repeated_spans(coded, min_words, max_bucket, unit=_WORD_CODE.itemsize)
+
+
+def _code_words(batch: pa.RecordBatch) -> dict:
+    """Each text as the hashes of its words, end to end."""
+    words = Tokens.words(batch["text"])
+    spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    codes = np.array([xxhash.xxh32_intdigest(word) for word in spellings], _WORD_CODE)[words.ids]
+    offsets = offsets_of(np.bincount(words.owners, minlength=len(batch)))
+    return {
+        **{name: batch[name] for name in TEXT_KEY},
+        "text": [codes[first:end].tobytes() for first, end in pairwise(offsets)],
+    }
+
+
+def _repeated_spans(keyed: DataFrame, min_units: int, max_bucket: int, unit: int = 1) -> DataFrame:
+    """The stored ``spans`` of the texts that have repeats, in whole units of ``unit`` bytes."""
+    with Scratch(keyed.sparkSession, "repeats") as scratch:
+        found = _find(keyed, min_units * unit, max_bucket, _covered_runs, scratch)
+        end = F.col("start") + F.col("length") + (F.col("copies") - 1) * F.col("n_windows")
+        runs = found.select(
+            *TEXT_KEY,
+            F.ceil(F.col("start") / unit).cast("int").alias("start"),
+            F.floor(end / unit).cast("int").alias("end"),
+        )
+        return materialize(
+            merge_spans(runs, TEXT_KEY)
+            .groupBy(*TEXT_KEY)
+            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        )
+
+
 def _utf8(text: str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
@@ -124,7 +166,7 @@ def _between_spans(*, whole_characters: bool) -> Column:
 
 
 def _find(
-    docs: DataFrame, min_bytes: int, max_bucket: int, report: _Report, scratch: Scratch
+    keyed: DataFrame, min_bytes: int, max_bucket: int, report: _Report, scratch: Scratch
 ) -> DataFrame:
     """What ``report`` makes of the repeats, joined to every stretch in which they occur."""
     if min_bytes < MIN_WINDOW:
@@ -153,7 +195,7 @@ def _find(
             found = _by_bucket(variants.join(crowded, "bucket", "left_anti"), scan).union(in_parts)
         return stretches.drop("bytes").join(found, "variant")
 
-    found = search(shared_stretches(_keyed_bytes(docs), min_bytes, scratch), min_bytes)
+    found = search(shared_stretches(keyed, min_bytes, scratch), min_bytes)
     return found.withColumn("start", F.col("start") + F.col("offset"))
 
 
