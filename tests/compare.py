@@ -45,6 +45,15 @@ def plan_of(frame: DataFrame) -> str:
 
 def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the tasks of ``action`` read from files and checkpoints."""
+    return _rows_counted(spark, action, "inputRecords")
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of ``action`` wrote to shuffles."""
+    return _rows_counted(spark, action, "shuffleWriteRecords")
+
+
+def _rows_counted(spark: SparkSession, action: Callable[[], object], counter: str) -> int:
     context = spark.sparkContext
     tracker, engine = context.statusTracker(), context._jsc.sc()
     group = uuid.uuid4().hex
@@ -60,7 +69,7 @@ def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
     for stage in stages:
         # A long session forgets its skipped stages first. They read nothing.
         with suppress(Py4JJavaError):
-            n_rows += engine.statusStore().lastStageAttempt(stage).inputRecords()
+            n_rows += getattr(engine.statusStore().lastStageAttempt(stage), counter)()
     assert n_rows > 0
     return n_rows
 

delivery_delay_report: number and pair copies in one shuffle

Symptom: delivery_delay_report wrote and read 217 MB of shuffle for 0.07 GB of input.
Evidence: Every copy travelled twice with its payload key: 107 MB to be numbered on its own side, then 99 MB to meet its partner.
Fix: Both sides of a payload go to one task, which numbers and pairs them. Only payloads too heavy for a task are sliced and shuffled again. The report no longer carries positions, which cannot change a delay.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 481 -> 468 s, shuffle 2.21 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.58 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 1577 -> 1316 s, shuffle 13.64 -> 6.51 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 3.51 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 490 -> 462 s, shuffle 2.21 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.58 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -218,7 +218,13 @@ def running(
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, *, sliced: bool = True
 ) -> DataFrame:
-    """Add each row's place in its group, counted from 1 without gaps."""
+    """Add each row's place in its group, counted from 1 without gaps.
+
+    Turn ``sliced`` off where no group is heavy. The rows are then read only once.
+    """
+    if not sliced:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn(name, place.cast("bigint"))
     return running(rows, keys, order, **{name: running_sum(F.lit(1))})

@@ -20,6 +20,7 @@ from topicyard.operators.reconcile import (
     side_counts,
     with_payload_key,
 )
+from topicyard.operators.skew import Skew, skew_sample
 from topicyard.workspace import materialize
 
 _COPY_ORDER = ("ts", "partition_id", "msg_offset")
@@ -27,21 +28,36 @@ _SIDES = {"source": SOURCE, "target": TARGET}
 _POSITION_NAMES = {"partition_id": "partition", "msg_offset": "offset", "ts": "ts"}
 
 
-def number_copies(keyed_sides: DataFrame) -> DataFrame:
-    """Add ``copy_no``: the row's place, by time and position, among its side's equal payloads."""
-    return number_rows(materialize(keyed_sides), [*PAYLOAD_GROUP, "sign"], _COPY_ORDER, "copy_no")
+def number_copies(keyed_sides: DataFrame, *, sliced: bool = True) -> DataFrame:
+    """Add ``copy_no``: the row's place, by time and position, among its side's equal payloads.
+
+    Turn ``sliced`` off where no payload is heavy. The rows then keep their partitioning.
+    """
+    order = [column for column in _COPY_ORDER if column in keyed_sides.columns]
+    rows = materialize(keyed_sides) if sliced else keyed_sides
+    return number_rows(rows, [*PAYLOAD_GROUP, "sign"], order, "copy_no", sliced=sliced)
 
 
 def pair_copies(keyed_sides: DataFrame) -> DataFrame:
     """One row per topic, ``payload_key`` and ``copy_no``, with both sides' position and time.
 
-    An absent side gives nulls. ``delay_us`` is the target's time minus the source's. A ``payload``
-    column is carried along, so drop it first where the bytes are not needed.
+    An absent side gives nulls. ``delay_us`` is the target's time minus the source's. The columns
+    ``payload``, ``partition_id`` and ``msg_offset`` are carried along, so drop them first where
+    they are not needed.
+
+    Both sides of a payload are numbered and paired in the same task. Only the copies of a payload
+    that is too heavy for one task are shuffled a second time to meet their partners.
     """
     carried = ["payload"] if "payload" in keyed_sides.columns else []
-    pairs = (
-        number_copies(keyed_sides).groupBy(*PAYLOAD_GROUP, "copy_no", *carried).agg(*_positions())
-    )
+
+    def paired(copies: DataFrame) -> DataFrame:
+        return copies.groupBy(*PAYLOAD_GROUP, "copy_no", *carried).agg(*_positions(copies))
+
+    stored = materialize(keyed_sides)
+    skew = Skew(skew_sample(stored), PAYLOAD_GROUP)
+    pairs = paired(number_copies(skew.light_groups(stored), sliced=False))
+    if skew.heavy_hashes:
+        pairs = pairs.unionByName(paired(number_copies(stored.where(skew.is_heavy()))))
     return pairs.withColumn("delay_us", micros_between("source_ts", "target_ts"))
 
 
@@ -70,7 +86,9 @@ def delay_report(sides: DataFrame, percents: Sequence[int] = (50, 99)) -> DataFr
     first, and a sliced running sum of the counts finds the wanted places.
     """
     day = ["topic", "msg_date"]
-    pairs = pair_copies(with_payload_key(sides).drop("payload")).where(F.isnotnull("source_ts"))
+    # Positions only order copies of equal time, which give the same delays in any order.
+    times = with_payload_key(sides).select(*PAYLOAD_GROUP, "sign", "ts")
+    pairs = pair_copies(times).where(F.isnotnull("source_ts"))
     counts = materialize(
         pairs.groupBy("topic", utc_date("source_ts").alias("msg_date"), "delay_us").count()
     )
@@ -104,7 +122,7 @@ def order_violations(sides: DataFrame) -> DataFrame:
     """
     traced = materialize(
         sides.groupBy("topic", payload_key())
-        .agg(*side_counts(), *_positions())
+        .agg(*side_counts(), *_positions(sides))
         .where((F.col("n_source") == 1) & (F.col("n_target") == 1))
         .select(
             "topic",
@@ -148,9 +166,10 @@ def split_excess(
     return matched, copies.where(is_excess).select(*sides.columns, "n_opposite")
 
 
-def _positions() -> list[Column]:
+def _positions(sides: DataFrame) -> list[Column]:
     return [
         F.min(on_side(sign, column)).alias(f"{side}_{name}")
         for side, sign in _SIDES.items()
         for column, name in _POSITION_NAMES.items()
+        if column in sides.columns
     ]
