repeated_record_ids: drop ids that occur once after the first shuffle

Symptom: repeated_record_ids wrote and read 172 MB of shuffle for 0.03 GB of input.
Evidence: About 1.2 million rows went through each of four shuffles (62, 56, 28 and 25 MB) before a last filter kept 23,069 ids.
Fix: One shuffle by id marks rows fetched twice and drops ids with a single message, so only real repeats reach the distinct counts. Heavy ids, found from a sample, are spread by position. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 266 -> 273 s, shuffle 1.79 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.61 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 817 -> 587 s, shuffle 10.94 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 3.72 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 671 -> 336 MB; with hot keys, at 1 GB of input CPU 261 -> 262 s, shuffle 1.79 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.61 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -28,17 +28,20 @@ class Skew:
     """The heavy groups of ``keys``: those that would fill over half of a shuffle partition.
 
     Only their hashes are collected, so at most two per partition, whatever the input's size.
+    ``tasks`` is the number of partitions for a stage that does the work of two. Each gets half as
+    many rows: half a shuffle partition, or about half a slice if that is more.
     """
 
     def __init__(self, sample: DataFrame, keys: Sequence[str]) -> None:
         self._keys = list(keys)
-        self._partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # A hash is never null, so the null group is the rollup's count of the whole sample.
         counts = sample.select(F.xxhash64(*keys).alias("group")).rollup("group").count()
-        limit = counts.agg(F.max("count") / (2 * self._partitions)).scalar()
+        limit = counts.agg(F.max("count") / (2 * partitions)).scalar()
         large = counts.where(F.col("count") > F.greatest(limit, F.lit(_TOO_FEW_SAMPLES)))
         sizes = dict(large.collect())
-        self._slices = 1 + sizes.pop(None, 0) // _SAMPLES_PER_SLICE
+        slices = 1 + sizes.pop(None, 0) // _SAMPLES_PER_SLICE
+        self.tasks = 2 * min(partitions, slices)
         self.heavy_hashes = sorted(sizes)
 
     def is_heavy(self) -> Column:
@@ -46,10 +49,5 @@ class Skew:
         return F.xxhash64(*self._keys).isin(self.heavy_hashes)
 
     def light_groups(self, rows: DataFrame) -> DataFrame:
-        """The rows of all other groups, shuffled once for every later step within a group.
-
-        A task then does the work of two stages, so it gets half as many rows: half a shuffle
-        partition, or about half a slice if that is more.
-        """
-        tasks = 2 * min(self._partitions, self._slices)
-        return rows.where(~self.is_heavy()).repartition(tasks, *self._keys)
+        """The rows of all other groups, shuffled once for every later step within a group."""
+        return rows.where(~self.is_heavy()).repartition(self.tasks, *self._keys)
