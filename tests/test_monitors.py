@@ -163,6 +163,34 @@ def test_long_payloads_stay_readable_across_a_compaction(spark, state):
     assert rows_of(verifier.board(), "missing", "surplus") == [(3, 0)]
 
 
+def test_the_verifier_fetches_each_message_once_across_a_restart(spark, tmp_path, state):
+    for first in (0, 10):
+        payloads = [record(n, 1, "long" * 50) for n in range(first, first + 10)]
+        add_file(tmp_path, SOURCE_MESSAGES, source_rows(payloads, first))
+        add_file(tmp_path, TARGET_MESSAGES, target_rows("random1", payloads[:4], first))
+        streams = [t.stream(spark, str(tmp_path)) for t in (SOURCE_MESSAGES, TARGET_MESSAGES)]
+        verifier = Verifier(*streams, Route(), str(state))
+        query = verifier.start()
+        query.awaitTermination()
+        assert sum(progress.numInputRows for progress in query.recentProgress) == 14
+    assert rows_of(verifier.board(), "missing", "surplus") == [(12, 0)]
+
+
+@pytest.mark.parametrize("session_name", ["spark", "strained"])
+def test_odd_payloads_keep_their_bytes_and_sizes(request, session_name, state):
+    session = request.getfixturevalue(session_name)
+    long = record(1, 1, "long" * 50)
+    strays = [None, b"", b"-" * 63, b"-" * 64]
+    batches = [([long] * 3 + [None], strays), ([], []), ([A], [A]), ([], [long, None])]
+    for batch_id, (sent, arrived) in enumerate(batches):
+        verifier = apply_batch(session, Verifier, state, batch_id, sent, arrived)
+    pending = dict(rows_of(verifier.pending(), "payload", "balance"))
+    assert pending == dict.fromkeys(strays, -1) | {None: -2, long: 2}
+    assert rows_of(verifier.board(), "n_source", "n_target", "target_bytes") == [
+        (4, 7, 63 + 64 + len(A) + len(long))
+    ]
+
+
 def test_a_small_batch_reads_little_of_a_large_pending_set(spark, state):
     payloads = [record(n, 1, "") for n in range(400_000)]
     verifier = apply_batch(spark, Verifier, state, 0, payloads, [])

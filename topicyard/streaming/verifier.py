@@ -8,7 +8,7 @@ sorted by hash, so a batch reads only the pages that can hold the payloads it to
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from topicyard.functions.counts import totals
@@ -88,9 +88,7 @@ class Verifier(StreamJob):
 
     def pending(self) -> DataFrame:
         """Each topic and payload that is unmatched now, with its ``balance``."""
-        key = F.col("payload_key")
-        payload = F.when(is_own_key(key), key).otherwise(F.col("payload"))
-        return self._pending.read().select("topic", payload.alias("payload"), "balance")
+        return self._pending.read().select("topic", _payload(), "balance")
 
     def board(self) -> DataFrame:
         """The current verdict of every topic seen so far."""
@@ -101,19 +99,23 @@ class Verifier(StreamJob):
         return self._boards.read()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._settle(batch, batch_id, opening=None)
+        # Unless it is stored, a batch is fetched, decoded and hashed anew each time it is read.
+        long_payload = F.when(~is_own_key(F.col("payload_key")), F.col("payload"))
+        needed = batch.select(*PAYLOAD_GROUP, "sign", "ts", long_payload.alias("payload"))
+        self._settle(materialize(needed), batch_id, opening=None)
 
     def _opening(self, keys: DataFrame, batch_id: int) -> DataFrame:
         """The balances that earlier batches left for the stored ``keys``."""
         return self._pending.read(batch_id, with_hashes_of(keys)).drop("payload")
 
     def _settle(self, batch: DataFrame, batch_id: int, opening: DataFrame | None) -> None:
-        """Add the batch to the pending set and publish the board."""
+        """Add the stored ``batch`` to the pending set and publish the board."""
         tallies = materialize(_tally(batch))
         moved = tallies.where(F.col("change") != 0).select(*_KEY, "change")
         opening = self._opening(moved, batch_id) if opening is None else opening
-        updates = materialize(moved.join(opening, _KEY, "left"))
-        self._pending.append(batch_id, _changes(updates, batch))
+        counted, n_opened = Observation(), F.count_if(_opens_long_payload()).alias("n_opened")
+        updates = materialize(moved.join(opening, _KEY, "left").observe(counted, n_opened))
+        self._pending.append(batch_id, _changes(updates, batch, counted.get["n_opened"]))
 
         before = F.zeroifnull("balance")
         old, new = imbalances(before), imbalances(before + F.col("change"))
@@ -184,7 +186,7 @@ def _tally(sides: DataFrame) -> DataFrame:
             F.col("sign").alias("change"),
             on_side(SOURCE, F.lit(1)).alias("n_source"),
             on_side(TARGET, F.lit(1)).alias("n_target"),
-            on_side(TARGET, payload_size()).alias("target_bytes"),
+            on_side(TARGET, payload_size(_payload())).alias("target_bytes"),
             F.col("ts").alias("last_ts"),
         )
         .groupBy(*PAYLOAD_GROUP)
@@ -195,17 +197,30 @@ def _tally(sides: DataFrame) -> DataFrame:
     )
 
 
-def _changes(updates: DataFrame, batch: DataFrame) -> DataFrame:
+def _changes(updates: DataFrame, batch: DataFrame, n_opened: int) -> DataFrame:
     """What to add to the pending set. The batch is read again only for long payloads left open."""
     changes = updates.select(*_KEY, F.lit(None).cast("binary"), "change")
-    opened = updates.where(F.isnull("balance") & ~is_own_key(F.col("payload_key")))
-    if n_opened := opened.count():
+    if n_opened:
+        opened = updates.where(_opens_long_payload())
         hashes = broadcast_within(opened.select("key_hash"), HASH_ROW_BYTES * n_opened)
-        payloads = batch.join(hashes, "key_hash", "left_semi").select(*_KEY, "payload", F.lit(0))
+        long = batch.where(~is_own_key(F.col("payload_key")))
+        long = long.withColumn("key_hash", key_hash(*PAYLOAD_GROUP))
+        payloads = long.join(hashes, "key_hash", "left_semi").select(*_KEY, "payload", F.lit(0))
         changes = changes.union(payloads.distinct())
     return changes.toDF(*_KEY, "payload", "balance")
 
 
+def _opens_long_payload() -> Column:
+    """Whether an update opens a balance whose key does not show the payload."""
+    return F.isnull("balance") & ~is_own_key(F.col("payload_key"))
+
+
+def _payload() -> Column:
+    """The ``payload`` of a row that may hold a short one only as its key."""
+    key = F.col("payload_key")
+    return F.when(is_own_key(key), key).otherwise(F.col("payload")).alias("payload")
+
+
 def _traffic() -> list[Column]:
     return [*totals("n_source", "n_target", "target_bytes"), F.max("last_ts").alias("last_ts")]
 
